@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from wattshed.jobs.outputs import replace_tables
 from wattshed.operators.distributions import Distribution
 from wattshed.operators.statistics import correlations, count_rows, describe, trend
-from wattshed.schema import MODEL_FEATURES, TARGET
+from wattshed.schema import MODEL_COLUMNS, TARGET
 from wattshed.sources.layers import Layers
 
 DESCRIBED_COLUMNS = ("gdp_per_capita", "renewable_ratio", TARGET)
-MODEL_COLUMNS = (*MODEL_FEATURES, TARGET)
 RATIO_BINS = 30
 
 # For the flat form of the report: the column that names a section's items, and those with its figures.

@@ -35,6 +35,12 @@ def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return join_on(incoming, known, keys, "left_anti")
 
 
+def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changed rows, and the stored rows of all other keys."""
+    both = stored.withColumn("_is_new", F.lit(False)).unionByName(changed.withColumn("_is_new", F.lit(True)))
+    return last_per_key(both, keys, ["_is_new"]).drop("_is_new")
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:

@@ -2,19 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.jobs.report import (
-    DESCRIBED_COLUMNS,
-    MODEL_COLUMNS,
-    RATIO_BINS,
-    intensity_trend,
-    report_figures,
-    write_report,
-)
+from wattshed.jobs.report import DESCRIBED_COLUMNS, RATIO_BINS, intensity_trend, report_figures, write_report
 from wattshed.operators import panel
 from wattshed.operators.distributions import ROUGH_TERMS, Distribution
 from wattshed.operators.statistics import correlations, describe, key_growth, quantile_cuts
 from wattshed.plans import inputs
-from wattshed.schema import COUNTRY_YEAR, EVENT_KEY
+from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, MODEL_COLUMNS
 from wattshed.sources.dataset import table_path
 from wattshed.sources.layers import Layers
 from wattshed.sources.scratch import scratch_folder

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.text import parse_time
 from wattshed.operators.events import decode_events
-from wattshed.operators.joins import join_on
+from wattshed.operators.keyed import upsert
 from wattshed.operators.refine import to_bronze
 from wattshed.operators.statistics import trend
-from wattshed.runtime import cached
 from wattshed.schema import COUNTRY_YEAR, TARGET, YEARLY_MEANS
 from wattshed.sources.tables import Table
 from wattshed.streaming.control import finish, start, state_on_disk
@@ -78,12 +77,7 @@ def keep_upserted(
     table = replace(table, keep_snapshots=_KEPT_SNAPSHOTS)
 
     def store(rows: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.replace(rows)
-            return
-        with cached(rows) as changed:
-            unchanged = join_on(table.read(changed.schema), changed.select(*keys), keys, "left_anti")
-            table.replace(unchanged.unionByName(changed))
+        table.replace(upsert(table.read(rows.schema), rows, keys) if table.exists() else rows)
 
     with state_on_disk(table.spark):
         query = start(summary.writeStream.outputMode("update").foreachBatch(store), checkpoint, interval)
