@@ -36,9 +36,11 @@ class TrainingCells:
 
     def fit(self, trees: Estimator) -> PipelineModel:
         """Fit a tree or boosting estimator to the cells. The model takes raw features."""
+        # The binning marks its output as categories, but splits have to respect the order of the bins.
+        ordered = self.assembler.transform(self.cells).withMetadata("features", {})
         # With room to spare, the estimator tries every boundary between bins and merges none.
-        weighted = trees.setParams(weightCol="weight", maxBins=2 * BINS)
-        return PipelineModel([self.binning, self.assembler, weighted.fit(self.assembler.transform(self.cells))])
+        fitted = trees.setParams(weightCol="weight", maxBins=2 * BINS).fit(ordered)
+        return PipelineModel([self.binning, self.assembler, fitted])
 
 
 def gather_cells(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> TrainingCells | None:

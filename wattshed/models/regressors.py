@@ -28,7 +28,7 @@ MAX_DEPTH = 5
 BOOSTING_ROUNDS = 20
 BOOSTING_STEP = 0.1
 
-_ROWS_PER_PARTITION = 1_000_000
+_ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
 
@@ -81,14 +81,16 @@ def fit_forests(
     rows = train.count()
     if rows == 0:
         return {}
-    partitions = max(math.ceil(rows / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
+    partitions = _MIN_PARTITIONS * math.ceil(rows / (_MIN_PARTITIONS * _ROWS_PER_PARTITION))
+    # Each fit caches its own bootstrap of the rows, so large ones take turns.
+    at_once = len(shapes) if partitions == _MIN_PARTITIONS else 1
 
     def fit(shape: ForestShape) -> PipelineModel:
         forest = RandomForestRegressor(numTrees=shape.trees, maxDepth=shape.max_depth, maxBins=BINS, seed=SEED)
         return _fit_on_rows(forest, laid_out, features)
 
     with cached(train.repartition(partitions, "draw").sortWithinPartitions(*train.columns)) as laid_out:
-        return run_together(train.sparkSession, {shape: partial(fit, shape) for shape in shapes})
+        return run_together(train.sparkSession, {shape: partial(fit, shape) for shape in shapes}, at_once)
 
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

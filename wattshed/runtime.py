@@ -31,12 +31,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def run_together(spark: SparkSession, tasks: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
-    """Submit independent Spark actions at once, so that short stages do not leave the cluster idle.
+def run_together(
+    spark: SparkSession, tasks: Mapping[Name, Callable[[], Result]], at_once: int | None = None
+) -> dict[Name, Result]:
+    """Submit independent Spark actions side by side, so that short stages do not leave the cluster idle.
 
     The tasks inherit the caller's job group. All of them end before the first failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or len(tasks)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}
 

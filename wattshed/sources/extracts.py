@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import as_utc
 from wattshed.schema import ROW_IDS
 from wattshed.sources import files
+from wattshed.sources.source_csv import CSV_QUOTING
 from wattshed.sources.tables import Table
 
 # The header of the scores extract, by the run log's column names.
@@ -24,10 +25,10 @@ _TYPES = {
 # Settings under which any text and any time comes back as it was written. Cells may hold line breaks,
 # so a file cannot be split between tasks; limiting the rows per file keeps reading parallel.
 _LOSSLESS_CSV = {
+    **CSV_QUOTING,
     "header": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
-    "escape": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -16,8 +16,8 @@ from wattshed.runtime import small_frame
 from wattshed.schema import SOURCE_SCHEMA
 from wattshed.sources import files
 
-# A quote inside a quoted cell is doubled.
-_DIALECT = {"quote": '"', "escape": '"'}
+# A quote inside a quoted cell is doubled, and no other character escapes anything.
+CSV_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class SourceCsv:
         """One row per kept line, with each cell as unquoted text."""
         as_text = StructType([StructField(name, StringType()) for name in self.schema.names])
         kept = self._data_lines().where(~self._is_overlong())
-        return kept.select(F.inline(F.array(F.from_csv("line_text", as_text.toDDL(), _DIALECT))))
+        return kept.select(F.inline(F.array(F.from_csv("line_text", as_text.toDDL(), CSV_QUOTING))))
 
     def rejected(self) -> DataFrame:
         """The lines with more cells than the schema has columns, in which no cell can be trusted."""
@@ -96,7 +96,7 @@ def read_source(spark: SparkSession, path: str, schema: StructType = SOURCE_SCHE
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a tidy CSV of any layout, with names from its header and types inferred from its cells."""
     _require_source(spark, path)
-    return spark.read.options(**_DIALECT).csv(path, header=True, inferSchema=True, enforceSchema=False)
+    return spark.read.options(**CSV_QUOTING).csv(path, header=True, inferSchema=True, enforceSchema=False)
 
 
 def _require_source(spark: SparkSession, path: str) -> None:

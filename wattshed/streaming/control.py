@@ -14,7 +14,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -36,7 +35,7 @@ def finish(name: str, query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     except StreamingQueryException as error:
-        raise StreamFailedError(f"The {name} stream failed: {str(error).splitlines()[0]}") from error
+        raise StreamFailedError(f"The {name} stream failed: {error.getMessage()}") from error
     finally:
         query.stop()
 
