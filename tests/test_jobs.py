@@ -94,7 +94,8 @@ def test_the_dashboard_writes_every_table_for_a_selection(spark, awkward_dir, tm
     with pytest.raises(MissingInputError, match="scores"):
         refresh_dashboard(extracts, selection, str(tmp_path))
 
-    export_extracts(gold, latest_comparison(load(spark, awkward_dir, "model_scores").where("comparison_id < 2")), extracts)
+    runs = load(spark, awkward_dir, "model_scores").replace(1, 9, subset="comparison_id")
+    export_extracts(gold, latest_comparison(runs), extracts)
     tables = refresh_dashboard(extracts, selection, str(tmp_path))
     selected = rows_of(gold.where("year >= 2004"))
     assert_rows(tables["selection"], [(2004, 2021, len(selected))])
@@ -106,6 +107,13 @@ def test_the_dashboard_writes_every_table_for_a_selection(spark, awkward_dir, tm
     assert_rows(tables["leaderboard"].where("position <= 3"), [("m1", 0.5, 1), ("m2", 0.5, 2), ("m0", None, 3)])
 
 
+def test_the_dashboard_takes_an_extract_without_an_id_column(spark, awkward_dir, tmp_path):
+    extracts, gold = Extracts(spark, str(tmp_path / "extracts")), inputs.gold(spark, awkward_dir)
+    export_extracts(gold.drop("reading_id"), load(spark, awkward_dir, "model_scores"), extracts)
+    series = refresh_dashboard(extracts, Selection(countries=("Turkey",)), str(tmp_path))["intensity_series"]
+    assert_rows(series.select("point_no"), list(zip(range(1, gold.where("country = 'Turkey'").count() + 1))))
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_every_source_record_is_traced_through_the_whole_chain(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -72,7 +72,8 @@ def test_metrics_equal_those_of_mllibs_evaluator(spark, small_dir):
 
 
 def test_grid_cells_stop_at_the_limits_of_64_bits(spark):
-    rows = small_frame(spark, [("m", 1e300, -1e300), ("m", -0.1, 25.0)], "model_name string, label double, prediction double")
+    schema = "model_name string, label double, prediction double"
+    rows = small_frame(spark, [("m", 1e300, -1e300), ("m", -0.1, 25.0)], schema)
     assert_rows(
         prediction_grid(rows, 25), [("m", 2**63 - 1, -(2**63), 1, -0.1, 1e300), ("m", -1, 1, 1, -0.1, 1e300)]
     )

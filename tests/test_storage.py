@@ -107,7 +107,8 @@ def test_a_kafka_address_gives_the_connectors_settings(spark):
 
 
 def test_kafka_records_get_distinct_ids_and_utc_times(spark):
-    records = small_frame(spark, [(0, 7, b"a"), (1, 7, None), (0, 8, b"")], "partition int, offset bigint, value binary")
+    schema = "partition int, offset bigint, value binary"
+    records = small_frame(spark, [(0, 7, b"a"), (1, 7, None), (0, 8, b"")], schema)
     found = rows_of(from_kafka_records(records.withColumn("timestamp", F.timestamp_seconds(F.lit(60)))))
     assert [row["message_bytes"] for row in sorted(found, key=lambda row: row["message_id"])] == [b"a", None, b""]
     assert len({row["message_id"] for row in found}) == 3

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_rows, rows_of, sql_rows
@@ -14,7 +15,7 @@ from tests.learning import random_readings
 from tests.made_up import START, event
 from wattshed.errors import StreamFailedError
 from wattshed.models.run_log import RunLog
-from wattshed.operators.refine import clean_readings, to_bronze, to_gold
+from wattshed.operators.refine import clean_readings, to_bronze, to_gold, to_silver
 from wattshed.plans import inputs, streams, topic_sql
 from wattshed.runtime import small_frame
 from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, PAYLOAD_FIELDS
@@ -23,9 +24,11 @@ from wattshed.sources.layers import Layers
 from wattshed.sources.tables import Table
 from wattshed.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from wattshed.streaming import summaries
+from wattshed.streaming.control import DRAIN, ONE_BATCH, Trigger, finish, start
 from wattshed.streaming.deduplication import append_recently_new_events
 from wattshed.streaming.medallion import run_layers
 from wattshed.streaming.refresh import LiveModel
+from wattshed.streaming.replay import in_batches
 
 
 @pytest.fixture
@@ -90,6 +93,18 @@ def test_deduplication_keeps_one_whole_reading_of_every_event(spark, data_dir):
     assert all(row == stored[row["reading_id"]] for row in found)
 
 
+@pytest.mark.parametrize("stored_files", [1, 6])
+def test_a_stored_table_is_streamed_whole_and_can_be_stopped_after_a_batch(spark, tmp_path, table, stored_files):
+    table.append(spark.range(0, 600, numPartitions=stored_files))
+    copy = Table(spark, str(tmp_path / "copy"))
+    with in_batches(table, "id bigint", batches=3) as stream:
+        traced = stream.select("id", F.col("_metadata.file_path").contains(table.path).alias("in_place"))
+        for trigger, copied in ((ONE_BATCH, 200), (ONE_BATCH, 400), (DRAIN, 600), (ONE_BATCH, 600)):
+            finish("copy", start(copy.sink(traced), str(tmp_path / "checkpoint"), trigger))
+            assert copy.read().count() == copied
+    assert_rows(copy.read(), [(number, stored_files > 1) for number in range(600)])
+
+
 def test_a_restart_remembers_events_and_an_idle_one_writes_nothing(spark, topic, layers):
     def data_files():
         return {path for name in layers.snapshots() for path in Path(layers.root, name).glob("*.parquet")}
@@ -112,7 +127,7 @@ def test_a_restart_remembers_events_and_an_idle_one_writes_nothing(spark, topic,
 def test_running_layers_follow_the_topic_and_all_end_when_one_fails(spark, topic, layers):
     deliver(topic, [event(1)], first_id=1)
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(run_layers, topic.stream(), layers, "200 milliseconds")
+        running = pool.submit(run_layers, topic.stream(), layers, Trigger("200 milliseconds"))
         try:
             deliver(topic, [event(1), event(2)], first_id=2)
             wait_until(lambda: layers.gold.read_or_empty("message_id bigint").count() == 2)
@@ -192,7 +207,7 @@ def test_each_refresh_logs_five_runs_and_switches_only_to_a_better_model(spark,
     assert first.is_switched and first.gold_rows < second.gold_rows
     assert second.is_switched == (second.rmse < second.incumbent_rmse)
     assert second.live_model == (second if second.is_switched else first).best_model
-    assert first.scored_messages + second.scored_messages == clean_readings(inputs.bronze(spark, small_dir)).count()
+    assert first.scored_rows + second.scored_rows == to_silver(inputs.bronze(spark, small_dir)).count()
 
 
 def test_without_data_there_is_no_refresh(spark, empty_dir):

@@ -89,14 +89,15 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_rows(spark, small_dir):
 
 def test_test_rows_do_not_influence_a_fit(spark, small_dir):
     rows = inputs.examples(spark, small_dir)
-    distorted = rows.withColumns({name: F.when(F.col("is_train"), F.col(name)).otherwise(9e9) for name in ("label", "year")})
+    distorted = rows.withColumns({name: F.expr(f"if(is_train, {name}, 9e9)") for name in ("label", "year")})
     first, second = (fit_tree(gather_cells(training_rows(side))) for side in (rows, distorted))
     assert_rows(predict(first, rows).select("prediction"), predict(second, rows).select("prediction").collect())
 
 
 def test_importance_goes_to_the_feature_that_decides_and_none_to_a_constant(spark, tmp_path):
     readings = random_readings(400, year=2000, electricity_generation=9.0)
-    data_dir = made_up.write_tables(tmp_path, silver_readings=[{**row, TARGET: row["fossil_electricity"]} for row in readings])
+    labelled = [{**row, TARGET: row["fossil_electricity"]} for row in readings]
+    data_dir = made_up.write_tables(tmp_path, silver_readings=labelled)
     found = rows_of(modelling.forest_feature_importance(spark, data_dir).orderBy("position"))
     importance = {row["feature"]: row["importance"] for row in found}
     assert tuple(importance) == MODEL_FEATURES

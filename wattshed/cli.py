@@ -29,6 +29,7 @@ from wattshed.sources.layers import Layers
 from wattshed.sources.source_csv import read_inferred_csv
 from wattshed.sources.tables import Table
 from wattshed.sources.topics import open_topic
+from wattshed.streaming.control import Trigger
 from wattshed.streaming.medallion import run_layers
 from wattshed.streaming.refresh import LiveModel
 
@@ -74,14 +75,16 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
         records = read_inferred_csv(spark, options.source)
     else:
         records = load_source(spark, options.source, Table(spark, options.rejects) if options.rejects else None)
-    sent = publish_records(records if options.keep_missing else fill_with_zero(records), open_topic(spark, options.topic))
+    if not options.keep_missing:
+        records = fill_with_zero(records)
+    sent = publish_records(records, open_topic(spark, options.topic))
     print(f"Sent {sent} messages.")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep bronze, silver and gold up to date from the topic."""
     messages = open_topic(spark, options.topic, options.batch_size).stream()
-    run_layers(messages, _layers(spark, options), options.interval, options.preview)
+    run_layers(messages, _layers(spark, options), Trigger(options.interval), options.preview)
 
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
@@ -115,7 +118,8 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Fit, score, log and save the five models on a gold table."""
-    tables = training.train_models(_table(spark, options).read(required=MODEL_COLUMNS), options.experiment, options.runs)
+    gold = _table(spark, options).read(required=MODEL_COLUMNS)
+    tables = training.train_models(gold, options.experiment, options.runs)
     training.write_residual_charts(tables["best_predictions"], options.runs)
     tables["scores"].orderBy("position").show(truncate=False)
 

@@ -7,7 +7,7 @@ from wattshed.jobs.outputs import replace_tables
 from wattshed.jobs.report import RATIO_BINS
 from wattshed.operators.distributions import Distribution
 from wattshed.operators.joins import with_totals
-from wattshed.operators.refine import row_id
+from wattshed.operators.refine import identified
 from wattshed.operators.scores import ERROR_METRICS, leaderboard, long_form
 from wattshed.operators.selection import Selection, filter_options, income_points, intensity_series
 from wattshed.runtime import run_together
@@ -27,7 +27,7 @@ def refresh_dashboard(extracts: Extracts, selection: Selection, output_root: str
     drawn from those rows as stored.
     """
     # Gold has no null country, so a null in the extract is the empty name.
-    gold = extracts.read_gold().fillna({"country": ""})
+    gold, id_column = identified(extracts.read_gold().fillna({"country": ""}))
     scores = extracts.read_scores()
     from_extracts = {
         "filter_options": lambda: filter_options(gold),
@@ -39,8 +39,8 @@ def refresh_dashboard(extracts: Extracts, selection: Selection, output_root: str
     rows = stored["rows"]
     from_selection = {
         "selection": lambda: _describe_selection(selection, stored["filter_options"], rows),
-        "intensity_series": lambda: intensity_series(rows, row_id(rows)),
-        "income_points": lambda: income_points(rows, row_id(rows)),
+        "intensity_series": lambda: intensity_series(rows, id_column),
+        "income_points": lambda: income_points(rows, id_column),
         "renewable_histogram": lambda: renewable_histograms(rows),
     }
     return stored | replace_tables(extracts.spark, output_root, from_selection)

@@ -8,7 +8,7 @@ from wattshed.operators.panel import PANEL_MEASURES, merge_readings
 from wattshed.operators.refine import to_bronze, to_gold, to_silver
 from wattshed.schema import COUNTRY_YEAR, EVENT_KEY
 from wattshed.sources.layers import Layers
-from wattshed.sources.scratch import materialize
+from wattshed.sources.scratch import materialized
 from wattshed.sources.tables import Table
 
 
@@ -22,7 +22,8 @@ def rebuild_layers(messages: DataFrame, layers: Layers) -> None:
 def insert_new_events(silver: Table, incoming: DataFrame) -> None:
     """Append the incoming events that silver lacks. Its stored files are neither changed nor rewritten."""
     stored = silver.read(required=incoming.columns)
-    silver.append(unseen(materialize(incoming, "incoming"), stored, EVENT_KEY).to(stored.schema))
+    with materialized(incoming, "incoming") as events:
+        silver.append(unseen(events, stored, EVENT_KEY).to(stored.schema))
 
 
 def upsert_panel(panel: Table, silver: DataFrame) -> DataFrame:

@@ -61,5 +61,6 @@ def bin_edges(quantiles: Sequence[float]) -> list[float]:
     No finite value falls in bin 0, since MLlib treats 0 as absent and only estimates its weight.
     """
     ends = {math.nextafter(value, math.inf) for value in quantiles}
-    starts = {value for value, times in Counter(quantiles).items() if times > 1}
+    # The bucketizer sorts -0.0 below 0.0, and both belong in one bin.
+    starts = {value or -0.0 for value, times in Counter(quantiles).items() if times > 1}
     return sorted({-math.inf, -sys.float_info.max, *starts, *ends, math.inf})

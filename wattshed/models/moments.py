@@ -31,8 +31,8 @@ class LinearFunction:
 
     def sql(self) -> str:
         """The function as a SQL expression, at full precision."""
-        terms = (f"{weight!r}D * `{name}`" for name, weight in self.coefficients.items())
-        return " + ".join((f"{self.intercept!r}D", *terms))
+        terms = (f"double('{weight!r}') * `{name}`" for name, weight in self.coefficients.items())
+        return " + ".join((f"double('{self.intercept!r}')", *terms))
 
     def column(self) -> Column:
         """The function's value for each row."""

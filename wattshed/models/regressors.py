@@ -31,6 +31,9 @@ BOOSTING_STEP = 0.1
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
+# MLlib's bootstrap of fewer rows can come out empty, and a tree without rows predicts 0.
+_MIN_BOOTSTRAP_ROWS = 20
+
 
 class ForestShape(NamedTuple):
     """The size of a random forest. Shapes sort from simple to complex."""
@@ -87,7 +90,7 @@ def fit_forests(
 
     def fit(shape: ForestShape) -> PipelineModel:
         forest = RandomForestRegressor(numTrees=shape.trees, maxDepth=shape.max_depth, maxBins=BINS, seed=SEED)
-        return _fit_on_rows(forest, laid_out, features)
+        return _fit_on_rows(forest.setBootstrap(rows >= _MIN_BOOTSTRAP_ROWS), laid_out, features)
 
     with cached(train.repartition(partitions, "draw").sortWithinPartitions(*train.columns)) as laid_out:
         return run_together(train.sparkSession, {shape: partial(fit, shape) for shape in shapes}, at_once)

@@ -28,7 +28,7 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
 def with_group_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_groups: int = BROADCAST_GROUPS
 ) -> DataFrame:
-    """Add to each row the summary of its group. ``summary`` counts each group's rows in ``group_rows``.
+    """Join each row to the summary of its group. ``summary`` counts each group's rows in ``group_rows``.
 
     The summaries of the ``broadcast_groups`` largest groups are broadcast, so their rows stay where they
     are. Any further groups meet theirs in a shuffle join, where none can be large enough to skew it.

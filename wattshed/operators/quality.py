@@ -4,18 +4,15 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.event_json import MISSING_TOKENS, parse_payload_fields
 from wattshed.functions.numbers import finite, finite_or_zero, is_finite, reported
 from wattshed.operators.events import decode_events, readable_text
-from wattshed.operators.joins import join_on
+from wattshed.operators.joins import with_group_summary
 from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, MEASURES, PAYLOAD_FIELDS, TARGET
-from wattshed.sources.scratch import materialize
-
-# The copies of one event are spread over this many shuffle keys.
-_SALTS = 4096
+from wattshed.sources.scratch import materialize, materialized
 
 
 def rows_by_layer(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
@@ -40,24 +37,24 @@ def dropped_messages(bronze: DataFrame) -> DataFrame:
         .when(F.isnull("country"), "no_country")
         .when(F.isnull("year"), "no_year")
     )
-    events = materialize(
-        decode_events(bronze, measures=()).select("message_id", fault.alias("reason"), *EVENT_KEY), "events"
-    )
-    faulty = events.where(F.isnotnull("reason")).select("message_id", "reason")
-    repeats = _repeats(events.where(F.isnull("reason"))).withColumn("reason", F.lit("repeat"))
-    # Once stored, the list has a known size, from which Spark decides whether to broadcast it.
-    dropped = materialize(faulty.unionByName(repeats, allowMissingColumns=True), "dropped")
+    judged = decode_events(bronze, measures=()).select("message_id", fault.alias("reason"), *EVENT_KEY)
+    with materialized(judged, "events") as events:
+        faulty = events.where(F.isnotnull("reason")).select("message_id", "reason")
+        repeats = _repeats(events.where(F.isnull("reason"))).withColumn("reason", F.lit("repeat"))
+        # Once stored, the list has a known size, from which Spark decides whether to broadcast it.
+        dropped = materialize(faulty.unionByName(repeats, allowMissingColumns=True), "dropped")
     return dropped.join(bronze.select("message_id", "raw_message"), "message_id")
 
 
 def _repeats(events: DataFrame) -> DataFrame:
     """The messages that are not the first of their event, each with the id of the first."""
-    salted = events.withColumn("salt", F.pmod(F.xxhash64("message_id"), F.lit(_SALTS)))
-    shares = salted.groupBy(*EVENT_KEY, "salt").agg(F.min("message_id").alias("first_of_share"))
-    kept = shares.withColumn("kept_message_id", F.min("first_of_share").over(Window.partitionBy(*EVENT_KEY)))
+    firsts = events.groupBy(*EVENT_KEY).agg(
+        F.count("*").alias("group_rows"), F.min("message_id").alias("kept_message_id")
+    )
+    repeated = materialize(firsts.where("group_rows > 1"), "repeated")
     return (
-        join_on(salted, kept, ["salt", *EVENT_KEY])
-        .where(F.col("message_id") != F.col("kept_message_id"))
+        with_group_summary(events, repeated, EVENT_KEY)
+        .where("message_id > kept_message_id")
         .select("message_id", "kept_message_id")
     )
 

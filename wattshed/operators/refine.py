@@ -1,13 +1,15 @@
 """The rules of the three layers. Streams and batch jobs share them, so both build the same tables."""
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.errors import MissingInputError
 from wattshed.functions.numbers import finite_or_zero, ratio
 from wattshed.operators.events import decode_events
 from wattshed.operators.keyed import first_per_key
-from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, EVENT_METADATA, MEASURES, PAYLOAD_FIELDS, ROW_IDS
+from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, EVENT_METADATA, GOLD_FEATURES, MEASURES, PAYLOAD_FIELDS, ROW_IDS
 
 # Silver leaves energy_per_gdp null; only gold fills it.
 _FILLED_IN_SILVER = [name for name in MEASURES if name != "energy_per_gdp"]
@@ -48,19 +50,31 @@ def clean_readings(bronze: DataFrame) -> DataFrame:
     )
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
-    """One clean reading per event: in a stream the first to arrive, in a batch the lowest message id."""
-    readings = clean_readings(bronze)
+def one_per_event(readings: DataFrame) -> DataFrame:
+    """Of each event, the first reading to arrive in a stream, or the lowest message id in a batch."""
     if readings.isStreaming:
         return readings.dropDuplicates(EVENT_KEY)
     return first_per_key(readings, EVENT_KEY, ["message_id"])
 
 
-def with_features(figures: DataFrame) -> DataFrame:
-    """Add the five derived features to any table of the measures. Missing numbers become 0."""
-    features = {name: ratio(*operands) for name, operands in _RATIOS.items()}
-    features["carbon_risk_score"] = finite_or_zero(F.col("carbon_intensity_elec") * features["fossil_ratio"])
-    return figures.withColumns({**{name: finite_or_zero(name) for name in MEASURES}, **features})
+def to_silver(bronze: DataFrame) -> DataFrame:
+    """One clean reading per event."""
+    return one_per_event(clean_readings(bronze))
+
+
+@cache
+def gold_column(name: str) -> Column:
+    """How gold computes one of its measures or features from silver's measures."""
+    if name in _RATIOS:
+        return ratio(*_RATIOS[name])
+    if name == "carbon_risk_score":
+        return finite_or_zero(F.col("carbon_intensity_elec") * gold_column("fossil_ratio"))
+    return finite_or_zero(name)
+
+
+def with_features(figures: DataFrame, names: Sequence[str] = (*MEASURES, *GOLD_FEATURES)) -> DataFrame:
+    """Give any table of measures the columns of gold, or just the named ones. Missing numbers become 0."""
+    return figures.withColumns({name: gold_column(name) for name in names})
 
 
 def to_gold(silver: DataFrame) -> DataFrame:
@@ -68,9 +82,12 @@ def to_gold(silver: DataFrame) -> DataFrame:
     return with_features(silver).fillna(0, subset=["user_id", "related_id"])
 
 
-def row_id(readings: DataFrame) -> str:
-    """The id column of silver or gold: ``reading_id`` in stored history, ``message_id`` off the topic."""
+def identified(readings: DataFrame) -> tuple[DataFrame, str]:
+    """The readings and their id column: ``reading_id`` in stored history, ``message_id`` off the topic.
+
+    A table from elsewhere that has neither gets a hash of each row as its ``reading_id``.
+    """
     for name in ROW_IDS:
         if name in readings.columns:
-            return name
-    raise MissingInputError(f"The readings have no id column; expected {' or '.join(ROW_IDS)}.")
+            return readings, name
+    return readings.withColumn("reading_id", F.xxhash64("*")), "reading_id"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattshed.jobs.maintenance import compact, insert_new_events, rebuild_layers, upsert_panel
 from wattshed.operators.panel import keyed_panel
 from wattshed.operators.quality import implausible_readings, resends_by_country
-from wattshed.operators.refine import row_id, to_gold, to_silver
+from wattshed.operators.refine import to_gold, to_silver
 from wattshed.operators.statistics import count_rows
 from wattshed.plans import inputs
 from wattshed.runtime import spread
@@ -36,12 +36,12 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the topic's unseen events to a copy of the stored readings, and say where each row came from."""
 
-    def tagged(readings: DataFrame, origin: str) -> DataFrame:
-        return readings.withColumnRenamed(row_id(readings), "source_id").withColumn("origin", F.lit(origin))
+    def tagged(readings: DataFrame, id_column: str, origin: str) -> DataFrame:
+        return readings.withColumnRenamed(id_column, "source_id").withColumn("origin", F.lit(origin))
 
     silver = scratch_table(spark, "silver")
-    stored = silver.replace(tagged(inputs.silver(spark, data_dir), "stored"))
-    insert_new_events(silver, tagged(to_silver(inputs.bronze(spark, data_dir)), "topic"))
+    stored = silver.replace(tagged(inputs.silver(spark, data_dir), "reading_id", "stored"))
+    insert_new_events(silver, tagged(to_silver(inputs.bronze(spark, data_dir)), "message_id", "topic"))
     return silver.read(stored.schema).select(
         "origin", "source_id", "country", "year", "event_type", "related_id", "ingestion_time"
     )

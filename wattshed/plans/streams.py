@@ -1,30 +1,31 @@
 """Queries that run a streaming job over stored input until it is drained, and return the table it kept."""
 
-from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattshed.functions.clock import epoch_micros
 from wattshed.jobs.training import DEFAULT_EXPERIMENT, train_baseline
 from wattshed.models.run_log import RunLog
 from wattshed.operators.quality import rows_by_layer
 from wattshed.operators.refine import clean_readings, to_bronze
 from wattshed.plans import inputs
-from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, TARGET
-from wattshed.sources.dataset import stored_topic
+from wattshed.schema import COUNTRY_YEAR, EVENT_KEY
+from wattshed.sources.dataset import load, stored_topic, table_path
 from wattshed.sources.layers import Layers
 from wattshed.sources.scratch import scratch_folder, scratch_table
 from wattshed.sources.tables import Table
+from wattshed.sources.topics import MESSAGE_SCHEMA
 from wattshed.streaming import summaries
+from wattshed.streaming.control import DRAIN, ONE_BATCH
 from wattshed.streaming.deduplication import append_new_events, append_recently_new_events
 from wattshed.streaming.medallion import ingest_bronze, run_layers
 from wattshed.streaming.refresh import LiveModel
-from wattshed.streaming.replay import replay
+from wattshed.streaming.replay import in_batches, in_time_order
 from wattshed.streaming.scoring import append_predictions, score_messages
 
-# Replayed input arrives in this many parts, and the job stops and resumes between them.
-DELIVERIES = 3
+# Stored input is streamed in this many batches. The job stops after the first, and resumes for the rest.
+BATCHES = 3
+STOP_AND_RESUME = (ONE_BATCH, DRAIN)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,24 +45,25 @@ def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the layer streams halfway, resume them, resume once more with nothing new, and count their rows."""
     layers = _new_layers(spark)
-    for messages in replay(inputs.messages(spark, data_dir), F.col("message_id"), deliveries=2, idle_turns=1):
-        run_layers(messages, layers)
+    with _topic_in_batches(spark, data_dir, batches=2) as messages:
+        for trigger in (*STOP_AND_RESUME, DRAIN):
+            run_layers(messages, layers, trigger)
     return rows_by_layer(**layers.snapshots())
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored readings and keep one per event, however long after it a repeat comes."""
     table, checkpoint = _new_output(spark, "events")
-    readings = inputs.silver(spark, data_dir).select(*EVENT_KEY, "reading_id", "event_timestamp", "user_id")
-    for stream in _replay_readings(readings):
-        append_new_events(stream, table, checkpoint)
+    with _readings_in_batches(spark, data_dir, [*EVENT_KEY, "reading_id", "event_timestamp", "user_id"]) as readings:
+        for trigger in STOP_AND_RESUME:
+            append_new_events(readings, table, checkpoint, trigger)
     return table.read()
 
 
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's clean readings without the repeats that came within an hour of broker time."""
     table, checkpoint = _new_output(spark, "events")
-    for messages in _replay_topic(spark, data_dir):
+    for messages in in_time_order(load(spark, data_dir, "topic_messages"), "broker_time", BATCHES):
         append_recently_new_events(clean_readings(to_bronze(messages)), table, checkpoint, memory="1 hour")
     return table.read()
 
@@ -69,26 +71,28 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each year's mean carbon intensity and renewable ratio current while the readings are replayed."""
     table, checkpoint = _new_output(spark, "trend")
-    gold = inputs.gold(spark, data_dir).select("reading_id", "year", TARGET, "renewable_ratio", "ingestion_time")
-    for stream in _replay_readings(gold):
-        summaries.keep_whole(summaries.yearly_trend(stream), table, checkpoint)
+    with _readings_in_batches(spark, data_dir, ["year", "ingestion_time", *summaries.USED_MEASURES]) as readings:
+        for trigger in STOP_AND_RESUME:
+            summaries.keep_whole(summaries.yearly_trend(readings), table, checkpoint, trigger)
     return table.read()
 
 
 def stream_latest_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each country-year's most recently sent figures while the readings are replayed."""
     table, checkpoint = _new_output(spark, "latest")
-    gold = inputs.gold(spark, data_dir).select("reading_id", *COUNTRY_YEAR, "event_timestamp", TARGET, "renewable_ratio")
-    for stream in _replay_readings(gold):
-        summaries.keep_upserted(summaries.newest_figures(stream), COUNTRY_YEAR, table, checkpoint)
+    columns = [*COUNTRY_YEAR, "reading_id", "event_timestamp", *summaries.USED_MEASURES]
+    with _readings_in_batches(spark, data_dir, columns) as readings:
+        for trigger in STOP_AND_RESUME:
+            summaries.keep_upserted(summaries.newest_figures(readings), COUNTRY_YEAR, table, checkpoint, trigger)
     return table.read()
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an hourly monitoring table of the topic while its messages are replayed."""
     table, checkpoint = _new_output(spark, "traffic")
-    for messages in _replay_topic(spark, data_dir):
-        summaries.keep_whole(summaries.hourly_traffic(messages), table, checkpoint)
+    with _topic_in_batches(spark, data_dir) as messages:
+        for trigger in STOP_AND_RESUME:
+            summaries.keep_whole(summaries.hourly_traffic(messages), table, checkpoint, trigger)
     return table.read()
 
 
@@ -103,22 +107,24 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the stored readings and each half of the topic, switching live scoring to a better model.
 
-    One row per refresh and model: its logged scores, the refresh's decision, and the number of messages
+    One row per refresh and model: its logged scores, the refresh's decision, and the number of gold rows
     that the live model scored until the next refresh.
     """
     log = _new_log(spark)
     live = LiveModel(_new_layers(spark), log, DEFAULT_EXPERIMENT, history=inputs.gold(spark, data_dir))
-    for messages in _replay_topic(spark, data_dir, deliveries=2):
-        live.catch_up(messages)
+    with _topic_in_batches(spark, data_dir, batches=2) as messages:
+        for trigger in STOP_AND_RESUME:
+            live.catch_up(messages, trigger)
     return live.track_record()
 
 
-def _replay_topic(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    return replay(inputs.messages(spark, data_dir), epoch_micros("broker_time"), deliveries)
+def _topic_in_batches(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> AbstractContextManager[DataFrame]:
+    return in_batches(Table(spark, table_path(data_dir, "topic_messages")), MESSAGE_SCHEMA, batches)
 
 
-def _replay_readings(readings: DataFrame) -> Iterator[DataFrame]:
-    return replay(readings, F.col("reading_id"), DELIVERIES)
+def _readings_in_batches(spark: SparkSession, data_dir: str, columns: list[str]) -> AbstractContextManager[DataFrame]:
+    schema = inputs.silver(spark, data_dir).select(*columns).schema
+    return in_batches(Table(spark, table_path(data_dir, "silver_readings")), schema, BATCHES)
 
 
 def _new_output(spark: SparkSession, name: str) -> tuple[Table, str]:

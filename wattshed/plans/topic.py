@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from wattshed.operators.events import decode_events
 from wattshed.operators.panel import fuel_mix
 from wattshed.operators.quality import dropped_messages, payload_fields
-from wattshed.operators.refine import to_gold, to_silver
+from wattshed.operators.refine import clean_readings, one_per_event, with_features
 from wattshed.operators.statistics import trend
 from wattshed.plans import inputs
-from wattshed.schema import EVENT_METADATA, PAYLOAD_FIELDS, YEARLY_MEANS
+from wattshed.schema import EVENT_KEY, EVENT_METADATA, PAYLOAD_FIELDS, YEARLY_MEANS
 from wattshed.sources.scratch import scratch_table
 
 
@@ -25,7 +25,8 @@ def payload_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw messages through all three layers to each year's mean intensity and renewable ratio."""
-    gold = to_gold(to_silver(inputs.bronze(spark, data_dir)))
+    readings = with_features(clean_readings(inputs.bronze(spark, data_dir)))
+    gold = one_per_event(readings.select("message_id", *EVENT_KEY, *YEARLY_MEANS.values()))
     years = trend(gold, "year", YEARLY_MEANS, F.count_distinct("country").alias("countries"))
     return years.select("year", F.col("row_count").alias("gold_rows"), "countries", *YEARLY_MEANS)
 

@@ -37,10 +37,19 @@ def scratch_table(spark: SparkSession, name: str) -> Table:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """The same for rows that are needed only inside the block."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield _store(rows, folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> files.OwnFolder:

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
@@ -17,17 +18,32 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.05
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Start or resume a query.
+@dataclass(frozen=True)
+class Trigger:
+    """When a query takes batches. With an ``interval`` such as ``"1 minute"`` it runs until it is stopped."""
 
-    With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works off what
-    has arrived and ends, which suits a scheduler.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    interval: str | None = None
+    one_batch: bool = False
+
+
+# Work off everything that has arrived, then end. This suits a scheduler.
+DRAIN = Trigger()
+
+# Commit one batch of the size that the source allows, then end, leaving the rest for the next run.
+ONE_BATCH = Trigger(one_batch=True)
+
+
+def start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Start a query, or resume it from its checkpoint."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger.one_batch:
+        return _run_one_batch(writer)
+    if trigger.interval:
+        return writer.trigger(processingTime=trigger.interval).start()
+    return writer.trigger(availableNow=True).start()
 
 
 def finish(name: str, query: StreamingQuery) -> None:
@@ -63,3 +79,14 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in added:
             spark.conf.unset(name)
+
+
+def _run_one_batch(writer: DataStreamWriter) -> StreamingQuery:
+    """Spark's own one-time trigger ignores the source's batch size. A second tick that never comes does not."""
+    query = writer.trigger(processingTime="100000 days").start()
+    try:
+        while query.isActive and query.lastProgress is None:
+            time.sleep(_POLL_SECONDS)
+    finally:
+        query.stop()
+    return query

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import epoch_micros
 from wattshed.schema import EVENT_KEY
 from wattshed.sources.tables import Table
-from wattshed.streaming.control import finish, start, state_on_disk
+from wattshed.streaming.control import DRAIN, Trigger, finish, start, state_on_disk
 
 _log = logging.getLogger(__name__)
 
 
-def append_new_events(readings: DataFrame, table: Table, checkpoint: str, interval: str | None = None) -> None:
+def append_new_events(readings: DataFrame, table: Table, checkpoint: str, trigger: Trigger = DRAIN) -> None:
     """Append the first reading of each event. No key is ever forgotten and no row counts as late."""
     with state_on_disk(table.spark):
-        query = start(table.sink(readings.dropDuplicates(EVENT_KEY)), checkpoint, interval)
+        query = start(table.sink(readings.dropDuplicates(EVENT_KEY)), checkpoint, trigger)
     finish("deduplication", query)
 
 
 def append_recently_new_events(
-    readings: DataFrame, table: Table, checkpoint: str, memory: str, interval: str | None = None
+    readings: DataFrame, table: Table, checkpoint: str, memory: str, trigger: Trigger = DRAIN
 ) -> None:
     """Append the first reading of each event, remembering its key for ``memory``, such as ``"1 hour"``.
 
@@ -32,7 +32,7 @@ def append_recently_new_events(
     clocked = readings.withColumn("clock", F.timestamp_micros(epoch_micros("ingestion_time")))
     fresh = clocked.withWatermark("clock", memory).dropDuplicatesWithinWatermark(EVENT_KEY).drop("clock")
     with state_on_disk(table.spark):
-        query = start(table.sink(fresh), checkpoint, interval)
+        query = start(table.sink(fresh), checkpoint, trigger)
     finish("deduplication", query)
     late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
     if late:

@@ -9,33 +9,33 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattshed.operators.refine import to_bronze, to_gold, to_silver
 from wattshed.sources.layers import Layers
-from wattshed.streaming.control import await_any, finish, start, state_on_disk
+from wattshed.streaming.control import DRAIN, Trigger, await_any, finish, start, state_on_disk
 
 
-def run_layers(messages: DataFrame, layers: Layers, interval: str | None = None, preview: bool = False) -> None:
+def run_layers(messages: DataFrame, layers: Layers, trigger: Trigger = DRAIN, preview: bool = False) -> None:
     """Append a stream of messages to the three layers, resuming from their checkpoints.
 
     Each layer reads the table before it. The topic is therefore read, parsed and deduplicated once, and
     gold holds exactly the rows of silver. ``preview`` also prints new gold rows, untruncated.
 
-    Without an ``interval`` the layers catch up one after the other and the call returns. With one they
-    run side by side until any of them ends; the others are then stopped and a failure is raised.
+    If the trigger has an interval, the layers run side by side until any of them ends; the others are
+    then stopped and a failure is raised. Otherwise they run one after the other.
     """
     running = {}
     with ExitStack() as cleanup:
         for name, writer in _writers(messages, layers, preview):
             with state_on_disk(layers.spark):
-                running[name] = start(writer, layers.checkpoint(name), interval)
+                running[name] = start(writer, layers.checkpoint(name), trigger)
             cleanup.callback(running[name].stop)
-            if interval is None:
+            if trigger.interval is None:
                 finish(name, running[name])
         await_any(running)
 
 
-def ingest_bronze(messages: DataFrame, layers: Layers, interval: str | None = None) -> None:
+def ingest_bronze(messages: DataFrame, layers: Layers, trigger: Trigger = DRAIN) -> None:
     """Run the bronze stream alone. The other layers can catch up from its table at any later time."""
     name, writer = next(_writers(messages, layers, preview=False))
-    finish(name, start(writer, layers.checkpoint(name), interval))
+    finish(name, start(writer, layers.checkpoint(name), trigger))
 
 
 def _writers(messages: DataFrame, layers: Layers, preview: bool) -> Iterator[tuple[str, DataStreamWriter]]:

@@ -16,8 +16,9 @@ from wattshed.schema import MODEL_FEATURES, TARGET
 from wattshed.sources import files
 from wattshed.sources.layers import Layers
 from wattshed.sources.tables import Table
+from wattshed.streaming.control import DRAIN, Trigger
 from wattshed.streaming.medallion import run_layers
-from wattshed.streaming.scoring import append_predictions, score_messages
+from wattshed.streaming.scoring import append_predictions, score_readings
 
 # One row per comparison: its best model, how the live one did on the same rows, and which is live now.
 DECISION_SCHEMA = (
@@ -41,7 +42,7 @@ class LiveModel:
 
     @property
     def predictions(self) -> Table:
-        """Every scored message, with the model that scored it."""
+        """Every scored row of gold, with the model that scored it."""
         return Table(self.log.spark, self._path("predictions"))
 
     def decisions(self) -> DataFrame:
@@ -49,29 +50,32 @@ class LiveModel:
         return self._decision_table.read_or_empty(DECISION_SCHEMA)
 
     def track_record(self) -> DataFrame:
-        """Every run of every refresh, with the decision taken and the messages scored until the next one."""
+        """Every run of every refresh, with the decision taken and the rows scored until the next one."""
         scored = self.predictions.read_or_empty("refresh_no int")
-        volumes = scored.groupBy("refresh_no").agg(F.count("*").alias("scored_messages"))
+        volumes = scored.groupBy("refresh_no").agg(F.count("*").alias("scored_rows"))
         return (
             self.log.runs()
             .select("comparison_id", "model_name", *METRICS)
             .join(self.decisions(), "comparison_id")
             .join(volumes, "refresh_no", "left")
-            .fillna(0, subset="scored_messages")
+            .fillna(0, subset="scored_rows")
             .drop("comparison_id", "live_comparison_id")
         )
 
-    def catch_up(self, messages: DataFrame) -> None:
-        """Extend the layers by the new messages, retrain if it is due, and score them with the live model.
+    def catch_up(self, messages: DataFrame, trigger: Trigger = DRAIN) -> None:
+        """Extend the layers by new messages, retrain if it is due, and score gold's new rows.
 
         Every step resumes from what is stored, so this can be scheduled and repeated after a failure.
-        Messages that arrive before there is any model are scored as soon as there is one.
+        Rows that arrive before there is any model are scored as soon as there is one.
         """
-        run_layers(messages, self.layers)
+        if trigger.interval:
+            raise ValueError("Catching up has to end. Call it again instead of giving an interval.")
+        run_layers(messages, self.layers, trigger)
         self.refresh()
         decision = self._last_decision()
         if decision is not None:
-            scored = score_messages(messages, self._live_model(decision)).withColumns(
+            gold = self.layers.gold.stream(self.layers.gold.read().schema)
+            scored = score_readings(gold, self._live_model(decision)).withColumns(
                 {"model_name": F.lit(decision["live_model"]), "refresh_no": F.lit(decision["refresh_no"])}
             )
             append_predictions(scored, self.predictions, self._path("checkpoint"))

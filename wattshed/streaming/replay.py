@@ -1,29 +1,62 @@
-"""Feeding stored history to a streaming job, in the order in which it once arrived."""
+"""Feeding stored history to a streaming job."""
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wattshed.functions.clock import epoch_micros
 from wattshed.sources.scratch import temporary_folder
 from wattshed.sources.tables import Table
 
+# Files are not made smaller than this merely to give every core one.
+_SMALL_FILE_ROWS = 5000
 
-def replay(rows: DataFrame, arrival: Column, deliveries: int, idle_turns: int = 0) -> Iterator[DataFrame]:
-    """Deliver all ``rows`` in equal spans of the non-null integer ``arrival``, yielding their stream each time.
 
-    The caller works off each delivery before it asks for the next, so every later one reaches a job that
-    has resumed from its checkpoint. The stream is then yielded ``idle_turns`` more times with nothing
-    new in it. The delivered files are removed at the end.
+@contextmanager
+def in_batches(table: Table, schema: StructType | str, batches: int) -> Iterator[DataFrame]:
+    """A whole table as a stream of about ``batches`` batches, in no particular order.
+
+    Its files are read where they lie. Only a table with fewer files than batches is first cut into more.
+    """
+    rows = table.read(schema)
+    if len(rows.inputFiles()) >= batches:
+        yield _rate_limited(table, schema, batches)
+        return
+    with _staging_table(table.spark, rows.count(), batches) as pieces:
+        pieces.append(rows)
+        yield _rate_limited(pieces, schema, batches)
+
+
+def in_time_order(rows: DataFrame, time_column: str, deliveries: int) -> Iterator[DataFrame]:
+    """Deliver all ``rows`` in equal spans of their time, yielding their stream after each delivery.
+
+    A job with a watermark needs this, since files in their stored order would make old rows look late.
+    The caller works off each delivery before it asks for the next.
     """
-    first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+    moment = F.zeroifnull(epoch_micros(time_column))
+    count, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(moment)), F.zeroifnull(F.max(moment))).first()
     ends = sorted({first + (last - first) * number // deliveries for number in range(1, deliveries + 1)})
-    spans = [arrival <= ends[0], *((arrival > start) & (arrival <= end) for start, end in pairwise(ends))]
-    with temporary_folder(rows.sparkSession, "replay") as folder:
-        inbox = Table(rows.sparkSession, folder)
-        for span in spans:
-            inbox.append(rows.where(span))
-            yield inbox.stream(rows.schema)
-        for _ in range(idle_turns):
+    with _staging_table(rows.sparkSession, count, deliveries) as inbox:
+        for start, end in pairwise([first - 1, *ends]):
+            inbox.append(rows.where((moment > start) & (moment <= end)))
             yield inbox.stream(rows.schema)
+
+
+def _rate_limited(table: Table, schema: StructType | str, batches: int) -> DataFrame:
+    files_per_batch = max(math.ceil(len(table.read(schema).inputFiles()) / batches), 1)
+    return replace(table, options={"maxFilesPerTrigger": str(files_per_batch)}).stream(schema)
+
+
+@contextmanager
+def _staging_table(spark: SparkSession, rows: int, batches: int) -> Iterator[Table]:
+    """A temporary table whose files are small enough for each batch to keep all cores busy."""
+    per_batch = math.ceil(rows / batches)
+    per_file = max(math.ceil(per_batch / spark.sparkContext.defaultParallelism), min(per_batch, _SMALL_FILE_ROWS))
+    with temporary_folder(spark, "replay") as folder:
+        yield Table(spark, folder, options={"maxRecordsPerFile": str(per_file)})

@@ -8,15 +8,19 @@ from wattshed.models.regressors import predict
 from wattshed.operators.refine import clean_readings, to_bronze, with_features
 from wattshed.schema import COUNTRY_YEAR
 from wattshed.sources.tables import Table
-from wattshed.streaming.control import finish, start
+from wattshed.streaming.control import DRAIN, Trigger, finish, start
+
+
+def score_readings(gold: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """The label and prediction of every gold row off the topic."""
+    return predict(model, with_label(gold)).select("message_id", *COUNTRY_YEAR, "label", "prediction")
 
 
 def score_messages(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The label and prediction of every message that has a country and a year, repeats included."""
-    examples = with_label(with_features(clean_readings(to_bronze(messages))))
-    return predict(model, examples).select("message_id", *COUNTRY_YEAR, "label", "prediction")
+    """The same for every message that has a country and a year, repeats included."""
+    return score_readings(with_features(clean_readings(to_bronze(messages))), model)
 
 
-def append_predictions(predictions: DataFrame, table: Table, checkpoint: str, interval: str | None = None) -> None:
+def append_predictions(predictions: DataFrame, table: Table, checkpoint: str, trigger: Trigger = DRAIN) -> None:
     """Append each prediction once. The stream holds no state, so it may resume with another model."""
-    finish("scoring", start(table.sink(predictions), checkpoint, interval))
+    finish("scoring", start(table.sink(predictions), checkpoint, trigger))

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from wattshed.functions.text import parse_time
 from wattshed.operators.events import decode_events
 from wattshed.operators.keyed import upsert
-from wattshed.operators.refine import to_bronze
+from wattshed.operators.refine import to_bronze, with_features
 from wattshed.operators.statistics import trend
 from wattshed.schema import COUNTRY_YEAR, TARGET, YEARLY_MEANS
 from wattshed.sources.tables import Table
-from wattshed.streaming.control import finish, start, state_on_disk
+from wattshed.streaming.control import DRAIN, Trigger, finish, start, state_on_disk
+
+# The gold columns that the summaries of readings follow, and the measures of silver behind them.
+_FIGURES = (TARGET, "renewable_ratio")
+USED_MEASURES = (TARGET, "renewables_electricity", "electricity_generation")
 
 # A message is late if the topic received it more than this long after it was sent.
 LATE_SECONDS = 600
@@ -27,19 +31,22 @@ LATE_SECONDS = 600
 _KEPT_SNAPSHOTS = 10
 
 
-def yearly_trend(gold: DataFrame) -> DataFrame:
+def yearly_trend(silver: DataFrame) -> DataFrame:
     """The mean carbon intensity and renewable ratio per year, and when the year last got a reading."""
+    gold = with_features(silver, _FIGURES)
     return trend(gold, "year", YEARLY_MEANS, F.max("ingestion_time").alias("last_ingestion_time"))
 
 
-def newest_figures(gold: DataFrame) -> DataFrame:
+def newest_figures(silver: DataFrame) -> DataFrame:
     """Per country and year, the reading that was sent last. One without a valid time ranks lowest."""
-    reading = F.struct(parse_time(F.col("event_timestamp")).alias("event_time"), "reading_id", TARGET, "renewable_ratio")
+    event_time = parse_time(F.col("event_timestamp")).alias("event_time")
+    reading = F.struct(event_time, "reading_id", *_FIGURES)
     return (
-        gold.groupBy(*COUNTRY_YEAR)
+        with_features(silver, _FIGURES)
+        .groupBy(*COUNTRY_YEAR)
         .agg(F.max(reading).alias("newest"), F.count("*").alias("readings"))
         .select(*COUNTRY_YEAR, "newest.*", "readings")
-        .select(*COUNTRY_YEAR, "reading_id", "event_time", TARGET, "renewable_ratio", "readings")
+        .select(*COUNTRY_YEAR, "reading_id", "event_time", *_FIGURES, "readings")
     )
 
 
@@ -60,18 +67,18 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
     )
 
 
-def keep_whole(summary: DataFrame, table: Table, checkpoint: str, interval: str | None = None) -> None:
+def keep_whole(summary: DataFrame, table: Table, checkpoint: str, trigger: Trigger = DRAIN) -> None:
     """Store a small streaming aggregate anew after each batch."""
     table = replace(table, keep_snapshots=_KEPT_SNAPSHOTS)
 
     def store(rows: DataFrame, batch_id: int) -> None:
         table.replace(rows)
 
-    finish("summary", start(summary.writeStream.outputMode("complete").foreachBatch(store), checkpoint, interval))
+    finish("summary", start(summary.writeStream.outputMode("complete").foreachBatch(store), checkpoint, trigger))
 
 
 def keep_upserted(
-    summary: DataFrame, keys: Sequence[str], table: Table, checkpoint: str, interval: str | None = None
+    summary: DataFrame, keys: Sequence[str], table: Table, checkpoint: str, trigger: Trigger = DRAIN
 ) -> None:
     """Upsert the rows of a large streaming aggregate that each batch changes."""
     table = replace(table, keep_snapshots=_KEPT_SNAPSHOTS)
@@ -80,5 +87,5 @@ def keep_upserted(
         table.replace(upsert(table.read(rows.schema), rows, keys) if table.exists() else rows)
 
     with state_on_disk(table.spark):
-        query = start(summary.writeStream.outputMode("update").foreachBatch(store), checkpoint, interval)
+        query = start(summary.writeStream.outputMode("update").foreachBatch(store), checkpoint, trigger)
     finish("upsert", query)
