@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of, sql_rows
 from wattshed.operators.joins import narrow_to_keys, with_group_summary
-from wattshed.operators.keyed import first_per_key, last_per_key, unseen, upsert
+from wattshed.operators.keyed import drop_nearby_repeats, first_per_key, last_per_key, unseen, upsert
 from wattshed.operators.ranking import number_rows
 from wattshed.operators.selection import Selection
 from wattshed.plans import dashboard, layers_sql
@@ -59,6 +59,12 @@ def test_one_row_per_key_is_a_whole_row_and_null_is_a_key(spark):
     assert_rows(last_per_key(rows, ["key"], ["turn"]), [("x", None, 2), ("y", 0, 3)])
 
 
+def test_dropping_nearby_repeats_leaves_each_task_its_first_row_of_every_key(skewed):
+    firsts = skewed.groupBy(F.spark_partition_id(), "group").agg(F.min("id").alias("id"))
+    expected = firsts.select("id", "group", F.hash("id")).collect()
+    assert_rows(drop_nearby_repeats(skewed, ["group"]), expected)
+
+
 def test_unseen_and_upsert_tell_null_from_zero(spark):
     schema = "a int, b int, note string"
     stored = small_frame(spark, [(1, None, "old"), (2, 2, "old")], schema)

@@ -1,7 +1,9 @@
 """One row per key, and the keys that a table lacks. Nulls in a key are equal throughout."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,28 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, order_by, F.max)
 
 
+def first_to_arrive(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One whole row of each key of a stream. No key is ever forgotten and no row counts as late."""
+    return drop_nearby_repeats(stream, keys).dropDuplicates(keys)
+
+
+def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first row of each key among every few thousand neighbouring rows, without a shuffle.
+
+    A streaming ``dropDuplicates`` combines nothing before its shuffle, so a flood of one event would
+    land on a single task. Streams allow no built-in operator that would, hence this step in Arrow.
+    """
+    names = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).select(names).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def latest_readings(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The most recently stored reading of each country and year, with its id and the given columns."""
     order_by = ("ingestion_time", "reading_id")

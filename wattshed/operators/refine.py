@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import finite_or_zero, ratio
 from wattshed.operators.events import decode_events
-from wattshed.operators.keyed import first_per_key
+from wattshed.operators.keyed import first_per_key, first_to_arrive
 from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, EVENT_METADATA, GOLD_FEATURES, MEASURES, PAYLOAD_FIELDS, ROW_IDS
 
 # Silver leaves energy_per_gdp null; only gold fills it.
@@ -53,7 +53,7 @@ def clean_readings(bronze: DataFrame) -> DataFrame:
 def one_per_event(readings: DataFrame) -> DataFrame:
     """Of each event, the first reading to arrive in a stream, or the lowest message id in a batch."""
     if readings.isStreaming:
-        return readings.dropDuplicates(EVENT_KEY)
+        return first_to_arrive(readings, EVENT_KEY)
     return first_per_key(readings, EVENT_KEY, ["message_id"])
 
 

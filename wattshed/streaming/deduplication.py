@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import epoch_micros
+from wattshed.operators.keyed import drop_nearby_repeats, first_to_arrive
 from wattshed.schema import EVENT_KEY
 from wattshed.sources.tables import Table
 from wattshed.streaming.control import DRAIN, Trigger, finish, start, state_on_disk
@@ -16,7 +17,7 @@ _log = logging.getLogger(__name__)
 def append_new_events(readings: DataFrame, table: Table, checkpoint: str, trigger: Trigger = DRAIN) -> None:
     """Append the first reading of each event. No key is ever forgotten and no row counts as late."""
     with state_on_disk(table.spark):
-        query = start(table.sink(readings.dropDuplicates(EVENT_KEY)), checkpoint, trigger)
+        query = start(table.sink(first_to_arrive(readings, EVENT_KEY)), checkpoint, trigger)
     finish("deduplication", query)
 
 
@@ -29,7 +30,8 @@ def append_recently_new_events(
     ``ingestion_time``, which should be the broker's. Senders' clocks would not do: one message dated
     ahead would expire every key, and a first delivery that was sent long ago would be lost as late.
     """
-    clocked = readings.withColumn("clock", F.timestamp_micros(epoch_micros("ingestion_time")))
+    thinned = drop_nearby_repeats(readings, EVENT_KEY)
+    clocked = thinned.withColumn("clock", F.timestamp_micros(epoch_micros("ingestion_time")))
     fresh = clocked.withWatermark("clock", memory).dropDuplicatesWithinWatermark(EVENT_KEY).drop("clock")
     with state_on_disk(table.spark):
         query = start(table.sink(fresh), checkpoint, trigger)
