@@ -73,13 +73,15 @@ def test_missing_tables_and_columns_are_named(spark, table):
         table.read(required=["id", "year", "gdp"])
 
 
-def test_a_streams_table_refuses_batch_writes(spark, table, tmp_path):
+def test_streams_and_batch_jobs_do_not_write_each_others_tables(spark, table, tmp_path):
     table.append(spark.range(2))
     sink = Table(spark, str(tmp_path / "sink"))
     finish("copy", start(sink.sink(table.stream("id bigint")), str(tmp_path / "checkpoint")))
     for write in (sink.replace, sink.append):
         with pytest.raises(TableWriteError, match="A stream appends"):
             write(spark.range(9))
+    with pytest.raises(TableWriteError, match="A batch job wrote"):
+        table.sink(sink.stream("id bigint"))
     assert sink.read().count() == 2
 
 

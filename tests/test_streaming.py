@@ -13,7 +13,7 @@ from tests import made_up
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.learning import random_readings
 from tests.made_up import START, event
-from wattshed.errors import StreamFailedError
+from wattshed.errors import StreamFailedError, TableWriteError
 from wattshed.models.run_log import RunLog
 from wattshed.operators.refine import clean_readings, to_bronze, to_gold, to_silver
 from wattshed.plans import inputs, streams, topic_sql
@@ -26,7 +26,7 @@ from wattshed.sources.topics import MESSAGE_SCHEMA, FolderTopic
 from wattshed.streaming import summaries
 from wattshed.streaming.control import DRAIN, ONE_BATCH, Trigger, finish, start
 from wattshed.streaming.deduplication import append_recently_new_events
-from wattshed.streaming.medallion import run_layers
+from wattshed.streaming.medallion import ingest_bronze, run_layers
 from wattshed.streaming.refresh import LiveModel
 from wattshed.streaming.replay import in_batches
 
@@ -124,6 +124,14 @@ def test_a_restart_remembers_events_and_an_idle_one_writes_nothing(spark, topic,
     assert spark.conf.getAll == settings
 
 
+def test_a_layer_whose_checkpoint_is_lost_is_not_continued(spark, tmp_path, topic, layers):
+    deliver(topic, [event(1)], first_id=1)
+    ingest_bronze(topic.stream(), layers)
+    without_checkpoint = Layers(spark, str(tmp_path / "other"), elsewhere={"bronze": layers.bronze.path})
+    with pytest.raises(TableWriteError, match="has no checkpoint"):
+        run_layers(topic.stream(), without_checkpoint)
+
+
 def test_running_layers_follow_the_topic_and_all_end_when_one_fails(spark, topic, layers):
     deliver(topic, [event(1)], first_id=1)
     with ThreadPoolExecutor() as pool:

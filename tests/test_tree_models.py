@@ -47,6 +47,18 @@ def test_each_leaf_of_the_tree_predicts_the_mean_of_its_training_rows(spark, sam
     np.testing.assert_allclose(leaves.index, leaves, atol=1e-9)
 
 
+def test_leakage_divides_the_trees_test_errors_by_what_training_has_seen(spark, sample_dir, examples):
+    found = modelling.decision_tree(spark, sample_dir).orderBy("reading_id").toPandas()
+    found["key"] = [(row["country"], row["year"]) for row in examples.rows]
+    found["error"] = found["label"] - found["prediction"]
+    found["is_familiar"] = found.groupby("key")["is_train"].transform("any")
+    expected = [
+        (is_familiar, rows["key"].nunique(), len(rows), rmse(rows["error"]), rows["error"].abs().mean())
+        for is_familiar, rows in found[~found["is_train"]].groupby("is_familiar")
+    ]
+    assert_rows(modelling.split_leakage(spark, sample_dir), expected)
+
+
 def test_the_forest_stays_within_the_training_labels(spark, sample_dir, examples):
     found = scored_readings(modelling.random_forest, spark, sample_dir, examples)
     labels = examples.labels[examples.trains]
@@ -177,6 +189,7 @@ NEED_BOTH_SIDES = [
 ]
 NEED_TRAINING_ROWS = [
     modelling.decision_tree,
+    modelling.split_leakage,
     modelling.random_forest,
     modelling.gradient_boosting,
     modelling.generalized_linear,

@@ -27,13 +27,20 @@ _RANK_ERROR = 0.002
 
 @dataclass(frozen=True)
 class TrainingCells:
-    """The occupied cells with their ``weight`` and mean ``label``, and the stages that find a row's cell."""
+    """The occupied cells, and the stages that find a row's cell.
+
+    A cell has the ``weight`` of its rows, their mean ``label`` and their ``squared_error`` around it.
+    """
 
     cells: DataFrame
     binning: Transformer
     assembler: Transformer
     rows: int
 
+    def unexplained_variance(self) -> float:
+        """The variance within cells. A model's mean squared error on the rows is that on the cells plus this."""
+        return self.cells.agg(F.sum("squared_error")).first()[0] / self.rows
+
     def fit(self, trees: Estimator) -> PipelineModel:
         """Fit a tree or boosting estimator to the cells. The model takes raw features."""
         # The binning marks its output as categories, but splits have to respect the order of the bins.
@@ -50,7 +57,15 @@ def gather_cells(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
         return None
     bins = [f"{name}_bin" for name in features]
     binning = Bucketizer(splitsArray=[bin_edges(cuts) for cuts in quantiles], inputCols=features, outputCols=bins)
-    cells = binning.transform(train).groupBy(*bins).agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
+    cells = (
+        binning.transform(train)
+        .groupBy(*bins)
+        .agg(
+            F.count("*").alias("weight"),
+            F.avg("label").alias("label"),
+            (F.var_pop("label") * F.count("*")).alias("squared_error"),
+        )
+    )
     assembler = VectorAssembler(inputCols=bins, outputCol="features")
     return TrainingCells(materialize(cells, "cells"), binning, assembler, rows)
 

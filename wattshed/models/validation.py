@@ -111,21 +111,45 @@ def tune_forest(examples: DataFrame, shapes: Sequence[ForestShape]) -> Tuning:
 
 
 def boosting_curve(examples: DataFrame) -> DataFrame:
-    """The training and test RMSE after each boosting round, from one fit and one pass over each side."""
+    """The training and test RMSE after each boosting round, from one fit and one pass over the test rows."""
     spark = examples.sparkSession
     schema = "round_no int, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double"
+    test = held_out_rows(examples)
+    cells, test_rows = gather_cells(training_rows(examples)), test.count()
+    if cells is None or test_rows == 0:
+        return small_frame(spark, [], schema)
+    boosted = fit_boosted(cells).stages[-1]
+
+    def errors(weighted: DataFrame, floor: float = 0.0) -> list[float]:
+        losses = boosted.evaluateEachIteration(cells.assembler.transform(weighted), "squared")
+        return [math.sqrt(loss + floor) for loss in losses]
+
+    on_train = errors(cells.cells, cells.unexplained_variance())
+    on_test = errors(cells.binning.transform(test).withColumn("weight", F.lit(1)))
+    points = enumerate(zip(on_train, on_test, strict=True), start=1)
+    return small_frame(spark, ((number, cells.rows, test_rows, *pair) for number, pair in points), schema)
 
-    def errors(side: DataFrame) -> list[float]:
-        *preparation, boosted = model.stages
-        prepared = PipelineModel(preparation).transform(side).withColumn(boosted.getWeightCol(), F.lit(1.0))
-        return [math.sqrt(loss) for loss in boosted.evaluateEachIteration(prepared, "squared")]
 
-    with cached(examples.select("draw", "is_train", *MODEL_FEATURES, "label")) as rows:
-        train, test = training_rows(rows), held_out_rows(rows)
-        cells, test_rows = gather_cells(train), test.count()
-        if cells is None or test_rows == 0:
-            return small_frame(spark, [], schema)
-        model = fit_boosted(cells)
-        curves = run_together(spark, {"train": partial(errors, train), "test": partial(errors, test)})
-    points = enumerate(zip(curves["train"], curves["test"], strict=True), start=1)
-    return small_frame(spark, ((number, cells.rows, test_rows, *pair) for number, pair in points), schema)
+def errors_by_familiarity(examples: DataFrame, model: PipelineModel | None, keys: Sequence[str]) -> DataFrame:
+    """A model's test errors, apart for the rows whose key ``is_familiar`` from training and for the others."""
+    error = F.when(~F.col("is_train"), F.col("label") - F.col("prediction"))
+    per_key = (
+        predict(model, examples)
+        .groupBy(*keys)
+        .agg(
+            F.bool_or("is_train").alias("is_familiar"),
+            F.count(error).alias("rows"),
+            F.sum(error * error).alias("squares"),
+            F.sum(F.abs(error)).alias("distances"),
+        )
+    )
+    return (
+        per_key.where("rows > 0")
+        .groupBy("is_familiar")
+        .agg(
+            F.count("*").alias("keys"),
+            F.sum("rows").alias("test_rows"),
+            F.sqrt(F.sum("squares") / F.sum("rows")).alias("rmse"),
+            (F.sum("distances") / F.sum("rows")).alias("mae"),
+        )
+    )

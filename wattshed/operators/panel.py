@@ -1,5 +1,7 @@
 """Analyses that count each country and year once, however often it was reported."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +14,29 @@ from wattshed.schema import COUNTRY_YEAR, FUEL_COLUMNS, TARGET
 PANEL_MEASURES = ("population", "gdp", "electricity_generation", "carbon_intensity_elec")
 
 
-def keyed_panel(source_panel: DataFrame) -> DataFrame:
+def keyed_panel(source_panel: DataFrame, measures: Sequence[str] = PANEL_MEASURES) -> DataFrame:
     """One row per country and year of the source. Where its rows disagree, the greatest figure stands."""
-    figures = (F.max(finite(name)).alias(name) for name in PANEL_MEASURES)
+    figures = (F.max(finite(name)).alias(name) for name in measures)
     return source_panel.dropna(subset=COUNTRY_YEAR).groupBy(*COUNTRY_YEAR).agg(*figures)
 
 
+def revisions(previous: DataFrame, current: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Every figure that differs between two editions of the source, for the country-years in both."""
+
+    def edition(records: DataFrame, name: str) -> DataFrame:
+        return keyed_panel(records, measures).select(*COUNTRY_YEAR, F.array(*measures).alias(name))
+
+    old, new = F.col("old_value"), F.col("new_value")
+    figures = F.arrays_zip(F.lit(list(measures)).alias("measure"), old, new)
+    return (
+        edition(previous, "old_value")
+        .join(edition(current, "new_value"), list(COUNTRY_YEAR))
+        .select(*COUNTRY_YEAR, F.inline(figures))
+        .where(~old.eqNullSafe(new))
+        .withColumn("change", F.when(old.isNull(), "added").when(new.isNull(), "withdrawn").otherwise("restated"))
+    )
+
+
 def merge_readings(panel: DataFrame, silver: DataFrame) -> DataFrame:
     """The panel with each key's latest reading merged in. A filled zero never erases a known figure.
 

@@ -21,6 +21,22 @@ def top_per_group(
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
+def top_distinct_per_group(
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], count: int
+) -> DataFrame:
+    """``top_per_group`` with identical rows counted once. ``order_by`` must tell all other rows apart.
+
+    Each partition first keeps its own best rows, so only those are shuffled to find the repeats.
+    """
+    in_partition = Window.partitionBy(*by, "_partition").orderBy(*order_by)
+    finalists = (
+        rows.withColumn("_partition", F.spark_partition_id())
+        .withColumn("_rank", F.dense_rank().over(in_partition))
+        .where(F.col("_rank") <= count)
+    )
+    return top_per_group(finalists.select(*rows.columns).distinct(), by, order_by, count)
+
+
 def number_rows(
     rows: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import is_finite, varies
 from wattshed.operators.joins import narrow_to_keys, with_group_summary
-from wattshed.operators.ranking import top_per_group
+from wattshed.operators.ranking import top_distinct_per_group
 from wattshed.schema import COUNTRY_YEAR
 from wattshed.sources.scratch import materialize
 
@@ -90,9 +90,8 @@ def errors_per_country(predictions: DataFrame, readings: DataFrame) -> DataFrame
 def largest_misses(predictions: DataFrame, readings: DataFrame, count: int) -> DataFrame:
     """Each model's ``count`` largest distinct misses, with the country and year of their readings."""
     largest_first = [F.abs("residual").desc(), "reading_id", "label", "prediction"]
-    misses = materialize(
-        top_per_group(with_residuals(predictions.distinct()), ["model_name"], largest_first, count), "misses"
-    )
+    largest = top_distinct_per_group(with_residuals(predictions), ["model_name"], largest_first, count)
+    misses = materialize(largest, "misses")
     places = narrow_to_keys(readings.select("reading_id", *COUNTRY_YEAR), misses, ["reading_id"])
     return misses.join(places, "reading_id", "left").select(
         "model_name", "position", "reading_id", *COUNTRY_YEAR, "label", "prediction", "residual"

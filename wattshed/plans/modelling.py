@@ -16,7 +16,7 @@ from wattshed.models.moments import moments_of
 from wattshed.models.regressors import ForestShape, predict
 from wattshed.models.run_log import RunLog
 from wattshed.plans import inputs
-from wattshed.schema import MODEL_FEATURES
+from wattshed.schema import COUNTRY_YEAR, MODEL_FEATURES
 from wattshed.sources.dataset import load
 from wattshed.sources.scratch import scratch_folder, scratch_table
 
@@ -95,6 +95,17 @@ def country_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cross_validate(inputs.examples(spark, data_dir), "country", folds=5)
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree's test errors on country-years that were also sent to its training side, and on new ones.
+
+    Readings are split one by one, so most test rows have a near copy in training. The gap between the
+    two rows shows how far the held-out scores can be trusted for country-years never seen before.
+    """
+    examples = inputs.examples(spark, data_dir)
+    tree = regressors.fit_tree(gather_cells(training_rows(examples)))
+    return validation.errors_by_familiarity(examples, tree, COUNTRY_YEAR).withColumnRenamed("keys", "country_years")
+
+
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's errors on each of the ten latest years, predicted from the years before."""
     return validation.backtest(inputs.examples(spark, data_dir), years=10).drop("r2")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.jobs.end_to_end import run_all
 from wattshed.jobs.publish import load_source, publish_records, publish_source
 from wattshed.operators.events import decode_events
+from wattshed.operators.panel import revisions
 from wattshed.operators.quality import missing_profile
 from wattshed.runtime import spread
 from wattshed.schema import COUNTRY_YEAR, MEASURES, TARGET
@@ -34,6 +35,12 @@ def source_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_profile(load(spark, data_dir, "energy_panel"), "year", MEASURES)
 
 
+def source_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that the new source edition adds, withdraws or restates, to review before publishing it."""
+    current = SourceCsv(spread(load(spark, data_dir, "source_lines"))).records()
+    return revisions(load(spark, data_dir, "energy_panel"), current, MEASURES)
+
+
 def publish_source_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the source CSV with missing cells as 0, and return what arrived on the topic."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))

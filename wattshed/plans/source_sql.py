@@ -56,6 +56,22 @@ FROM (SELECT year, unnest({list(MEASURES)}) AS measure, unnest([{", ".join(MEASU
 GROUP BY ALL
 """
 
+_FIGURES = f"country, year, unnest({list(MEASURES)}) AS measure, unnest([{', '.join(MEASURES)}]) AS v"
+
+REVISED_FIGURES = f"""
+WITH figures AS (
+    SELECT false AS is_new, {_FIGURES} FROM energy_panel
+    UNION ALL SELECT true, {_FIGURES} FROM ({SOURCE_RECORDS})
+)
+SELECT country, year, measure,
+    max(v) FILTER (isfinite(v) AND NOT is_new) AS old_value,
+    max(v) FILTER (isfinite(v) AND is_new) AS new_value,
+    CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'withdrawn' ELSE 'restated' END AS change
+FROM figures WHERE country IS NOT NULL AND year IS NOT NULL
+GROUP BY country, year, measure
+HAVING count(DISTINCT is_new) = 2 AND old_value IS DISTINCT FROM new_value
+"""
+
 # The next three state the columns that do not depend on the metadata which an event is given.
 
 FILLED_EVENT_CELLS = f"""

@@ -1,6 +1,5 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.errors import MissingInputError
+from wattshed.runtime import is_local
 from wattshed.sources import files
 from wattshed.sources.tables import Table
 
@@ -62,6 +62,6 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_local(spark):
         raise MissingInputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return tempfile.gettempdir()

@@ -104,6 +104,8 @@ class Table:
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream to the table exactly once."""
+        if self.format != "delta" and self.exists() and not self._is_stream_sink():
+            raise TableWriteError(f"A batch job wrote {self.path}; a stream cannot continue its files.")
         return rows.writeStream.format(self.format).options(**self.options, path=self.path)
 
     def _load(self, location: str, schema: StructType | str | None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattshed.errors import StreamFailedError
+from wattshed.runtime import is_local
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,12 +67,16 @@ def await_any(queries: Mapping[str, StreamingQuery]) -> None:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, where it may outgrow the heap.
+def state_settings(spark: SparkSession, on_disk: bool = True) -> Iterator[None]:
+    """Defaults for the stateful queries started in this block. The session is left as it was.
 
-    Settings that the session already has take precedence, and the session is left as it was.
+    State ``on_disk`` lies in RocksDB, where it may outgrow the heap. On a single machine it gets one
+    partition per core, since Spark never merges state partitions. The session's own settings win.
     """
-    added = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    defaults = dict(_STATE_ON_DISK) if on_disk else {}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in added.items():
         spark.conf.set(name, value)
     try:

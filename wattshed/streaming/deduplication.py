@@ -9,14 +9,14 @@ from wattshed.functions.clock import epoch_micros
 from wattshed.operators.keyed import drop_nearby_repeats, first_to_arrive
 from wattshed.schema import EVENT_KEY
 from wattshed.sources.tables import Table
-from wattshed.streaming.control import DRAIN, Trigger, finish, start, state_on_disk
+from wattshed.streaming.control import DRAIN, Trigger, finish, start, state_settings
 
 _log = logging.getLogger(__name__)
 
 
 def append_new_events(readings: DataFrame, table: Table, checkpoint: str, trigger: Trigger = DRAIN) -> None:
     """Append the first reading of each event. No key is ever forgotten and no row counts as late."""
-    with state_on_disk(table.spark):
+    with state_settings(table.spark):
         query = start(table.sink(first_to_arrive(readings, EVENT_KEY)), checkpoint, trigger)
     finish("deduplication", query)
 
@@ -33,7 +33,7 @@ def append_recently_new_events(
     thinned = drop_nearby_repeats(readings, EVENT_KEY)
     clocked = thinned.withColumn("clock", F.timestamp_micros(epoch_micros("ingestion_time")))
     fresh = clocked.withWatermark("clock", memory).dropDuplicatesWithinWatermark(EVENT_KEY).drop("clock")
-    with state_on_disk(table.spark):
+    with state_settings(table.spark):
         query = start(table.sink(fresh), checkpoint, trigger)
     finish("deduplication", query)
     late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

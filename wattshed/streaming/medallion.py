@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wattshed.errors import TableWriteError
 from wattshed.operators.refine import to_bronze, to_gold, to_silver
+from wattshed.sources import files
 from wattshed.sources.layers import Layers
-from wattshed.streaming.control import DRAIN, Trigger, await_any, finish, start, state_on_disk
+from wattshed.streaming.control import DRAIN, Trigger, await_any, finish, start, state_settings
 
 
 def run_layers(messages: DataFrame, layers: Layers, trigger: Trigger = DRAIN, preview: bool = False) -> None:
@@ -24,7 +26,7 @@ def run_layers(messages: DataFrame, layers: Layers, trigger: Trigger = DRAIN, pr
     running = {}
     with ExitStack() as cleanup:
         for name, writer in _writers(messages, layers, preview):
-            with state_on_disk(layers.spark):
+            with state_settings(layers.spark):
                 running[name] = start(writer, layers.checkpoint(name), trigger)
             cleanup.callback(running[name].stop)
             if trigger.interval is None:
@@ -41,10 +43,18 @@ def ingest_bronze(messages: DataFrame, layers: Layers, trigger: Trigger = DRAIN)
 def _writers(messages: DataFrame, layers: Layers, preview: bool) -> Iterator[tuple[str, DataStreamWriter]]:
     """The writers in order. A table can only be opened as a stream once its own writer has started."""
     bronze = to_bronze(messages, F.current_timestamp())
-    yield "bronze", layers.bronze.sink(bronze)
+    yield _layer_writer(layers, "bronze", bronze)
     silver = to_silver(layers.bronze.stream(bronze.schema))
-    yield "silver", layers.silver.sink(silver)
+    yield _layer_writer(layers, "silver", silver)
     gold = to_gold(layers.silver.stream(silver.schema))
-    yield "gold", layers.gold.sink(gold)
+    yield _layer_writer(layers, "gold", gold)
     if preview:
         yield "preview", layers.gold.stream(gold.schema).writeStream.format("console").option("truncate", False)
+
+
+def _layer_writer(layers: Layers, name: str, rows: DataFrame) -> tuple[str, DataStreamWriter]:
+    """Without its checkpoint a stream would start over, and its table would silently skip or double rows."""
+    table = layers.table(name)
+    if table.exists() and not files.exists(layers.spark, layers.checkpoint(name)):
+        raise TableWriteError(f"{table.path} has no checkpoint at {layers.checkpoint(name)}. Stream into a new root.")
+    return name, table.sink(rows)

@@ -18,7 +18,7 @@ from wattshed.operators.refine import to_bronze, with_features
 from wattshed.operators.statistics import trend
 from wattshed.schema import COUNTRY_YEAR, TARGET, YEARLY_MEANS
 from wattshed.sources.tables import Table
-from wattshed.streaming.control import DRAIN, Trigger, finish, start, state_on_disk
+from wattshed.streaming.control import DRAIN, Trigger, finish, start, state_settings
 
 # The gold columns that the summaries of readings follow, and the measures of silver behind them.
 _FIGURES = (TARGET, "renewable_ratio")
@@ -74,7 +74,9 @@ def keep_whole(summary: DataFrame, table: Table, checkpoint: str, trigger: Trigg
     def store(rows: DataFrame, batch_id: int) -> None:
         table.replace(rows)
 
-    finish("summary", start(summary.writeStream.outputMode("complete").foreachBatch(store), checkpoint, trigger))
+    with state_settings(table.spark, on_disk=False):
+        query = start(summary.writeStream.outputMode("complete").foreachBatch(store), checkpoint, trigger)
+    finish("summary", query)
 
 
 def keep_upserted(
@@ -86,6 +88,6 @@ def keep_upserted(
     def store(rows: DataFrame, batch_id: int) -> None:
         table.replace(upsert(table.read(rows.schema), rows, keys) if table.exists() else rows)
 
-    with state_on_disk(table.spark):
+    with state_settings(table.spark):
         query = start(summary.writeStream.outputMode("update").foreachBatch(store), checkpoint, trigger)
     finish("upsert", query)
