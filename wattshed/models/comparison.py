@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
+from math import isfinite
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -40,7 +41,7 @@ class Comparison:
     @property
     def best(self) -> str | None:
         """The model with the highest R2. The earlier one wins a tie, and an undefined R2 never wins."""
-        rated = [name for name, scores in self.scores.items() if scores.r2 is not None]
+        rated = [name for name, scores in self.scores.items() if scores.r2 is not None and isfinite(scores.r2)]
         return max(rated, key=lambda name: self.scores[name].r2, default=None)
 
     def table(self) -> DataFrame:

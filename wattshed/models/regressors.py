@@ -60,12 +60,16 @@ def fit_gaussian(train: DataFrame, moments: Moments) -> PipelineModel:
 
 def fit_tree(cells: TrainingCells | None, max_depth: int = MAX_DEPTH) -> PipelineModel | None:
     """One variance-reducing tree."""
-    return cells and cells.fit(DecisionTreeRegressor(maxDepth=max_depth, seed=SEED))
+    if cells is None:
+        return None
+    return cells.fit(DecisionTreeRegressor(maxDepth=max_depth, seed=SEED))
 
 
 def fit_boosted(cells: TrainingCells | None, rounds: int = BOOSTING_ROUNDS) -> PipelineModel | None:
     """Gradient-boosted trees under squared loss."""
-    return cells and cells.fit(GBTRegressor(maxIter=rounds, stepSize=BOOSTING_STEP, maxDepth=MAX_DEPTH, seed=SEED))
+    if cells is None:
+        return None
+    return cells.fit(GBTRegressor(maxIter=rounds, stepSize=BOOSTING_STEP, maxDepth=MAX_DEPTH, seed=SEED))
 
 
 def fit_forest(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel | None:

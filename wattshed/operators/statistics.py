@@ -50,20 +50,24 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where a column is constant, a case in which Spark's own ``corr`` fails under ANSI mode.
     """
-    deviation = {name: sample_deviation(name) for name in columns}
-
-    def entry(a: str, b: str) -> Column:
-        if a == b:
-            value = F.when(deviation[a] > 0, 1.0)
-        else:
-            value = pearson(F.covar_samp(a, b), deviation[a], deviation[b])
-        return F.struct(F.lit([a, b]).alias("pair"), value.alias("correlation"))
-
-    entries = F.array(*(entry(a, b) for a, b in combinations_with_replacement(columns, 2)))
-    triangle = rows.dropna(subset=list(columns)).agg(entries.alias("entries")).select(F.inline("entries"))
-    both_orders = F.array_distinct(F.array("pair", F.reverse("pair")))
-    return triangle.withColumn("pair", F.explode(both_orders)).select(
-        F.get("pair", 0).alias("column_a"), F.get("pair", 1).alias("column_b"), "correlation"
+    covariances = (
+        F.struct(F.lit([a, b]).alias("pair"), (F.var_samp(a) if a == b else F.covar_samp(a, b)).alias("covariance"))
+        for a, b in combinations_with_replacement(columns, 2)
+    )
+    summary = rows.dropna(subset=list(columns)).agg(
+        F.array(*covariances).alias("triangle"),
+        F.map_from_arrays(F.lit(list(columns)), F.array(*map(sample_deviation, columns))).alias("deviations"),
+    )
+    a, b, deviations = F.get("pair", 0), F.get("pair", 1), F.col("deviations")
+    coefficient = pearson(F.col("covariance"), deviations[a], deviations[b])
+    return (
+        summary.select("deviations", F.inline("triangle"))
+        .withColumn("pair", F.explode(F.array_distinct(F.array("pair", F.reverse("pair")))))
+        .select(
+            a.alias("column_a"),
+            b.alias("column_b"),
+            F.when(a == b, F.rint(coefficient)).otherwise(coefficient).alias("correlation"),
+        )
     )
 
 
