@@ -30,8 +30,9 @@ def count(spark, tmp_path):
     return lambda name: Table(spark, str(tmp_path / name)).read().count()
 
 
-def test_from_the_source_to_the_dashboard(run, count):
-    assert "Sent 61 messages." in run("publish @source.csv @topic --rejects @rejects")
+def test_from_the_source_to_the_dashboard(run, count, caplog):
+    run("publish @source.csv @topic --rejects @rejects")
+    assert "Published 61 messages." in caplog.messages
     run("stream @topic @layers --batch-size 1")
     assert "bronze" in run("report @layers @report")
     run("compact @layers/gold @gold_by_year")

@@ -12,11 +12,13 @@ from tests import made_up
 from tests.compare import assert_rows, rows_of
 from tests.learning import Examples, draw, random_readings, rmse
 from wattshed.errors import MissingInputError
+from wattshed.functions.hashing import times_drawn
 from wattshed.jobs.training import train_models
 from wattshed.models.cells import BINS, bin_edges, gather_cells
 from wattshed.models.comparison import BOOSTED, FOREST, GAUSSIAN, LINEAR, TREE, Comparison
 from wattshed.models.examples import held_out_rows, training_rows
-from wattshed.models.regressors import fit_boosted, fit_forest, fit_tree, predict
+from wattshed.models.forest import feature_importances, fit_forest
+from wattshed.models.regressors import fit_boosted, fit_tree, predict
 from wattshed.models.run_log import RunLog, folder_name
 from wattshed.models.validation import Scores, evaluate
 from wattshed.plans import inputs, modelling, streams
@@ -99,6 +101,25 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_rows(spark, small_dir):
     assert_rows(predict(first, train), predict(second, train).collect())
 
 
+def test_bootstrap_counts_are_poisson_and_independent_between_trees(spark):
+    counts = spark.range(200_000).select(*(times_drawn("id", n).alias(str(n)) for n in range(3))).toPandas()
+    shares = counts["0"].value_counts(normalize=True).sort_index()[:4]
+    np.testing.assert_allclose(shares, np.exp(-1) / [1, 1, 2, 6], atol=0.005)
+    np.testing.assert_allclose(counts.cov(), np.eye(3), atol=0.02)
+
+
+def test_the_forest_for_large_tables_is_as_good_as_the_one_on_rows_and_can_be_saved(spark, sample_dir, tmp_path):
+    rows = inputs.examples(spark, sample_dir)
+    on_rows = fit_forest(training_rows(rows))
+    fit_forest(training_rows(rows), row_limit=1000).save(str(tmp_path / "forest"))
+    on_cells = PipelineModel.load(str(tmp_path / "forest"))
+    errors = [evaluate(forest, held_out_rows(rows)).rmse for forest in (on_rows, on_cells)]
+    shares = [feature_importances(spark, forest).toPandas()["importance"] for forest in (on_rows, on_cells)]
+    assert len({stage.toDebugString.partition("\n")[2] for stage in on_cells.stages[2:-1]}) == 20
+    assert errors[1] == pytest.approx(errors[0], rel=0.05)
+    np.testing.assert_allclose(*shares, atol=0.15)
+
+
 def test_test_rows_do_not_influence_a_fit(spark, small_dir):
     rows = inputs.examples(spark, small_dir)
     distorted = rows.withColumns({name: F.expr(f"if(is_train, {name}, 9e9)") for name in ("label", "year")})

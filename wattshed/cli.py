@@ -13,11 +13,10 @@ from wattshed.errors import WattshedError
 from wattshed.jobs import maintenance, training
 from wattshed.jobs.dashboard import export_extracts, refresh_dashboard
 from wattshed.jobs.end_to_end import run_all
-from wattshed.jobs.publish import load_source, publish_records
+from wattshed.jobs.publish import publish_source
 from wattshed.jobs.report import write_report
 from wattshed.models.comparison import BOOSTED
 from wattshed.models.run_log import RunLog
-from wattshed.operators.events import fill_with_zero
 from wattshed.operators.quality import dropped_messages
 from wattshed.operators.refine import to_bronze, to_silver
 from wattshed.operators.scores import latest_comparison
@@ -26,7 +25,6 @@ from wattshed.plans import analysis, dashboard, evaluation, layers, modelling, s
 from wattshed.schema import MODEL_COLUMNS, PAYLOAD_FIELDS
 from wattshed.sources.extracts import Extracts
 from wattshed.sources.layers import Layers
-from wattshed.sources.source_csv import read_inferred_csv
 from wattshed.sources.tables import Table
 from wattshed.sources.topics import open_topic
 from wattshed.streaming.control import Trigger
@@ -71,14 +69,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Send each record of the source CSV to the topic as a JSON event."""
-    if options.infer_schema:
-        records = read_inferred_csv(spark, options.source)
-    else:
-        records = load_source(spark, options.source, Table(spark, options.rejects) if options.rejects else None)
-    if not options.keep_missing:
-        records = fill_with_zero(records)
-    sent = publish_records(records, open_topic(spark, options.topic))
-    print(f"Sent {sent} messages.")
+    rejects = Table(spark, options.rejects) if options.rejects else None
+    destination = open_topic(spark, options.topic)
+    publish_source(spark, options.source, destination, rejects, options.infer_schema, options.keep_missing)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -152,7 +145,7 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
 
 def _run_all(spark: SparkSession, options: Namespace) -> None:
     """Run the whole chain from the source CSV to the extracts."""
-    run_all(spark, options.source, options.output, options.experiment)
+    run_all(spark, options.source, options.output, options.experiment, infer_schema=options.infer_schema)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -183,15 +176,15 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(location, help=_LOCATIONS[location])
         if "layers" in locations or "table" in locations:
             command.add_argument("--format", default="parquet", choices=("parquet", "orc", "delta"))
+        if "source" in locations:
+            command.add_argument("--infer-schema", action="store_true", help="take any columns that the header names")
         if experiment:
             command.add_argument("--experiment", default=training.DEFAULT_EXPERIMENT)
         return command
 
     publish = add("publish", _publish, "source", "topic")
     publish.add_argument("--keep-missing", action="store_true", help="send missing cells as null instead of 0")
-    reading = publish.add_mutually_exclusive_group()
-    reading.add_argument("--rejects", help="table for the lines with too many cells")
-    reading.add_argument("--infer-schema", action="store_true", help="take any columns, as the header names them")
+    publish.add_argument("--rejects", help="table for the lines with more cells than the declared schema")
 
     stream = add("stream", _stream, "topic", "layers")
     stream.add_argument("--interval", help='keep running with this trigger, such as "30 seconds"')

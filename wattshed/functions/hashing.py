@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattshed.schema import SEED
 
+# One row in 100,000 would be drawn into a bootstrap more often than this.
+_MOST_DRAWS = 7
+
 
 def stable_draw(key: Column | str, seed: int = SEED) -> Column:
     """A uniform number below 2**32: the first 8 hex digits of the MD5 of ``<seed>:<key>``.
@@ -23,6 +27,13 @@ def draw_limit(share: float) -> int:
     return math.ceil(share * 2**32)
 
 
+def times_drawn(key: str, bootstrap: int) -> Column:
+    """How often a row is drawn into the bootstrap with this number: a Poisson count with mean 1."""
+    uniform = F.hash(F.lit(bootstrap), key)
+    chances = accumulate(math.exp(-1) / math.factorial(times) for times in range(_MOST_DRAWS))
+    return sum((uniform >= draw_limit(chance) - 2**31).cast("int") for chance in chances)
+
+
 def key_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a composite key in which null is a value; ``xxhash64`` alone skips nulls."""
     return F.xxhash64(*columns, *(F.isnull(name) for name in columns))

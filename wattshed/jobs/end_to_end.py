@@ -28,7 +28,12 @@ class Outputs:
 
 
 def run_all(
-    spark: SparkSession, source_path: str, root: str, experiment: str = DEFAULT_EXPERIMENT, topic: Topic | None = None
+    spark: SparkSession,
+    source_path: str,
+    root: str,
+    experiment: str = DEFAULT_EXPERIMENT,
+    topic: Topic | None = None,
+    infer_schema: bool = False,
 ) -> Outputs:
     """Run every stage in order under ``root``, stopping at the first failure.
 
@@ -39,8 +44,7 @@ def run_all(
     layers = Layers(spark, files.join(root, "layers"))
     extracts = Extracts(spark, files.join(root, "extracts"))
 
-    sent = publish_source(spark, source_path, topic, Table(spark, files.join(root, "rejected_lines")))
-    _log.info("Published %d messages.", sent)
+    publish_source(spark, source_path, topic, Table(spark, files.join(root, "rejected_lines")), infer_schema)
 
     run_layers(topic.stream(), layers)
     _log.info("The layers are up to date.")

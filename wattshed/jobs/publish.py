@@ -1,29 +1,47 @@
 """Publishing source records to the topic as JSON events."""
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.operators.events import encode_events, fill_with_zero
-from wattshed.sources.source_csv import read_source
+from wattshed.sources.source_csv import read_inferred_csv, read_source
 from wattshed.sources.tables import Table
 from wattshed.sources.topics import Topic
 
+_log = logging.getLogger(__name__)
+
 
 def load_source(spark: SparkSession, source_path: str, rejects: Table | None = None) -> DataFrame:
-    """The typed records of the source CSV. The lines that it rejects are set aside in ``rejects``."""
+    """The typed records of the source CSV. Rejected lines are reported, and set aside in ``rejects``."""
     source = read_source(spark, source_path)
-    if rejects is not None:
-        rejects.replace(source.rejected())
+    rejected = source.rejected() if rejects is None else rejects.replace(source.rejected())
+    if count := rejected.count():
+        _log.warning("Rejected %d lines of %s with more than %d cells.", count, source_path, len(source.schema))
     return source.records()
 
 
-def publish_source(spark: SparkSession, source_path: str, topic: Topic, rejects: Table | None = None) -> int:
-    """Send one event per record of the source CSV, with missing cells as 0. Returns the number sent."""
-    return publish_records(fill_with_zero(load_source(spark, source_path, rejects)), topic)
+def publish_source(
+    spark: SparkSession,
+    source_path: str,
+    topic: Topic,
+    rejects: Table | None = None,
+    infer_schema: bool = False,
+    keep_missing: bool = False,
+) -> int:
+    """Send one event per record of the source CSV, and return the number sent.
+
+    Missing cells are sent as 0, or as null with ``keep_missing``. With ``infer_schema`` the CSV may have
+    any columns in any order, and the events carry them all.
+    """
+    records = read_inferred_csv(spark, source_path) if infer_schema else load_source(spark, source_path, rejects)
+    return publish_records(records if keep_missing else fill_with_zero(records), topic)
 
 
 def publish_records(records: DataFrame, topic: Topic) -> int:
-    """Send one event per record, straight from the executors. Returns the number sent."""
+    """Send one event per record, straight from the executors, and return the number sent."""
     sent = Observation()
     topic.send(encode_events(records).observe(sent, F.count("*").alias("messages")))
+    _log.info("Published %d messages.", sent.get["messages"])
     return sent.get["messages"]

@@ -12,12 +12,13 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.operators.statistics import quantile_sketch
+from wattshed.functions.hashing import times_drawn
+from wattshed.operators.statistics import for_sketching, quantile_sketch
 from wattshed.schema import MODEL_FEATURES
 from wattshed.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ class TrainingCells:
     """The occupied cells, and the stages that find a row's cell.
 
     A cell has the ``weight`` of its rows, their mean ``label`` and their ``squared_error`` around it.
+    ``weight_<n>`` and ``label_<n>`` are those of the rows in bootstrap number ``n``.
     """
 
     cells: DataFrame
@@ -41,29 +43,40 @@ class TrainingCells:
         """The variance within cells. A model's mean squared error on the rows is that on the cells plus this."""
         return self.cells.agg(F.sum("squared_error")).first()[0] / self.rows
 
-    def fit(self, trees: Estimator) -> PipelineModel:
-        """Fit a tree or boosting estimator to the cells. The model takes raw features."""
+    def grow(self, trees: Estimator, bootstrap: int | None = None) -> Model:
+        """Fit a tree estimator to the cells of all rows, or to those of one bootstrap."""
+        weight, label = (name if bootstrap is None else f"{name}_{bootstrap}" for name in ("weight", "label"))
         # The binning marks its output as categories, but splits have to respect the order of the bins.
-        ordered = self.assembler.transform(self.cells).withMetadata("features", {})
+        ordered = self.assembler.transform(self.cells.where(F.col(weight) > 0)).withMetadata("features", {})
         # With room to spare, the estimator tries every boundary between bins and merges none.
-        fitted = trees.setParams(weightCol="weight", maxBins=2 * BINS).fit(ordered)
-        return PipelineModel([self.binning, self.assembler, fitted])
+        return trees.setParams(weightCol=weight, labelCol=label, maxBins=2 * BINS).fit(ordered)
 
+    def model(self, *grown: Transformer) -> PipelineModel:
+        """What was grown on the cells, as a model that takes raw features."""
+        return PipelineModel([self.binning, self.assembler, *grown])
 
-def gather_cells(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> TrainingCells | None:
+
+def gather_cells(
+    train: DataFrame, features: Sequence[str] = MODEL_FEATURES, bootstraps: int = 0
+) -> TrainingCells | None:
     """Cut each feature at its quantiles and aggregate the rows by cell; None if there are no rows."""
-    rows, *quantiles = train.agg(F.count("*"), *(quantile_sketch(name, BINS, _RANK_ERROR) for name in features)).first()
+    sketches = (quantile_sketch(name, BINS, _RANK_ERROR) for name in features)
+    rows, *quantiles = for_sketching(train).agg(F.count("*"), *sketches).first()
     if rows == 0:
         return None
     bins = [f"{name}_bin" for name in features]
     binning = Bucketizer(splitsArray=[bin_edges(cuts) for cuts in quantiles], inputCols=features, outputCols=bins)
+    numbers = range(bootstraps)
     cells = (
         binning.transform(train)
+        .withColumns({f"times_{n}": times_drawn("draw", n) for n in numbers})
         .groupBy(*bins)
         .agg(
             F.count("*").alias("weight"),
             F.avg("label").alias("label"),
             (F.var_pop("label") * F.count("*")).alias("squared_error"),
+            *(F.expr(f"sum(times_{n}) AS weight_{n}") for n in numbers),
+            *(F.expr(f"try_divide(sum(times_{n} * label), sum(times_{n})) AS label_{n}") for n in numbers),
         )
     )
     assembler = VectorAssembler(inputCols=bins, outputCol="features")

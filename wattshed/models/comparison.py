@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from wattshed.models.cells import gather_cells
 from wattshed.models.examples import held_out_rows, training_rows
+from wattshed.models.forest import fit_forest
 from wattshed.models.moments import moments_of
-from wattshed.models.regressors import fit_boosted, fit_forest, fit_gaussian, fit_linear, fit_tree, predict
+from wattshed.models.regressors import fit_boosted, fit_gaussian, fit_linear, fit_tree, predict
 from wattshed.models.validation import Scores, evaluate
 from wattshed.operators.distributions import bin_number
 from wattshed.operators.joins import with_totals

@@ -1,46 +1,23 @@
-"""The five regressors. Each fit gives a ``PipelineModel`` that scores raw feature columns and can be saved.
+"""The linear, tree and boosting regressors.
 
-A fit returns None where there is nothing to train on, and ``predict`` then scores no rows.
+Each fit gives a ``PipelineModel`` that scores raw feature columns and can be saved. It gives None where
+there is nothing to train on, and ``predict`` then scores no rows.
 """
 
-import math
-from collections.abc import Sequence
-from functools import partial
-from typing import NamedTuple
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressor,
-    GeneralizedLinearRegression,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.models.cells import BINS, TrainingCells
+from wattshed.models.cells import TrainingCells
 from wattshed.models.moments import Moments
-from wattshed.runtime import cached, run_together, small_frame
-from wattshed.schema import MODEL_FEATURES, SEED
+from wattshed.schema import SEED
 
 MAX_DEPTH = 5
 BOOSTING_ROUNDS = 20
 BOOSTING_STEP = 0.1
 
-_ROWS_PER_PARTITION = 250_000
-_MIN_PARTITIONS = 8
-
-# MLlib's bootstrap of fewer rows can come out empty, and a tree without rows predicts 0.
-_MIN_BOOTSTRAP_ROWS = 20
-
-
-class ForestShape(NamedTuple):
-    """The size of a random forest. Shapes sort from simple to complex."""
-
-    max_depth: int = MAX_DEPTH
-    trees: int = 20
-
 
 def fit_linear(moments: Moments | None) -> PipelineModel | None:
     """Least squares with an intercept and no penalty. The model is one SQL expression."""
@@ -55,49 +32,22 @@ def fit_gaussian(train: DataFrame, moments: Moments) -> PipelineModel:
     features = moments.independent_features()
     if not features:
         return fit_linear(moments)
-    return _fit_on_rows(GeneralizedLinearRegression(family="gaussian"), train, features)
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    return Pipeline(stages=[assembler, GeneralizedLinearRegression(family="gaussian")]).fit(train)
 
 
 def fit_tree(cells: TrainingCells | None, max_depth: int = MAX_DEPTH) -> PipelineModel | None:
     """One variance-reducing tree."""
     if cells is None:
         return None
-    return cells.fit(DecisionTreeRegressor(maxDepth=max_depth, seed=SEED))
+    return cells.model(cells.grow(DecisionTreeRegressor(maxDepth=max_depth, seed=SEED)))
 
 
 def fit_boosted(cells: TrainingCells | None, rounds: int = BOOSTING_ROUNDS) -> PipelineModel | None:
     """Gradient-boosted trees under squared loss."""
     if cells is None:
         return None
-    return cells.fit(GBTRegressor(maxIter=rounds, stepSize=BOOSTING_STEP, maxDepth=MAX_DEPTH, seed=SEED))
-
-
-def fit_forest(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel | None:
-    """A random forest of the default shape."""
-    return fit_forests(train, [ForestShape()], features).get(ForestShape())
-
-
-def fit_forests(
-    train: DataFrame, shapes: Sequence[ForestShape], features: Sequence[str] = MODEL_FEATURES
-) -> dict[ForestShape, PipelineModel]:
-    """A random forest of each shape. A bootstrap draws single rows, so forests cannot use cells.
-
-    The draws follow a row's place in its partition. The rows are first laid out in a way that depends
-    on nothing but themselves, so that one seed gives one forest on any cluster and from any files.
-    """
-    rows = train.count()
-    if rows == 0:
-        return {}
-    partitions = _MIN_PARTITIONS * math.ceil(rows / (_MIN_PARTITIONS * _ROWS_PER_PARTITION))
-    # Each fit caches its own bootstrap of the rows, so large ones take turns.
-    at_once = len(shapes) if partitions == _MIN_PARTITIONS else 1
-
-    def fit(shape: ForestShape) -> PipelineModel:
-        forest = RandomForestRegressor(numTrees=shape.trees, maxDepth=shape.max_depth, maxBins=BINS, seed=SEED)
-        return _fit_on_rows(forest.setBootstrap(rows >= _MIN_BOOTSTRAP_ROWS), laid_out, features)
-
-    with cached(train.repartition(partitions, "draw").sortWithinPartitions(*train.columns)) as laid_out:
-        return run_together(train.sparkSession, {shape: partial(fit, shape) for shape in shapes}, at_once)
+    return cells.model(cells.grow(GBTRegressor(maxIter=rounds, stepSize=BOOSTING_STEP, maxDepth=MAX_DEPTH, seed=SEED)))
 
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -105,16 +55,3 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     if model is None:
         return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("double"))
     return model.transform(rows).select(*rows.columns, "prediction")
-
-
-def feature_importances(
-    spark: SparkSession, forest: PipelineModel | None, features: Sequence[str] = MODEL_FEATURES
-) -> DataFrame:
-    """Each feature's share of the forest's variance reduction; all 0 if no tree splits."""
-    shares = forest.stages[-1].featureImportances.toArray().tolist() if forest else [0.0] * len(features)
-    rows = ((name, position, shares[position - 1]) for position, name in enumerate(features, start=1))
-    return small_frame(spark, rows, "feature string, position int, importance double")
-
-
-def _fit_on_rows(estimator: Estimator, train: DataFrame, features: Sequence[str]) -> PipelineModel:
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), estimator]).fit(train)

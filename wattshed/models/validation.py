@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from wattshed.functions.hashing import draw_limit, stable_draw
 from wattshed.models.cells import gather_cells
 from wattshed.models.examples import held_out_rows, training_rows
+from wattshed.models.forest import ForestShape, fit_forests
 from wattshed.models.moments import moments_by
-from wattshed.models.regressors import ForestShape, fit_boosted, fit_forests, predict
+from wattshed.models.regressors import fit_boosted, predict
 from wattshed.operators.residuals import metric_columns
 from wattshed.runtime import cached, run_together, small_frame
 from wattshed.schema import MODEL_FEATURES

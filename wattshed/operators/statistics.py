@@ -13,6 +13,8 @@ from wattshed.functions.numbers import pearson, sample_deviation
 # A distinct-count sketch of 2**15 registers has a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
 
+_MOST_SKETCHES = 10_000
+
 
 def count_rows(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The ``row_count`` of each table, with its name in the column ``label``."""
@@ -71,6 +73,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Have each task of a huge scan read several splits, so that the final merge gets few enough sketches."""
+    return rows.coalesce(_MOST_SKETCHES)
+
+
 def quantile_sketch(column: str, bins: int, rank_error: float) -> Column:
     """Aggregate: the values that cut a column into equally filled bins, within ``rank_error`` of its rows."""
     shares = [cut / bins for cut in range(1, bins)]
@@ -88,7 +95,8 @@ def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int, rank_error
         for name in columns
     )
     return (
-        rows.agg(F.array(*sketches).alias("sketches"))
+        for_sketching(rows)
+        .agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
         .select("*", F.posexplode("cuts").alias("index", "cut_value"))
         .select("column_name", (F.col("index") + 1).alias("cut_no"), "cut_value", "row_count")
@@ -101,7 +109,8 @@ def key_growth(rows: DataFrame, time: str, keys: Mapping[str, Sequence[str]]) ->
     Tasks send one fixed-size sketch per month instead of their keys. The running totals are a window
     over one row per month.
     """
-    monthly = rows.groupBy(F.trunc(F.col(time).cast("date"), "month").alias("month_start")).agg(
+    month = F.trunc(F.col(time).cast("date"), "month").alias("month_start")
+    monthly = for_sketching(rows).groupBy(month).agg(
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(key_hash(columns), _SKETCH_BITS).alias(name) for name, columns in keys.items()),
     )

@@ -12,8 +12,9 @@ from wattshed.models import glm, regressors, validation
 from wattshed.models.cells import gather_cells
 from wattshed.models.comparison import FOREST, compare_models
 from wattshed.models.examples import held_out_rows, training_rows
+from wattshed.models.forest import ForestShape, feature_importances, fit_forest
 from wattshed.models.moments import moments_of
-from wattshed.models.regressors import ForestShape, predict
+from wattshed.models.regressors import predict
 from wattshed.models.run_log import RunLog
 from wattshed.plans import inputs
 from wattshed.schema import COUNTRY_YEAR, MODEL_FEATURES
@@ -54,7 +55,7 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading as scored by a random forest."""
     examples = inputs.examples(spark, data_dir)
-    return _score_all(regressors.fit_forest(training_rows(examples)), examples)
+    return _score_all(fit_forest(training_rows(examples)), examples)
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,8 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the random forest."""
-    forest = regressors.fit_forest(training_rows(inputs.examples(spark, data_dir)))
-    return regressors.feature_importances(spark, forest)
+    forest = fit_forest(training_rows(inputs.examples(spark, data_dir)))
+    return feature_importances(spark, forest)
 
 
 def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Queries that start from the source CSV or its previous, typed edition."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from wattshed.sources.scratch import scratch_folder, scratch_table
 from wattshed.sources.source_csv import SourceCsv
 from wattshed.sources.topics import FolderTopic, Topic
 
-_log = logging.getLogger(__name__)
-
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the source CSV. Lines with too many cells are set aside in a table."""
@@ -44,14 +40,14 @@ def source_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_source_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the source CSV with missing cells as 0, and return what arrived on the topic."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    _log.info("Published %d messages.", publish_source(spark, _csv_files(spark, data_dir), topic))
+    publish_source(spark, _csv_files(spark, data_dir), topic)
     return _published(topic)
 
 
 def publish_panel_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed panel with missing cells as null, and return what arrived on the topic."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    _log.info("Published %d messages.", publish_records(spread(load(spark, data_dir, "energy_panel")), topic))
+    publish_records(spread(load(spark, data_dir, "energy_panel")), topic)
     return _published(topic)
 
 

@@ -55,8 +55,9 @@ class Extracts:
         self.table("gold").replace(gold)
 
     def write_scores(self, runs: DataFrame) -> None:
-        """Replace the scores extract with one line per run."""
-        self.table("scores").replace(runs.select(*SCORE_HEADER).toDF(*SCORE_HEADER.values()))
+        """Replace the scores extract with one line per run, in as few files as their size allows."""
+        lines = runs.select(*SCORE_HEADER).toDF(*SCORE_HEADER.values())
+        self.table("scores").replace(lines.hint("rebalance"))
 
     def read_gold(self) -> DataFrame:
         """The gold extract with its types."""

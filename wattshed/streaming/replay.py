@@ -25,12 +25,13 @@ def in_batches(table: Table, schema: StructType | str, batches: int) -> Iterator
     Its files are read where they lie. Only a table with fewer files than batches is first cut into more.
     """
     rows = table.read(schema)
-    if len(rows.inputFiles()) >= batches:
-        yield _rate_limited(table, schema, batches)
+    stored_files = len(rows.inputFiles())
+    if stored_files >= batches:
+        yield _rate_limited(table, schema, stored_files / batches)
         return
     with _staging_table(table.spark, rows.count(), batches) as pieces:
         pieces.append(rows)
-        yield _rate_limited(pieces, schema, batches)
+        yield _rate_limited(pieces, schema, len(pieces.read(schema).inputFiles()) / batches)
 
 
 def in_time_order(rows: DataFrame, time_column: str, deliveries: int) -> Iterator[DataFrame]:
@@ -48,9 +49,9 @@ def in_time_order(rows: DataFrame, time_column: str, deliveries: int) -> Iterato
             yield inbox.stream(rows.schema)
 
 
-def _rate_limited(table: Table, schema: StructType | str, batches: int) -> DataFrame:
-    files_per_batch = max(math.ceil(len(table.read(schema).inputFiles()) / batches), 1)
-    return replace(table, options={"maxFilesPerTrigger": str(files_per_batch)}).stream(schema)
+def _rate_limited(table: Table, schema: StructType | str, files_per_batch: float) -> DataFrame:
+    options = {**table.options, "maxFilesPerTrigger": str(max(math.ceil(files_per_batch), 1))}
+    return replace(table, options=options).stream(schema)
 
 
 @contextmanager
