@@ -15,9 +15,9 @@ from wattshed.errors import MissingInputError
 from wattshed.functions.hashing import times_drawn
 from wattshed.jobs.training import train_models
 from wattshed.models.cells import BINS, bin_edges, gather_cells
-from wattshed.models.comparison import BOOSTED, FOREST, GAUSSIAN, LINEAR, TREE, Comparison
+from wattshed.models.comparison import BOOSTED, FOREST, GAUSSIAN, LINEAR, TREE, Comparison, compare_models
 from wattshed.models.examples import held_out_rows, training_rows
-from wattshed.models.forest import feature_importances, fit_forest
+from wattshed.models.forest import ForestShape, feature_importances, fit_forest, fit_forests
 from wattshed.models.regressors import fit_boosted, fit_tree, predict
 from wattshed.models.run_log import RunLog, folder_name
 from wattshed.models.validation import Scores, evaluate
@@ -115,11 +115,20 @@ def test_the_forest_for_large_tables_is_as_good_as_the_one_on_rows_and_can_be_sa
     on_cells = PipelineModel.load(str(tmp_path / "forest"))
     errors = [evaluate(forest, held_out_rows(rows)).rmse for forest in (on_rows, on_cells)]
     shares = [feature_importances(spark, forest).toPandas()["importance"] for forest in (on_rows, on_cells)]
-    assert len({stage.toDebugString.partition("\n")[2] for stage in on_cells.stages[2:-1]}) == 20
+    assert len({tree.toDebugString.partition("\n")[2] for tree in on_cells.stages[-1].trees}) == 20
     assert errors[1] == pytest.approx(errors[0], rel=0.05)
     np.testing.assert_allclose(*shares, atol=0.15)
 
 
+def test_a_smaller_forest_predicts_the_mean_of_the_first_trees_of_a_larger_one(spark, small_dir):
+    train = training_rows(inputs.examples(spark, small_dir))
+    small, large = fit_forests(train, [ForestShape(3, 2), ForestShape(3, 5)]).values()
+    assembler, forest = large.stages
+    members = [PipelineModel([assembler, tree]) for tree in forest.trees[:2]]
+    found, *by_tree = (predict(model, train).toPandas()["prediction"] for model in (small, *members))
+    np.testing.assert_allclose(found, np.mean(by_tree, axis=0))
+
+
 def test_test_rows_do_not_influence_a_fit(spark, small_dir):
     rows = inputs.examples(spark, small_dir)
     distorted = rows.withColumns({name: F.expr(f"if(is_train, {name}, 9e9)") for name in ("label", "year")})
@@ -178,6 +187,16 @@ def test_training_scores_logs_and_saves_all_five_models(spark, sample_dir, examp
         log.load_model("another trial", TREE)
 
 
+def test_a_large_table_is_compared_without_caching_its_rows(spark, sample_dir, examples, monkeypatch):
+    rows = inputs.examples(spark, sample_dir)
+    monkeypatch.setattr(type(rows), "persist", lambda *arguments: pytest.fail("Rows were cached."))
+    comparison = compare_models(rows, row_limit=1000)
+    assert comparison.scores[GAUSSIAN] == comparison.scores[LINEAR]
+    for name in (TREE, FOREST, BOOSTED):
+        assert comparison.scores[name].rmse < examples.linear_test_rmse()
+        assert comparison.scores[name] == pytest.approx(evaluate(comparison.models[name], held_out_rows(rows)))
+
+
 def test_diagnostics_bin_the_winners_residuals(spark, small_dir):
     examples = Examples.load(small_dir)
     found = modelling.best_model_diagnostics(spark, small_dir).orderBy("reading_id").toPandas()

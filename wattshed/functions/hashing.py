@@ -29,9 +29,9 @@ def draw_limit(share: float) -> int:
 
 def times_drawn(key: str, bootstrap: int) -> Column:
     """How often a row is drawn into the bootstrap with this number: a Poisson count with mean 1."""
-    uniform = F.hash(F.lit(bootstrap), key)
     chances = accumulate(math.exp(-1) / math.factorial(times) for times in range(_MOST_DRAWS))
-    return sum((uniform >= draw_limit(chance) - 2**31).cast("int") for chance in chances)
+    steps = (f"int(hash({bootstrap}, `{key}`) >= {draw_limit(chance) - 2**31})" for chance in chances)
+    return F.expr(" + ".join(steps))
 
 
 def key_hash(columns: Sequence[str]) -> Column:

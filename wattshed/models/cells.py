@@ -14,17 +14,20 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.hashing import times_drawn
-from wattshed.operators.statistics import for_sketching, quantile_sketch
+from wattshed.operators.statistics import in_fewer_tasks, quantile_sketch
 from wattshed.schema import MODEL_FEATURES
 from wattshed.sources.scratch import materialize
 
 BINS = 32
 _RANK_ERROR = 0.002
 
+# Each level of each tree is a Spark job. Tasks with fewer cells than this take longer to start than to run.
+_CELLS_PER_TASK = 60_000
+
 
 @dataclass(frozen=True)
 class TrainingCells:
@@ -60,27 +63,36 @@ def gather_cells(
     train: DataFrame, features: Sequence[str] = MODEL_FEATURES, bootstraps: int = 0
 ) -> TrainingCells | None:
     """Cut each feature at its quantiles and aggregate the rows by cell; None if there are no rows."""
+    train = in_fewer_tasks(train)
     sketches = (quantile_sketch(name, BINS, _RANK_ERROR) for name in features)
-    rows, *quantiles = for_sketching(train).agg(F.count("*"), *sketches).first()
+    rows, *quantiles = train.agg(F.count("*"), *sketches).first()
     if rows == 0:
         return None
     bins = [f"{name}_bin" for name in features]
     binning = Bucketizer(splitsArray=[bin_edges(cuts) for cuts in quantiles], inputCols=features, outputCols=bins)
-    numbers = range(bootstraps)
     cells = (
         binning.transform(train)
-        .withColumns({f"times_{n}": times_drawn("draw", n) for n in numbers})
         .groupBy(*bins)
         .agg(
             F.count("*").alias("weight"),
             F.avg("label").alias("label"),
             (F.var_pop("label") * F.count("*")).alias("squared_error"),
-            *(F.expr(f"sum(times_{n}) AS weight_{n}") for n in numbers),
-            *(F.expr(f"try_divide(sum(times_{n} * label), sum(times_{n})) AS label_{n}") for n in numbers),
+            *(column for number in range(bootstraps) for column in _bootstrap_aggregates(number)),
         )
     )
-    assembler = VectorAssembler(inputCols=bins, outputCol="features")
-    return TrainingCells(materialize(cells, "cells"), binning, assembler, rows)
+    stored = materialize(cells, "cells")
+    packed = stored.coalesce(math.ceil(stored.count() / _CELLS_PER_TASK))
+    return TrainingCells(packed, binning, VectorAssembler(inputCols=bins, outputCol="features"), rows)
+
+
+def _bootstrap_aggregates(number: int) -> tuple[Column, Column]:
+    """The draws are made inside the aggregates, for each of which Spark generates a method of its own.
+
+    As columns of a projection, twenty of them make one method too long for the JVM to compile.
+    """
+    times = times_drawn("draw", number)
+    weight, total = F.sum(times), F.sum(times * F.col("label"))
+    return weight.alias(f"weight_{number}"), F.try_divide(total, weight).alias(f"label_{number}")
 
 
 def bin_edges(quantiles: Sequence[float]) -> list[float]:

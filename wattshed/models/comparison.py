@@ -1,9 +1,9 @@
 """The five regressors fitted on one training side and scored on one test side."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
-from math import isfinite
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from wattshed.models.cells import gather_cells
 from wattshed.models.examples import held_out_rows, training_rows
-from wattshed.models.forest import fit_forest
+from wattshed.models.forest import DEFAULT_SHAPE, ROW_LIMIT, fit_forest, grow_forest
 from wattshed.models.moments import moments_of
 from wattshed.models.regressors import fit_boosted, fit_gaussian, fit_linear, fit_tree, predict
-from wattshed.models.validation import Scores, evaluate
+from wattshed.models.validation import Scores, evaluate_all
 from wattshed.operators.distributions import bin_number
 from wattshed.operators.joins import with_totals
 from wattshed.operators.residuals import RESIDUAL_BINS, with_residuals
-from wattshed.runtime import cached, run_together, small_frame
-from wattshed.schema import MODEL_FEATURES
+from wattshed.runtime import run_together, small_frame
 from wattshed.sources.scratch import materialize
 
 # The names under which the runs are logged, in the order of the comparison.
@@ -42,7 +41,7 @@ class Comparison:
     @property
     def best(self) -> str | None:
         """The model with the highest R2. The earlier one wins a tie, and an undefined R2 never wins."""
-        rated = [name for name, scores in self.scores.items() if scores.r2 is not None and isfinite(scores.r2)]
+        rated = [name for name, scores in self.scores.items() if scores.r2 is not None and math.isfinite(scores.r2)]
         return max(rated, key=lambda name: self.scores[name].r2, default=None)
 
     def table(self) -> DataFrame:
@@ -75,29 +74,37 @@ class Comparison:
 
 
 def compare_models(
-    examples: DataFrame, on_fitted: Callable[[str, PipelineModel], None] = lambda name, model: None
+    examples: DataFrame,
+    on_fitted: Callable[[str, PipelineModel], None] = lambda name, model: None,
+    row_limit: int = ROW_LIMIT,
 ) -> Comparison:
-    """Fit and score the five models side by side. ``on_fitted`` gets each while the slower ones still train."""
-    spark = examples.sparkSession
+    """Fit the five models side by side and score them. ``on_fitted`` gets each while slower ones still train.
 
-    def run(name: str, fit: Callable[[], PipelineModel]) -> tuple[PipelineModel, Scores]:
-        model = fit()
-        steps = {"scores": partial(evaluate, model, test), "handover": partial(on_fitted, name, model)}
-        return model, run_together(spark, steps)["scores"]
+    The models share their scans, and no more than ``row_limit`` rows are ever cached. A large table is
+    read five times: for the moments, the bins, the cells of all trees, the Gaussian fit and all scores.
+    """
+    train, test = training_rows(examples), held_out_rows(examples)
+    moments = moments_of(train)
+    if moments is None or test.isEmpty():
+        return Comparison(examples)
+    is_large = moments.rows > row_limit
+    cells = gather_cells(train, bootstraps=DEFAULT_SHAPE.trees if is_large else 0)
+    fits = {
+        LINEAR: partial(fit_linear, moments),
+        TREE: partial(fit_tree, cells),
+        FOREST: partial(grow_forest, cells) if is_large else partial(fit_forest, train, row_limit),
+        BOOSTED: partial(fit_boosted, cells),
+        GAUSSIAN: partial(fit_gaussian, train, moments),
+    }
 
-    with cached(examples.select("draw", "is_train", *MODEL_FEATURES, "label")) as rows:
-        train, test = training_rows(rows), held_out_rows(rows)
-        summaries = {"cells": partial(gather_cells, train), "moments": partial(moments_of, train), "tests": test.count}
-        cells, moments, test_rows = run_together(spark, summaries).values()
-        if moments is None or test_rows == 0:
-            return Comparison(examples)
-        fits = {
-            LINEAR: partial(fit_linear, moments),
-            TREE: partial(fit_tree, cells),
-            FOREST: partial(fit_forest, train),
-            BOOSTED: partial(fit_boosted, cells),
-            GAUSSIAN: partial(fit_gaussian, train, moments),
-        }
-        runs = run_together(spark, {name: partial(run, name, fit) for name, fit in fits.items()})
-    models = {name: model for name, (model, _) in runs.items()}
-    return Comparison(examples, moments.rows, models, {name: scores for name, (_, scores) in runs.items()})
+    def fit(name: str) -> PipelineModel:
+        model = fits[name]()
+        on_fitted(name, model)
+        return model
+
+    models = run_together(examples.sparkSession, {name: partial(fit, name) for name in fits})
+    scores = evaluate_all(models, test)
+    # The linear models are one function found in two ways. Rounding must not break their tie.
+    if math.isclose(scores[GAUSSIAN].rmse, scores[LINEAR].rmse):
+        scores[GAUSSIAN] = scores[LINEAR]
+    return Comparison(examples, moments.rows, models, scores)

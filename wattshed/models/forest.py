@@ -4,20 +4,20 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml import Model, Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.models.cells import BINS, gather_cells
+from wattshed.models.cells import BINS, TrainingCells, gather_cells
 from wattshed.models.regressors import MAX_DEPTH
 from wattshed.runtime import cached, run_together, small_frame
 from wattshed.schema import MODEL_FEATURES, SEED
 
 # MLlib's forest caches about 200 bytes per row and reads them once per level. Beyond this many rows it
 # is cheaper to gather each tree's draw into cells, although every tree then needs a fit of its own.
-ROW_LIMIT = 8_000_000
+ROW_LIMIT = 4_000_000
 
 # MLlib's bootstrap of fewer rows can come out empty, and a tree without rows predicts 0.
 _MIN_BOOTSTRAP_ROWS = 20
@@ -33,35 +33,73 @@ class ForestShape(NamedTuple):
     trees: int = 20
 
 
+DEFAULT_SHAPE = ForestShape()
+
+
 def fit_forest(train: DataFrame, row_limit: int = ROW_LIMIT) -> PipelineModel | None:
     """A forest of the default shape, or None if there are no rows."""
-    return fit_forests(train, [ForestShape()], row_limit).get(ForestShape())
+    return fit_forests(train, [DEFAULT_SHAPE], row_limit).get(DEFAULT_SHAPE)
 
 
 def fit_forests(
     train: DataFrame, shapes: Sequence[ForestShape], row_limit: int = ROW_LIMIT
 ) -> dict[ForestShape, PipelineModel]:
-    """A forest of each shape, fitted side by side. Together they cache at most ``row_limit`` rows."""
+    """A forest of each shape. Together the fits cache at most ``row_limit`` rows.
+
+    Trees are independent of each other, so a smaller forest is the first trees of the largest of its depth.
+    """
     rows = train.count()
     if rows == 0:
         return {}
-    if rows * len(shapes) <= row_limit:
-        return _fit_on_rows(train, shapes, bootstrap=rows >= _MIN_BOOTSTRAP_ROWS)
-    return _fit_on_cells(train, shapes)
+    most_trees = max(shape.trees for shape in shapes)
+    largest = {shape._replace(trees=most_trees) for shape in shapes}
+    if rows * len(largest) <= row_limit:
+        forests = _fit_on_rows(train, largest, bootstrap=rows >= _MIN_BOOTSTRAP_ROWS)
+    else:
+        cells = gather_cells(train, bootstraps=most_trees)
+        forests = {shape: grow_forest(cells, shape) for shape in largest}
+
+    def cut_to(shape: ForestShape) -> PipelineModel:
+        *preparation, forest = forests[shape._replace(trees=most_trees)].stages
+        return PipelineModel([*preparation, _as_forest(train.sparkSession, forest.trees[: shape.trees])])
+
+    return {shape: forests.get(shape) or cut_to(shape) for shape in shapes}
+
+
+def grow_forest(cells: TrainingCells, shape: ForestShape = DEFAULT_SHAPE) -> PipelineModel:
+    """A forest from cells that hold a bootstrap for each of its trees, without another look at the rows."""
+
+    def grow(number: int) -> DecisionTreeRegressionModel:
+        # Unlike a plain tree, a forest of one tree chooses each split among a random third of the features.
+        single = RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="onethird")
+        return cells.grow(single.setParams(maxDepth=shape.max_depth, seed=SEED + number), bootstrap=number).trees[0]
+
+    spark = cells.cells.sparkSession
+    trees = run_together(spark, {number: partial(grow, number) for number in range(shape.trees)}, _TREES_AT_ONCE)
+    return cells.model(_as_forest(spark, list(trees.values())))
 
 
 def feature_importances(spark: SparkSession, forest: PipelineModel | None) -> DataFrame:
     """Each feature's share of a tree's variance reduction, averaged over the trees; all 0 if none splits."""
-    total = np.zeros(len(MODEL_FEATURES))
-    for stage in forest.stages if forest else []:
-        if isinstance(stage, RandomForestRegressionModel):
-            total += stage.featureImportances.toArray()
-    shares = (total / (total.sum() or 1)).tolist()
+    shares = forest.stages[-1].featureImportances if forest else [0.0] * len(MODEL_FEATURES)
     rows = ((name, index + 1, shares[index]) for index, name in enumerate(MODEL_FEATURES))
     return small_frame(spark, rows, "feature string, position int, importance double")
 
 
-def _fit_on_rows(train: DataFrame, shapes: Sequence[ForestShape], bootstrap: bool) -> dict[ForestShape, PipelineModel]:
+def _as_forest(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel]) -> RandomForestRegressionModel:
+    """One ordinary forest model, which scores and saves far faster than its trees would one by one.
+
+    PySpark does not wrap this constructor, so it is called on the JVM.
+    """
+    regression = spark._jvm.org.apache.spark.ml.regression
+    members = JavaWrapper._new_java_array([tree._java_obj for tree in trees], regression.DecisionTreeRegressionModel)
+    forest = regression.RandomForestRegressionModel(members, trees[0].numFeatures)
+    # The model averages over this parameter, not over the trees that it holds.
+    forest.set(forest.numTrees(), len(trees))
+    return RandomForestRegressionModel(forest)
+
+
+def _fit_on_rows(train: DataFrame, shapes: set[ForestShape], bootstrap: bool) -> dict[ForestShape, PipelineModel]:
     """MLlib's draws follow a row's place in its partition.
 
     The rows are therefore laid out in a way that depends on nothing but themselves, so that one seed gives
@@ -77,25 +115,3 @@ def _fit_on_rows(train: DataFrame, shapes: Sequence[ForestShape], bootstrap: boo
 
     with cached(train.repartition(_PARTITIONS, "draw").sortWithinPartitions(*train.columns)) as laid_out:
         return run_together(train.sparkSession, {shape: partial(fit, shape, laid_out) for shape in shapes})
-
-
-def _fit_on_cells(train: DataFrame, shapes: Sequence[ForestShape]) -> dict[ForestShape, PipelineModel]:
-    """Two passes over the rows serve all trees, and forests of one depth share their first trees."""
-    cells = gather_cells(train, bootstraps=max(shape.trees for shape in shapes))
-
-    def grow(max_depth: int, number: int) -> Model:
-        tree = RandomForestRegressor(
-            numTrees=1, maxDepth=max_depth, bootstrap=False, featureSubsetStrategy="onethird", seed=SEED + number
-        )
-        return cells.grow(tree.setPredictionCol(f"tree_{number}"), bootstrap=number)
-
-    members = {(depth, number): partial(grow, depth, number) for depth, trees in shapes for number in range(trees)}
-    grown = run_together(train.sparkSession, members, _TREES_AT_ONCE)
-
-    def forest(shape: ForestShape) -> PipelineModel:
-        trees = [grown[shape.max_depth, number] for number in range(shape.trees)]
-        total = " + ".join(tree.getPredictionCol() for tree in trees)
-        mean = SQLTransformer(statement=f"SELECT *, ({total}) / {shape.trees} AS prediction FROM __THIS__")
-        return cells.model(*trees, mean)
-
-    return {shape: forest(shape) for shape in shapes}

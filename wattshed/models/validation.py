@@ -1,8 +1,8 @@
 """Honest estimates of a model's error: across countries, forward in time, and by model size."""
 
 import math
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from operator import add, lt, ne
 from typing import NamedTuple
 
@@ -17,8 +17,7 @@ from wattshed.models.forest import ForestShape, fit_forests
 from wattshed.models.moments import moments_by
 from wattshed.models.regressors import fit_boosted, predict
 from wattshed.operators.residuals import metric_columns
-from wattshed.runtime import cached, run_together, small_frame
-from wattshed.schema import MODEL_FEATURES
+from wattshed.runtime import Name, small_frame
 
 # Tuning fits on this share of all rows and validates on the rest of the training side.
 FIT_SHARE = 0.6
@@ -28,9 +27,9 @@ class Scores(NamedTuple):
     """A model's metrics on some rows. R2 is None for a constant label."""
 
     rows: int
-    rmse: float | None
-    mae: float | None
-    r2: float | None
+    rmse: float | None = None
+    mae: float | None = None
+    r2: float | None = None
 
 
 class Tuning(NamedTuple):
@@ -42,9 +41,21 @@ class Tuning(NamedTuple):
 
 
 def evaluate(model: PipelineModel, examples: DataFrame) -> Scores:
-    """All metrics from one pass."""
-    found = predict(model, examples).agg(*metric_columns()).first()
-    return Scores(found["scored_rows"], found["rmse"], found["mae"], found["r2"])
+    """All metrics of one model."""
+    return evaluate_all({"model": model}, examples)["model"]
+
+
+def evaluate_all(models: Mapping[Name, PipelineModel], examples: DataFrame) -> dict[Name, Scores]:
+    """All metrics of all models, from one pass over the examples."""
+    columns = {name: f"prediction_{index}" for index, name in enumerate(models)}
+    for name, column in columns.items():
+        examples = predict(models[name], examples).withColumnRenamed("prediction", column)
+    predictions = examples.unpivot("label", list(columns.values()), "model", "prediction")
+    found = {
+        row["model"]: Scores(row["scored_rows"], row["rmse"], row["mae"], row["r2"])
+        for row in predictions.groupBy("model").agg(*metric_columns()).collect()
+    }
+    return {name: found.get(column, Scores(rows=0)) for name, column in columns.items()}
 
 
 def cross_validate(examples: DataFrame, group: str, folds: int) -> DataFrame:
@@ -94,16 +105,13 @@ def tune_forest(examples: DataFrame, shapes: Sequence[ForestShape]) -> Tuning:
     )
     fits = F.col("draw") < draw_limit(FIT_SHARE)
     validates, tests = F.col("is_train") & ~fits, ~F.col("is_train")
-    with cached(examples.select("draw", "is_train", *MODEL_FEATURES, "label")) as rows:
-        sizes = rows.agg(*map(F.count_if, (fits, validates, tests))).first()
-        if not all(sizes):
-            return Tuning(small_frame(spark, [], schema))
-        forests = fit_forests(training_rows(rows.where(fits)), shapes)
-        validated = run_together(
-            spark, {shape: partial(evaluate, forest, rows.where(validates)) for shape, forest in forests.items()}
-        )
-        chosen = min(shapes, key=lambda shape: (validated[shape].rmse, shape))
-        tested = evaluate(forests[chosen], rows.where(tests))
+    sizes = examples.agg(*map(F.count_if, (fits, validates, tests))).first()
+    if not all(sizes):
+        return Tuning(small_frame(spark, [], schema))
+    forests = fit_forests(training_rows(examples.where(fits)), shapes)
+    validated = evaluate_all(forests, examples.where(validates))
+    chosen = min(shapes, key=lambda shape: (validated[shape].rmse, shape))
+    tested = evaluate(forests[chosen], examples.where(tests))
     table = (
         (*shape, *sizes, validated[shape].rmse, shape == chosen, tested.rmse if shape == chosen else None)
         for shape in shapes

@@ -13,7 +13,7 @@ from wattshed.functions.numbers import pearson, sample_deviation
 # A distinct-count sketch of 2**15 registers has a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
 
-_MOST_SKETCHES = 10_000
+_MOST_TASKS = 10_000
 
 
 def count_rows(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -73,9 +73,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Have each task of a huge scan read several splits, so that the final merge gets few enough sketches."""
-    return rows.coalesce(_MOST_SKETCHES)
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Have each task of a huge scan read several splits, for aggregates of which every task sends a large one."""
+    return rows.coalesce(_MOST_TASKS)
 
 
 def quantile_sketch(column: str, bins: int, rank_error: float) -> Column:
@@ -95,7 +95,7 @@ def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int, rank_error
         for name in columns
     )
     return (
-        for_sketching(rows)
+        in_fewer_tasks(rows)
         .agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
         .select("*", F.posexplode("cuts").alias("index", "cut_value"))
@@ -110,7 +110,7 @@ def key_growth(rows: DataFrame, time: str, keys: Mapping[str, Sequence[str]]) ->
     over one row per month.
     """
     month = F.trunc(F.col(time).cast("date"), "month").alias("month_start")
-    monthly = for_sketching(rows).groupBy(month).agg(
+    monthly = in_fewer_tasks(rows).groupBy(month).agg(
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(key_hash(columns), _SKETCH_BITS).alias(name) for name, columns in keys.items()),
     )
