@@ -29,6 +29,7 @@ from wattshed.streaming.deduplication import append_recently_new_events
 from wattshed.streaming.medallion import ingest_bronze, run_layers
 from wattshed.streaming.refresh import LiveModel
 from wattshed.streaming.replay import in_batches
+from wattshed.streaming.upserts import KeyedTable
 
 
 @pytest.fixture
@@ -171,18 +172,18 @@ def test_expiring_deduplication_loses_no_event_and_passes_no_quick_repeat(spark,
 
 @pytest.mark.parametrize("kept", ["whole", "upserted"])
 def test_a_batch_that_is_replayed_after_a_failure_counts_once(spark, tmp_path, table, checkpoint, monkeypatch, kept):
+    keep, write = summaries.keep_whole, Table.replace
+    if kept == "upserted":
+        table, keep, write = KeyedTable(spark, table.path, COUNTRY_YEAR), summaries.keep_upserted, KeyedTable.upsert
+
     def run():
-        summary = summaries.newest_figures(to_gold(inbox.stream(SCHEMAS["silver_readings"])))
-        if kept == "whole":
-            summaries.keep_whole(summary, table, checkpoint)
-        else:
-            summaries.keep_upserted(summary, COUNTRY_YEAR, table, checkpoint)
+        keep(summaries.newest_figures(to_gold(inbox.stream(SCHEMAS["silver_readings"]))), table, checkpoint)
 
     def send(*readings):
         inbox.append(small_frame(spark, (row.values() for row in readings), SCHEMAS["silver_readings"]))
 
-    def fail_after_writing(self, rows, replace=Table.replace):
-        replace(self, rows)
+    def fail_after_writing(*arguments):
+        write(*arguments)
         raise OSError("made to fail")
 
     inbox = Table(spark, str(tmp_path / "inbox"))
@@ -190,13 +191,30 @@ def test_a_batch_that_is_replayed_after_a_failure_counts_once(spark, tmp_path, t
     run()
     send(made_up.reading(3, event_timestamp="2020-01-01 00:00:00"))
     with monkeypatch.context() as patched:
-        patched.setattr(Table, "replace", fail_after_writing)
+        patched.setattr(type(table), write.__name__, fail_after_writing)
         with pytest.raises(StreamFailedError, match="made to fail"):
             run()
     run()
     assert_rows(table.read().select("year", "reading_id", "readings"), [(2000, 1, 2), (2001, 2, 1)])
 
 
+def test_small_upserts_leave_the_snapshot_alone_and_large_ones_replace_it(spark, table):
+    def upsert(version, keys):
+        rows = [(key, f"{key} as of {version}") for key in keys]
+        keyed.upsert(small_frame(spark, rows, "key int, note string").coalesce(1), version)
+        expected.update(rows)
+        assert_rows(keyed.read(), list(expected.items()))
+
+    keyed, expected = KeyedTable(spark, table.path, ["key"]), {}
+    upsert(0, [None, *range(3000)])
+    first_snapshot = table.location()
+    for version, keys in ((1, [None, 1, -1]), (2, []), (3, [1, -2]), (3, [1, -2])):
+        upsert(version, keys)
+    assert table.location() == first_snapshot
+    upsert(4, range(2000, 9000))
+    assert_rows(table.read(), list(expected.items()))
+
+
 def test_the_live_model_waits_for_data_and_retrains_only_once_gold_has_grown(spark, tmp_path, topic, layers):
     live = LiveModel(layers, RunLog(spark, str(tmp_path / "runs")), "trial")
     texts = [event(row["reading_id"], **{name: row[name] for name in PAYLOAD_FIELDS}) for row in random_readings(101)]

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 def as_utc(instant: Column) -> Column:
     """An instant as a UTC time without a zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+    return from_epoch_micros(F.unix_micros(instant))
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """Microseconds since 1970 as a UTC time without a zone."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def epoch_micros(utc_time: Column | str) -> Column:

@@ -60,9 +60,8 @@ def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changed rows, and the stored rows of all other keys."""
-    both = stored.withColumn("_is_new", F.lit(False)).unionByName(changed.withColumn("_is_new", F.lit(True)))
-    return last_per_key(both, keys, ["_is_new"]).drop("_is_new")
+    """The changed rows, and the stored rows of all other keys. Each side holds a key at most once."""
+    return join_on(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
 
 
 def _one_per_key(

@@ -22,6 +22,7 @@ from wattshed.streaming.medallion import ingest_bronze, run_layers
 from wattshed.streaming.refresh import LiveModel
 from wattshed.streaming.replay import in_batches, in_time_order
 from wattshed.streaming.scoring import append_predictions, score_messages
+from wattshed.streaming.upserts import KeyedTable
 
 # Stored input is streamed in this many batches. The job stops after the first, and resumes for the rest.
 BATCHES = 3
@@ -79,11 +80,12 @@ def stream_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each country-year's most recently sent figures while the readings are replayed."""
-    table, checkpoint = _new_output(spark, "latest")
+    table = KeyedTable(spark, scratch_folder(spark, "latest"), COUNTRY_YEAR)
+    checkpoint = scratch_folder(spark, "checkpoint")
     columns = [*COUNTRY_YEAR, "reading_id", "event_timestamp", *summaries.USED_MEASURES]
     with _readings_in_batches(spark, data_dir, columns) as readings:
         for trigger in STOP_AND_RESUME:
-            summaries.keep_upserted(summaries.newest_figures(readings), COUNTRY_YEAR, table, checkpoint, trigger)
+            summaries.keep_upserted(summaries.newest_figures(readings), table, checkpoint, trigger)
     return table.read()
 
 

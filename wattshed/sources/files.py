@@ -49,6 +49,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below ``folder``."""
+    file_system, target = _resolve(spark, folder)
+    return file_system.getContentSummary(target).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if it is there already."""
     file_system, target = _resolve(spark, path)

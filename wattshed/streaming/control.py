@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_FEWEST_CLUSTER_PARTITIONS = 200
 _POLL_SECONDS = 0.05
 
 
@@ -70,12 +71,12 @@ def await_any(queries: Mapping[str, StreamingQuery]) -> None:
 def state_settings(spark: SparkSession, on_disk: bool = True) -> Iterator[None]:
     """Defaults for the stateful queries started in this block. The session is left as it was.
 
-    State ``on_disk`` lies in RocksDB, where it may outgrow the heap. On a single machine it gets one
-    partition per core, since Spark never merges state partitions. The session's own settings win.
+    State ``on_disk`` lies in RocksDB, where it may outgrow the heap. Spark never merges or splits state
+    partitions, so there is one per core, and on a cluster room to grow. The session's own settings win.
     """
-    defaults = dict(_STATE_ON_DISK) if on_disk else {}
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS)
+    defaults = {"spark.sql.shuffle.partitions": str(partitions), **(_STATE_ON_DISK if on_disk else {})}
     added = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in added.items():
         spark.conf.set(name, value)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattshed.functions.clock import epoch_micros
+from wattshed.functions.clock import epoch_micros, from_epoch_micros
 from wattshed.sources.scratch import temporary_folder
 from wattshed.sources.tables import Table
 
@@ -38,14 +38,17 @@ def in_time_order(rows: DataFrame, time_column: str, deliveries: int) -> Iterato
     """Deliver all ``rows`` in equal spans of their time, yielding their stream after each delivery.
 
     A job with a watermark needs this, since files in their stored order would make old rows look late.
-    The caller works off each delivery before it asks for the next.
+    The caller works off each delivery before it asks for the next. Rows without a time come first.
     """
-    moment = F.zeroifnull(epoch_micros(time_column))
-    count, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(moment)), F.zeroifnull(F.max(moment))).first()
+    time = F.col(time_column)
+    bounds = (F.zeroifnull(epoch_micros(bound)) for bound in (F.min(time), F.max(time)))
+    count, first, last = rows.agg(F.count("*"), *bounds).first()
     ends = sorted({first + (last - first) * number // deliveries for number in range(1, deliveries + 1)})
     with _staging_table(rows.sparkSession, count, deliveries) as inbox:
         for start, end in pairwise([first - 1, *ends]):
-            inbox.append(rows.where((moment > start) & (moment <= end)))
+            # Plain comparisons reach the scan, which then skips the files of other spans.
+            in_span = (time > from_epoch_micros(F.lit(start))) & (time <= from_epoch_micros(F.lit(end)))
+            inbox.append(rows.where((in_span | time.isNull()) if start < first else in_span))
             yield inbox.stream(rows.schema)
 
 

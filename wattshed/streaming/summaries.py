@@ -5,7 +5,6 @@ those is idempotent, so a batch that is replayed after a failure is not counted
 set: every row counts, however late it comes.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,12 +12,12 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.text import parse_time
 from wattshed.operators.events import decode_events
-from wattshed.operators.keyed import upsert
-from wattshed.operators.refine import to_bronze, with_features
+from wattshed.operators.refine import identified, to_bronze, with_features
 from wattshed.operators.statistics import trend
 from wattshed.schema import COUNTRY_YEAR, TARGET, YEARLY_MEANS
 from wattshed.sources.tables import Table
 from wattshed.streaming.control import DRAIN, Trigger, finish, start, state_settings
+from wattshed.streaming.upserts import KeyedTable
 
 # The gold columns that the summaries of readings follow, and the measures of silver behind them.
 _FIGURES = (TARGET, "renewable_ratio")
@@ -39,14 +38,15 @@ def yearly_trend(silver: DataFrame) -> DataFrame:
 
 def newest_figures(silver: DataFrame) -> DataFrame:
     """Per country and year, the reading that was sent last. One without a valid time ranks lowest."""
+    silver, id_column = identified(silver)
     event_time = parse_time(F.col("event_timestamp")).alias("event_time")
-    reading = F.struct(event_time, "reading_id", *_FIGURES)
+    reading = F.struct(event_time, id_column, *_FIGURES)
     return (
         with_features(silver, _FIGURES)
         .groupBy(*COUNTRY_YEAR)
         .agg(F.max(reading).alias("newest"), F.count("*").alias("readings"))
         .select(*COUNTRY_YEAR, "newest.*", "readings")
-        .select(*COUNTRY_YEAR, "reading_id", "event_time", *_FIGURES, "readings")
+        .select(*COUNTRY_YEAR, id_column, "event_time", *_FIGURES, "readings")
     )
 
 
@@ -79,15 +79,8 @@ def keep_whole(summary: DataFrame, table: Table, checkpoint: str, trigger: Trigg
     finish("summary", query)
 
 
-def keep_upserted(
-    summary: DataFrame, keys: Sequence[str], table: Table, checkpoint: str, trigger: Trigger = DRAIN
-) -> None:
+def keep_upserted(summary: DataFrame, table: KeyedTable, checkpoint: str, trigger: Trigger = DRAIN) -> None:
     """Upsert the rows of a large streaming aggregate that each batch changes."""
-    table = replace(table, keep_snapshots=_KEPT_SNAPSHOTS)
-
-    def store(rows: DataFrame, batch_id: int) -> None:
-        table.replace(upsert(table.read(rows.schema), rows, keys) if table.exists() else rows)
-
     with state_settings(table.spark):
-        query = start(summary.writeStream.outputMode("update").foreachBatch(store), checkpoint, trigger)
+        query = start(summary.writeStream.outputMode("update").foreachBatch(table.upsert), checkpoint, trigger)
     finish("upsert", query)
