@@ -1,12 +1,13 @@
 """Batch upkeep of the stored tables. Every job here can be run again without changing its result."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattshed.errors import TableWriteError
 from wattshed.operators.keyed import unseen
 from wattshed.operators.panel import PANEL_MEASURES, merge_readings
-from wattshed.operators.refine import to_bronze, to_gold, to_silver
-from wattshed.schema import COUNTRY_YEAR, EVENT_KEY
+from wattshed.operators.refine import identified, to_bronze, to_gold, to_silver
+from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, TARGET
 from wattshed.sources.layers import Layers
 from wattshed.sources.scratch import materialized
 from wattshed.sources.tables import Table
@@ -31,17 +32,33 @@ def upsert_panel(panel: Table, silver: DataFrame) -> DataFrame:
     return panel.replace(merge_readings(panel.read(required=(*COUNTRY_YEAR, *PANEL_MEASURES)), silver))
 
 
-def compact(source: Table, target: Table, partition_by: str = "year") -> DataFrame:
+def compact(source: Table, target: Table, partition_by: str = "year", sort_by: str = "country") -> DataFrame:
     """Rewrite many small files as few large ones per partition. ``target`` may be the source itself.
 
     Rebalancing lets Spark merge small partitions and split large ones, so a crowded year is written by
-    many tasks. The new files only count once they are found to hold as many rows as the old.
+    many tasks. Each file is sorted, so that a filter on ``sort_by`` can skip most of it. The new files
+    only count once they are found to hold as many rows as the old.
     """
-    rows = source.read(required=[partition_by])
+    rows = source.read(required=[partition_by, sort_by])
 
     def check_row_count(written: DataFrame) -> None:
         before, after = rows.count(), written.count()
         if before != after:
             raise TableWriteError(f"Compacting {source.path} turned {before} rows into {after}.")
 
-    return target.replace(rows.hint("rebalance", partition_by), [partition_by], check_row_count)
+    laid_out = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, sort_by)
+    return target.replace(laid_out, [partition_by], check_row_count)
+
+
+def contents_by_year(stored_gold: DataFrame) -> DataFrame:
+    """What a stored gold table holds of each year, and in how many files."""
+    gold, id_column = identified(stored_gold)
+    contents = gold.groupBy("year").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("country").alias("countries"),
+        F.min(id_column).alias(f"first_{id_column}"),
+        F.max(id_column).alias(f"last_{id_column}"),
+        F.sum(TARGET).alias("total_intensity"),
+    )
+    file_counts = stored_gold.groupBy("year").agg(F.count_distinct("_metadata.file_path").alias("files"))
+    return contents.join(file_counts, "year")

@@ -39,7 +39,7 @@ def metric_columns() -> list[Column]:
 
 def prediction_grid(predictions: DataFrame, cell_width: float) -> DataFrame:
     """Per model, the actual-against-predicted chart as counts in square cells, and its label range."""
-    cells = (
+    counted = (
         predictions.where(is_scored())
         .groupBy(
             "model_name",
@@ -48,6 +48,7 @@ def prediction_grid(predictions: DataFrame, cell_width: float) -> DataFrame:
         )
         .agg(F.count("*").alias("row_count"), F.min("label").alias("lowest"), F.max("label").alias("highest"))
     )
+    cells = materialize(counted, "grid")
     diagonals = cells.groupBy("model_name").agg(
         F.count("*").alias("group_rows"), F.min("lowest").alias("label_min"), F.max("highest").alias("label_max")
     )

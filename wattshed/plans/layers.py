@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.jobs.maintenance import compact, insert_new_events, rebuild_layers, upsert_panel
+from wattshed.jobs.maintenance import compact, contents_by_year, insert_new_events, rebuild_layers, upsert_panel
 from wattshed.operators.panel import keyed_panel
 from wattshed.operators.quality import implausible_readings, resends_by_country
 from wattshed.operators.refine import to_gold, to_silver
 from wattshed.operators.statistics import count_rows
 from wattshed.plans import inputs
 from wattshed.runtime import spread
-from wattshed.schema import TARGET
 from wattshed.sources.dataset import load
 from wattshed.sources.layers import Layers
 from wattshed.sources.scratch import scratch_folder, scratch_table
@@ -58,25 +57,7 @@ def gold_compact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact gold from one mixed file per task, as a stream writes it, and describe each year's files."""
     gold = scratch_table(spark, "gold")
     gold.append(to_gold(spread(inputs.silver(spark, data_dir))))
-    return (
-        compact(gold, gold)
-        .groupBy("year", F.col("_metadata.file_name").alias("file"), "country")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min("reading_id").alias("first_id"),
-            F.max("reading_id").alias("last_id"),
-            F.sum(TARGET).alias("intensity"),
-        )
-        .groupBy("year")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.count_distinct("country").alias("countries"),
-            F.min("first_id").alias("first_reading_id"),
-            F.max("last_id").alias("last_reading_id"),
-            F.sum("intensity").alias("total_intensity"),
-            F.count_distinct("file").alias("files"),
-        )
-    )
+    return contents_by_year(compact(gold, gold))
 
 
 def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer partitions than cores out to all of them, ahead of costly work on each row."""
+    """Deal a scan that would leave half the cores idle out to all of them, ahead of costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def run_together(
