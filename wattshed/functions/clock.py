@@ -17,9 +17,12 @@ def from_epoch_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
-def epoch_micros(utc_time: Column | str) -> Column:
-    """A UTC time without a zone as microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), utc_time)
+def epoch_micros(utc_time: Column) -> Column:
+    """A UTC time without a zone as microseconds since 1970.
+
+    ``timestamp_diff`` would move a time that the session's zone skips when summer time begins.
+    """
+    return F.call_function("div", utc_time - _epoch(), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def utc_now() -> Column:

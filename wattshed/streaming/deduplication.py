@@ -31,7 +31,7 @@ def append_recently_new_events(
     ahead would expire every key, and a first delivery that was sent long ago would be lost as late.
     """
     thinned = drop_nearby_repeats(readings, EVENT_KEY)
-    clocked = thinned.withColumn("clock", F.timestamp_micros(epoch_micros("ingestion_time")))
+    clocked = thinned.withColumn("clock", F.timestamp_micros(epoch_micros(F.col("ingestion_time"))))
     fresh = clocked.withWatermark("clock", memory).dropDuplicatesWithinWatermark(EVENT_KEY).drop("clock")
     with state_settings(table.spark):
         query = start(table.sink(fresh), checkpoint, trigger)
