@@ -4,10 +4,14 @@ import csv
 
 import pytest
 
+from tests.compare import assert_rows
 from tests.learning import random_readings
 from wattshed.cli import main
-from wattshed.schema import SOURCE_SCHEMA
+from wattshed.operators.panel import keyed_panel
+from wattshed.schema import COUNTRY_YEAR, SOURCE_SCHEMA
+from wattshed.sources.dataset import load
 from wattshed.sources.tables import Table
+from wattshed.streaming.upserts import KeyedTable
 
 
 @pytest.fixture
@@ -38,6 +42,8 @@ def test_from_the_source_to_the_dashboard(run, count, caplog):
     run("compact @layers/gold @gold_by_year")
     assert "Gradient_Boosted_Trees" in run("train @gold_by_year @runs --experiment trial")
     run("score @layers/silver @runs @scored --experiment trial --model Decision_Tree")
+    run("score-stream @topic @runs @predictions --experiment trial --model Linear_Regression")
+    assert count("predictions") == 61
     run("export @layers @runs @extracts")
     run("dashboard @extracts @view --year-from 1990")
     assert [count(name) for name in ("rejects", "scored", "view/rows", "view/leaderboard")] == [0, 61, 60, 5]
@@ -45,12 +51,31 @@ def test_from_the_source_to_the_dashboard(run, count, caplog):
     assert count("view/rows") == 61
 
 
-def test_batch_upkeep_without_the_zero_fill(run, count):
+def test_batch_upkeep_without_the_zero_fill(spark, tmp_path, awkward_dir, run, count):
     run("publish @source.csv @topic --keep-missing --infer-schema")
     run("rebuild @topic @layers")
     assert "no_country" in run("quarantine @layers @dropped")
     run("append @topic @layers")
     assert [count(name) for name in ("layers/bronze", "layers/silver", "dropped")] == [61, 60, 1]
+    Table(spark, str(tmp_path / "panel")).replace(keyed_panel(load(spark, awkward_dir, "energy_panel")))
+    printed = run("upsert @layers @panel")
+    assert all(action in printed for action in ("inserted", "kept", "updated"))
+
+
+def test_the_followers_of_the_topic_and_of_silver_resume_where_they_ended(spark, tmp_path, run, count):
+    for source in ("source.csv", "source.csv --keep-missing"):
+        run(f"publish @{source} @topic")
+        run("stream @topic @layers")
+        for line in ("monitor @topic @traffic", "trend @layers @trend", "latest @layers @latest"):
+            run(line)
+    run("deduplicate @topic @events")
+    silver = Table(spark, str(tmp_path / "layers/silver")).read()
+    assert_rows(Table(spark, str(tmp_path / "traffic")).read().selectExpr("sum(messages)", "sum(rejected)"), [(122, 1)])
+    trend = Table(spark, str(tmp_path / "trend")).read()
+    assert_rows(trend.select("year", "row_count"), silver.groupBy("year").count().collect())
+    latest = KeyedTable(spark, str(tmp_path / "latest"), COUNTRY_YEAR).read()
+    assert_rows(latest.select(*COUNTRY_YEAR, "readings"), silver.groupBy(*COUNTRY_YEAR).count().collect())
+    assert count("events") == silver.count()
 
 
 def test_a_named_query_is_shown_or_stored(run, count, small_dir):

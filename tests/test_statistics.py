@@ -9,9 +9,11 @@ from pyspark.ml.evaluation import RegressionEvaluator
 
 from tests.compare import assert_rows, rows_of, sql_rows
 from wattshed.operators.distributions import ROUGH_TERMS, Distribution
+from wattshed.operators.drift import population_stability
+from wattshed.operators.refine import to_gold, to_silver
 from wattshed.operators.residuals import metric_columns, prediction_grid, with_residuals
 from wattshed.operators.statistics import correlations, describe
-from wattshed.plans import analysis, analysis_sql, layers_sql
+from wattshed.plans import analysis, analysis_sql, inputs, layers_sql
 from wattshed.runtime import small_frame
 from wattshed.schema import MODEL_COLUMNS
 from wattshed.sources.dataset import load
@@ -110,3 +112,30 @@ def test_distinct_key_estimates_are_close_to_the_exact_counts(spark, data_dir):
         assert row["readings"] == exact[row["month_start"]]["readings"]
         for name in ("event_keys", "country_years"):
             assert row[name] == pytest.approx(exact[row["month_start"]][name], rel=0.03)
+
+
+def test_drift_counts_every_row_of_both_tables_in_its_bin(spark, data_dir):
+    tables = {
+        "baseline_rows": sql_rows(layers_sql.GOLD_ROWS, data_dir),
+        "current_rows": rows_of(to_gold(to_silver(inputs.bronze(spark, data_dir)))),
+    }
+    found = analysis.feature_drift(spark, data_dir).orderBy("bin_end").toPandas()
+    assert set(found["column_name"]) == (set(MODEL_COLUMNS) if tables["baseline_rows"] else set())
+    for name, bins in found.groupby("column_name"):
+        for side, rows in tables.items():
+            ascending = sorted(row[name] for row in rows)
+            assert list(bins[side].cumsum()) == [bisect_right(ascending, end) for end in bins["bin_end"]]
+            assert bins[side].sum() == len(rows)
+        before, now = ((bins[side] + 0.5) / (bins[side] + 0.5).sum() for side in tables)
+        np.testing.assert_allclose(bins["stability_index"], ((now - before) * np.log(now / before)).sum())
+
+
+def test_drift_tells_a_shifted_column_from_a_fresh_draw_and_needs_rows_on_both_sides(spark):
+    def index(baseline, current):
+        found = population_stability(frame_of(spark, baseline), frame_of(spark, current), ["v"])
+        return found.first()["stability_index"]
+
+    first, second = np.split(SHAPES["bell"], 2)
+    assert index(first, second) < 0.02
+    assert index(first, second + 1) > 0.25
+    assert index(first, []) is None and index([], second) is None

@@ -1,12 +1,12 @@
 """The command line, with one subcommand per job."""
 
 import argparse
-import inspect
 import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.errors import WattshedError
@@ -18,30 +18,52 @@ from wattshed.jobs.report import write_report
 from wattshed.models.comparison import BOOSTED
 from wattshed.models.run_log import RunLog
 from wattshed.operators.quality import dropped_messages
-from wattshed.operators.refine import to_bronze, to_silver
+from wattshed.operators.refine import clean_readings, to_bronze, to_silver
 from wattshed.operators.scores import latest_comparison
 from wattshed.operators.selection import DEFAULT_COUNTRIES, Selection
-from wattshed.plans import analysis, dashboard, evaluation, layers, modelling, source, streams, topic
-from wattshed.schema import MODEL_COLUMNS, PAYLOAD_FIELDS
+from wattshed.plans.catalog import named_queries
+from wattshed.schema import COUNTRY_YEAR, MODEL_COLUMNS, PAYLOAD_FIELDS
+from wattshed.sources import files
 from wattshed.sources.extracts import Extracts
 from wattshed.sources.layers import Layers
 from wattshed.sources.tables import Table
 from wattshed.sources.topics import open_topic
+from wattshed.streaming import summaries
 from wattshed.streaming.control import Trigger
+from wattshed.streaming.deduplication import append_recently_new_events
 from wattshed.streaming.medallion import run_layers
 from wattshed.streaming.refresh import LiveModel
+from wattshed.streaming.scoring import append_predictions, score_messages
+from wattshed.streaming.upserts import KeyedTable
 
 Command = Callable[[SparkSession, Namespace], None]
 
-_LOCATIONS = {
-    "source": "CSV file, folder or pattern",
-    "topic": "folder, or kafka://host:port/name",
-    "layers": "root of the bronze, silver and gold tables",
-    "table": "table to read",
-    "runs": "root of the run log and the saved models",
-    "extracts": "root of the two CSV extracts",
-    "output": "folder to write to",
+_ARGUMENTS = {
+    "source": {"help": "CSV file, folder or pattern"},
+    "topic": {"help": "folder, or kafka://host:port/name"},
+    "layers": {"help": "root of the bronze, silver and gold tables"},
+    "table": {"help": "folder of a stored table"},
+    "runs": {"help": "root of the run log and the saved models"},
+    "extracts": {"help": "root of the two CSV extracts"},
+    "output": {"help": "folder to write to"},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "folder of the input tables"},
+    "--format": {"default": "parquet", "choices": ("parquet", "orc", "delta")},
+    "--infer-schema": {"action": "store_true", "help": "take any columns that the header names"},
+    "--keep-missing": {"action": "store_true", "help": "send missing cells as null instead of 0"},
+    "--rejects": {"help": "table for the lines with more cells than the declared schema"},
+    "--interval": {"help": 'keep running with this trigger, such as "30 seconds"'},
+    "--batch-size": {"type": int, "help": "most Kafka messages, or files of a folder, per batch"},
+    "--preview": {"action": "store_true", "help": "print new gold rows"},
+    "--memory": {"default": "1 hour", "help": "how long an event is remembered, in broker time"},
+    "--experiment": {"default": training.DEFAULT_EXPERIMENT},
+    "--model": {"default": BOOSTED},
+    "--year-from": {"type": int},
+    "--year-to": {"type": int},
+    "--countries": {"nargs": "*", "default": DEFAULT_COUNTRIES, "help": "exact names; give none for all"},
+    "--output": {"help": "store the whole result there instead of showing its first rows"},
 }
+_PACE = ("--interval", "--batch-size")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,21 +72,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wattshed").setLevel(logging.INFO)
     try:
-        options.run(SparkSession.builder.appName("wattshed").getOrCreate(), options)
+        options.run(_session(), options)
     except WattshedError as error:
         print(f"wattshed: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules, by name."""
-    return {
-        name: function
-        for module in (source, topic, layers, analysis, dashboard, modelling, evaluation, streams)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def _session() -> SparkSession:
+    """Recording the Python line behind every column expression would double the time that plans take to build."""
+    builder = SparkSession.builder.appName("wattshed").config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return builder.getOrCreate()
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
@@ -76,8 +94,33 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep bronze, silver and gold up to date from the topic."""
-    messages = open_topic(spark, options.topic, options.batch_size).stream()
-    run_layers(messages, _layers(spark, options), Trigger(options.interval), options.preview)
+    run_layers(_messages(spark, options), _layers(spark, options), Trigger(options.interval), options.preview)
+
+
+def _deduplicate(spark: SparkSession, options: Namespace) -> None:
+    """Stream the topic's clean readings to a table, remembering each event for a limited time only."""
+    readings = clean_readings(to_bronze(_messages(spark, options)))
+    table = Table(spark, options.output)
+    append_recently_new_events(readings, table, _checkpoint(options), options.memory, Trigger(options.interval))
+
+
+def _monitor(spark: SparkSession, options: Namespace) -> None:
+    """Keep an hourly table of the topic's volume and of its rejected and late messages."""
+    traffic = summaries.hourly_traffic(_messages(spark, options))
+    summaries.keep_whole(traffic, Table(spark, options.output), _checkpoint(options), Trigger(options.interval))
+
+
+def _trend(spark: SparkSession, options: Namespace) -> None:
+    """Keep each year's mean carbon intensity and renewable ratio current as silver grows."""
+    trend = summaries.yearly_trend(_layers(spark, options).silver.stream())
+    summaries.keep_whole(trend, Table(spark, options.output), _checkpoint(options), Trigger(options.interval))
+
+
+def _latest(spark: SparkSession, options: Namespace) -> None:
+    """Keep each country-year's most recently sent figures current as silver grows."""
+    newest = summaries.newest_figures(_layers(spark, options).silver.stream())
+    table = KeyedTable(spark, options.output, COUNTRY_YEAR)
+    summaries.keep_upserted(newest, table, _checkpoint(options), Trigger(options.interval))
 
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
@@ -91,6 +134,12 @@ def _append(spark: SparkSession, options: Namespace) -> None:
     maintenance.insert_new_events(_layers(spark, options).silver, incoming)
 
 
+def _upsert(spark: SparkSession, options: Namespace) -> None:
+    """Merge silver's latest readings into a stored panel with one row per country and year."""
+    merged = maintenance.upsert_panel(_table(spark, options), _layers(spark, options).silver.read())
+    merged.groupBy("action").count().orderBy("action").show()
+
+
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """Write every bronze message that silver drops, with the reason."""
     dropped = Table(spark, options.output).replace(dropped_messages(_layers(spark, options).bronze.read()))
@@ -119,9 +168,14 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Predict carbon intensity for a table of source records with a saved model."""
-    model = RunLog(spark, options.runs).load_model(options.experiment, options.model)
     records = _table(spark, options).read(required=PAYLOAD_FIELDS)
-    Table(spark, options.output).replace(training.score_panel(records, model))
+    Table(spark, options.output).replace(training.score_panel(records, _saved_model(spark, options)))
+
+
+def _score_stream(spark: SparkSession, options: Namespace) -> None:
+    """Predict carbon intensity for arriving messages with a saved model."""
+    predictions = score_messages(_messages(spark, options), _saved_model(spark, options))
+    append_predictions(predictions, Table(spark, options.output), _checkpoint(options), Trigger(options.interval))
 
 
 def _live(spark: SparkSession, options: Namespace) -> None:
@@ -165,51 +219,47 @@ def _table(spark: SparkSession, options: Namespace) -> Table:
     return Table(spark, options.table, options.format)
 
 
+def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
+    return open_topic(spark, options.topic, options.batch_size).stream()
+
+
+def _checkpoint(options: Namespace) -> str:
+    """A stream's checkpoint lies inside its table, so that neither is moved or dropped without the other."""
+    return files.join(options.output, "_checkpoint")
+
+
+def _saved_model(spark: SparkSession, options: Namespace) -> PipelineModel:
+    return RunLog(spark, options.runs).load_model(options.experiment, options.model)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattshed", description="Yearly energy and carbon figures on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Command, *locations: str, experiment: bool = False) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *arguments: str) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for location in locations:
-            command.add_argument(location, help=_LOCATIONS[location])
-        if "layers" in locations or "table" in locations:
-            command.add_argument("--format", default="parquet", choices=("parquet", "orc", "delta"))
-        if "source" in locations:
-            command.add_argument("--infer-schema", action="store_true", help="take any columns that the header names")
-        if experiment:
-            command.add_argument("--experiment", default=training.DEFAULT_EXPERIMENT)
-        return command
-
-    publish = add("publish", _publish, "source", "topic")
-    publish.add_argument("--keep-missing", action="store_true", help="send missing cells as null instead of 0")
-    publish.add_argument("--rejects", help="table for the lines with more cells than the declared schema")
-
-    stream = add("stream", _stream, "topic", "layers")
-    stream.add_argument("--interval", help='keep running with this trigger, such as "30 seconds"')
-    stream.add_argument("--batch-size", type=int, help="most Kafka messages, or files of a folder, per batch")
-    stream.add_argument("--preview", action="store_true", help="print new gold rows")
-
-    add("rebuild", _rebuild, "topic", "layers")
-    add("append", _append, "topic", "layers")
-    add("quarantine", _quarantine, "layers", "output")
-    add("compact", _compact, "table", "output")
-    add("report", _report, "layers", "output")
-    add("train", _train, "table", "runs", experiment=True)
-    add("score", _score, "table", "runs", "output", experiment=True).add_argument("--model", default=BOOSTED)
-    add("live", _live, "topic", "layers", "runs", experiment=True)
-    add("export", _export, "layers", "runs", "extracts")
-
-    view = add("dashboard", _dashboard, "extracts", "output")
-    view.add_argument("--year-from", type=int)
-    view.add_argument("--year-to", type=int)
-    view.add_argument("--countries", nargs="*", default=DEFAULT_COUNTRIES, help="exact names; give none for all")
-
-    add("run-all", _run_all, "source", "output", experiment=True)
-
-    query = add("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir", help="folder of the input tables")
-    query.add_argument("--output", help="store the whole result there instead of showing its first rows")
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+
+    add("publish", _publish, "source", "topic", "--infer-schema", "--keep-missing", "--rejects")
+    add("stream", _stream, "topic", "layers", "--format", *_PACE, "--preview")
+    add("deduplicate", _deduplicate, "topic", "output", "--memory", *_PACE)
+    add("monitor", _monitor, "topic", "output", *_PACE)
+    add("trend", _trend, "layers", "output", "--format", "--interval")
+    add("latest", _latest, "layers", "output", "--format", "--interval")
+    add("rebuild", _rebuild, "topic", "layers", "--format")
+    add("append", _append, "topic", "layers", "--format")
+    add("upsert", _upsert, "layers", "table", "--format")
+    add("quarantine", _quarantine, "layers", "output", "--format")
+    add("compact", _compact, "table", "output", "--format")
+    add("report", _report, "layers", "output", "--format")
+    add("train", _train, "table", "runs", "--format", "--experiment")
+    add("score", _score, "table", "runs", "output", "--format", "--experiment", "--model")
+    add("score-stream", _score_stream, "topic", "runs", "output", "--experiment", "--model", *_PACE)
+    add("live", _live, "topic", "layers", "runs", "--format", "--experiment")
+    add("export", _export, "layers", "runs", "extracts", "--format")
+    add("dashboard", _dashboard, "extracts", "output", "--year-from", "--year-to", "--countries")
+    add("run-all", _run_all, "source", "output", "--infer-schema", "--experiment")
+    add("query", _query, "name", "data_dir", "--output")
     return parser

@@ -44,8 +44,10 @@ def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_readings(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The most recently stored reading of each country and year, with its id and the given columns."""
+    """The most recently stored reading of each country and year: its id as ``reading_id``, and the columns."""
     order_by = ("ingestion_time", "reading_id")
+    if "reading_id" not in readings.columns:
+        readings = readings.withColumnRenamed("message_id", "reading_id")
     return last_per_key(readings.select(*COUNTRY_YEAR, *order_by, *columns), COUNTRY_YEAR, order_by)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import finite, pearson, reported, sample_deviation, varies
@@ -83,6 +83,37 @@ def weighted_mix(gold: DataFrame) -> DataFrame:
     )
 
 
+def intensity_effects(gold: DataFrame) -> DataFrame:
+    """Split each year's change in the generation-weighted carbon intensity into two effects that sum to it.
+
+    ``country_effect`` comes from countries' own intensities changing, and ``mix_effect`` from generation
+    moving between cleaner and dirtier countries. Each holds the other factor at its mean over both years.
+    Only countries that report both years count, so that a gap in the data is not taken for a change.
+    """
+    series = Window.partitionBy("country").orderBy("year")
+    reports = latest_readings(gold, ["electricity_generation", TARGET]).select(
+        *COUNTRY_YEAR, F.col("electricity_generation").alias("power"), F.col(TARGET).alias("rate")
+    )
+    pairs = (
+        reports.where("power > 0 AND rate != 0")
+        .withColumn("before", F.lag(F.struct("year", "power", "rate")).over(series))
+        .where("before.year + 1 = year")
+    )
+
+    def mean(rate: str, weight: str) -> Column:
+        return F.sum(F.col(rate) * F.col(weight)) / F.sum(weight)
+
+    old, new = mean("before.rate", "before.power"), mean("rate", "power")
+    country_effect = (mean("rate", "before.power") - old + new - mean("before.rate", "power")) / 2
+    return pairs.groupBy("year").agg(
+        F.count("*").alias("countries"),
+        old.alias("previous_intensity"),
+        new.alias("intensity"),
+        country_effect.alias("country_effect"),
+        (new - old - country_effect).alias("mix_effect"),
+    )
+
+
 def highest_risks(gold: DataFrame, count: int) -> DataFrame:
     """Each year's ``count`` countries with the highest positive carbon risk score; ties go by name."""
     at_risk = latest_readings(gold, ["carbon_risk_score"]).where(F.col("carbon_risk_score") > 0)

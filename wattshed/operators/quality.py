@@ -7,13 +7,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.clock import epoch_micros
 from wattshed.functions.event_json import MISSING_TOKENS, parse_payload_fields
 from wattshed.functions.numbers import finite, finite_or_zero, is_finite, reported
 from wattshed.operators.events import decode_events, readable_text
 from wattshed.operators.joins import with_group_summary
+from wattshed.runtime import small_frame
 from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, MEASURES, PAYLOAD_FIELDS, TARGET
 from wattshed.sources.scratch import materialize, materialized
 
+_MICROS_PER_MINUTE = 60_000_000
+
 
 def rows_by_layer(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """The rows of each country and year in each layer. Messages that lack either share a row of nulls."""
@@ -46,19 +50,37 @@ def dropped_messages(bronze: DataFrame) -> DataFrame:
     return dropped.join(bronze.select("message_id", "raw_message"), "message_id")
 
 
+def repeats_by_memory(readings: DataFrame, memories: Sequence[int]) -> DataFrame:
+    """For each of some ``memory_minutes``, the repeats that come within it of their event's first arrival, or later.
+
+    This tells how long an expiring duplicate check has to remember a key.
+    """
+    arrivals = readings.select(*EVENT_KEY, epoch_micros(F.col("ingestion_time")).alias("at"))
+    with materialized(arrivals, "events") as events:
+        delay = F.col("at") - F.col("first")
+        later = F.array(*(F.count_if(delay > minutes * _MICROS_PER_MINUTE) for minutes in memories))
+        repeated = _repeated_events(events, "at")
+        repeats = repeated.agg(F.zeroifnull(F.sum(F.col("group_rows") - 1))).first()[0]
+        missed = with_group_summary(events, repeated, EVENT_KEY).agg(later).first()[0]
+    rows = ((minutes, repeats - count, count) for minutes, count in zip(memories, missed, strict=True))
+    return small_frame(readings.sparkSession, rows, "memory_minutes int, repeats_within bigint, repeats_later bigint")
+
+
 def _repeats(events: DataFrame) -> DataFrame:
     """The messages that are not the first of their event, each with the id of the first."""
-    firsts = events.groupBy(*EVENT_KEY).agg(
-        F.count("*").alias("group_rows"), F.min("message_id").alias("kept_message_id")
-    )
-    repeated = materialize(firsts.where("group_rows > 1"), "repeated")
     return (
-        with_group_summary(events, repeated, EVENT_KEY)
-        .where("message_id > kept_message_id")
-        .select("message_id", "kept_message_id")
+        with_group_summary(events, _repeated_events(events, "message_id"), EVENT_KEY)
+        .where(F.col("message_id") > F.col("first"))
+        .select("message_id", F.col("first").alias("kept_message_id"))
     )
 
 
+def _repeated_events(events: DataFrame, order_by: str) -> DataFrame:
+    """The key of each event that has several rows, with their number and their ``first`` value of ``order_by``."""
+    firsts = events.groupBy(*EVENT_KEY).agg(F.count("*").alias("group_rows"), F.min(order_by).alias("first"))
+    return materialize(firsts.where("group_rows > 1"), "repeated")
+
+
 def payload_fields(bronze: DataFrame) -> DataFrame:
     """Per field name of the open payload: how often it arrives, how often empty, and over which time."""
     value = F.col("field_value")
@@ -100,6 +122,26 @@ def resends_by_country(silver: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(readings: DataFrame) -> DataFrame:
+    """The country names that differ from a more frequent one only in case, accents or padding.
+
+    Every job compares names exactly, so each of these is a country of its own that the filters miss.
+    Of equally frequent spellings, the first in code point order counts as the ``usual_name``.
+    """
+    spellings = materialize(readings.groupBy("country").agg(F.count("*").alias("readings")), "spellings")
+    folded = spellings.withColumn("folded", F.collate(F.trim("country"), "UNICODE_CI_AI"))
+    usual = folded.groupBy("folded").agg(
+        F.min_by("country", F.struct(-F.col("readings"), "country")).alias("usual_name"),
+        F.max("readings").alias("usual_readings"),
+        F.count("*").alias("spellings"),
+    )
+    return (
+        folded.join(usual.where("spellings > 1"), "folded")
+        .where("country != usual_name")
+        .select("country", "readings", "usual_name", "usual_readings")
+    )
+
+
 def missing_profile(rows: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
     """Per group and measure: the missing and the zero cells, and the mean before and after a zero fill."""
 

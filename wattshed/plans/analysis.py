@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattshed.jobs.report import DESCRIBED_COLUMNS, RATIO_BINS, intensity_trend, report_figures, write_report
 from wattshed.operators import panel
 from wattshed.operators.distributions import ROUGH_TERMS, Distribution
+from wattshed.operators.drift import population_stability
 from wattshed.operators.statistics import correlations, describe, key_growth, quantile_cuts
 from wattshed.plans import inputs
 from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, MODEL_COLUMNS
@@ -56,6 +57,12 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantile_cuts(inputs.gold(spark, data_dir), MODEL_COLUMNS, bins=32)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the topic's new events are distributed like the stored readings, in each model feature and the label."""
+    arriving = inputs.topic_gold(spark, data_dir, MODEL_COLUMNS)
+    return population_stability(inputs.gold(spark, data_dir), arriving, MODEL_COLUMNS)
+
+
 def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, about how many keys the duplicate check has to remember, for sizing its state."""
     keys = {"event_keys": EVENT_KEY, "country_years": COUNTRY_YEAR}
@@ -68,6 +75,11 @@ def yearly_weighted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.weighted_mix(inputs.gold(spark, data_dir))
 
 
+def intensity_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change in carbon intensity came from within countries, and how much from their mix."""
+    return panel.intensity_effects(inputs.gold(spark, data_dir))
+
+
 def carbon_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the highest carbon risk score in each year."""
     return panel.highest_risks(inputs.gold(spark, data_dir), count=10)

@@ -71,6 +71,24 @@ SELECT year, count(*) AS countries, sum(electricity_generation) AS total_generat
 FROM latest WHERE electricity_generation > 0 GROUP BY year
 """
 
+INTENSITY_EFFECTS = f"""
+WITH {LATEST}, reports AS (
+    SELECT country, year, electricity_generation AS power, carbon_intensity_elec AS rate
+    FROM latest WHERE power > 0 AND rate <> 0
+), pairs AS (
+    SELECT now.year, was.rate AS old_rate, now.rate AS new_rate,
+        was.power / sum(was.power) OVER same_year AS old_share,
+        now.power / sum(now.power) OVER same_year AS new_share
+    FROM reports now JOIN reports was ON now.country = was.country AND now.year = was.year + 1::BIGINT
+    WINDOW same_year AS (PARTITION BY now.year)
+)
+SELECT year, count(*) AS countries,
+    sum(old_share * old_rate) AS previous_intensity, sum(new_share * new_rate) AS intensity,
+    sum((old_share + new_share) / 2 * (new_rate - old_rate)) AS country_effect,
+    sum((old_rate + new_rate) / 2 * (new_share - old_share)) AS mix_effect
+FROM pairs GROUP BY year
+"""
+
 HIGHEST_RISKS = f"""
 WITH {LATEST}
 SELECT year, row_number() OVER (PARTITION BY year ORDER BY carbon_risk_score DESC, country)::INTEGER AS position,

@@ -1,10 +1,13 @@
 """The starting points that many queries share."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.models.examples import split_examples
-from wattshed.operators.refine import to_bronze, to_gold
+from wattshed.operators.refine import clean_readings, one_per_event, to_bronze, to_gold, with_features
 from wattshed.runtime import spread
+from wattshed.schema import EVENT_KEY
 from wattshed.sources.dataset import load
 
 
@@ -18,6 +21,12 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_bronze(messages(spark, data_dir))
 
 
+def topic_gold(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
+    """The key and some gold columns of each of the topic's events. Only those pass through the shuffle."""
+    readings = with_features(clean_readings(bronze(spark, data_dir)))
+    return one_per_event(readings.select(*dict.fromkeys(("message_id", *EVENT_KEY, *columns))))
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings."""
     return load(spark, data_dir, "silver_readings")

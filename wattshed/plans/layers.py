@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattshed.jobs.maintenance import compact, contents_by_year, insert_new_events, rebuild_layers, upsert_panel
 from wattshed.operators.panel import keyed_panel
-from wattshed.operators.quality import implausible_readings, resends_by_country
+from wattshed.operators.quality import implausible_readings, name_variants, resends_by_country
 from wattshed.operators.refine import to_gold, to_silver
 from wattshed.operators.statistics import count_rows
 from wattshed.plans import inputs
@@ -65,6 +65,11 @@ def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return resends_by_country(inputs.silver(spark, data_dir))
 
 
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rarer spellings of each country, whose readings a filter on its usual name leaves out."""
+    return name_variants(inputs.silver(spark, data_dir))
+
+
 def reading_plausibility_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the faults of readings that gold's zero fills would hide."""
     findings = implausible_readings(inputs.silver(spark, data_dir), "reading_id")

@@ -80,3 +80,11 @@ SELECT reading_id, 'zero_divisor', country, year FROM filled
 WHERE electricity_generation = 0 AND (renewables_electricity <> 0 OR fossil_electricity <> 0)
     OR gdp <> 0 AND (population = 0 OR energy_per_capita = 0)
 """
+
+RARER_SPELLINGS = """
+SELECT country, count(*) AS readings,
+    first_value(country) OVER alike AS usual_name, first_value(count(*)) OVER alike AS usual_readings
+FROM silver_readings GROUP BY country
+WINDOW alike AS (PARTITION BY lower(strip_accents(trim(country, ' '))) ORDER BY count(*) DESC, country)
+QUALIFY country <> usual_name
+"""

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from wattshed.operators.events import decode_events
 from wattshed.operators.panel import fuel_mix
-from wattshed.operators.quality import dropped_messages, payload_fields
-from wattshed.operators.refine import clean_readings, one_per_event, with_features
+from wattshed.operators.quality import dropped_messages, payload_fields, repeats_by_memory
+from wattshed.operators.refine import clean_readings
 from wattshed.operators.statistics import trend
 from wattshed.plans import inputs
-from wattshed.schema import EVENT_KEY, EVENT_METADATA, PAYLOAD_FIELDS, YEARLY_MEANS
+from wattshed.schema import EVENT_METADATA, PAYLOAD_FIELDS, YEARLY_MEANS
 from wattshed.sources.scratch import scratch_table
 
+# Memories that a duplicate check might be given, in minutes: from one minute to one week.
+MEMORIES = (1, 10, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
+
 
 def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event metadata of every message, null where it is absent or malformed."""
@@ -25,8 +28,7 @@ def payload_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw messages through all three layers to each year's mean intensity and renewable ratio."""
-    readings = with_features(clean_readings(inputs.bronze(spark, data_dir)))
-    gold = one_per_event(readings.select("message_id", *EVENT_KEY, *YEARLY_MEANS.values()))
+    gold = inputs.topic_gold(spark, data_dir, YEARLY_MEANS.values())
     years = trend(gold, "year", YEARLY_MEANS, F.count_distinct("country").alias("countries"))
     return years.select("year", F.col("row_count").alias("gold_rows"), "countries", *YEARLY_MEANS)
 
@@ -36,6 +38,11 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_table(spark, "quarantine").replace(dropped_messages(inputs.bronze(spark, data_dir)))
 
 
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon repeats follow their event's first message, for choosing the memory of the expiring duplicate check."""
+    return repeats_by_memory(clean_readings(inputs.bronze(spark, data_dir)), MEMORIES)
+
+
 def bronze_replay_fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Electricity by year and fuel, recovered from payload fields that silver does not keep."""
     return fuel_mix(inputs.bronze(spark, data_dir))

@@ -1,6 +1,7 @@
 """The results of the topic queries in DuckDB's SQL."""
 
 from wattshed.plans.inputs_sql import EVENTS, MISSING_TOKENS, TOPIC_SILVER, zeroed
+from wattshed.plans.topic import MEMORIES
 from wattshed.schema import FUEL_COLUMNS, PAYLOAD_FIELDS
 
 ENVELOPES = f"WITH {EVENTS} SELECT message_id, event_timestamp, user_id, event_type, related_id FROM events"
@@ -30,6 +31,19 @@ SELECT message_id, reason, CASE WHEN reason = 'repeat' THEN first_id END AS kept
 FROM judged WHERE reason IS NOT NULL
 """
 
+REPEAT_DELAYS = f"""
+WITH {EVENTS}, repeats AS (
+    SELECT broker_time - first_value(broker_time) OVER arrivals AS delay
+    FROM events WHERE country IS NOT NULL AND year IS NOT NULL
+    WINDOW arrivals AS (PARTITION BY country, year, event_type, related_id ORDER BY broker_time)
+    QUALIFY row_number() OVER arrivals > 1
+)
+SELECT memory_minutes,
+    (SELECT count(*) FROM repeats WHERE delay <= to_minutes(memory_minutes)) AS repeats_within,
+    (SELECT count(*) FROM repeats WHERE delay > to_minutes(memory_minutes)) AS repeats_later
+FROM (SELECT unnest({list(MEMORIES)}) AS memory_minutes)
+"""
+
 FUEL_MIX = f"""
 WITH {EVENTS}, latest AS (
     SELECT * FROM events WHERE country IS NOT NULL AND year IS NOT NULL

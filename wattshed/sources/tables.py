@@ -95,12 +95,13 @@ class Table:
         location = self.location() or self.path
         self._writer(rows, files.partition_columns(self.spark, location)).save(location, mode="append")
 
-    def stream(self, schema: StructType | str) -> DataFrame:
+    def stream(self, schema: StructType | str | None = None) -> DataFrame:
         """All rows of an append-only table as a stream, from the first one on."""
         reader = self.spark.readStream.format(self.format).options(**self.options)
         if self.format == "delta":
             return reader.load(self.path)
-        return reader.schema(schema).load(files.as_stream_path(self.spark, self.location() or self.path))
+        reader = reader.schema(schema or self.read().schema)
+        return reader.load(files.as_stream_path(self.spark, self.location() or self.path))
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream to the table exactly once."""

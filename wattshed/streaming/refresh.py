@@ -74,8 +74,7 @@ class LiveModel:
         self.refresh()
         decision = self._last_decision()
         if decision is not None:
-            gold = self.layers.gold.stream(self.layers.gold.read().schema)
-            scored = score_readings(gold, self._live_model(decision)).withColumns(
+            scored = score_readings(self.layers.gold.stream(), self._live_model(decision)).withColumns(
                 {"model_name": F.lit(decision["live_model"]), "refresh_no": F.lit(decision["refresh_no"])}
             )
             append_predictions(scored, self.predictions, self._path("checkpoint"))
