@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from datetime import datetime
+from itertools import chain
 from pathlib import Path
 
 import pytest
@@ -30,7 +31,7 @@ def random_texts(count: int, alphabet: str) -> list[str]:
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL], ids=["minimal", "all"])
 def test_cells_are_read_as_pythons_csv_module_wrote_them(spark, quoting):
-    texts = iter(random_texts(40_000, "\"\",, \t\\#'a\u00e9\0"))
+    texts = iter(random_texts(40_000, "\"\",, \t\\#'a\u00e9\0\uffff"))
     records = [["id", *(next(texts) for _ in range(index % 5))] for index in range(10_000)]
     written = io.StringIO()
     csv.writer(written, quoting=quoting, lineterminator="\n").writerows(records)
@@ -42,6 +43,14 @@ def test_cells_are_read_as_pythons_csv_module_wrote_them(spark, quoting):
     assert source.rejected().count() == len(records) - len(kept)
 
 
+def test_a_line_with_broken_quoting_does_not_spoil_its_neighbours(spark):
+    texts = [text for text in random_texts(3000, "\"\", a\0\uffff") if text]
+    sound = ['"{}",sound'.format(text.replace('"', '""')) for text in texts]
+    lines = small_frame(spark, zip(chain(*zip(texts, sound))), "line_text string")
+    records = SourceCsv(lines, StructType.fromDDL("a string, b string")).records()
+    assert_rows(records.where("b = 'sound'"), [(text, "sound") for text in texts])
+
+
 def test_files_with_windows_line_ends_and_a_byte_order_mark_are_read(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f"\ufeff{HEADER}\r\nAland,2000.0,AL\r\n".encode())
     (tmp_path / "b.csv").write_text(f"{HEADER}\nBland,2001")

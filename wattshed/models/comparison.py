@@ -105,6 +105,7 @@ def compare_models(
     models = run_together(examples.sparkSession, {name: partial(fit, name) for name in fits})
     scores = evaluate_all(models, test)
     # The linear models are one function found in two ways. Rounding must not break their tie.
-    if math.isclose(scores[GAUSSIAN].rmse, scores[LINEAR].rmse):
+    errors = (scores[GAUSSIAN].rmse, scores[LINEAR].rmse)
+    if None not in errors and math.isclose(*errors):
         scores[GAUSSIAN] = scores[LINEAR]
     return Comparison(examples, moments.rows, models, scores)

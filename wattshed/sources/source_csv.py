@@ -19,6 +19,10 @@ from wattshed.sources import files
 # A quote inside a quoted cell is doubled, and no other character escapes anything.
 CSV_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# ``from_csv`` takes this character for a line end, and then misreads the following row as well. It is
+# parsed as a line feed instead, which no line holds.
+_RESERVED = "\uffff"
+
 
 @dataclass(frozen=True)
 class SourceCsv:
@@ -35,7 +39,10 @@ class SourceCsv:
         """One row per kept line, with each cell as unquoted text."""
         as_text = StructType([StructField(name, StringType()) for name in self.schema.names])
         kept = self._data_lines().where(~self._is_overlong())
-        return kept.select(F.inline(F.array(F.from_csv("line_text", as_text.toDDL(), CSV_QUOTING))))
+        reserved, stand_in = F.lit(_RESERVED), F.lit("\n")
+        parsed = F.from_csv(F.replace("line_text", reserved, stand_in), as_text.toDDL(), CSV_QUOTING)
+        restored = (F.replace(name, stand_in, reserved).alias(name) for name in as_text.names)
+        return kept.select(F.inline(F.array(parsed))).select(*restored)
 
     def rejected(self) -> DataFrame:
         """The lines with more cells than the schema has columns, in which no cell can be trusted."""
