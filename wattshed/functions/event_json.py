@@ -41,7 +41,7 @@ def parse_event(text: Column, number_fields: Sequence[str]) -> Column:
         return F.when(doubtful, _parse_irregular_event(text, number_fields)).otherwise(event)
 
     # A plain replacement is far cheaper than a scan for tokens. Where it hits a text field, it shows.
-    regular = F.replace(text, F.lit("NaN"), F.lit(" null"))
+    regular = F.when(text.contains("NaN"), F.replace(text, F.lit("NaN"), F.lit(" null"))).otherwise(text)
     return _bind(_parse_whole(regular, _event_type(number_fields, "double")), settle)
 
 

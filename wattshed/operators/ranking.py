@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.operators.joins import join_on
+from wattshed.operators.joins import with_group_summary
 from wattshed.sources.scratch import materialize
 
 
@@ -44,7 +44,7 @@ def number_rows(
 
     A range shuffle cuts the sorted table into even slices, so a large group spans many tasks. A row's
     number is its place in its slice plus the group's rows in earlier slices. That offset is a running
-    sum over one count per slice, never over the rows.
+    sum over one count per slice, never over the rows, and reaches large groups without another shuffle.
     """
     in_order = rows.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
     # Slice bounds come from a sample. Storing the rows lets the counts and the join see the same slices.
@@ -52,9 +52,9 @@ def number_rows(
         in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
         "numbering",
     )
-    pieces = placed.groupBy("_slice", *by).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice"))
-    offsets = pieces.select("_slice", *by, (rows_so_far - F.col("_last")).alias("_offset"))
-    return join_on(placed, offsets, ["_slice", *by]).select(
+    pieces = placed.groupBy("_slice", *by).agg(F.count("*").alias("group_rows"), F.max("_place").alias("_last"))
+    rows_so_far = F.sum("group_rows").over(Window.partitionBy(*by).orderBy("_slice"))
+    offsets = pieces.withColumn("_offset", rows_so_far - F.col("_last"))
+    return with_group_summary(placed, offsets, ["_slice", *by]).select(
         *rows.columns, (F.col("_place") + F.col("_offset")).alias(name)
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.operators.joins import join_on, with_totals
+from wattshed.operators.joins import join_on, narrow_to_keys, with_totals
 from wattshed.operators.ranking import number_rows, top_per_group
 from wattshed.schema import COUNTRY_YEAR, SEED, TARGET
 from wattshed.sources.scratch import materialize
@@ -52,20 +52,23 @@ def selection_sizes(readings: DataFrame, selections: DataFrame) -> DataFrame:
     """
     previous_year = F.lag("year").over(Window.partitionBy("country").orderBy("year"))
     all_countries = F.lit(None).cast("string")
-    spans = (
+    named = F.array_distinct(F.array_compact("countries"))
+    scopes = F.when(F.size("countries") > 0, named).otherwise(F.array(all_countries))
+    views = selections.withColumn("scope", F.explode(scopes))
+    country_years = (
         readings.groupBy(*COUNTRY_YEAR)
         .count()
         .withColumn("previous_year", previous_year)
         .withColumn("scope", F.explode(F.array("country", all_countries)))
+    )
+    spans = (
+        narrow_to_keys(country_years, views, ["scope"])
         .groupBy("scope", "year", "previous_year")
         .agg(F.sum("count").alias("span_rows"), F.count("*").alias("span_countries"))
     )
-    named = F.array_distinct(F.array_compact("countries"))
-    scopes = F.when(F.size("countries") > 0, named).otherwise(F.array(all_countries))
     year, year_from = F.col("year"), F.col("year_from")
-    matches = join_on(spans, selections.withColumn("scope", F.explode(scopes)), ["scope"]).where(
-        year.between(F.coalesce(year_from, year), F.coalesce("year_to", year))
-    )
+    in_range = year.between(F.coalesce(year_from, year), F.coalesce("year_to", year))
+    matches = join_on(spans, views, ["scope"]).where(in_range)
     enters_view = F.isnull("previous_year") | (F.col("previous_year") < year_from)
     return (
         matches.unionByName(selections.select("selection_id"), allowMissingColumns=True)
