@@ -6,6 +6,7 @@ many overlapping fits of a cross-validation or backtest therefore share a single
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
@@ -120,16 +121,15 @@ def moments_by(examples: DataFrame, group: str, features: Sequence[str] = MODEL_
 
 
 def _aggregates(features: Sequence[str]) -> list[Column]:
-    values = [F.col(name).cast("double") for name in (*features, "label")]
-    pairs = zip(*np.triu_indices(len(values)), strict=True)
-    covariances = (F.var_pop(values[a]) if a == b else F.covar_pop(values[a], values[b]) for a, b in pairs)
-    return [
-        F.count("*").alias("rows"),
-        F.array(*map(F.sum, values)).alias("total"),
-        F.array(*covariances).alias("covariance"),
-        F.array(*map(F.min, values)).alias("low"),
-        F.array(*map(F.max, values)).alias("high"),
-    ]
+    values = [f"double(`{name}`)" for name in (*features, "label")]
+    pairs = combinations_with_replacement(values, 2)
+    arrays = {
+        "total": (f"sum({value})" for value in values),
+        "covariance": (f"var_pop({a})" if a == b else f"covar_pop({a}, {b})" for a, b in pairs),
+        "low": (f"min({value})" for value in values),
+        "high": (f"max({value})" for value in values),
+    }
+    return [F.count("*").alias("rows"), *(F.expr(f"array({', '.join(of)}) AS {name}") for name, of in arrays.items())]
 
 
 def symmetric_matrix(upper_triangle: Sequence[float], size: int) -> np.ndarray:

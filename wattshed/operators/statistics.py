@@ -80,8 +80,8 @@ def in_fewer_tasks(rows: DataFrame) -> DataFrame:
 
 def quantile_sketch(column: str, bins: int, rank_error: float) -> Column:
     """Aggregate: the values that cut a column into equally filled bins, within ``rank_error`` of its rows."""
-    shares = [cut / bins for cut in range(1, bins)]
-    return F.percentile_approx(F.col(column).cast("double"), shares, round(1 / rank_error))
+    shares = ", ".join(f"{cut} / {bins}" for cut in range(1, bins))
+    return F.expr(f"percentile_approx(double(`{column}`), array({shares}), {round(1 / rank_error)})")
 
 
 def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int, rank_error: float = 0.0005) -> DataFrame:

@@ -5,6 +5,7 @@ the line's text at hand is what lets repeated headers be skipped and overlong li
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,7 @@ def _require_source(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"There is no source CSV at {path}.")
 
 
+@cache
 def _typed(field: StructField) -> Column:
     """Integer columns take any decimal number and cut it toward zero, so ``2000.0`` is a year."""
     cell = F.col(field.name)
