@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from wattshed.plans import analysis, dashboard, evaluation, layers, modelling, source, topic
+from wattshed.models.cells import gather_cells
+from wattshed.models.examples import training_rows
+from wattshed.plans import analysis, dashboard, evaluation, inputs, layers, modelling, source, topic
 
 
 def plan_of(frame) -> str:
@@ -69,3 +71,19 @@ def test_top_lists_are_cut_before_their_shuffle(spark, small_dir, query):
 def test_one_row_per_key_is_picked_before_the_shuffle(spark, small_dir):
     plan = plan_of(analysis.yearly_weighted_mix(spark, small_dir))
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_numbered_rows_get_their_offsets_without_a_shuffle(spark, small_dir):
+    assert "hashpartitioning" not in plan_of(dashboard.country_intensity_series(spark, small_dir))
+
+
+def test_gathering_twenty_bootstraps_generates_no_method_too_long_to_compile(spark, small_dir, monkeypatch, capsys):
+    def run_and_explain(cells, purpose):
+        cells.collect()
+        cells.explain("codegen")
+        return cells
+
+    monkeypatch.setattr("wattshed.models.cells.materialize", run_and_explain)
+    gather_cells(training_rows(inputs.examples(spark, small_dir)), bootstraps=20)
+    # The JVM leaves methods of more bytes than this to its interpreter.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000

@@ -106,6 +106,14 @@ def test_a_stored_table_is_streamed_whole_and_can_be_stopped_after_a_batch(spark
     assert_rows(copy.read(), [(number, stored_files > 1) for number in range(600)])
 
 
+def test_a_backlog_is_committed_in_steps_of_bounded_size(spark, tmp_path, table, checkpoint, monkeypatch):
+    monkeypatch.setattr("wattshed.sources.tables._BATCH_BYTES_PER_CORE", 1)
+    table.append(spark.range(0, 600, numPartitions=3))
+    query = start(Table(spark, str(tmp_path / "copy")).sink(table.stream()), checkpoint)
+    finish("copy", query)
+    assert [batch.numInputRows for batch in query.recentProgress] == [200, 200, 200]
+
+
 def test_a_restart_remembers_events_and_an_idle_one_writes_nothing(spark, topic, layers):
     def data_files():
         return {path for name in layers.snapshots() for path in Path(layers.root, name).glob("*.parquet")}

@@ -7,7 +7,7 @@ from wattshed.jobs.outputs import replace_tables
 from wattshed.jobs.report import RATIO_BINS
 from wattshed.operators.distributions import Distribution
 from wattshed.operators.joins import with_totals
-from wattshed.operators.refine import identified
+from wattshed.operators.keyed import identified
 from wattshed.operators.scores import ERROR_METRICS, leaderboard, long_form
 from wattshed.operators.selection import Selection, filter_options, income_points, intensity_series
 from wattshed.runtime import run_together

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.errors import TableWriteError
-from wattshed.operators.keyed import unseen
+from wattshed.operators.keyed import identified, unseen
 from wattshed.operators.panel import PANEL_MEASURES, merge_readings
-from wattshed.operators.refine import identified, to_bronze, to_gold, to_silver
+from wattshed.operators.refine import to_bronze, to_gold, to_silver
 from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, TARGET
 from wattshed.sources.layers import Layers
 from wattshed.sources.scratch import materialized

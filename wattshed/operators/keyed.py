@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.joins import join_on, narrow_to_keys
-from wattshed.schema import COUNTRY_YEAR
+from wattshed.schema import COUNTRY_YEAR, ROW_IDS
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -43,12 +43,22 @@ def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema)
 
 
+def identified(readings: DataFrame) -> tuple[DataFrame, str]:
+    """The readings and their id column: ``reading_id`` in stored history, ``message_id`` off the topic.
+
+    A table from elsewhere that has neither gets a hash of each row as its ``reading_id``.
+    """
+    for name in ROW_IDS:
+        if name in readings.columns:
+            return readings, name
+    return readings.withColumn("reading_id", F.xxhash64("*")), "reading_id"
+
+
 def latest_readings(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The most recently stored reading of each country and year: its id as ``reading_id``, and the columns."""
-    order_by = ("ingestion_time", "reading_id")
-    if "reading_id" not in readings.columns:
-        readings = readings.withColumnRenamed("message_id", "reading_id")
-    return last_per_key(readings.select(*COUNTRY_YEAR, *order_by, *columns), COUNTRY_YEAR, order_by)
+    readings, id_column = identified(readings)
+    narrow = readings.select(*COUNTRY_YEAR, "ingestion_time", F.col(id_column).alias("reading_id"), *columns)
+    return last_per_key(narrow, COUNTRY_YEAR, ["ingestion_time", "reading_id"])
 
 
 def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.numbers import finite_or_zero, ratio
 from wattshed.operators.events import decode_events
 from wattshed.operators.keyed import first_per_key, first_to_arrive
-from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, EVENT_METADATA, GOLD_FEATURES, MEASURES, PAYLOAD_FIELDS, ROW_IDS
+from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, EVENT_METADATA, GOLD_FEATURES, MEASURES, PAYLOAD_FIELDS
 
 # Silver leaves energy_per_gdp null; only gold fills it.
 _FILLED_IN_SILVER = [name for name in MEASURES if name != "energy_per_gdp"]
@@ -80,14 +80,3 @@ def with_features(figures: DataFrame, names: Sequence[str] = (*MEASURES, *GOLD_F
 def to_gold(silver: DataFrame) -> DataFrame:
     """Silver with its features, row for row. No number is null or non-finite, the ids included."""
     return with_features(silver).fillna(0, subset=["user_id", "related_id"])
-
-
-def identified(readings: DataFrame) -> tuple[DataFrame, str]:
-    """The readings and their id column: ``reading_id`` in stored history, ``message_id`` off the topic.
-
-    A table from elsewhere that has neither gets a hash of each row as its ``reading_id``.
-    """
-    for name in ROW_IDS:
-        if name in readings.columns:
-            return readings, name
-    return readings.withColumn("reading_id", F.xxhash64("*")), "reading_id"

@@ -15,12 +15,20 @@ from pyspark.sql.types import StructType
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
+_FEWEST_CLUSTER_CORES = 200
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def planned_cores(spark: SparkSession) -> int:
+    """The cores to size a stream for. A cluster may not have all its executors yet when the stream starts."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _FEWEST_CLUSTER_CORES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block. Lineage stays, so lost blocks are recomputed."""

@@ -8,13 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wattshed.errors import MissingInputError, TableWriteError
-from wattshed.runtime import small_frame
+from wattshed.runtime import planned_cores, small_frame
 from wattshed.sources import files
 
 _SNAPSHOTS = "_snapshots"
 _COMMITTED = "_COMMITTED"
 _STREAM_LOG = "_spark_metadata"
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 @dataclass
 class Table:
@@ -95,9 +97,17 @@ class Table:
         location = self.location() or self.path
         self._writer(rows, files.partition_columns(self.spark, location)).save(location, mode="append")
 
-    def stream(self, schema: StructType | str | None = None) -> DataFrame:
-        """All rows of an append-only table as a stream, from the first one on."""
+    def stream(self, schema: StructType | str | None = None, files_per_batch: int | None = None) -> DataFrame:
+        """All rows of an append-only table as a stream, from the first one on.
+
+        Batches are bounded, by their bytes unless ``files_per_batch`` is given. A large backlog is thus
+        committed step by step, and a failure costs one step.
+        """
         reader = self.spark.readStream.format(self.format).options(**self.options)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", planned_cores(self.spark) * _BATCH_BYTES_PER_CORE)
         if self.format == "delta":
             return reader.load(self.path)
         reader = reader.schema(schema or self.read().schema)

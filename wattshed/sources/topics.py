@@ -60,8 +60,7 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             raise MissingInputError(f"There is no topic at {self.path}. Publish to it first.")
-        options = {"maxFilesPerTrigger": str(self.batch_size)} if self.batch_size else {}
-        return Table(self.spark, self.path, options=options).stream(MESSAGE_SCHEMA)
+        return Table(self.spark, self.path).stream(MESSAGE_SCHEMA, self.batch_size)
 
 
 @dataclass(frozen=True)

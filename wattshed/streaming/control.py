@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattshed.errors import StreamFailedError
-from wattshed.runtime import is_local
+from wattshed.runtime import planned_cores
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,7 +19,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_FEWEST_CLUSTER_PARTITIONS = 200
 _POLL_SECONDS = 0.05
 
 
@@ -72,11 +71,9 @@ def state_settings(spark: SparkSession, on_disk: bool = True) -> Iterator[None]:
     """Defaults for the stateful queries started in this block. The session is left as it was.
 
     State ``on_disk`` lies in RocksDB, where it may outgrow the heap. Spark never merges or splits state
-    partitions, so there is one per core, and on a cluster room to grow. The session's own settings win.
+    partitions, so there is one per core. The session's own settings win.
     """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS)
-    defaults = {"spark.sql.shuffle.partitions": str(partitions), **(_STATE_ON_DISK if on_disk else {})}
+    defaults = {"spark.sql.shuffle.partitions": str(planned_cores(spark)), **(_STATE_ON_DISK if on_disk else {})}
     added = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in added.items():
         spark.conf.set(name, value)

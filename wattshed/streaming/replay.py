@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +26,11 @@ def in_batches(table: Table, schema: StructType | str, batches: int) -> Iterator
     rows = table.read(schema)
     stored_files = len(rows.inputFiles())
     if stored_files >= batches:
-        yield _rate_limited(table, schema, stored_files / batches)
+        yield table.stream(schema, math.ceil(stored_files / batches))
         return
     with _staging_table(table.spark, rows.count(), batches) as pieces:
         pieces.append(rows)
-        yield _rate_limited(pieces, schema, len(pieces.read(schema).inputFiles()) / batches)
+        yield pieces.stream(schema, math.ceil(len(pieces.read(schema).inputFiles()) / batches))
 
 
 def in_time_order(rows: DataFrame, time_column: str, deliveries: int) -> Iterator[DataFrame]:
@@ -52,11 +51,6 @@ def in_time_order(rows: DataFrame, time_column: str, deliveries: int) -> Iterato
             yield inbox.stream(rows.schema)
 
 
-def _rate_limited(table: Table, schema: StructType | str, files_per_batch: float) -> DataFrame:
-    options = {**table.options, "maxFilesPerTrigger": str(max(math.ceil(files_per_batch), 1))}
-    return replace(table, options=options).stream(schema)
-
-
 @contextmanager
 def _staging_table(spark: SparkSession, rows: int, batches: int) -> Iterator[Table]:
     """A temporary table whose files are small enough for each batch to keep all cores busy."""

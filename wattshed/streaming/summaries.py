@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.text import parse_time
 from wattshed.operators.events import decode_events
-from wattshed.operators.refine import identified, to_bronze, with_features
+from wattshed.operators.keyed import identified
+from wattshed.operators.refine import to_bronze, with_features
 from wattshed.operators.statistics import trend
 from wattshed.schema import COUNTRY_YEAR, TARGET, YEARLY_MEANS
 from wattshed.sources.tables import Table
