@@ -11,6 +11,9 @@ from wattshed.sources.scratch import materialize
 
 RESIDUAL_BINS = 40
 
+# The side of a cell in the actual-against-predicted chart, in grams per kWh.
+GRID_CELL_WIDTH = 25
+
 
 def is_scored() -> Column:
     """Whether the row has a finite label and a finite prediction."""
@@ -37,7 +40,7 @@ def metric_columns() -> list[Column]:
     ]
 
 
-def prediction_grid(predictions: DataFrame, cell_width: float) -> DataFrame:
+def prediction_grid(predictions: DataFrame, cell_width: float = GRID_CELL_WIDTH) -> DataFrame:
     """Per model, the actual-against-predicted chart as counts in square cells, and its label range."""
     counted = (
         predictions.where(is_scored())

@@ -52,8 +52,10 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where a column is constant, a case in which Spark's own ``corr`` fails under ANSI mode.
     """
+    # The diagonal needs no aggregate of its own. Without it, six columns stay within the 100 fields up to
+    # which Spark compiles an aggregation together with its scan.
     covariances = (
-        F.struct(F.lit([a, b]).alias("pair"), (F.var_samp(a) if a == b else F.covar_samp(a, b)).alias("covariance"))
+        F.struct(F.lit([a, b]).alias("pair"), (F.lit(None) if a == b else F.covar_samp(a, b)).alias("covariance"))
         for a, b in combinations_with_replacement(columns, 2)
     )
     summary = rows.dropna(subset=list(columns)).agg(
@@ -61,14 +63,14 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.map_from_arrays(F.lit(list(columns)), F.array(*map(sample_deviation, columns))).alias("deviations"),
     )
     a, b, deviations = F.get("pair", 0), F.get("pair", 1), F.col("deviations")
-    coefficient = pearson(F.col("covariance"), deviations[a], deviations[b])
+    covariance = F.when(a == b, deviations[a] * deviations[b]).otherwise(F.col("covariance"))
     return (
         summary.select("deviations", F.inline("triangle"))
         .withColumn("pair", F.explode(F.array_distinct(F.array("pair", F.reverse("pair")))))
         .select(
             a.alias("column_a"),
             b.alias("column_b"),
-            F.when(a == b, F.rint(coefficient)).otherwise(coefficient).alias("correlation"),
+            pearson(covariance, deviations[a], deviations[b]).alias("correlation"),
         )
     )
 
