@@ -65,6 +65,13 @@ def test_appending_follows_the_partition_layout(spark, table):
     assert_rows(table.read(), [(1, 2000), (2, 2000), (3, 2001)])
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, table):
+    table.append(spark.range(1))
+    spark.range(7, 9).write.parquet(f"{table.path}/_temporary/0/task_202403100000_0001_m_000000")
+    table.append(spark.range(1, 2))
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_missing_tables_and_columns_are_named(spark, table):
     with pytest.raises(MissingInputError, match=table.path):
         table.read()

@@ -1,5 +1,6 @@
 """Stored tables that can be replaced while they are being read."""
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -95,7 +96,9 @@ class Table:
         if self._is_stream_sink():
             raise TableWriteError(f"A stream appends to {self.path}; readers would not see other files.")
         location = self.location() or self.path
-        self._writer(rows, files.partition_columns(self.spark, location)).save(location, mode="append")
+        writer = self._writer(rows, files.partition_columns(self.spark, location))
+        # By default all jobs stage their files in one folder, so this one would also commit those of a killed one.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(location, mode="append")
 
     def stream(self, schema: StructType | str | None = None, files_per_batch: int | None = None) -> DataFrame:
         """All rows of an append-only table as a stream, from the first one on.
