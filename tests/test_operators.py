@@ -47,6 +47,17 @@ def test_group_summaries_reach_every_row_however_few_are_broadcast(skewed, broad
     assert_rows(with_group_summary(skewed, summary, ["group"], broadcast_groups), expected.collect())
 
 
+def test_fewer_summaries_are_broadcast_when_their_keys_are_long(skewed, monkeypatch):
+    broadcast = []
+    monkeypatch.setattr("wattshed.operators.joins.BROADCAST_BYTES", 20_000)
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcast.append(rows.toArrow()) or rows)
+    rows = skewed.withColumn("group", F.repeat("group", 1000))
+    summary = rows.groupBy("group").agg(F.count("*").alias("group_rows"))
+    expected = rows.select("id", F.count("*").over(Window.partitionBy("group")))
+    assert_rows(with_group_summary(rows, summary, ["group"]).select("id", "group_rows"), expected.collect())
+    assert broadcast[0].nbytes <= 20_000 and "hot" * 1000 in broadcast[0]["group"].to_pylist()
+
+
 def test_narrowing_keeps_the_wanted_keys_and_stands_back_when_they_are_too_many(spark, skewed):
     wanted = small_frame(spark, [("3",), (None,)], "group string")
     assert_rows(narrow_to_keys(skewed, wanted, ["group"]), skewed.where("group = '3' OR group IS NULL").collect())

@@ -54,9 +54,9 @@ class TrainingCells:
         # With room to spare, the estimator tries every boundary between bins and merges none.
         return trees.setParams(weightCol=weight, labelCol=label, maxBins=2 * BINS).fit(ordered)
 
-    def model(self, *grown: Transformer) -> PipelineModel:
+    def model(self, grown: Model) -> PipelineModel:
         """What was grown on the cells, as a model that takes raw features."""
-        return PipelineModel([self.binning, self.assembler, *grown])
+        return PipelineModel([self.binning, self.assembler, grown])
 
 
 def gather_cells(

@@ -100,10 +100,10 @@ def _as_forest(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel]
 
 
 def _fit_on_rows(train: DataFrame, shapes: set[ForestShape], bootstrap: bool) -> dict[ForestShape, PipelineModel]:
-    """MLlib's draws follow a row's place in its partition.
+    """MLlib's own forests, fitted side by side.
 
-    The rows are therefore laid out in a way that depends on nothing but themselves, so that one seed gives
-    one forest on any cluster and from any files.
+    Its draws follow a row's place in its partition. The rows are therefore laid out in a way that depends on
+    nothing but themselves, so that one seed gives one forest on any cluster and from any files.
     """
     assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
 

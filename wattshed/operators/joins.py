@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.hashing import key_hash
 
-# The most that is ever broadcast: summary rows of a few numbers each, and 8-byte key hashes.
+# The most that is ever broadcast: summary rows and their bytes, since keys can be long, and 8-byte key hashes.
 BROADCAST_GROUPS = 10_000
+BROADCAST_BYTES = 16 * 2**20
 BROADCAST_HASHES = 1_000_000
 
 
@@ -30,15 +31,18 @@ def with_group_summary(
 ) -> DataFrame:
     """Join each row to the summary of its group. ``summary`` counts each group's rows in ``group_rows``.
 
-    The summaries of the ``broadcast_groups`` largest groups are broadcast, so their rows stay where they
+    The summaries of up to ``broadcast_groups`` largest groups are broadcast, so their rows stay where they
     are. Any further groups meet theirs in a shuffle join, where none can be large enough to skew it.
     """
     if not keys:
         return with_totals(rows, summary)
     largest = summary.orderBy(F.desc("group_rows")).limit(broadcast_groups).toArrow()
+    holds_all = largest.num_rows < broadcast_groups and largest.nbytes <= BROADCAST_BYTES
+    while largest.nbytes > BROADCAST_BYTES:
+        largest = largest.slice(0, largest.num_rows // 2)
     lookup = F.broadcast(rows.sparkSession.createDataFrame(largest, summary.schema))
     joined = join_on(rows, lookup, keys)
-    if largest.num_rows < broadcast_groups:
+    if holds_all:
         return joined
     return joined.unionByName(join_on(join_on(rows, lookup, keys, "left_anti"), summary, keys))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattshed.errors import MissingInputError
 from wattshed.functions.clock import as_utc, utc_now
+from wattshed.runtime import planned_cores
 from wattshed.sources import files
 from wattshed.sources.tables import Table
 
@@ -20,6 +21,9 @@ MESSAGE_SCHEMA = "message_id bigint, message_bytes binary, broker_time timestamp
 # A Kafka message id holds the offset above this many bits of partition number.
 _PARTITION_BITS = 16
 
+# Without a batch size of its own, a Kafka backlog is still committed step by step.
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+
 
 class Topic(Protocol):
     """An append-only log of messages."""
@@ -80,7 +84,8 @@ class KafkaTopic:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options()))
 
     def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options()))
+        options = {"maxOffsetsPerTrigger": planned_cores(self.spark) * _BATCH_MESSAGES_PER_CORE, **self.read_options()}
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
     def read_options(self) -> dict[str, str]:
         """The connector's settings for reading the topic from its start."""
