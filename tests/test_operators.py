@@ -91,6 +91,12 @@ def test_a_selection_includes_its_bounds_and_no_names_keep_all(spark):
     assert Selection(2, 1, countries=()).apply(rows).isEmpty()
 
 
+def test_only_the_empty_name_selects_a_null_country(spark):
+    rows = small_frame(spark, [("A", 0), ("", 1), (None, 2)], "country string, year int")
+    assert_rows(Selection(countries=("",)).apply(rows), [("", 1), (None, 2)])
+    assert_rows(Selection(countries=("A",)).apply(rows), [("A", 0)])
+
+
 def test_the_bubble_sample_is_a_repeatable_weighted_draw_from_each_country(spark, data_dir):
     gold = {row["reading_id"]: row for row in sql_rows(layers_sql.GOLD_ROWS, data_dir)}
     sample = rows_of(dashboard.bubble_sample(spark, data_dir).orderBy("reading_id"))

@@ -13,6 +13,9 @@ from wattshed.operators.selection import Selection, filter_options, income_point
 from wattshed.runtime import run_together
 from wattshed.sources.extracts import Extracts
 
+# Gold has no null country, so a null in the extract is the empty name.
+_EMPTY_NAME = {"country": ""}
+
 
 def export_extracts(gold: DataFrame, runs: DataFrame, extracts: Extracts) -> None:
     """Replace both extracts, with all of gold and the scores of one comparison's runs."""
@@ -26,12 +29,11 @@ def refresh_dashboard(extracts: Extracts, selection: Selection, output_root: str
     The gold extract is parsed twice, for the filter choices and for the selected rows. The charts are
     drawn from those rows as stored.
     """
-    # Gold has no null country, so a null in the extract is the empty name.
-    gold, id_column = identified(extracts.read_gold().fillna({"country": ""}))
+    gold, id_column = identified(extracts.read_gold())
     scores = extracts.read_scores()
     from_extracts = {
-        "filter_options": lambda: filter_options(gold),
-        "rows": lambda: selection.apply(gold),
+        "filter_options": lambda: filter_options(gold.fillna(_EMPTY_NAME)),
+        "rows": lambda: selection.apply(gold).fillna(_EMPTY_NAME),
         "error_metrics": lambda: long_form(scores, ["model_name"], ERROR_METRICS),
         "leaderboard": lambda: leaderboard(scores.select("model_name", "r2"), [], "model_name"),
     }

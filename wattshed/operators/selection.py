@@ -25,12 +25,18 @@ class Selection:
     countries: tuple[str, ...] = DEFAULT_COUNTRIES
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The selected rows. The conditions are plain enough to be pushed into the scan."""
+        """The selected rows. The conditions are plain enough to be pushed into the scan.
+
+        A null country counts as the empty name, which is how that comes back from a CSV extract.
+        """
         if self.year_from is not None:
             rows = rows.where(F.col("year") >= self.year_from)
         if self.year_to is not None:
             rows = rows.where(F.col("year") <= self.year_to)
-        return rows.where(F.col("country").isin(*self.countries)) if self.countries else rows
+        if not self.countries:
+            return rows
+        is_named = F.col("country").isin(*self.countries)
+        return rows.where((is_named | F.isnull("country")) if "" in self.countries else is_named)
 
 
 def filter_options(readings: DataFrame) -> DataFrame:
