@@ -56,6 +56,13 @@ def test_inserting_range_by_range_and_again_equals_one_rebuild(spark, awkward_di
     assert untouched < set(table.read().inputFiles())
 
 
+def test_stored_events_are_recognised_under_wider_key_types(spark, awkward_dir, table):
+    silver = to_silver(inputs.bronze(spark, awkward_dir))
+    table.replace(silver.withColumn("year", silver["year"].cast("bigint")))
+    insert_new_events(table, silver)
+    assert_matches_sql(table.read(), layers_sql.REBUILT_SILVER, awkward_dir)
+
+
 def test_upserting_again_changes_no_measure(spark, awkward_dir, table):
     table.replace(keyed_panel(load(spark, awkward_dir, "energy_panel")))
     first, second = (upsert_panel(table, inputs.silver(spark, awkward_dir)).drop("action") for _ in range(2))

@@ -6,7 +6,9 @@ import pytest
 
 from wattshed.models.cells import gather_cells
 from wattshed.models.examples import training_rows
+from wattshed.operators.keyed import unseen
 from wattshed.plans import analysis, dashboard, evaluation, inputs, layers, modelling, source, topic
+from wattshed.schema import EVENT_KEY
 
 
 def plan_of(frame) -> str:
@@ -77,6 +79,11 @@ def test_numbered_rows_get_their_offsets_without_a_shuffle(spark, small_dir):
     assert "hashpartitioning" not in plan_of(dashboard.country_intensity_series(spark, small_dir))
 
 
+def test_looking_for_unseen_keys_shuffles_each_side_once(spark, small_dir):
+    stored = inputs.silver(spark, small_dir)
+    assert plan_of(unseen(stored.where("year > 2000"), stored, EVENT_KEY)).count("hashpartitioning") == 2
+
+
 def test_gathering_twenty_bootstraps_generates_no_method_too_long_to_compile(spark, small_dir, monkeypatch, capsys):
     def run_and_explain(cells, purpose):
         cells.collect()

@@ -23,8 +23,8 @@ def rebuild_layers(messages: DataFrame, layers: Layers) -> None:
 def insert_new_events(silver: Table, incoming: DataFrame) -> None:
     """Append the incoming events that silver lacks. Its stored files are neither changed nor rewritten."""
     stored = silver.read(required=incoming.columns)
-    with materialized(incoming, "incoming") as events:
-        silver.append(unseen(events, stored, EVENT_KEY).to(stored.schema))
+    with materialized(incoming.to(stored.schema), "incoming") as events:
+        silver.append(unseen(events, stored, EVENT_KEY))
 
 
 def upsert_panel(panel: Table, silver: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def with_group_summary(
 def narrow_to_keys(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], broadcast_hashes: int = BROADCAST_HASHES
 ) -> DataFrame:
-    """Thin out a large table at its scan, ahead of a join with ``wanted``.
+    """Thin out a large table at its scan, ahead of a join with ``wanted`` on keys of the same types.
 
     Every row whose key is wanted stays, and others may. If ``wanted`` is too large to broadcast, all
     stay. It is counted for that, so it should be cheap to compute.

@@ -62,13 +62,16 @@ def latest_readings(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key no stored row has.
+    """The incoming rows whose key no stored row has. The key must have the same types on both sides.
 
     Only the key columns of the stored table are read. For a small increment they are thinned out at the
     scan, and each task sends a key once however often it is stored.
     """
-    known = narrow_to_keys(stored.select(*keys), incoming, keys).distinct()
-    return join_on(incoming, known, keys, "left_anti")
+    # Nulls inside a struct are equal, and unlike a null-safe join this one reuses the shuffle of ``distinct``.
+    # Structs are slow to sort, so their hash goes in front.
+    key, digest = F.struct(*keys), F.xxhash64(*keys)
+    known = narrow_to_keys(stored, incoming, keys).select(digest.alias("_digest"), key.alias("_key")).distinct()
+    return incoming.join(known, [digest == F.col("_digest"), key == F.col("_key")], "left_anti")
 
 
 def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:

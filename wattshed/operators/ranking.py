@@ -26,7 +26,8 @@ def top_distinct_per_group(
 ) -> DataFrame:
     """``top_per_group`` with identical rows counted once. ``order_by`` must tell all other rows apart.
 
-    Each partition first keeps its own best rows, so only those are shuffled to find the repeats.
+    Each partition first keeps its own best rows, so only those are shuffled to find the repeats. Even a
+    flood of one such row stays spread as it was, since each partition's copies travel on their own.
     """
     in_partition = Window.partitionBy(*by, "_partition").orderBy(*order_by)
     finalists = (
