@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.llm import bpe
+from wattshed.llm.chat import rotate_perspectives
 from wattshed.llm.columns import text_bytes
 from wattshed.llm.decontamination import find_contamination
+from wattshed.llm.html_extraction import TRAINING_PAGES, extract_main_text, fit_block_model
 from wattshed.llm.near_duplicates import near_duplicate_groups
+from wattshed.llm.page_layouts import composed_pages
+from wattshed.llm.quality import assess_quality, fit_line_model
 from wattshed.llm.repeats import remove_repeats
+from wattshed.llm.secret_scan import SecretScanner, find_secrets
+from wattshed.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from wattshed.sources.dataset import table_path
 
 
@@ -28,11 +34,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as each of its participants would train on it, with the spans of their own turns."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    model = fit_block_model(composed_pages(spark, TRAINING_PAGES))
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -58,5 +76,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _count(name: str) -> Column:
-    return F.size(name).cast("long")
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    def count(kind: str) -> Column:
+        return _count(F.filter("secrets", lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    documents = read_table(spark, data_dir, "documents")
+    return find_secrets(documents, SecretScanner.fit(documents)).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("secrets", lambda span: span.kind != "novel")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count("novel"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(documents, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, its share of content lines, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents")
+    assessed = assess_quality(documents, fit_line_model(documents, read_table(spark, data_dir, "labels")))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
+def _count(values: Column | str) -> Column:
+    return F.size(values).cast("long")
