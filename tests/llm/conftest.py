@@ -1,4 +1,7 @@
-"""Small tables of made-up documents."""
+"""Small tables of made-up documents, and the sample corpora."""
+
+import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +20,11 @@ def documents(spark):
     return build
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def sample_texts(sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()

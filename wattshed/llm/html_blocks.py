@@ -10,10 +10,10 @@ from typing import NamedTuple
 # Kinds of elements in the HTML standard.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = _HEADINGS | frozenset(
-    "p li ul ol dl dt dd blockquote pre table caption thead tbody tfoot tr td th figure figcaption hgroup".split()
+    "p li ul ol dl dt dd blockquote pre table caption thead tbody tfoot tr th figure figcaption hgroup".split()
 )
 _FURNITURE = frozenset("nav menu header footer aside form dialog address".split())
-_GROUPS = frozenset("html body main article section div center fieldset details summary hr".split())
+_GROUPS = frozenset("html body main article section div td center fieldset details summary hr".split())
 _BLOCKS = _TEXT_BLOCKS | _FURNITURE | _GROUPS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("title script style noscript template iframe svg canvas audio video select textarea button".split())
@@ -75,10 +75,11 @@ class _Parser(HTMLParser):
     def handle_starttag(self, tag, attributes):
         if tag == "br" and (not self._pieces or self._pieces[-1][0] is not None):
             self._pieces.append((None, self._current))
-        elif tag == "br" or tag in _BLOCKS and not self._current.is_unseen:
-            self._end_block()
-            while tag != "br" and (self._current.block.tag in ("p", *_ENDS_OPEN.get(tag, ()))):
+        elif tag == "br" or tag in _BLOCKS:
+            while tag != "br" and self._current.block.tag in ("p", *_ENDS_OPEN.get(tag, ())):
                 self._close(self._current.block.tag)
+            if not self._current.is_unseen:
+                self._end_block()
         if tag not in _VOID:
             parent, named = self._current, dict(attributes)
             hidden = tag in _UNSEEN or "hidden" in named or _HIDING_STYLE.search(named.get("style") or "")

@@ -54,6 +54,8 @@ class _Layout(random.Random):
             self._extras(0.3, "sidebar", "form", "advert", "notice") + self._extras(0.8, "footer"),
         )
         whole = self.choice(frames[:3]).format("".join(parts))
+        if self._naming == "none" and self.random() < 0.25:
+            whole = "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>".format(*parts[:2], self._links(3), parts[2])
         named = self.choice([title, f"{title} | {self._words(1, 2)}", self._words(1, 3) if level != "h2" else title])
         return f"<html><head><title>{named}</title></head><body>{whole}</body></html>", "\n".join(self._main)
 
