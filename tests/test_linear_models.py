@@ -8,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from tests import made_up
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.learning import Examples, draw, inputs_of, random_readings, rmse
+from wattshed.errors import NotConvergedError
 from wattshed.models.examples import training_rows
 from wattshed.models.moments import moments_of
 from wattshed.models.regressors import fit_gaussian, fit_linear
@@ -151,3 +152,9 @@ def test_the_saved_model_scores_the_stream(spark, scoring_dir):
         for row, prediction in scored_by_hand(topic_sql.PAYLOADS, scoring_dir)
     ]
     assert_rows(streams.stream_model_scoring(spark, scoring_dir), expected)
+
+
+def test_a_poisson_fit_that_runs_out_of_passes_says_so(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("wattshed.models.glm._MAX_PASSES", 2)
+    with pytest.raises(NotConvergedError, match="2 passes"):
+        modelling.poisson_glm(spark, small_dir)

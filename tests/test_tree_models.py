@@ -1,11 +1,15 @@
 """The tree models by their properties and their held-out error, and the comparison of all five models."""
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -13,17 +17,19 @@ from tests.compare import assert_rows, rows_of
 from tests.learning import Examples, draw, random_readings, rmse
 from wattshed.errors import MissingInputError
 from wattshed.functions.hashing import times_drawn
-from wattshed.jobs.training import train_models
+from wattshed.jobs.training import DEFAULT_EXPERIMENT, train_models
 from wattshed.models.cells import BINS, bin_edges, gather_cells
 from wattshed.models.comparison import BOOSTED, FOREST, GAUSSIAN, LINEAR, TREE, Comparison, compare_models
 from wattshed.models.examples import held_out_rows, training_rows
 from wattshed.models.forest import ForestShape, feature_importances, fit_forest, fit_forests
 from wattshed.models.regressors import fit_boosted, fit_tree, predict
+from wattshed.models.response import response_curves
 from wattshed.models.run_log import RunLog, folder_name
 from wattshed.models.validation import Scores, evaluate
 from wattshed.plans import inputs, modelling, streams
 from wattshed.schema import MODEL_FEATURES, TARGET
 from wattshed.sources.dataset import load
+from wattshed.sources.tables import Table
 
 
 @pytest.fixture(scope="module")
@@ -108,27 +114,42 @@ def test_bootstrap_counts_are_poisson_and_independent_between_trees(spark):
     np.testing.assert_allclose(counts.cov(), np.eye(3), atol=0.02)
 
 
-def test_the_forest_for_large_tables_is_as_good_as_the_one_on_rows_and_can_be_saved(spark, sample_dir, tmp_path):
+def tree_texts(forest):
+    return [tree.toDebugString.partition("\n")[2] for tree in forest.stages[-1].trees]
+
+
+def test_the_forest_is_as_good_as_the_one_mllib_fits_on_rows_and_can_be_saved(spark, sample_dir, tmp_path):
     rows = inputs.examples(spark, sample_dir)
-    on_rows = fit_forest(training_rows(rows))
-    fit_forest(training_rows(rows), row_limit=1000).save(str(tmp_path / "forest"))
+    assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
+    on_rows = Pipeline(stages=[assembler, RandomForestRegressor(seed=42)]).fit(training_rows(rows))
+    fit_forest(training_rows(rows)).save(str(tmp_path / "forest"))
     on_cells = PipelineModel.load(str(tmp_path / "forest"))
     errors = [evaluate(forest, held_out_rows(rows)).rmse for forest in (on_rows, on_cells)]
     shares = [feature_importances(spark, forest).toPandas()["importance"] for forest in (on_rows, on_cells)]
-    assert len({tree.toDebugString.partition("\n")[2] for tree in on_cells.stages[-1].trees}) == 20
+    assert len(set(tree_texts(on_cells))) == 20
     assert errors[1] == pytest.approx(errors[0], rel=0.05)
     np.testing.assert_allclose(*shares, atol=0.15)
 
 
-def test_a_smaller_forest_predicts_the_mean_of_the_first_trees_of_a_larger_one(spark, small_dir):
-    train = training_rows(inputs.examples(spark, small_dir))
-    small, large = fit_forests(train, [ForestShape(3, 2), ForestShape(3, 5)]).values()
-    assembler, forest = large.stages
-    members = [PipelineModel([assembler, tree]) for tree in forest.trees[:2]]
-    found, *by_tree = (predict(model, train).toPandas()["prediction"] for model in (small, *members))
+def test_a_forest_of_ten_trees_is_the_first_ten_of_twenty(spark, small_dir):
+    train, small = training_rows(inputs.examples(spark, small_dir)), ForestShape(3, 10)
+    alone = fit_forests(train, [small])[small]
+    shared, large = fit_forests(train, [small, ForestShape(3, 20)]).values()
+    assert tree_texts(alone) == tree_texts(shared) == tree_texts(large)[:10]
+    *preparation, forest = large.stages
+    members = [PipelineModel([*preparation, tree]) for tree in forest.trees[:10]]
+    found, *by_tree = (predict(model, train).toPandas()["prediction"] for model in (shared, *members))
     np.testing.assert_allclose(found, np.mean(by_tree, axis=0))
 
 
+@pytest.mark.parametrize("rows", [2, 19])
+def test_a_few_rows_are_bootstrapped_too_and_no_tree_is_left_without_any(spark, rows):
+    train = spark.range(rows).selectExpr("id AS draw", *(f"1D AS {name}" for name in MODEL_FEATURES), "id + 5D AS label")
+    means = [tree.predict(Vectors.dense([1.0] * 5)) for tree in fit_forest(train).stages[-1].trees]
+    assert len(means) == 20 and len(set(means)) > 2
+    assert all(5 <= mean <= rows + 4 for mean in means)
+
+
 def test_test_rows_do_not_influence_a_fit(spark, small_dir):
     rows = inputs.examples(spark, small_dir)
     distorted = rows.withColumns({name: F.expr(f"if(is_train, {name}, 9e9)") for name in ("label", "year")})
@@ -147,13 +168,17 @@ def test_importance_goes_to_the_feature_that_decides_and_none_to_a_constant(spar
     assert importance["fossil_ratio"] > 0.8 and importance["year"] == 0
 
 
-def test_tuning_tests_only_the_shape_that_validates_best(spark, sample_dir, examples):
+def test_tuning_tests_and_saves_only_the_shape_that_validates_best(spark, sample_dir, examples, tmp_path, monkeypatch):
+    monkeypatch.setattr(modelling, "scratch_folder", lambda *arguments: str(tmp_path))
     found = rows_of(modelling.forest_tuning(spark, sample_dir).orderBy("validation_rmse"))
     sizes = np.histogram(examples.draws, [0, 2576980378, 3435973837, 2**32])[0]
     assert sorted((row["max_depth"], row["trees"]) for row in found) == [(d, t) for d in (3, 5, 8) for t in (10, 20)]
     assert {(row["fit_rows"], row["validation_rows"], row["test_rows"]) for row in found} == {tuple(sizes)}
     assert found[0]["is_chosen"] and found[0]["test_rmse"] < examples.linear_test_rmse()
     assert {(row["is_chosen"], row["test_rmse"]) for row in found[1:]} == {(False, None)}
+    saved = RunLog(spark, str(tmp_path)).load_model(DEFAULT_EXPERIMENT, FOREST)
+    assert len(tree_texts(saved)) == found[0]["trees"]
+    assert evaluate(saved, held_out_rows(inputs.examples(spark, sample_dir))).rmse == pytest.approx(found[0]["test_rmse"])
 
 
 def test_missing_intensities_are_estimated_from_reported_ones(spark, sample_dir, examples):
@@ -187,17 +212,18 @@ def test_training_scores_logs_and_saves_all_five_models(spark, sample_dir, examp
         log.load_model("another trial", TREE)
 
 
-def test_a_large_table_is_compared_without_caching_its_rows(spark, sample_dir, examples, monkeypatch):
+def test_the_models_are_compared_without_caching_rows(spark, sample_dir, examples, monkeypatch):
     rows = inputs.examples(spark, sample_dir)
     monkeypatch.setattr(type(rows), "persist", lambda *arguments: pytest.fail("Rows were cached."))
-    comparison = compare_models(rows, row_limit=1000)
+    comparison = compare_models(rows)
     assert comparison.scores[GAUSSIAN] == comparison.scores[LINEAR]
     for name in (TREE, FOREST, BOOSTED):
         assert comparison.scores[name].rmse < examples.linear_test_rmse()
         assert comparison.scores[name] == pytest.approx(evaluate(comparison.models[name], held_out_rows(rows)))
 
 
-def test_diagnostics_bin_the_winners_residuals(spark, small_dir):
+def test_diagnostics_bin_and_chart_the_winners_residuals(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(modelling, "scratch_folder", lambda *arguments: str(tmp_path))
     examples = Examples.load(small_dir)
     found = modelling.best_model_diagnostics(spark, small_dir).orderBy("reading_id").toPandas()
     residuals = found["label"] - found["prediction"]
@@ -208,6 +234,28 @@ def test_diagnostics_bin_the_winners_residuals(spark, small_dir):
     assert set(zip(found["label_min"], found["label_max"])) == {(found["label"].min(), found["label"].max())}
     assert found["model_name"].nunique() == 1 and rmse(residuals) <= examples.linear_test_rmse()
 
+    charts = {folder.name: Table(spark, str(folder)).read().toPandas() for folder in tmp_path.iterdir()}
+    counts = charts["residual_histogram"].sort_values("bin")["row_count"]
+    np.testing.assert_array_equal(counts, np.bincount(bins.astype(int), minlength=40))
+    assert len(charts["residual_density"]) == 200 and (charts["residual_density"]["density"] >= 0).all()
+    assert charts["actual_vs_predicted"]["row_count"].sum() == len(found)
+
+
+def test_response_curves_equal_predictions_on_the_changed_test_rows(spark, small_dir):
+    comparison = compare_models(inputs.examples(spark, small_dir))
+    test = held_out_rows(comparison.examples).select(*MODEL_FEATURES).toPandas().astype(float)
+    points = [
+        (feature, decile, sorted(test[feature])[-(-decile * len(test) // 10) - 1])
+        for feature in MODEL_FEATURES
+        for decile in range(1, 10)
+    ]
+    changed = [test.assign(**{feature: value}, point=number) for number, (feature, _, value) in enumerate(points)]
+    rows, expected = spark.createDataFrame(pa.Table.from_pandas(pd.concat(changed), preserve_index=False)), []
+    for name, model in comparison.models.items():
+        means = dict(predict(model, rows).groupBy("point").avg("prediction").collect())
+        expected += [(name, *point, len(test), means[number]) for number, point in enumerate(points)]
+    assert_rows(response_curves(comparison), expected)
+
 
 def test_no_model_wins_on_a_constant_label(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, silver_readings=random_readings(40, carbon_intensity_elec=0.1))
@@ -223,6 +271,7 @@ def test_the_earlier_model_wins_a_tie_and_an_undefined_score_never():
 NEED_BOTH_SIDES = [
     modelling.train_compare_models,
     modelling.best_model_diagnostics,
+    modelling.model_response_curves,
     modelling.forest_tuning,
     modelling.boosting_round_curve,
     modelling.linear_regression,

@@ -15,3 +15,7 @@ class TableWriteError(WattshedError):
 
 class StreamFailedError(WattshedError):
     """A streaming query ended with an error."""
+
+
+class NotConvergedError(WattshedError):
+    """A fit ran out of passes before it reached its optimum."""

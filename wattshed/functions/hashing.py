@@ -2,16 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattshed.schema import SEED
 
-# One row in 100,000 would be drawn into a bootstrap more often than this.
-_MOST_DRAWS = 7
-
 
 def stable_draw(key: Column | str, seed: int = SEED) -> Column:
     """A uniform number below 2**32: the first 8 hex digits of the MD5 of ``<seed>:<key>``.
@@ -29,9 +26,10 @@ def draw_limit(share: float) -> int:
 
 def times_drawn(key: str, bootstrap: int) -> Column:
     """How often a row is drawn into the bootstrap with this number: a Poisson count with mean 1."""
-    chances = accumulate(math.exp(-1) / math.factorial(times) for times in range(_MOST_DRAWS))
-    steps = (f"int(hash({bootstrap}, `{key}`) >= {draw_limit(chance) - 2**31})" for chance in chances)
-    return F.expr(" + ".join(steps))
+    chances = accumulate(math.exp(-1) / math.factorial(times) for times in count())
+    limits = list(takewhile(lambda limit: limit < 2**32, map(draw_limit, chances)))
+    steps = (f"WHEN hash({bootstrap}, `{key}`) < {limit - 2**31} THEN {times}" for times, limit in enumerate(limits))
+    return F.expr(f"CASE {' '.join(steps)} ELSE {len(limits)} END")
 
 
 def key_hash(columns: Sequence[str]) -> Column:

@@ -28,6 +28,9 @@ _RANK_ERROR = 0.002
 # Each level of each tree is a Spark job. Tasks with fewer cells than this take longer to start than to run.
 _CELLS_PER_TASK = 60_000
 
+# A bootstrap that is drawn again gets a number that no other tree has.
+_REDRAW_STEP = 2**20
+
 
 @dataclass(frozen=True)
 class TrainingCells:
@@ -62,7 +65,10 @@ class TrainingCells:
 def gather_cells(
     train: DataFrame, features: Sequence[str] = MODEL_FEATURES, bootstraps: int = 0
 ) -> TrainingCells | None:
-    """Cut each feature at its quantiles and aggregate the rows by cell; None if there are no rows."""
+    """Cut each feature at its quantiles and aggregate the rows by cell; None if there are no rows.
+
+    A bootstrap that holds no row at all is drawn again.
+    """
     train = in_fewer_tasks(train)
     sketches = (quantile_sketch(name, BINS, _RANK_ERROR) for name in features)
     rows, *quantiles = train.agg(F.count("*"), *sketches).first()
@@ -70,27 +76,30 @@ def gather_cells(
         return None
     bins = [f"{name}_bin" for name in features]
     binning = Bucketizer(splitsArray=[bin_edges(cuts) for cuts in quantiles], inputCols=features, outputCols=bins)
-    cells = (
-        binning.transform(train)
-        .groupBy(*bins)
-        .agg(
+    by_cell = binning.transform(train).groupBy(*bins)
+    draws, empty = list(range(bootstraps)), None
+    while empty != []:
+        cells = by_cell.agg(
             F.count("*").alias("weight"),
             F.avg("label").alias("label"),
             (F.var_pop("label") * F.count("*")).alias("squared_error"),
-            *(column for number in range(bootstraps) for column in _bootstrap_aggregates(number)),
+            *(column for number, draw in enumerate(draws) for column in _bootstrap_aggregates(number, draw)),
         )
-    )
-    stored = materialize(cells, "cells")
-    packed = stored.coalesce(math.ceil(stored.count() / _CELLS_PER_TASK))
+        stored = materialize(cells, "cells")
+        occupied, *drawn = stored.selectExpr("count(*)", *(f"sum(weight_{n})" for n in range(bootstraps))).first()
+        empty = [number for number, weight in enumerate(drawn) if not weight]
+        for number in empty:
+            draws[number] += _REDRAW_STEP
+    packed = stored.coalesce(math.ceil(occupied / _CELLS_PER_TASK))
     return TrainingCells(packed, binning, VectorAssembler(inputCols=bins, outputCol="features"), rows)
 
 
-def _bootstrap_aggregates(number: int) -> tuple[Column, Column]:
+def _bootstrap_aggregates(number: int, draw: int) -> tuple[Column, Column]:
     """The draws are made inside the aggregates, for each of which Spark generates a method of its own.
 
     As columns of a projection, twenty of them make one method too long for the JVM to compile.
     """
-    times = times_drawn("draw", number)
+    times = times_drawn("draw", draw)
     weight, total = F.sum(times), F.sum(times * F.col("label"))
     return weight.alias(f"weight_{number}"), F.try_divide(total, weight).alias(f"label_{number}")
 

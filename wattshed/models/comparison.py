@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattshed.models.cells import gather_cells
 from wattshed.models.examples import held_out_rows, training_rows
-from wattshed.models.forest import DEFAULT_SHAPE, ROW_LIMIT, fit_forest, grow_forest
+from wattshed.models.forest import DEFAULT_SHAPE, grow_forest
 from wattshed.models.moments import moments_of
 from wattshed.models.regressors import fit_boosted, fit_gaussian, fit_linear, fit_tree, predict
 from wattshed.models.validation import Scores, evaluate_all
@@ -74,25 +74,22 @@ class Comparison:
 
 
 def compare_models(
-    examples: DataFrame,
-    on_fitted: Callable[[str, PipelineModel], None] = lambda name, model: None,
-    row_limit: int = ROW_LIMIT,
+    examples: DataFrame, on_fitted: Callable[[str, PipelineModel], None] = lambda name, model: None
 ) -> Comparison:
     """Fit the five models side by side and score them. ``on_fitted`` gets each while slower ones still train.
 
-    The models share their scans, and no more than ``row_limit`` rows are ever cached. A large table is
-    read five times: for the moments, the bins, the cells of all trees, the Gaussian fit and all scores.
+    The models share their scans, and no row is cached. The table is read five times: for the moments, the
+    bins, the cells of all trees, the Gaussian fit and all scores.
     """
     train, test = training_rows(examples), held_out_rows(examples)
     moments = moments_of(train)
     if moments is None or test.isEmpty():
         return Comparison(examples)
-    is_large = moments.rows > row_limit
-    cells = gather_cells(train, bootstraps=DEFAULT_SHAPE.trees if is_large else 0)
+    cells = gather_cells(train, bootstraps=DEFAULT_SHAPE.trees)
     fits = {
         LINEAR: partial(fit_linear, moments),
         TREE: partial(fit_tree, cells),
-        FOREST: partial(grow_forest, cells) if is_large else partial(fit_forest, train, row_limit),
+        FOREST: partial(grow_forest, cells),
         BOOSTED: partial(fit_boosted, cells),
         GAUSSIAN: partial(fit_gaussian, train, moments),
     }

@@ -1,28 +1,22 @@
-"""Random forests. Every tree is grown on its own bootstrap draw of single training rows."""
+"""Random forests. Every tree is grown on its own bootstrap draw of single training rows.
+
+Two scans gather the draws of all trees into weighted cells, at any number of rows. No row is cached.
+"""
 
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.models.cells import BINS, TrainingCells, gather_cells
+from wattshed.models.cells import TrainingCells, gather_cells
 from wattshed.models.regressors import MAX_DEPTH
-from wattshed.runtime import cached, run_together, small_frame
+from wattshed.runtime import run_together, small_frame
 from wattshed.schema import MODEL_FEATURES, SEED
 
-# MLlib's forest caches about 200 bytes per row and reads them once per level. Beyond this many rows it
-# is cheaper to gather each tree's draw into cells, although every tree then needs a fit of its own.
-ROW_LIMIT = 4_000_000
-
-# MLlib's bootstrap of fewer rows can come out empty, and a tree without rows predicts 0.
-_MIN_BOOTSTRAP_ROWS = 20
-
-_PARTITIONS = 16
 _TREES_AT_ONCE = 8
 
 
@@ -36,34 +30,24 @@ class ForestShape(NamedTuple):
 DEFAULT_SHAPE = ForestShape()
 
 
-def fit_forest(train: DataFrame, row_limit: int = ROW_LIMIT) -> PipelineModel | None:
+def fit_forest(train: DataFrame) -> PipelineModel | None:
     """A forest of the default shape, or None if there are no rows."""
-    return fit_forests(train, [DEFAULT_SHAPE], row_limit).get(DEFAULT_SHAPE)
+    return fit_forests(train, [DEFAULT_SHAPE]).get(DEFAULT_SHAPE)
 
 
-def fit_forests(
-    train: DataFrame, shapes: Sequence[ForestShape], row_limit: int = ROW_LIMIT
-) -> dict[ForestShape, PipelineModel]:
-    """A forest of each shape. Together the fits cache at most ``row_limit`` rows.
+def fit_forests(train: DataFrame, shapes: Sequence[ForestShape]) -> dict[ForestShape, PipelineModel]:
+    """A forest of each shape; none if there are no rows.
 
-    Trees are independent of each other, so a smaller forest is the first trees of the largest of its depth.
+    A tree depends only on its number and depth, so forests of one depth share the trees that they have in common.
     """
-    rows = train.count()
-    if rows == 0:
-        return {}
     most_trees = max(shape.trees for shape in shapes)
-    largest = {shape._replace(trees=most_trees) for shape in shapes}
-    if rows * len(largest) <= row_limit:
-        forests = _fit_on_rows(train, largest, bootstrap=rows >= _MIN_BOOTSTRAP_ROWS)
-    else:
-        cells = gather_cells(train, bootstraps=most_trees)
-        forests = {shape: grow_forest(cells, shape) for shape in largest}
-
-    def cut_to(shape: ForestShape) -> PipelineModel:
-        *preparation, forest = forests[shape._replace(trees=most_trees)].stages
-        return PipelineModel([*preparation, _as_forest(train.sparkSession, forest.trees[: shape.trees])])
-
-    return {shape: forests.get(shape) or cut_to(shape) for shape in shapes}
+    cells = gather_cells(train, bootstraps=most_trees)
+    if cells is None:
+        return {}
+    depths = {shape.max_depth for shape in shapes}
+    trees = {depth: grow_forest(cells, ForestShape(depth, most_trees)).stages[-1].trees for depth in depths}
+    spark = train.sparkSession
+    return {shape: cells.model(_as_forest(spark, trees[shape.max_depth][: shape.trees])) for shape in shapes}
 
 
 def grow_forest(cells: TrainingCells, shape: ForestShape = DEFAULT_SHAPE) -> PipelineModel:
@@ -97,21 +81,3 @@ def _as_forest(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel]
     # The model averages over this parameter, not over the trees that it holds.
     forest.set(forest.numTrees(), len(trees))
     return RandomForestRegressionModel(forest)
-
-
-def _fit_on_rows(train: DataFrame, shapes: set[ForestShape], bootstrap: bool) -> dict[ForestShape, PipelineModel]:
-    """MLlib's own forests, fitted side by side.
-
-    Its draws follow a row's place in its partition. The rows are therefore laid out in a way that depends on
-    nothing but themselves, so that one seed gives one forest on any cluster and from any files.
-    """
-    assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
-
-    def fit(shape: ForestShape, rows: DataFrame) -> PipelineModel:
-        forest = RandomForestRegressor(
-            numTrees=shape.trees, maxDepth=shape.max_depth, maxBins=BINS, bootstrap=bootstrap, seed=SEED
-        )
-        return Pipeline(stages=[assembler, forest]).fit(rows)
-
-    with cached(train.repartition(_PARTITIONS, "draw").sortWithinPartitions(*train.columns)) as laid_out:
-        return run_together(train.sparkSession, {shape: partial(fit, shape, laid_out) for shape in shapes})

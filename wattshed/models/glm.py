@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.errors import NotConvergedError
 from wattshed.models.moments import LinearFunction, moments_of, symmetric_matrix
 from wattshed.runtime import cached, small_frame
 from wattshed.schema import MODEL_FEATURES
@@ -80,7 +81,7 @@ def _maximise(rows: DataFrame, features: Sequence[str], weights: np.ndarray) ->
         step = np.linalg.solve(curvature, gradient)
         if np.abs(step).max() < _LAST_STEP:
             return weights + step, passes
-    return None
+    raise NotConvergedError(f"The Poisson model did not converge in {_MAX_PASSES} passes.")
 
 
 def _likelihood(rows: DataFrame, features: Sequence[str], weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

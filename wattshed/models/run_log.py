@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattshed.errors import MissingInputError
 from wattshed.models.validation import Scores
 from wattshed.operators.keyed import unseen
+from wattshed.operators.scores import latest_comparison, winners
 from wattshed.runtime import small_frame
 from wattshed.schema import RUN_SCHEMA
 from wattshed.sources import files
@@ -52,6 +53,20 @@ class RunLog:
             raise MissingInputError(f"No model {name!r} of experiment {experiment!r} is saved under {self.root}.")
         return PipelineModel.load(self.model_path(experiment, name, comparison_id))
 
+    def latest_runs(self, experiment: str) -> DataFrame:
+        """The runs of the experiment's latest comparison."""
+        runs = self.runs().where(F.col("experiment") == experiment)
+        if runs.isEmpty():
+            raise MissingInputError(f"No run of experiment {experiment!r} is logged under {self.root}.")
+        return latest_comparison(runs)
+
+    def load_winner(self, experiment: str) -> PipelineModel:
+        """Load the model with the highest R2 of the experiment's latest comparison."""
+        best = winners(self.latest_runs(experiment)).first()
+        if best is None:
+            raise MissingInputError(f"The latest comparison of experiment {experiment!r} has no winner.")
+        return self.load_model(experiment, best.model_name, best.comparison_id)
+
     def model_path(self, experiment: str, name: str, comparison_id: int) -> str:
         """Where the model of a run lies."""
         return files.join(self.root, "models", folder_name(experiment), folder_name(name), str(comparison_id))

@@ -15,6 +15,7 @@ from wattshed.models.examples import held_out_rows, training_rows
 from wattshed.models.forest import ForestShape, feature_importances, fit_forest
 from wattshed.models.moments import moments_of
 from wattshed.models.regressors import predict
+from wattshed.models.response import response_curves
 from wattshed.models.run_log import RunLog
 from wattshed.plans import inputs
 from wattshed.schema import COUNTRY_YEAR, MODEL_FEATURES
@@ -83,6 +84,11 @@ def best_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def model_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each of the five models' mean prediction rises or falls as one feature goes through its deciles."""
+    return response_curves(compare_models(inputs.examples(spark, data_dir)))
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the linear model, load it again, and store and return its predictions for the source panel."""
     log = RunLog(spark, scratch_folder(spark, "runs"))
