@@ -67,27 +67,33 @@ def _parse_irregular_event(text: Column, number_fields: Sequence[str]) -> Column
         return event.withField("data", F.when(data.isNotNull(), typed))
 
     def parse(json: Column) -> Column:
-        readable = _parse_whole(json, "map<string, string>").isNotNull()
+        readable = _parse_whole(json, "map<string, string>", lambda fields: fields["data"]).isNotNull()
         event = F.from_json(json, _event_type(number_fields, "string"), _STRICT_JSON)
         return F.when(readable, _bind(event, with_typed_payload))
 
     return _bind(_bare_tokens_to_null(text), parse)
 
 
-def _parse_whole(text: Column, value_type: str) -> Column:
+def _parse_whole(
+    text: Column, value_type: str, find_seal: Callable[[Column], Column] = lambda value: value["data"]["country"]
+) -> Column:
     """The text as one value of ``value_type``; null if any part does not fit or anything follows it.
 
-    ``from_json`` stops at the end of the first value. Inside a frame it has to get past the text to
-    reach the closing marker.
+    ``from_json`` stops at the end of the first value. The text is therefore put between two seals in one
+    array. A seal holds the hash of the text, so a text that breaks out of the array cannot supply its own.
     """
 
-    def only_value(frame: Column) -> Column:
-        whole = frame["_fault"].isNull() & frame["closed"] & (F.size(frame["values"]) == 1)
-        return F.when(whole, frame["values"][0])
+    def parse(digest: Column) -> Column:
+        def only_value(frame: Column) -> Column:
+            values = frame["values"]
+            first, last = (find_seal(F.get(values, place)).contains(digest) for place in (0, 2))
+            return F.when(frame["_fault"].isNull() & (F.size(values) == 3) & first & last, F.get(values, 1))
 
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame_type = f"values array<{value_type}>, closed boolean, _fault string"
-    return _bind(F.from_json(framed, frame_type, _STRICT_JSON), only_value)
+        seal = F.concat(F.lit('{"data":{"country":"'), digest, F.lit('"}}'))
+        framed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+        return _bind(F.from_json(framed, f"values array<{value_type}>, _fault string", _STRICT_JSON), only_value)
+
+    return _bind(F.xxhash64(text).cast("string"), parse)
 
 
 def _event_type(number_fields: Sequence[str], number_type: str) -> str:
