@@ -43,9 +43,10 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def sample_deviation(value: Column | str) -> Column:
+def sample_deviation(value: Column | str, count: Column | None = None) -> Column:
     """Aggregate: the sample standard deviation; exactly 0 for a constant, null below two values."""
-    return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
+    values = F.count(value) if count is None else count
+    return F.when(varies(value), F.stddev_samp(value)).when(values > 1, 0.0)
 
 
 def pearson(covariance: Column, deviation_a: Column, deviation_b: Column) -> Column:

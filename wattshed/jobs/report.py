@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattshed.jobs.outputs import replace_tables
 from wattshed.operators.distributions import Distribution
-from wattshed.operators.statistics import correlations, count_rows, describe, trend
+from wattshed.operators.statistics import correlation_pairs, count_rows, covariation, summaries, trend
 from wattshed.schema import MODEL_COLUMNS, TARGET
 from wattshed.sources.layers import Layers
 
@@ -31,16 +31,27 @@ def intensity_trend(gold: DataFrame) -> DataFrame:
 
 
 def write_report(layers: Layers, report_folder: str) -> dict[str, DataFrame]:
-    """Replace the report with one table per section, and return those. Only gold has to exist."""
+    """Replace the report with one table per section, and return those. Only gold has to exist.
+
+    Gold, whose numbers are all finite, is scanned four times: for all its totals, and for each of three charts.
+    """
     gold = layers.gold.read(required=MODEL_COLUMNS)
-    ratios = Distribution.of(gold, "renewable_ratio")
+    totals = gold.agg(F.count("*").alias("row_count"), summaries(DESCRIBED_COLUMNS), *covariation(MODEL_COLUMNS))
+    totals = layers.spark.createDataFrame(totals.toArrow())
+    description = totals.select(F.inline("summaries"))
+    ratios = Distribution.described(gold, "renewable_ratio", description)
+
+    def layer_sizes() -> DataFrame:
+        others = (count_rows({name: rows}, "layer") for name, rows in layers.snapshots().items() if name != "gold")
+        return reduce(DataFrame.union, [*others, totals.select(F.lit("gold").alias("layer"), "row_count")])
+
     sections = {
-        "layer": lambda: count_rows({**layers.snapshots(), "gold": gold}, "layer"),
-        "describe": lambda: describe(gold, DESCRIBED_COLUMNS),
+        "layer": layer_sizes,
+        "describe": lambda: description,
         "trend": lambda: intensity_trend(gold),
         "histogram": lambda: ratios.histogram(RATIO_BINS),
         "density": lambda: ratios.density(RATIO_BINS),
-        "correlation": lambda: correlations(gold, MODEL_COLUMNS),
+        "correlation": lambda: correlation_pairs(totals),
     }
     return replace_tables(layers.spark, report_folder, sections)
 

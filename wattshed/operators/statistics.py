@@ -26,6 +26,11 @@ def count_rows(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation and range of each column, as numbers rather than text."""
+    return rows.agg(summaries(columns)).select(F.inline("summaries"))
+
+
+def summaries(columns: Sequence[str]) -> Column:
+    """Aggregate: the rows of ``describe`` as an array."""
 
     def summary(name: str) -> Column:
         value = F.col(name).cast("double")
@@ -38,7 +43,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(value).alias("max_value"),
         )
 
-    return rows.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
+    return F.array(*map(summary, columns)).alias("summaries")
 
 
 def trend(rows: DataFrame, period: str, means: Mapping[str, str], *more: Column) -> DataFrame:
@@ -52,16 +57,24 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where a column is constant, a case in which Spark's own ``corr`` fails under ANSI mode.
     """
+    return correlation_pairs(rows.dropna(subset=list(columns)).agg(*covariation(columns)))
+
+
+def covariation(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Aggregates over rows without nulls, from which ``correlation_pairs`` computes the coefficients."""
     # The diagonal needs no aggregate of its own. Without it, six columns stay within the 100 fields up to
     # which Spark compiles an aggregation together with its scan.
     covariances = (
         F.struct(F.lit([a, b]).alias("pair"), (F.lit(None) if a == b else F.covar_samp(a, b)).alias("covariance"))
         for a, b in combinations_with_replacement(columns, 2)
     )
-    summary = rows.dropna(subset=list(columns)).agg(
-        F.array(*covariances).alias("triangle"),
-        F.map_from_arrays(F.lit(list(columns)), F.array(*map(sample_deviation, columns))).alias("deviations"),
-    )
+    deviations = F.array(*(sample_deviation(name, F.count("*")) for name in columns))
+    by_name = F.map_from_arrays(F.lit(list(columns)), deviations)
+    return F.array(*covariances).alias("triangle"), by_name.alias("deviations")
+
+
+def correlation_pairs(summary: DataFrame) -> DataFrame:
+    """The rows of ``correlations``, from one row of the ``covariation`` aggregates."""
     a, b, deviations = F.get("pair", 0), F.get("pair", 1), F.col("deviations")
     covariance = F.when(a == b, deviations[a] * deviations[b]).otherwise(F.col("covariance"))
     return (
