@@ -20,6 +20,33 @@ def keyed_panel(source_panel: DataFrame, measures: Sequence[str] = PANEL_MEASURE
     return source_panel.dropna(subset=COUNTRY_YEAR).groupBy(*COUNTRY_YEAR).agg(*figures)
 
 
+def fill_gaps(source_panel: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One ``figure`` per country, year and measure, with its ``origin``: reported, interpolated or missing.
+
+    A gap is bridged by a straight line between the nearest years that report the measure, if there is one on
+    each side. The windows run over one row per year, however often a country was sent.
+    """
+    figures = keyed_panel(source_panel, measures).unpivot(list(COUNTRY_YEAR), list(measures), "measure", "figure")
+    point = F.when(F.col("figure").isNotNull(), F.struct("year", "figure"))
+    series = Window.partitionBy("country", "measure")
+    neighbours = {
+        "before": F.last(point, ignorenulls=True).over(series.orderBy("year")),
+        "after": F.last(point, ignorenulls=True).over(series.orderBy(F.desc("year"))),
+    }
+    first, last, start, end = (F.col(f"{side}.{part}") for part in ("year", "figure") for side in neighbours)
+    is_bridged = first < last
+    progress = F.try_divide(F.col("year") - first.cast("bigint"), last - first.cast("bigint"))
+    origin = F.when(is_bridged, "interpolated").when(F.col("figure").isNull(), "missing").otherwise("reported")
+    return figures.withColumns(neighbours).select(
+        *COUNTRY_YEAR,
+        "measure",
+        F.coalesce("figure", start + (end - start) * progress).alias("figure"),
+        origin.alias("origin"),
+        F.when(is_bridged, first).alias("year_before"),
+        F.when(is_bridged, last).alias("year_after"),
+    )
+
+
 def revisions(previous: DataFrame, current: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Every figure that differs between two editions of the source, for the country-years in both."""
 

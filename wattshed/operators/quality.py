@@ -129,7 +129,8 @@ def name_variants(readings: DataFrame) -> DataFrame:
     Of equally frequent spellings, the first in code point order counts as the ``usual_name``.
     """
     spellings = materialize(readings.groupBy("country").agg(F.count("*").alias("readings")), "spellings")
-    folded = spellings.withColumn("folded", F.collate(F.trim("country"), "UNICODE_CI_AI"))
+    unpadded = F.regexp_replace("country", r"(?U)\A\s+|\s+\z", "")
+    folded = spellings.withColumn("folded", F.collate(unpadded, "UNICODE_CI_AI"))
     usual = folded.groupBy("folded").agg(
         F.min_by("country", F.struct(-F.col("readings"), "country")).alias("usual_name"),
         F.max("readings").alias("usual_readings"),

@@ -85,6 +85,8 @@ RARER_SPELLINGS = """
 SELECT country, count(*) AS readings,
     first_value(country) OVER alike AS usual_name, first_value(count(*)) OVER alike AS usual_readings
 FROM silver_readings GROUP BY country
-WINDOW alike AS (PARTITION BY lower(strip_accents(trim(country, ' '))) ORDER BY count(*) DESC, country)
+WINDOW alike AS (
+    PARTITION BY lower(strip_accents(regexp_replace(country, '^[[:space:]\\pZ]+|[[:space:]\\pZ]+$', '', 'g')))
+    ORDER BY count(*) DESC, country)
 QUALIFY country <> usual_name
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattshed.jobs.end_to_end import run_all
 from wattshed.jobs.publish import load_source, publish_records, publish_source
 from wattshed.operators.events import decode_events
-from wattshed.operators.panel import revisions
+from wattshed.operators.panel import fill_gaps, revisions
 from wattshed.operators.quality import missing_profile
 from wattshed.runtime import spread
 from wattshed.schema import COUNTRY_YEAR, MEASURES, TARGET
@@ -31,6 +31,12 @@ def source_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_profile(load(spark, data_dir, "energy_panel"), "year", MEASURES)
 
 
+def panel_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the source panel with gaps filled from each country's neighbouring years, and marked."""
+    repaired = fill_gaps(load(spark, data_dir, "energy_panel"), MEASURES)
+    return scratch_table(spark, "repaired_panel").replace(repaired)
+
+
 def source_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that the new source edition adds, withdraws or restates, to review before publishing it."""
     current = SourceCsv(spread(load(spark, data_dir, "source_lines"))).records()
