@@ -7,6 +7,9 @@ import pytest
 from tests.compare import assert_rows
 from tests.learning import random_readings
 from wattshed.cli import main
+from wattshed.jobs.training import score_panel
+from wattshed.models.run_log import RunLog
+from wattshed.models.validation import Scores
 from wattshed.operators.panel import keyed_panel
 from wattshed.schema import COUNTRY_YEAR, SOURCE_SCHEMA
 from wattshed.sources.dataset import load
@@ -34,7 +37,7 @@ def count(spark, tmp_path):
     return lambda name: Table(spark, str(tmp_path / name)).read().count()
 
 
-def test_from_the_source_to_the_dashboard(run, count, caplog):
+def test_from_the_source_to_the_dashboard(spark, tmp_path, run, count, caplog):
     run("publish @source.csv @topic --rejects @rejects")
     assert "Published 61 messages." in caplog.messages
     run("stream @topic @layers --batch-size 1")
@@ -44,7 +47,16 @@ def test_from_the_source_to_the_dashboard(run, count, caplog):
     run("score @layers/silver @runs @scored --experiment trial --model Decision_Tree")
     run("score-stream @topic @runs @predictions --experiment trial --model Linear_Regression")
     assert count("predictions") == 61
-    run("export @layers @runs @extracts")
+
+    log = RunLog(spark, str(tmp_path / "runs"))
+    log.begin("later").finish({"Other": Scores(1, 1.0, 1.0, 1.0)})
+    winner = Table(spark, str(tmp_path / "runs/scores")).read().where("is_best").first().model_name
+    run("score @layers/silver @runs @by_default --experiment trial")
+    expected = score_panel(Table(spark, str(tmp_path / "layers/silver")).read(), log.load_model("trial", winner))
+    assert_rows(Table(spark, str(tmp_path / "by_default")).read(), expected.collect())
+
+    assert "No run of experiment" in run("export @layers @runs @extracts", status=1)
+    run("export @layers @runs @extracts --experiment trial")
     run("dashboard @extracts @view --year-from 1990")
     assert [count(name) for name in ("rejects", "scored", "view/rows", "view/leaderboard")] == [0, 61, 60, 5]
     run("dashboard @extracts @view --countries")
@@ -75,7 +87,7 @@ def test_the_followers_of_the_topic_and_of_silver_resume_where_they_ended(spark,
     assert_rows(trend.select("year", "row_count"), silver.groupBy("year").count().collect())
     latest = KeyedTable(spark, str(tmp_path / "latest"), COUNTRY_YEAR).read()
     assert_rows(latest.select(*COUNTRY_YEAR, "readings"), silver.groupBy(*COUNTRY_YEAR).count().collect())
-    assert count("events") == silver.count()
+    assert [count("events"), count("events_late")] == [silver.count(), 0]
 
 
 def test_a_named_query_is_shown_or_stored(run, count, small_dir):

@@ -1,5 +1,6 @@
 """The batch jobs: what they write, and what running them again does."""
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,22 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
 from wattshed.errors import MissingInputError, TableWriteError
 from wattshed.jobs.dashboard import export_extracts, refresh_dashboard
 from wattshed.jobs.end_to_end import run_all
-from wattshed.jobs.maintenance import compact, insert_new_events, rebuild_layers, upsert_panel
+from wattshed.jobs.maintenance import (
+    compact,
+    contents_by_year,
+    extend_layers,
+    insert_new_events,
+    rebuild_layers,
+    upsert_panel,
+)
 from wattshed.jobs.report import write_report
 from wattshed.operators.panel import keyed_panel
-from wattshed.operators.refine import to_silver
+from wattshed.operators.refine import to_bronze, to_gold, to_silver
 from wattshed.operators.scores import latest_comparison
 from wattshed.operators.selection import Selection
-from wattshed.plans import inputs, layers, layers_sql, source, source_sql
+from wattshed.plans import dashboard, inputs, layers, layers_sql, source, source_sql
+from wattshed.runtime import small_frame
+from wattshed.sources import files
 from wattshed.sources.dataset import load
 from wattshed.sources.extracts import Extracts
 from wattshed.sources.layers import Layers
@@ -74,6 +84,27 @@ def test_compacted_years_hold_all_their_rows(spark, data_dir):
     assert_matches_sql(years.where("files = 1").drop("files"), layers_sql.YEAR_CONTENTS, data_dir)
 
 
+def test_compaction_starts_from_many_stream_files_and_ends_with_fewer_for_each_year(spark, sample_dir, monkeypatch):
+    def observed(streamed, target):
+        assert Path(streamed.path, "_spark_metadata").exists()
+        before.update(contents_by_year(streamed.read()).select("year", "files").collect())
+        return compact(streamed, target)
+
+    before = {}
+    monkeypatch.setattr(layers, "compact", observed)
+    after = dict(layers.gold_compact_by_year(spark, sample_dir).select("year", "files").collect())
+    assert after == dict.fromkeys(before, 1) and before[2020] >= 40
+
+
+def test_gold_follows_an_append_to_silver_and_catches_up_after_a_failed_one(spark, awkward_dir, tmp_path):
+    stored, messages = Layers(spark, str(tmp_path)), inputs.messages(spark, awkward_dir)
+    rebuild_layers(messages.where("message_id < 2"), stored)
+    insert_new_events(stored.silver, to_silver(to_bronze(messages.where("message_id < 24"))))
+    for _ in range(2):
+        extend_layers(stored, to_silver(to_bronze(messages)))
+    assert_rows(stored.gold.read(), [tuple(row.values()) for row in rows_of(to_gold(to_silver(to_bronze(messages))))])
+
+
 def test_compacting_twice_keeps_every_column_and_lays_years_apart(spark, awkward_dir, table):
     gold = inputs.gold(spark, awkward_dir)
     table.append(gold.repartition(20))
@@ -98,7 +129,7 @@ def test_the_dashboard_writes_every_table_for_a_selection(spark, awkward_dir, tm
     extracts, gold = Extracts(spark, str(tmp_path / "extracts")), inputs.gold(spark, awkward_dir)
     selection = Selection(2004, None, countries=())
     extracts.write_gold(gold.where("year = 0"))
-    with pytest.raises(MissingInputError, match="scores"):
+    with pytest.raises(MissingInputError, match="model_results"):
         refresh_dashboard(extracts, selection, str(tmp_path))
 
     runs = load(spark, awkward_dir, "model_scores").replace(1, 9, subset="comparison_id")
@@ -114,6 +145,55 @@ def test_the_dashboard_writes_every_table_for_a_selection(spark, awkward_dir, tm
     assert_rows(tables["leaderboard"].where("position <= 3"), [("m1", 0.5, 1), ("m2", 0.5, 2), ("m0", None, 3)])
 
 
+def test_other_tools_read_the_latest_export_at_a_fixed_path_and_no_copies_pile_up(spark, awkward_dir, tmp_path):
+    gold, folder = inputs.gold(spark, awkward_dir), tmp_path / "gold_dashboard.csv"
+    for rows in (gold.repartition(4), gold.where("year = 0"), gold.where("false"), gold.repartition(2)):
+        Extracts(spark, str(tmp_path)).write_gold(rows)
+        assert spark.read.csv(str(folder), header=True, multiLine=True, escape='"').count() == rows.count()
+    parts = sorted(tmp_path.rglob("part-*"))
+    assert parts == [folder / f"part-0000{number}.csv" for number in range(4)]
+    names = []
+    for part in parts:
+        with part.open(newline="", encoding="utf-8") as file:
+            names += [record["country"] for record in csv.DictReader(file)]
+    assert sorted(names) == sorted(row.country for row in gold.collect())
+
+
+def test_an_export_that_was_cut_off_is_not_read(spark, awkward_dir, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("made to fail")
+
+    extracts, gold = Extracts(spark, str(tmp_path)), inputs.gold(spark, awkward_dir)
+    extracts.write_gold(gold)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(files, "move", fail)
+        extracts.write_gold(gold)
+    with pytest.raises(MissingInputError, match="has not finished"):
+        extracts.read_gold()
+    extracts.write_gold(gold)
+    assert extracts.read_gold().count() == gold.count()
+
+
+def test_the_handover_profiles_what_was_exported(spark, data_dir):
+    gold = inputs.gold(spark, data_dir)
+    rows = rows_of(gold)
+    found = {row[:2]: row[2:] for row in dashboard.extracts_handover(spark, data_dir).collect()}
+    names, years = [row["country"] for row in rows], [row["year"] for row in rows]
+    assert [found["gold", name][:2] for name in gold.columns] == [(place, len(rows)) for place in range(1, 22)]
+    assert found["gold", "country"][2:] == (sum(map(bool, names)), None, None, sum(map(len, names)))
+    assert found["gold", "year"][2:] == (len(rows), min(years, default=None), max(years, default=None), None)
+    assert found["gold", "ingestion_time"][2:] == (len(rows), None, None, None)
+    assert [found["scores", name][0] for name in ("Model", "RMSE", "MAE", "R2")] == [1, 2, 3, 4]
+
+
+def test_the_dashboard_ranks_tied_models_in_the_order_of_their_runs(spark, awkward_dir, tmp_path):
+    extracts, schema = Extracts(spark, str(tmp_path / "extracts")), "run_id int, model_name string, r2 double"
+    runs = small_frame(spark, [(5, "A", 0.5), (1, "Z", 0.5), (3, "M", 0.9)], schema)
+    export_extracts(inputs.gold(spark, awkward_dir), runs.selectExpr("*", "1D AS rmse", "1D AS mae"), extracts)
+    leaderboard = refresh_dashboard(extracts, Selection(), str(tmp_path))["leaderboard"]
+    assert_rows(leaderboard, [("M", 0.9, 1), ("Z", 0.5, 2), ("A", 0.5, 3)])
+
+
 def test_the_dashboard_takes_an_extract_without_an_id_column(spark, awkward_dir, tmp_path):
     extracts, gold = Extracts(spark, str(tmp_path / "extracts")), inputs.gold(spark, awkward_dir)
     export_extracts(gold.drop("reading_id"), load(spark, awkward_dir, "model_scores"), extracts)

@@ -50,6 +50,18 @@ def test_a_check_can_call_a_replacement_off(spark, table):
     assert_rows(table.read(), [(0,)])
 
 
+def test_a_delta_table_is_checked_on_written_files_and_exists_by_its_log_alone(spark, table):
+    def refuse(written):
+        raise TableWriteError(f"{written.count()} rows in {len(written.inputFiles())} file")
+
+    delta = Table(spark, table.path, "delta")
+    with pytest.raises(TableWriteError, match="5 rows in 1 file"):
+        delta.replace(spark.range(0, 5, numPartitions=1), check=refuse)
+    assert not delta.exists()
+    Path(table.path, "_delta_log").mkdir()
+    assert delta.exists()
+
+
 def test_a_writer_removes_only_snapshots_of_its_own(spark, table):
     table.replace(spark.range(1))
     frugal = Table(spark, table.path, keep_snapshots=2)

@@ -1,7 +1,6 @@
 """The streaming jobs across batches, restarts and failures."""
 
 import time
-from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -13,7 +12,7 @@ from tests import made_up
 from tests.compare import assert_rows, rows_of, sql_rows
 from tests.learning import random_readings
 from tests.made_up import START, event
-from wattshed.errors import StreamFailedError, TableWriteError
+from wattshed.errors import MissingInputError, StreamFailedError, TableWriteError
 from wattshed.models.run_log import RunLog
 from wattshed.operators.refine import clean_readings, to_bronze, to_gold, to_silver
 from wattshed.plans import inputs, streams, topic_sql
@@ -28,7 +27,7 @@ from wattshed.streaming.control import DRAIN, ONE_BATCH, Trigger, finish, start
 from wattshed.streaming.deduplication import append_recently_new_events
 from wattshed.streaming.medallion import ingest_bronze, run_layers
 from wattshed.streaming.refresh import LiveModel
-from wattshed.streaming.replay import in_batches
+from wattshed.streaming.replay import in_batches, in_time_order
 from wattshed.streaming.upserts import KeyedTable
 
 
@@ -114,7 +113,7 @@ def test_a_backlog_is_committed_in_steps_of_bounded_size(spark, tmp_path, table,
     assert [batch.numInputRows for batch in query.recentProgress] == [200, 200, 200]
 
 
-def test_a_restart_remembers_events_and_an_idle_one_writes_nothing(spark, topic, layers):
+def test_a_restart_remembers_events_and_an_idle_one_writes_nothing(spark, topic, layers, capsys):
     def data_files():
         return {path for name in layers.snapshots() for path in Path(layers.root, name).glob("*.parquet")}
 
@@ -129,7 +128,7 @@ def test_a_restart_remembers_events_and_an_idle_one_writes_nothing(spark, topic,
     assert data_files() == written
     assert layers.bronze.read().count() == 4
     assert_rows(layers.gold.read().select("message_id", "gdp"), [(1, 1000.0), (4, 1000.0)])
-    assert Path(layers.checkpoint("preview"), "commits", "0").exists()
+    assert capsys.readouterr().out.count("| Turkey |") == 2
     assert spark.conf.getAll == settings
 
 
@@ -156,26 +155,94 @@ def test_running_layers_follow_the_topic_and_all_end_when_one_fails(spark, topic
     assert not spark.streams.active
 
 
-def test_expiring_keys_are_forgotten_and_senders_clocks_lose_nothing(topic, table, checkpoint):
+def test_expiring_keys_are_forgotten_and_only_disorder_at_the_broker_makes_a_row_late(topic, table, checkpoint):
+    late = Table(topic.spark, f"{table.path}_late")
     deliveries = {
         0: [event(1), event(1), event(2, sent="2099-01-01 00:00:00")],
         0.9: [event(1), event(3, sent="1999-01-01 00:00:00"), event(4, sent=None)],
-        5: [event(5)],
         6: [event(1)],
+        5.9: [event(1), event(5)],
+        2: [event(6)],
     }
     for number, (hours, texts) in enumerate(deliveries.items()):
         deliver(topic, texts, 10 * number, hours)
-        append_recently_new_events(clean_readings(to_bronze(topic.stream())), table, checkpoint, "1 hour")
-    assert_rows(table.read().select("related_id"), [(1,), (2,), (3,), (4,), (5,), (1,)])
+        append_recently_new_events(clean_readings(to_bronze(topic.stream())), table, late, checkpoint)
+    assert_rows(table.read().select("message_id"), [(0,), (2,), (11,), (12,), (20,), (31,)])
+    assert_rows(late.read().select("message_id"), [(40,)])
+    assert_rows(Table(topic.spark, f"{checkpoint}/remembered").read().select("related_id"), [(1,), (5,)])
 
 
-def test_expiring_deduplication_loses_no_event_and_passes_no_quick_repeat(spark, data_dir):
-    arrivals = defaultdict(list)
-    for row in rows_of(streams.stream_dedup_expiring(spark, data_dir).orderBy("ingestion_time")):
-        arrivals[event_key(row)].append(row["ingestion_time"])
-    assert set(arrivals) == set(map(event_key, rows_of(clean_readings(inputs.bronze(spark, data_dir)))))
-    for times in arrivals.values():
-        assert all(later - earlier >= timedelta(hours=1) for earlier, later in zip(times, times[1:]))
+@pytest.mark.parametrize("step", ["append_batch", "replace"])
+def test_an_expiring_batch_that_fails_midway_is_written_once(topic, table, checkpoint, monkeypatch, step):
+    def run():
+        late = Table(topic.spark, f"{table.path}_late")
+        append_recently_new_events(clean_readings(to_bronze(topic.stream())), table, late, checkpoint)
+
+    def fail_after_writing(target, *arguments, write=getattr(Table, step)):
+        write(target, *arguments)
+        if not target.path.endswith("_late"):
+            raise OSError("made to fail")
+
+    deliver(topic, [event(1), event(1), event(2)], first_id=1)
+    with monkeypatch.context() as patched, pytest.raises(StreamFailedError, match="made to fail"):
+        patched.setattr(Table, step, fail_after_writing)
+        run()
+    deliver(topic, [event(2), event(3)], first_id=4, hours=0.5)
+    run()
+    assert_rows(table.read().select("message_id"), [(1,), (3,), (5,)])
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_hour_counts_from_the_last_kept_message_in_any_row_order(spark, tmp_path, order):
+    seconds = [0, 1800, 3600, 3600.000001, 7200, 3 * 86400, 3 * 86400]
+    rows = [(9 - number, event(1).encode(), START + timedelta(seconds=at)) for number, at in enumerate(seconds)]
+    kept = streams.stream_dedup_expiring(spark, made_up.write_tables(tmp_path, topic_messages=rows[::order]))
+    assert_rows(kept.select("message_id"), [(9,), (6,), (3,)])
+
+
+def test_a_flood_of_one_event_is_judged_in_several_passes(spark, tmp_path):
+    flood = made_up.messages([event(1)] * 6600, first_id=0, minutes_apart=0.1)
+    kept = streams.stream_dedup_expiring(spark, made_up.write_tables(tmp_path, topic_messages=flood))
+    assert_rows(kept.select("message_id"), list(zip(range(0, 6600, 601))))
+
+
+def test_expiring_deduplication_equals_a_walk_through_the_whole_topic(spark, data_dir):
+    last_kept, expected = {}, []
+    for row in rows_of(clean_readings(inputs.bronze(spark, data_dir)).orderBy("ingestion_time", "message_id")):
+        key, arrived = event_key(row), row["ingestion_time"]
+        if key not in last_kept or arrived - last_kept[key] > timedelta(hours=1):
+            last_kept[key] = arrived
+            expected.append((row["message_id"], arrived, row["event_timestamp"], *key, row["carbon_intensity_elec"]))
+    assert_rows(streams.stream_dedup_expiring(spark, data_dir), expected)
+
+
+def test_replayed_batches_follow_the_byte_bound(spark, table, monkeypatch):
+    table.append(spark.range(0, 6000, numPartitions=6))
+    size = sum(path.stat().st_size for path in Path(table.path).glob("*.parquet"))
+    monkeypatch.setattr("wattshed.streaming.replay.batch_bytes", lambda spark: size / 4.5)
+    assert len(list(in_time_order(table, "id bigint", "id", deliveries=2))) == 5
+    with in_batches(table, "id bigint", batches=2) as stream:
+        query = start(stream.writeStream.format("noop"), f"{table.path}_checkpoint")
+        finish("copy", query)
+    assert [batch.numInputRows for batch in query.recentProgress] == [1000] * 6
+
+
+def test_the_preview_prints_twenty_whole_rows_of_each_batch(spark, tmp_path, capsys):
+    name = " Tr\u00e8s " + "Long" * 200
+    texts = [event(number % 80, country=f"{name}\n{number % 80}") for number in range(90)]
+    data_dir = made_up.write_tables(tmp_path, topic_messages=made_up.messages(texts))
+    found = streams.stream_console_preview(spark, data_dir).toPandas()
+    printed = capsys.readouterr().out.splitlines()
+    assert sorted(found["related_id"]) == list(range(80))
+    assert found.groupby("batch_no")["printed_line"].count().to_dict() == {0: 20, 1: 20, 2: 20}
+    assert printed[0] == "Batch: 0" and printed[1].endswith("carbon_risk_score") and len(printed) == 3 * 22
+    for row in found.dropna().itertuples():
+        assert row.printed_line in printed and f"| {name}\\n{row.related_id} |" in row.printed_line
+        assert row.printed_line.count(" | ") == printed[1].count(" | ")
+
+
+def test_the_preview_of_an_empty_topic(spark, empty_dir):
+    assert streams.stream_console_preview(spark, empty_dir).isEmpty()
 
 
 @pytest.mark.parametrize("kept", ["whole", "upserted"])
@@ -215,12 +282,15 @@ def test_small_upserts_leave_the_snapshot_alone_and_large_ones_replace_it(spark,
 
     keyed, expected = KeyedTable(spark, table.path, ["key"]), {}
     upsert(0, [None, *range(3000)])
-    first_snapshot = table.location()
+    snapshot = Table(spark, f"{table.path}/_keyed")
+    first_snapshot = snapshot.location()
     for version, keys in ((1, [None, 1, -1]), (2, []), (3, [1, -2]), (3, [1, -2])):
         upsert(version, keys)
-    assert table.location() == first_snapshot
+    assert snapshot.location() == first_snapshot
+    with pytest.raises(MissingInputError):
+        table.read()
     upsert(4, range(2000, 9000))
-    assert_rows(table.read(), list(expected.items()))
+    assert_rows(snapshot.read(), list(expected.items()))
 
 
 def test_the_live_model_waits_for_data_and_retrains_only_once_gold_has_grown(spark, tmp_path, topic, layers):

@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,9 @@ from wattshed.jobs.dashboard import export_extracts, refresh_dashboard
 from wattshed.jobs.end_to_end import run_all
 from wattshed.jobs.publish import publish_source
 from wattshed.jobs.report import write_report
-from wattshed.models.comparison import BOOSTED
 from wattshed.models.run_log import RunLog
 from wattshed.operators.quality import dropped_messages
 from wattshed.operators.refine import clean_readings, to_bronze, to_silver
-from wattshed.operators.scores import latest_comparison
 from wattshed.operators.selection import DEFAULT_COUNTRIES, Selection
 from wattshed.plans.catalog import named_queries
 from wattshed.schema import COUNTRY_YEAR, MODEL_COLUMNS, PAYLOAD_FIELDS
@@ -30,7 +29,7 @@ from wattshed.sources.tables import Table
 from wattshed.sources.topics import open_topic
 from wattshed.streaming import summaries
 from wattshed.streaming.control import Trigger
-from wattshed.streaming.deduplication import append_recently_new_events
+from wattshed.streaming.deduplication import Expiry, append_recently_new_events
 from wattshed.streaming.medallion import run_layers
 from wattshed.streaming.refresh import LiveModel
 from wattshed.streaming.scoring import append_predictions, score_messages
@@ -55,9 +54,11 @@ _ARGUMENTS = {
     "--interval": {"help": 'keep running with this trigger, such as "30 seconds"'},
     "--batch-size": {"type": int, "help": "most Kafka messages, or files of a folder, per batch"},
     "--preview": {"action": "store_true", "help": "print new gold rows"},
-    "--memory": {"default": "1 hour", "help": "how long an event is remembered, in broker time"},
+    "--memory": {"type": float, "default": 60, "help": "minutes of broker time for which an event is remembered"},
+    "--disorder": {"type": float, "default": 10, "help": "minutes by which a message may be out of broker order"},
+    "--late": {"help": "table for messages that are further out of order; by default <output>_late"},
     "--experiment": {"default": training.DEFAULT_EXPERIMENT},
-    "--model": {"default": BOOSTED},
+    "--model": {"help": "name of a logged run; by default the winner of the experiment's latest comparison"},
     "--year-from": {"type": int},
     "--year-to": {"type": int},
     "--countries": {"nargs": "*", "default": DEFAULT_COUNTRIES, "help": "exact names; give none for all"},
@@ -100,8 +101,9 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Stream the topic's clean readings to a table, remembering each event for a limited time only."""
     readings = clean_readings(to_bronze(_messages(spark, options)))
-    table = Table(spark, options.output)
-    append_recently_new_events(readings, table, _checkpoint(options), options.memory, Trigger(options.interval))
+    table, late = Table(spark, options.output), Table(spark, options.late or f"{options.output.rstrip('/')}_late")
+    expiry = Expiry(timedelta(minutes=options.memory), timedelta(minutes=options.disorder))
+    append_recently_new_events(readings, table, late, _checkpoint(options), expiry, Trigger(options.interval))
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
@@ -129,9 +131,9 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
 
 
 def _append(spark: SparkSession, options: Namespace) -> None:
-    """Add the topic's unseen events to a silver table that no stream writes."""
+    """Add the topic's unseen events to silver and gold tables that no stream writes."""
     incoming = to_silver(to_bronze(open_topic(spark, options.topic).read()))
-    maintenance.insert_new_events(_layers(spark, options).silver, incoming)
+    maintenance.extend_layers(_layers(spark, options), incoming)
 
 
 def _upsert(spark: SparkSession, options: Namespace) -> None:
@@ -186,8 +188,8 @@ def _live(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Export gold and the latest logged scores as the dashboard's CSV extracts."""
-    runs = latest_comparison(RunLog(spark, options.runs).runs())
+    """Export gold and an experiment's latest scores as the dashboard's CSV extracts."""
+    runs = RunLog(spark, options.runs).latest_runs(options.experiment)
     export_extracts(_layers(spark, options).gold.read(), runs, Extracts(spark, options.extracts))
 
 
@@ -229,7 +231,8 @@ def _checkpoint(options: Namespace) -> str:
 
 
 def _saved_model(spark: SparkSession, options: Namespace) -> PipelineModel:
-    return RunLog(spark, options.runs).load_model(options.experiment, options.model)
+    log = RunLog(spark, options.runs)
+    return log.load_model(options.experiment, options.model) if options.model else log.load_winner(options.experiment)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -244,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("publish", _publish, "source", "topic", "--infer-schema", "--keep-missing", "--rejects")
     add("stream", _stream, "topic", "layers", "--format", *_PACE, "--preview")
-    add("deduplicate", _deduplicate, "topic", "output", "--memory", *_PACE)
+    add("deduplicate", _deduplicate, "topic", "output", "--memory", "--disorder", "--late", *_PACE)
     add("monitor", _monitor, "topic", "output", *_PACE)
     add("trend", _trend, "layers", "output", "--format", "--interval")
     add("latest", _latest, "layers", "output", "--format", "--interval")
@@ -258,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     add("score", _score, "table", "runs", "output", "--format", "--experiment", "--model")
     add("score-stream", _score_stream, "topic", "runs", "output", "--experiment", "--model", *_PACE)
     add("live", _live, "topic", "layers", "runs", "--format", "--experiment")
-    add("export", _export, "layers", "runs", "extracts", "--format")
+    add("export", _export, "layers", "runs", "extracts", "--format", "--experiment")
     add("dashboard", _dashboard, "extracts", "output", "--year-from", "--year-to", "--countries")
     add("run-all", _run_all, "source", "output", "--infer-schema", "--experiment")
     add("query", _query, "name", "data_dir", "--output")

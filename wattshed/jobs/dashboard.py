@@ -8,7 +8,7 @@ from wattshed.jobs.report import RATIO_BINS
 from wattshed.operators.distributions import Distribution
 from wattshed.operators.joins import with_totals
 from wattshed.operators.keyed import identified
-from wattshed.operators.scores import ERROR_METRICS, leaderboard, long_form
+from wattshed.operators.scores import ERROR_METRICS, long_form, rank_comparison
 from wattshed.operators.selection import Selection, filter_options, income_points, intensity_series
 from wattshed.runtime import run_together
 from wattshed.sources.extracts import Extracts
@@ -35,7 +35,7 @@ def refresh_dashboard(extracts: Extracts, selection: Selection, output_root: str
         "filter_options": lambda: filter_options(gold.fillna(_EMPTY_NAME)),
         "rows": lambda: selection.apply(gold).fillna(_EMPTY_NAME),
         "error_metrics": lambda: long_form(scores, ["model_name"], ERROR_METRICS),
-        "leaderboard": lambda: leaderboard(scores.select("model_name", "r2"), [], "model_name"),
+        "leaderboard": lambda: rank_comparison(scores.select("model_name", "r2", "line"), "line").drop("line"),
     }
     stored = replace_tables(extracts.spark, output_root, from_extracts)
     rows = stored["rows"]

@@ -27,6 +27,18 @@ def insert_new_events(silver: Table, incoming: DataFrame) -> None:
         silver.append(unseen(events, stored, EVENT_KEY))
 
 
+def extend_layers(layers: Layers, incoming: DataFrame) -> None:
+    """Append the incoming events that silver lacks, and then the rows of silver that gold lacks.
+
+    Gold is compared with silver rather than given the same rows, so it also catches up after a failed run.
+    """
+    insert_new_events(layers.silver, incoming)
+    gold = to_gold(layers.silver.read())
+    if layers.gold.exists():
+        gold = gold.join(layers.gold.read(required=["message_id"]).select("message_id"), "message_id", "left_anti")
+    layers.gold.append(gold)
+
+
 def upsert_panel(panel: Table, silver: DataFrame) -> DataFrame:
     """Merge the latest readings into the stored panel, which stays readable until the merge is whole."""
     return panel.replace(merge_readings(panel.read(required=(*COUNTRY_YEAR, *PANEL_MEASURES)), silver))

@@ -25,6 +25,12 @@ def leaderboard(runs: DataFrame, by: Sequence[str], tie_break: str) -> DataFrame
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 
+def rank_comparison(runs: DataFrame, tie_break: str) -> DataFrame:
+    """The leaderboard of the few runs of a single comparison."""
+    position = F.row_number().over(Window.orderBy(F.desc_nulls_last("r2"), tie_break))
+    return runs.withColumn("r2", finite("r2")).withColumn("position", position)
+
+
 def winners(runs: DataFrame) -> DataFrame:
     """The run with the highest finite R2 of each comparison, and its lead. The earlier run wins a tie."""
     best_first = [F.desc("r2"), "run_id"]

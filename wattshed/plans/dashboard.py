@@ -1,6 +1,7 @@
 """Queries behind the dashboard's filters and charts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattshed.jobs.dashboard import export_extracts, refresh_dashboard, renewable_histograms
 from wattshed.operators.joins import with_totals
@@ -17,7 +18,7 @@ from wattshed.operators.selection import (
 from wattshed.plans import inputs
 from wattshed.schema import COUNTRY_YEAR, GOLD_FEATURES, TARGET
 from wattshed.sources.dataset import load
-from wattshed.sources.extracts import Extracts
+from wattshed.sources.extracts import Extracts, profile_extract
 from wattshed.sources.scratch import scratch_folder
 
 
@@ -26,6 +27,18 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(spark, data_dir).read_gold()
 
 
+def extracts_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both extracts twice to their fixed paths, and profile each column as a plain CSV reader finds it."""
+    root = scratch_folder(spark, "extracts")
+    _exported(spark, data_dir, root)
+    extracts = _exported(spark, data_dir, root)
+    gold, scores = (
+        profile_extract(spark, extracts.path(name)).select(F.lit(name).alias("extract_name"), "*")
+        for name in ("gold", "scores")
+    )
+    return gold.union(scores)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dashboard table for the default filters, and return the listing of the selected rows."""
     tables = refresh_dashboard(_exported(spark, data_dir), Selection(), scratch_folder(spark, "dashboard"))
@@ -67,8 +80,8 @@ def country_renewable_histogram(spark: SparkSession, data_dir: str) -> DataFrame
     return renewable_histograms(Selection().apply(inputs.gold(spark, data_dir)))
 
 
-def _exported(spark: SparkSession, data_dir: str) -> Extracts:
-    extracts = Extracts(spark, scratch_folder(spark, "extracts"))
+def _exported(spark: SparkSession, data_dir: str, root: str | None = None) -> Extracts:
+    extracts = Extracts(spark, root or scratch_folder(spark, "extracts"))
     runs = latest_comparison(load(spark, data_dir, "model_scores"))
     export_extracts(inputs.gold(spark, data_dir), runs, extracts)
     return extracts

@@ -9,10 +9,15 @@ from wattshed.operators.quality import implausible_readings, name_variants, rese
 from wattshed.operators.refine import to_gold, to_silver
 from wattshed.operators.statistics import count_rows
 from wattshed.plans import inputs
-from wattshed.runtime import spread
-from wattshed.sources.dataset import load
+from wattshed.sources.dataset import SCHEMAS, load, table_path
 from wattshed.sources.layers import Layers
 from wattshed.sources.scratch import scratch_folder, scratch_table
+from wattshed.sources.tables import Table
+from wattshed.streaming.control import finish, start
+
+# A replay of stored history is cut into files as small as those of a stream that follows the topic.
+_FEWEST_STREAM_FILES = 50
+_STREAM_FILE_ROWS = 500_000
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +59,13 @@ def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_compact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact gold from one mixed file per task, as a stream writes it, and describe each year's files."""
-    gold = scratch_table(spark, "gold")
-    gold.append(to_gold(spread(inputs.silver(spark, data_dir))))
-    return contents_by_year(compact(gold, gold))
+    """Stream gold into many small files, compact those into a table by year, and describe each year's files."""
+    silver = Table(spark, table_path(data_dir, "silver_readings"))
+    rows_per_file = min(inputs.silver(spark, data_dir).count() // _FEWEST_STREAM_FILES + 1, _STREAM_FILE_ROWS)
+    streamed = Table(spark, scratch_folder(spark, "streamed"), options={"maxRecordsPerFile": str(rows_per_file)})
+    gold = to_gold(silver.stream(SCHEMAS["silver_readings"]))
+    finish("gold", start(streamed.sink(gold), scratch_folder(spark, "checkpoint")))
+    return contents_by_year(compact(streamed, scratch_table(spark, "gold")))
 
 
 def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattshed.jobs.training import DEFAULT_EXPERIMENT, train_baseline
 from wattshed.models.run_log import RunLog
@@ -10,15 +12,16 @@ from wattshed.operators.quality import rows_by_layer
 from wattshed.operators.refine import clean_readings, to_bronze
 from wattshed.plans import inputs
 from wattshed.schema import COUNTRY_YEAR, EVENT_KEY
-from wattshed.sources.dataset import load, stored_topic, table_path
+from wattshed.sources.dataset import stored_topic, table_path
 from wattshed.sources.layers import Layers
 from wattshed.sources.scratch import scratch_folder, scratch_table
 from wattshed.sources.tables import Table
 from wattshed.sources.topics import MESSAGE_SCHEMA
 from wattshed.streaming import summaries
-from wattshed.streaming.control import DRAIN, ONE_BATCH
+from wattshed.streaming.control import DRAIN, ONE_BATCH, finish, start, state_settings
 from wattshed.streaming.deduplication import append_new_events, append_recently_new_events
 from wattshed.streaming.medallion import ingest_bronze, run_layers
+from wattshed.streaming.preview import preview_writer
 from wattshed.streaming.refresh import LiveModel
 from wattshed.streaming.replay import in_batches, in_time_order
 from wattshed.streaming.scoring import append_predictions, score_messages
@@ -28,6 +31,11 @@ from wattshed.streaming.upserts import KeyedTable
 BATCHES = 3
 STOP_AND_RESUME = (ONE_BATCH, DRAIN)
 
+_KEPT_READINGS = (
+    "message_id bigint, ingestion_time timestamp_ntz, event_timestamp string, country string, year int, "
+    "event_type string, related_id int, carbon_intensity_elec double"
+)
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every message in bronze as text, stamped with the time at which it was taken in."""
@@ -63,10 +71,21 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's clean readings without the repeats that came within an hour of broker time."""
-    table, checkpoint = _new_output(spark, "events")
-    for messages in in_time_order(load(spark, data_dir, "topic_messages"), "broker_time", BATCHES):
-        append_recently_new_events(clean_readings(to_bronze(messages)), table, checkpoint, memory="1 hour")
-    return table.read()
+    (table, checkpoint), late = _new_output(spark, "events"), scratch_table(spark, "late")
+    for messages in in_time_order(_topic_table(spark, data_dir), MESSAGE_SCHEMA, "broker_time", BATCHES):
+        readings = clean_readings(to_bronze(messages)).select(StructType.fromDDL(_KEPT_READINGS).names)
+        append_recently_new_events(readings, table, late, checkpoint)
+    return table.read_or_empty(_KEPT_READINGS).drop("batch_no").withColumnRenamed("ingestion_time", "broker_time")
+
+
+def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print some new gold rows of each batch of the topic in full, and list every row with its printed line."""
+    record, checkpoint = _new_output(spark, "preview")
+    with _topic_in_batches(spark, data_dir) as messages:
+        with state_settings(spark):
+            query = start(preview_writer(to_gold(to_silver(to_bronze(messages))), record), checkpoint)
+        finish("preview", query)
+    return record.read().select(F.col("batch_no").cast("bigint"), "message_id", *EVENT_KEY, "printed_line")
 
 
 def stream_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +140,11 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topic_in_batches(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> AbstractContextManager[DataFrame]:
-    return in_batches(Table(spark, table_path(data_dir, "topic_messages")), MESSAGE_SCHEMA, batches)
+    return in_batches(_topic_table(spark, data_dir), MESSAGE_SCHEMA, batches)
+
+
+def _topic_table(spark: SparkSession, data_dir: str) -> Table:
+    return Table(spark, table_path(data_dir, "topic_messages"))
 
 
 def _readings_in_batches(spark: SparkSession, data_dir: str, columns: list[str]) -> AbstractContextManager[DataFrame]:

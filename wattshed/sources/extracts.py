@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.errors import MissingInputError
 from wattshed.functions.clock import as_utc
+from wattshed.functions.numbers import finite
 from wattshed.schema import ROW_IDS
 from wattshed.sources import files
 from wattshed.sources.source_csv import CSV_QUOTING
 from wattshed.sources.tables import Table
 
+EXTRACT_NAMES = {"gold": "gold_dashboard.csv", "scores": "model_results.csv"}
+
 # The header of the scores extract, by the run log's column names.
 SCORE_HEADER = {"model_name": "Model", "rmse": "RMSE", "mae": "MAE", "r2": "R2"}
 
@@ -40,9 +44,11 @@ _LOSSLESS_CSV = {
 
 @dataclass(frozen=True)
 class Extracts:
-    """Gold in ``<root>/gold`` and the model scores in ``<root>/scores``, as CSV files with a header.
+    """Gold in ``<root>/gold_dashboard.csv`` and the model scores in ``<root>/model_results.csv``.
 
-    Everything comes back as it was written, except that empty text comes back as null. Times are UTC.
+    Each is a folder of ordinary CSV files with a header, ``part-00000.csv`` and so on. An export gives the same
+    files new content, so no old copies pile up; files that it does not need keep only the header. Everything
+    comes back as it was written, except that empty text comes back as null. Times are UTC.
     """
 
     spark: SparkSession
@@ -52,26 +58,76 @@ class Extracts:
         """Replace the gold extract."""
         if dict(gold.dtypes)["ingestion_time"] == "timestamp":
             gold = gold.withColumn("ingestion_time", as_utc(F.col("ingestion_time")))
-        self.table("gold").replace(gold)
+        self._publish("gold", gold)
 
     def write_scores(self, runs: DataFrame) -> None:
-        """Replace the scores extract with one line per run, in as few files as their size allows."""
-        lines = runs.select(*SCORE_HEADER).toDF(*SCORE_HEADER.values())
-        self.table("scores").replace(lines.hint("rebalance"))
+        """Replace the scores extract with the few runs of one comparison, in the order in which they ran."""
+        in_order = runs.repartition(1).sortWithinPartitions("run_id" if "run_id" in runs.columns else "position")
+        self._publish("scores", in_order.select(*SCORE_HEADER).toDF(*SCORE_HEADER.values()))
 
     def read_gold(self) -> DataFrame:
         """The gold extract with its types."""
         return self._read("gold")
 
     def read_scores(self) -> DataFrame:
-        """The scores extract, under the run log's column names."""
-        return self._read("scores").toDF(*SCORE_HEADER)
-
-    def table(self, name: str) -> Table:
-        """The files of the extract ``name``."""
-        return Table(self.spark, files.join(self.root, name), "csv", _LOSSLESS_CSV)
+        """The scores extract under the run log's column names, with a ``line`` that rises through the file."""
+        return self._read("scores").toDF(*SCORE_HEADER).withColumn("line", F.monotonically_increasing_id())
+
+    def path(self, name: str) -> str:
+        """Where the extract ``gold`` or ``scores`` lies."""
+        return files.join(self.root, EXTRACT_NAMES[name])
+
+    def _publish(self, name: str, rows: DataFrame) -> None:
+        """Write all rows aside first, so that a failed job changes nothing, and then put the files in place."""
+        folder = self.path(name)
+        with files.staging_folder(self.spark, self.root) as staging:
+            rows.write.options(**_LOSSLESS_CSV).csv(staging, mode="append")
+            written = _part_names(self.spark, staging)
+            files.write_text(self.spark, self._notice(name), f"{folder} is being replaced.\n")
+            files.make_folder(self.spark, folder)
+            for number in range(max(len(written), len(_part_names(self.spark, folder)))):
+                part = files.join(folder, f"part-{number:05d}.csv")
+                if number < len(written):
+                    files.move(self.spark, files.join(staging, written[number]), part)
+                else:
+                    files.write_text(self.spark, part, ",".join(rows.columns) + "\n")
+            files.write_text(self.spark, self._notice(name), "")
+
+    def _notice(self, name: str) -> str:
+        """A file that is empty whenever the extract is whole."""
+        return files.join(self.root, f"_{name}.notice")
 
     def _read(self, name: str) -> DataFrame:
         """Types follow from the header. Inferring them would take a pass and make country "0" a number."""
-        table = self.table(name)
+        notice = self._notice(name)
+        if files.exists(self.spark, notice) and files.total_bytes(self.spark, notice):
+            raise MissingInputError(f"The last export of {self.path(name)} has not finished. Export it again.")
+        table = Table(self.spark, self.path(name), "csv", _LOSSLESS_CSV)
         return table.read(", ".join(f"`{column}` {_TYPES.get(column, 'double')}" for column in table.read().columns))
+
+
+def profile_extract(spark: SparkSession, path: str) -> DataFrame:
+    """What a plain CSV reader that knows only the path finds in each column of an extract, from one scan."""
+    cells = spark.read.csv(path, header=True, multiLine=True, escape='"', lineSep="\n")
+
+    def profile(position: int, name: str) -> Column:
+        kind = _TYPES.get(name, "double")
+        is_number = kind in ("int", "bigint", "double")
+        number = finite(F.col(name).try_cast("double")) if is_number else F.lit(None).cast("double")
+        text_length = F.zeroifnull(F.sum(F.length(name))) if kind == "string" else F.lit(None)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.count("*").alias("row_count"),
+            (F.count(number) if is_number else F.count_if(F.col(name) != "")).alias("filled_cells"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+            text_length.cast("bigint").alias("text_length"),
+        )
+
+    profiles = F.array(*(profile(position, name) for position, name in enumerate(cells.columns, start=1)))
+    return cells.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+
+def _part_names(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(name for name in files.list_names(spark, folder) if name.startswith("part-"))

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -61,6 +65,42 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(target, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there already."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give what this run has staged its final name. A file thereby becomes the new content of that name."""
+    file_system, target = _resolve(spark, destination)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(source), target, options)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` that Spark's readers skip, and that lasts only for the block."""
+    folder = OwnFolder(spark, join(parent, f"_staging-{uuid.uuid4().hex}"))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 class OwnFolder:
     """A folder that this process has just made. Nothing else is ever removed by the library."""
 

@@ -15,10 +15,16 @@ from wattshed.sources import files
 _SNAPSHOTS = "_snapshots"
 _COMMITTED = "_COMMITTED"
 _STREAM_LOG = "_spark_metadata"
+_DELTA_LOG = "_delta_log"
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most stored bytes that a stream takes in one batch."""
+    return planned_cores(spark) * _BATCH_BYTES_PER_CORE
+
+
 @dataclass
 class Table:
     """A folder of files in one format: plain, appended to by a stream, or kept as snapshots.
@@ -43,7 +49,8 @@ class Table:
         for number in sorted(self._snapshot_numbers(), reverse=True):
             if files.exists(self.spark, files.join(self._snapshot_path(number), _COMMITTED)):
                 return self._snapshot_path(number)
-        return self.path if files.holds_data(self.spark, self.path) or self._is_stream_sink() else None
+        has_log = self._is_stream_sink() or files.exists(self.spark, files.join(self.path, _DELTA_LOG))
+        return self.path if has_log or files.holds_data(self.spark, self.path) else None
 
     def exists(self) -> bool:
         """Whether the table has been written, even with no rows."""
@@ -69,22 +76,21 @@ class Table:
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] = lambda written: None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored.
 
         ``check`` sees the new rows before any reader does, and may raise to call the change off.
         """
         if self.format == "delta":
-            check(rows)
-            self._writer(rows, partition_by).option("overwriteSchema", "true").save(self.path, mode="overwrite")
-            return self.read()
+            return self._replace_version(rows, partition_by, check)
         if self._is_stream_sink():
             raise TableWriteError(f"A stream appends to {self.path}; a snapshot would hide its later rows.")
         snapshot = files.OwnFolder(self.spark, self._snapshot_path(max(self._snapshot_numbers(), default=0) + 1))
         self._writer(rows, partition_by).save(snapshot.path, mode="append")
         written = self._load(snapshot.path, rows.schema)
-        check(written)
+        if check:
+            check(written)
         files.create_marker(self.spark, files.join(snapshot.path, _COMMITTED))
         self._own_snapshots.append(snapshot)
         if self.keep_snapshots and len(self._own_snapshots) > self.keep_snapshots:
@@ -100,6 +106,14 @@ class Table:
         # By default all jobs stage their files in one folder, so this one would also commit those of a killed one.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(location, mode="append")
 
+    def append_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a stream's batch as the partition ``batch_no``, whole or not at all, and only the first time."""
+        partition = files.join(self.path, f"batch_no={batch_no}")
+        if not files.exists(self.spark, partition):
+            with files.staging_folder(self.spark, self.path) as staging:
+                self._writer(rows, ()).save(files.join(staging, "rows"))
+                files.move(self.spark, files.join(staging, "rows"), partition)
+
     def stream(self, schema: StructType | str | None = None, files_per_batch: int | None = None) -> DataFrame:
         """All rows of an append-only table as a stream, from the first one on.
 
@@ -110,7 +124,7 @@ class Table:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", planned_cores(self.spark) * _BATCH_BYTES_PER_CORE)
+            reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
         if self.format == "delta":
             return reader.load(self.path)
         reader = reader.schema(schema or self.read().schema)
@@ -122,6 +136,16 @@ class Table:
             raise TableWriteError(f"A batch job wrote {self.path}; a stream cannot continue its files.")
         return rows.writeStream.format(self.format).options(**self.options, path=self.path)
 
+    def _replace_version(
+        self, rows: DataFrame, partition_by: Sequence[str], check: Callable[[DataFrame], None] | None
+    ) -> DataFrame:
+        """Delta publishes as it writes, so rows that are to be checked are first written beside the table."""
+        with files.staging_folder(self.spark, self.path) as staging:
+            if check:
+                rows = Table(self.spark, staging).replace(rows, partition_by, check)
+            self._writer(rows, partition_by).option("overwriteSchema", "true").save(self.path, mode="overwrite")
+        return self.read()
+
     def _load(self, location: str, schema: StructType | str | None) -> DataFrame:
         declared = None if self.format == "delta" else schema
         return self.spark.read.load(location, self.format, declared, **self.options)

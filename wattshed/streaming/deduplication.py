@@ -1,17 +1,32 @@
 """Dropping repeated events from a stream, with a memory that is either endless or bounded."""
 
-import logging
+from contextlib import ExitStack
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import epoch_micros
-from wattshed.operators.keyed import drop_nearby_repeats, first_to_arrive
+from wattshed.operators.joins import with_group_summary, with_totals
+from wattshed.operators.keyed import first_to_arrive, last_per_key
+from wattshed.operators.ranking import top_per_group
 from wattshed.schema import EVENT_KEY
+from wattshed.sources import files
+from wattshed.sources.scratch import materialized
 from wattshed.sources.tables import Table
 from wattshed.streaming.control import DRAIN, Trigger, finish, start, state_settings
 
-_log = logging.getLogger(__name__)
+# The readings of one event that are judged at a time. Spark picks up to 1,000 of them before it shuffles.
+_READINGS_PER_PASS = 1000
+
+
+@dataclass(frozen=True)
+class Expiry:
+    """How long a kept reading hides its repeats, and how far a batch may reach back before the one before it."""
+
+    memory: timedelta = timedelta(hours=1)
+    disorder: timedelta = timedelta(minutes=10)
 
 
 def append_new_events(readings: DataFrame, table: Table, checkpoint: str, trigger: Trigger = DRAIN) -> None:
@@ -22,20 +37,59 @@ def append_new_events(readings: DataFrame, table: Table, checkpoint: str, trigge
 
 
 def append_recently_new_events(
-    readings: DataFrame, table: Table, checkpoint: str, memory: str, trigger: Trigger = DRAIN
+    readings: DataFrame, table: Table, late: Table, checkpoint: str, expiry: Expiry = Expiry(), trigger: Trigger = DRAIN
 ) -> None:
-    """Append the first reading of each event, remembering its key for ``memory``, such as ``"1 hour"``.
+    """Append each reading that comes more than ``expiry.memory`` after the last kept one of its event.
 
-    State stays bounded, at the price that a much later repeat may pass again. Time is the reading's
-    ``ingestion_time``, which should be the broker's. Senders' clocks would not do: one message dated
-    ahead would expire every key, and a first delivery that was sent long ago would be lost as late.
+    Readings count in the order of their ``ingestion_time``, which should be the broker's, and then of their id,
+    however much time a batch spans. Senders' clocks would not do: one message dated ahead would expire every key.
+    A reading that lies more than ``expiry.disorder`` before what earlier batches kept goes to ``late`` unjudged.
+    The state is a table in the checkpoint, which holds only the events that can still hide a reading.
     """
-    thinned = drop_nearby_repeats(readings, EVENT_KEY)
-    clocked = thinned.withColumn("clock", F.timestamp_micros(epoch_micros(F.col("ingestion_time"))))
-    fresh = clocked.withWatermark("clock", memory).dropDuplicatesWithinWatermark(EVENT_KEY).drop("clock")
-    with state_settings(table.spark):
-        query = start(table.sink(fresh), checkpoint, trigger)
-    finish("deduplication", query)
-    late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if late:
-        _log.warning("%d readings came more than %s out of broker order and were not written.", late, memory)
+    remembered = Table(table.spark, files.join(checkpoint, "remembered"), keep_snapshots=2)
+    time, state = F.col("ingestion_time"), [*EVENT_KEY, "ingestion_time"]
+    reach = (F.max(time) - expiry.disorder).alias("_reach")
+
+    def judge(batch: DataFrame, batch_no: int) -> None:
+        with ExitStack() as scratch:
+            known = remembered.read_or_empty(batch.select(state).schema.toDDL())
+            arrived = with_totals(scratch.enter_context(materialized(batch, "arrived")), known.agg(reach))
+            is_late = F.coalesce(time < F.col("_reach"), time.isNull())
+            late.append_batch(arrived.where(is_late).drop("_reach"), batch_no)
+            kept = _spaced_out(arrived.where(~is_late).drop("_reach"), known, expiry.memory, scratch)
+            table.append_batch(kept, batch_no)
+            # This comes last, so a batch that is replayed after a failure is judged against the same state.
+            latest = last_per_key(known.union(kept.select(state)), EVENT_KEY, ["ingestion_time"])
+            unexpired = with_totals(latest, latest.agg(reach)).where(time + expiry.memory >= F.col("_reach"))
+            remembered.replace(unexpired.select(state))
+
+    finish("deduplication", start(readings.writeStream.foreachBatch(judge), checkpoint, trigger))
+
+
+def _spaced_out(readings: DataFrame, known: DataFrame, memory: timedelta, scratch: ExitStack) -> DataFrame:
+    """The readings to keep, given when each ``known`` event was last kept.
+
+    Each choice depends on the one before. A pass therefore walks through the earliest readings of every event,
+    and the few events that have more go into another pass, from the end of their last kept reading's memory.
+    """
+
+    def keep_if_due(kept: Column, reading: Column) -> Column:
+        is_due = reading["ingestion_time"] > F.element_at(kept, -1)["ingestion_time"] + memory
+        return F.when(is_due, F.array_append(kept, reading)).otherwise(kept)
+
+    fresh = readings.withColumn("_is_new", F.lit(True))
+    order = ["_is_new", "ingestion_time", "message_id"]
+    walk = F.sort_array(F.collect_list(F.struct("position", *fresh.columns)))
+    waiting, passes = fresh.unionByName(known, allowMissingColumns=True), []
+    while True:
+        events = top_per_group(waiting, EVENT_KEY, order, _READINGS_PER_PASS).groupBy(*EVENT_KEY)
+        judged = events.agg(
+            F.aggregate(walk, F.slice(walk, 1, 1), keep_if_due).alias("kept"), F.count("*").alias("group_rows")
+        )
+        passes.append(scratch.enter_context(materialized(judged, "judged")))
+        unfinished = passes[-1].where(F.col("group_rows") == _READINGS_PER_PASS)
+        if unfinished.isEmpty():
+            return reduce(DataFrame.union, passes).select(F.inline("kept")).where("_is_new").select(readings.columns)
+        hidden_until = (F.element_at("kept", -1)["ingestion_time"] + memory).alias("_until")
+        waiting = with_group_summary(fresh, unfinished.select(*EVENT_KEY, "group_rows", hidden_until), EVENT_KEY)
+        waiting = waiting.where(F.col("ingestion_time") > F.col("_until"))

@@ -12,6 +12,7 @@ from wattshed.operators.refine import to_bronze, to_gold, to_silver
 from wattshed.sources import files
 from wattshed.sources.layers import Layers
 from wattshed.streaming.control import DRAIN, Trigger, await_any, finish, start, state_settings
+from wattshed.streaming.preview import preview_writer
 
 
 def run_layers(messages: DataFrame, layers: Layers, trigger: Trigger = DRAIN, preview: bool = False) -> None:
@@ -49,7 +50,7 @@ def _writers(messages: DataFrame, layers: Layers, preview: bool) -> Iterator[tup
     gold = to_gold(layers.silver.stream(silver.schema))
     yield _layer_writer(layers, "gold", gold)
     if preview:
-        yield "preview", layers.gold.stream(gold.schema).writeStream.format("console").option("truncate", False)
+        yield "preview", preview_writer(layers.gold.stream(gold.schema))
 
 
 def _layer_writer(layers: Layers, name: str, rows: DataFrame) -> tuple[str, DataStreamWriter]:

@@ -3,15 +3,14 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattshed.functions.clock import epoch_micros, from_epoch_micros
+from wattshed.sources import files
 from wattshed.sources.scratch import temporary_folder
-from wattshed.sources.tables import Table
+from wattshed.sources.tables import Table, batch_bytes
 
 # Files are not made smaller than this merely to give every core one.
 _SMALL_FILE_ROWS = 5000
@@ -19,42 +18,42 @@ _SMALL_FILE_ROWS = 5000
 
 @contextmanager
 def in_batches(table: Table, schema: StructType | str, batches: int) -> Iterator[DataFrame]:
-    """A whole table as a stream of about ``batches`` batches, in no particular order.
+    """A whole table as a stream of about ``batches`` batches, or more if those would be too large, in no order.
 
     Its files are read where they lie. Only a table with fewer files than batches is first cut into more.
     """
-    rows = table.read(schema)
+    spark, rows = table.spark, table.read(schema)
+    batches = _bounded_batches(table, batches)
     stored_files = len(rows.inputFiles())
     if stored_files >= batches:
-        yield table.stream(schema, math.ceil(stored_files / batches))
+        yield table.stream(schema, stored_files // batches)
         return
-    with _staging_table(table.spark, rows.count(), batches) as pieces:
+    per_batch = math.ceil(rows.count() / batches)
+    per_file = max(math.ceil(per_batch / spark.sparkContext.defaultParallelism), min(per_batch, _SMALL_FILE_ROWS))
+    with temporary_folder(spark, "replay") as folder:
+        pieces = Table(spark, folder, options={"maxRecordsPerFile": str(per_file)})
         pieces.append(rows)
         yield pieces.stream(schema, math.ceil(len(pieces.read(schema).inputFiles()) / batches))
 
 
-def in_time_order(rows: DataFrame, time_column: str, deliveries: int) -> Iterator[DataFrame]:
-    """Deliver all ``rows`` in equal spans of their time, yielding their stream after each delivery.
+def in_time_order(table: Table, schema: StructType | str, time_column: str, deliveries: int) -> Iterator[DataFrame]:
+    """Deliver a whole table in parts of equal volume and rising time, yielding its stream after each delivery.
 
-    A job with a watermark needs this, since files in their stored order would make old rows look late.
+    A job that expires state needs this, since files in their stored order would make old rows look late. One
+    range shuffle lays all parts out; there are more than ``deliveries`` if those would be too large for a batch.
     The caller works off each delivery before it asks for the next. Rows without a time come first.
     """
-    time = F.col(time_column)
-    bounds = (F.zeroifnull(epoch_micros(bound)) for bound in (F.min(time), F.max(time)))
-    count, first, last = rows.agg(F.count("*"), *bounds).first()
-    ends = sorted({first + (last - first) * number // deliveries for number in range(1, deliveries + 1)})
-    with _staging_table(rows.sparkSession, count, deliveries) as inbox:
-        for start, end in pairwise([first - 1, *ends]):
-            # Plain comparisons reach the scan, which then skips the files of other spans.
-            in_span = (time > from_epoch_micros(F.lit(start))) & (time <= from_epoch_micros(F.lit(end)))
-            inbox.append(rows.where((in_span | time.isNull()) if start < first else in_span))
-            yield inbox.stream(rows.schema)
-
-
-@contextmanager
-def _staging_table(spark: SparkSession, rows: int, batches: int) -> Iterator[Table]:
-    """A temporary table whose files are small enough for each batch to keep all cores busy."""
-    per_batch = math.ceil(rows / batches)
-    per_file = max(math.ceil(per_batch / spark.sparkContext.defaultParallelism), min(per_batch, _SMALL_FILE_ROWS))
-    with temporary_folder(spark, "replay") as folder:
-        yield Table(spark, folder, options={"maxRecordsPerFile": str(per_file)})
+    spark, deliveries = table.spark, _bounded_batches(table, deliveries)
+    files_each = spark.sparkContext.defaultParallelism
+    with temporary_folder(spark, "replay") as waiting, temporary_folder(spark, "inbox") as inbox:
+        ordered = table.read(schema).repartitionByRange(deliveries * files_each, time_column)
+        numbered = ordered.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
+        numbered.write.parquet(waiting, mode="append", partitionBy="delivery")
+        for number in range(deliveries):
+            if files.exists(spark, part := files.join(waiting, f"delivery={number}")):
+                files.move(spark, part, files.join(inbox, str(number)))
+                yield spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+
+
+def _bounded_batches(table: Table, batches: int) -> int:
+    return max(batches, math.ceil(files.total_bytes(table.spark, table.location()) / batch_bytes(table.spark)))

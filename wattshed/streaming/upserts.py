@@ -18,12 +18,15 @@ class KeyedTable:
 
     A batch writes only its own rows. The snapshot is rewritten once the changes have grown to its size, so
     the total work follows the volume of changes rather than the table's size times the number of batches.
+
+    The snapshot alone may be out of date, so it lies in ``_keyed``, where other readers find no table and fail.
+    For those, store what ``read`` returns.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
         self.keys = keys
-        self._snapshot = Table(spark, path, keep_snapshots=_KEPT_SNAPSHOTS)
+        self._snapshot = Table(spark, files.join(path, "_keyed"), keep_snapshots=_KEPT_SNAPSHOTS)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -44,7 +47,7 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, which other tools can read as plain Parquet."""
+        """Fold the changes into a new snapshot."""
         self._snapshot.replace(self.read())
 
     def _parts(self) -> tuple[Table, Table]:
