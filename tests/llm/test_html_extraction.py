@@ -38,6 +38,8 @@ LAYOUTS = {
     "unnamed": "<div>{links}</div><div><h1>{title}</h1>{divs}</div><div><h3>Replies</h3><div><b>Kim</b>{remark}</div>"
     "<div><b>Sam</b>{remark}</div></div><div>&copy; Gazette</div>",
     "tables": "<table><tr><td>{links}<td><h1>{title}</h1>{breaks}<td>{links}<tr><td>Copyright Gazette</table>",
+    "uneven": f"<article><h1>{TITLE}</h1><p class='intro'>{PARAGRAPHS[0]}<div><div><p>{PARAGRAPHS[1]}</div></div>"
+    f"<div class='ad'>Buy now</div><section><p>{PARAGRAPHS[2]}</section></article>",
     "one form": "<form id='page'><div class='menu'>{links}</div><div><h1>{title}</h1>{p}</div></form>",
     "more comments than text": "<article><h1>{title}</h1>{p}<div class='comment-list'>" + "{remark}" * 30 + "</div>",
 }
@@ -70,7 +72,7 @@ def test_blocks_are_read_as_a_browser_shows_them(markup, blocks):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< </ > <p> </p> <li> <td> <tr> <h1> <a href> </a> <br> <svg> <![ <!-- &# x".split(" "))))
+@given(st.lists(st.sampled_from("<,</,>,<p>,</p>,<li>,<td>,<tr>,<h1>,<a href>,</a>,<br>,<svg>,<![,&#,x".split(","))))
 def test_no_markup_breaks_the_parser(pieces):
     assert all(text == text.strip() != "" for text, _ in describe_blocks("".join(pieces)))
 

@@ -34,8 +34,10 @@ PART_NAMES = {
     "content": "article content main post entry story text prose body",
 }
 _PART_OF = {word: part for part, words in PART_NAMES.items() for word in words.split()}
+_ARTICLE = {"in=article", "name=content"}
 _HEADER = {"in=header", "name=header"}
 _NEUTRAL = {"in=article", "in=main", "in=blockquote", "in=figure", "name=content", "inner_header"}
+_SENTENCE_CHARACTERS = 60
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 _STOCK_PHRASE = re.compile("©|copyright|rights reserved|cookie|subscribe|sign up|log in|advertis|sponsored|comments")
@@ -43,7 +45,10 @@ _STOCK_PHRASE = re.compile("©|copyright|rights reserved|cookie|subscribe|sign u
 
 @dataclass(eq=False)
 class _Element:
-    """An element, which holds the page's blocks from ``first`` to before ``end``."""
+    """An element, which holds the page's blocks from ``first`` to before ``end``.
+
+    Elements have the same ``path`` if they and all their ancestors have the same tags and classes.
+    """
 
     tag: str
     parent: "_Element | None"
@@ -52,6 +57,7 @@ class _Element:
     is_unseen: bool = False
     in_link: bool = False
     end: int = 0
+    path: int = 0
     block: "_Element | None" = None
     container: "_Element | None" = None
 
@@ -70,7 +76,7 @@ class _Parser(HTMLParser):
         root = _Element("html", None, frozenset(), 0)
         root.block = root.container = root
         self.elements, self.blocks, self.title = [root], [], ""
-        self._current, self._open, self._pieces = root, Counter(), []
+        self._current, self._open, self._pieces, self._paths = root, Counter(), [], {}
 
     def handle_starttag(self, tag, attributes):
         if tag == "br" and (not self._pieces or self._pieces[-1][0] is not None):
@@ -87,6 +93,7 @@ class _Parser(HTMLParser):
             element.is_unseen = parent.is_unseen or bool(hidden) and tag not in ("html", "body")
             element.in_link = parent.in_link or tag == "a" and "href" in named
             element.block = element if tag in _BLOCKS else parent.block
+            element.path = self._paths.setdefault((parent.block.path, tag, named.get("class")), len(self._paths) + 1)
             self.elements.append(element)
             self._open[tag] += 1
 
@@ -147,18 +154,17 @@ def describe_blocks(html: str) -> list[tuple[str, list[str]]]:
     prose = [0, *accumulate(len(block.text) - block.linked for block in blocks)]
     headline = _find_headline(blocks, " ".join(page.title.split()))
     _inherit(page.elements, headline, prose)
-    sizes = Counter()
-    for block in blocks:
-        sizes[block.element.container] += (len(block.text) - block.linked) * ("marked" not in block.element.marks)
-    densest = max(sizes, key=sizes.get)
-    section = densest if headline is None else blocks[headline].element.container
-    while section.parent and section.end <= densest.first:
+    section = page.elements[0] if headline is None else _section_of(blocks, headline, prose)
+    densest, body_path = _find_body(blocks, section)
+    while section.parent and not section.first <= densest.first < section.end:
         section = section.parent
+    siblings = Counter((element.parent, element.path) for element in page.elements if element.container is element)
     has_article = any("in=article" in block.element.marks and "marked" not in block.element.marks for block in blocks)
 
     described = []
     for place, (text, linked, element) in enumerate(blocks):
         words, links = min((text.count(" ") + 1).bit_length(), 6), min(4 * linked // len(text), 3)
+        is_text_tag = element.block.tag in _TEXT_BLOCKS
         density = "own" if element.container is densest else _side(place, densest.first, densest.end)
         features = [
             *sorted(element.marks),
@@ -168,8 +174,13 @@ def describe_blocks(html: str) -> list[tuple[str, list[str]]]:
             f"full_stop={text[-1] in '.!?'}",
             f"densest={density}",
             f"densest={density},section={_side(place, section.first, section.end)},linked={links > 1}",
+            f"densest={density},like_body={element.block.path == body_path},text_tag={is_text_tag}",
+            f"densest={density},repeated={siblings[element.container.parent, element.container.path] > 1}",
+            f"like_container={element.container.path == densest.path}",
             f"headline={headline is not None and _side(place, headline, headline + 1)}",
         ]
+        if element.marks & _ARTICLE and "marked" not in element.marks:
+            features.append(f"plain_in_article,text_tag={is_text_tag}")
         if has_article and "in=article" not in element.marks:
             features.append("outside_article")
         if words < 6 and _STOCK_PHRASE.search(text.lower()):
@@ -196,6 +207,25 @@ def _find_headline(blocks: list[_Block], title: str) -> int | None:
     return max(headings, key=headings.get, default=None)
 
 
+def _section_of(blocks: list[_Block], headline: int, prose: list[int]) -> _Element:
+    """The smallest element that holds the headline and a sentence or more after it."""
+    section = blocks[headline].element.container
+    while section.parent and prose[section.end] - prose[headline + 1] < _SENTENCE_CHARACTERS:
+        section = section.parent
+    return section
+
+
+def _find_body(blocks: list[_Block], section: _Element) -> tuple[_Element, int]:
+    """The container with the most plain text, that in the headline's section counting more, and its usual path."""
+    sizes, paths = Counter(), Counter()
+    for place, (text, linked, element) in enumerate(blocks):
+        weight = 0 if "marked" in element.marks else 8 if section.first <= place < section.end else 1
+        sizes[element.container] += weight * (len(text) - linked)
+        paths[element.container, element.block.path] += weight * (len(text) - linked)
+    densest = max(sizes, key=sizes.get)
+    return max((key for key in paths if key[0] is densest), key=paths.get)
+
+
 def _inherit(elements: list[_Element], headline: int | None, prose: list[int]) -> None:
     """Hand marks down the tree, and find each element's container: its nearest ancestor that groups blocks.
 

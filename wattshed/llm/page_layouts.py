@@ -1,7 +1,7 @@
 """Labelled pages for training the main-text model where nobody has labelled any by hand.
 
 An article of filler text is set in a random layout, so its blocks are known. Layouts name their parts by HTML5
-elements, by class and id, or not at all, and differ in which parts they have and where these stand.
+elements, by telling classes, by codes or not at all, and differ in which parts they have and where these stand.
 """
 
 import random
@@ -31,7 +31,9 @@ def composed_pages(spark: SparkSession, count: int) -> DataFrame:
 class _Layout(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
-        self._naming = self.choice(["elements", "elements", "names", "names", "mixed", "none"])
+        self._naming = self.choice(["elements", "names", "mixed", "none", "none"])
+        self._has_codes = self.random() < 0.5
+        self._wrapped_share = self.choice([0, 0, 0, 1, 0.3 * (self._naming in ("elements", "names"))])
         self._main: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -61,12 +63,12 @@ class _Layout(random.Random):
 
     def _body(self) -> str:
         paragraph = self.choice(["p"] * 5 + ["div"])
-        sections = []
+        inserts, sections = 0.4 if self._naming != "none" else 0.2 * self._has_codes, []
         for _ in range(self.choice([1, 1, 1, 1, 2, 3])):
             blocks = [self._content(paragraph, self._words(3, 120) + self.choice("...!|"))]
             for kind in self.choices(list(_BODY_PARTS), _BODY_PARTS.values(), k=self.choice([0, 1, 2, 3, 5, 8, 12])):
                 if kind == "extra":
-                    blocks.append(self._extras(0.4 * (self._naming != "none"), "advert", "sidebar", "form", "notice"))
+                    blocks.append(self._extras(inserts, "advert", "sidebar", "form", "notice"))
                 elif kind == "list":
                     frame, tag = self.choice([("<ul>{}</ul>", "li")] * 2 + [("<table><tr>{}</tr></table>", "td")])
                     blocks.append(frame.format("".join(self._content(tag, self._words(1, 14)) for _ in range(3))))
@@ -88,7 +90,9 @@ class _Layout(random.Random):
         if tag[0] != "h" and self.random() < 0.15:
             linked = self.randint(1, min(len(words), 6))
             words[:linked] = [f'<a href="/">{" ".join(words[:linked])}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        style = self._sometimes(0.1 * (tag != "div"), ' class="large"')
+        block = f"<{tag}{style}>{' '.join(words)}</{tag}>"
+        return f"<div>{block}</div>" if tag == "p" and self.random() < self._wrapped_share else block
 
     def _extras(self, chance: float, *parts: str) -> str:
         chosen = [part for part in self.sample(parts, len(parts)) if self.random() < chance]
@@ -118,11 +122,11 @@ class _Layout(random.Random):
         return self._part("comments", heading + "".join(comment() for _ in range(self.randint(1, 5))))
 
     def _part(self, part: str, inner: str) -> str:
-        naming = self.choice(["elements", "names"]) if self._naming == "mixed" else self._naming
+        naming = self.choice(["elements", "elements", "names", "none"]) if self._naming == "mixed" else self._naming
         if part == "form" and self.random() < 0.5:
             return f"<form>{inner}</form>"
         if naming == "none" or part == "content" and self.random() < 0.1:
-            return f"<div>{inner}</div>"
+            return f'<div class="x{list(PART_NAMES).index(part) * self._has_codes}">{inner}</div>'
         if naming == "elements" and part in _ELEMENTS:
             return "<{0}>{1}</{0}>".format(_ELEMENTS[part], inner)
         name = self._sometimes(0.1, "post-") + self.choice(PART_NAMES[part].split())
