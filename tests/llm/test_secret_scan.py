@@ -5,6 +5,7 @@ import re
 import string
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,7 +21,8 @@ FRAGMENTS = "PassWord passwd secret ſecret toKen token API_key apikey AKIA =
 
 def by_plain_patterns(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    patterns = {"assign": (f"(?ai){assignment}", 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+    patterns = {"assign": (f"(?ai){assignment}", 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18)}
+    patterns["hex"] = "[0-9a-f]+", 0, 16
     spans = [
         (kind, *found.span(group))
         for kind, (pattern, group, shortest) in patterns.items()
@@ -67,6 +69,14 @@ def test_names_placeholders_and_strings_without_a_sensitive_word_are_not(line):
     assert novel_strings(CODE.format(line)) == []
 
 
+def test_prefixed_tokens_odd_passwords_and_every_line_of_a_private_key_are_novel():
+    draw = random.Random(2)
+    lines = ["".join(draw.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(9)]
+    assert novel_strings("\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])) == lines
+    assert novel_strings(f"use sk-{lines[0]} here") == [f"sk-{lines[0]}"]
+    assert novel_strings("db_pass: 'x#9Lq!v7$Zr@2m'") == ["x#9Lq!v7$Zr@2m"]
+
+
 def test_the_surroundings_and_the_corpus_make_strange_names_familiar(documents):
     line = "key = zyxqvolp_kwarzhuf_blixtomj"
     assert novel_strings(line)
@@ -91,7 +101,16 @@ def test_the_query_lists_and_digests_the_spans(spark, sample_dir, sample_texts):
     def summary(text):
         spans = by_plain_patterns(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        return *(listed.count(kind) for kind in ("assign", "access", "hex")), sha256(listed.encode()).hexdigest(), listed
+        return *map(listed.count, ("assign", "access", "hex")), sha256(listed.encode()).hexdigest(), listed
 
-    result = {row[0]: row[1:6] for row in queries.secret_spans(spark, sample_dir).collect()}
+    rows = queries.secret_spans(spark, sample_dir).collect()
+    result = {row[0]: (*row[1:5], ",".join(re.findall(r"(?:assign|access|hex):[\d:]+", row.spans))) for row in rows}
     assert result == {doc_id: summary(text) for doc_id, text in sample_texts.items()}
+
+
+def test_novelty_alone_finds_the_assigned_secrets_of_a_corpus_and_nothing_else(large_dir):
+    places = {"assign": set(), "novel": set()}
+    for number, text in enumerate(pq.read_table(f"{large_dir}/documents.parquet")["text"].to_pylist()):
+        for kind, start, _ in SCANNER.scan(text):
+            places.get(kind, set()).add((number, start))
+    assert places["novel"] <= places["assign"] and len(places["novel"]) >= 0.95 * len(places["assign"]) > 100

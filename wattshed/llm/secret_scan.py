@@ -8,6 +8,7 @@ identifiers, and is reported if it adds nearly a byte for each character. Scanni
 
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
@@ -48,10 +49,14 @@ _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 _SHORTEST_ASSIGNED = 12
 
-_SENSITIVE_WORDS = ("key", "secret", "token", "passw", "passphrase", "pwd", "auth", "bearer", "credential", "signature")
+# Words that announce a credential, and the prefixes that well-known services give their tokens.
+_SENSITIVE_WORDS = b"access api auth bearer credential key pass private pwd salt secret session signature token".split()
+_TOKEN_PREFIXES = b"aiza eyj gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ rk_ sk- sk_ xox".split()
 # How far after a sensitive word a string may start, and how much text on each side counts as its surroundings.
 _REACH, _SURROUNDINGS = 40, 256
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_CANDIDATE = re.compile(
+    r"""[:=]\x20?["']([^\s"']{12,})["']|(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,}={0,2})""", re.ASCII
+)
 _URL_PASSWORD = re.compile(r"://[^\s:/@]*:([^\s/@]{8,})@")
 _PROSE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
@@ -73,7 +78,8 @@ class SecretScanner:
     def fit(cls, documents: DataFrame, most_words: int = DICTIONARY_WORDS) -> "SecretScanner":
         """Add the words that the most different identifiers of the whole corpus are made of, at least three each."""
         compound = r"\b[A-Za-z][a-z]++(?:_|[A-Z][a-z])\w*+|\b[A-Z]++_\w++"
-        names = documents.select(F.explode(F.regexp_extract_all("text", F.lit(compound), 0)).alias("name")).distinct()
+        identifiers = F.regexp_extract_all(whole_text("text"), F.lit(compound), 0)
+        names = documents.select(F.explode_outer(identifiers).alias("name")).distinct()
         parts = names.select(F.explode(F.regexp_extract_all("name", F.lit("[A-Z]?[a-z]{4,16}|[A-Z]{5,16}"), 0)))
         counts = parts.groupBy(F.lower("col").alias("word")).count().where(F.col("count") >= 3)
         common = counts.orderBy(F.desc("count"), "word").limit(most_words).collect()
@@ -99,17 +105,13 @@ class SecretScanner:
     def scan(self, text: str) -> list[Span]:
         """(kind, start, end) in code points, the end excluded, by start and then in the order of ``KINDS``."""
         lowered = text.encode("ascii", "replace").lower()
-        sensitive = sorted(end for word in _SENSITIVE_WORDS for end in _ends_of(word.encode(), lowered))
+        sensitive = [start + len(word) for word in _SENSITIVE_WORDS for start in _starts_of(word, lowered)]
         assignments = _ASSIGNMENT.finditer(text) if sensitive else ()
         spans = [("assign", *found.span(2)) for found in assignments if len(found[2]) >= _SHORTEST_ASSIGNED]
         spans += [("access", *found.span()) for found in _ACCESS_KEY.finditer(text)]
         spans += [("hex", *found.span()) for found in _HEX.finditer(text)]
-        reported = bytearray(len(text))
-        for _, start, end in spans:
-            reported[start:end] = b"\1" * (end - start)
-        for start, end in _candidates(text, sensitive):
-            if reported.find(0, start, end) >= 0 and self._is_novel(text, start, end):
-                spans.append(("novel", start, end))
+        sensitive += [start for prefix in _TOKEN_PREFIXES for start in _starts_of(prefix, lowered)]
+        spans += [("novel", *span) for span in set(self._novel_spans(text, sorted(sensitive)))]
         return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def redact(self, text: str, marker: str) -> str:
@@ -121,6 +123,23 @@ class SecretScanner:
             reached = max(reached, end)
         return "".join([*parts, text[reached:]])
 
+    def _novel_spans(self, text: str, sensitive: list[int]) -> Iterator[tuple[int, int]]:
+        """Try passwords in URLs, and long strings soon after a sensitive place that are not words of a sentence.
+
+        What directly follows a secret is sensitive too, as the next line of a private key is.
+        """
+        yield from (found.span(1) for found in _URL_PASSWORD.finditer(text) if self._is_novel(text, *found.span(1)))
+        secret_end = -_REACH
+        for found in _CANDIDATE.finditer(text, sensitive[0]) if sensitive else ():
+            start, end = found.span(found.lastindex)
+            place = sensitive[bisect_right(sensitive, start) - 1]
+            if start - place > _REACH and start - secret_end > 2:
+                continue
+            is_assigned = text[max(start - 3, 0) : start].rstrip().endswith(tuple("\"'`=:"))
+            if (is_assigned or not _PROSE_WORD.fullmatch(text, start, end)) and self._is_novel(text, start, end):
+                secret_end = end
+                yield start, end
+
     def _is_novel(self, text: str, start: int, end: int) -> bool:
         # A key is no less secret for being written twice, so its own copies are not among its surroundings.
         candidate, size = text[start:end], end - start
@@ -134,8 +153,8 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     """Add ``secrets``, the spans (``kind``, ``start``, ``end``) in each whole ``text``, replacing such a column.
 
     ``assign`` is a value of 12 or more characters given to a password, secret, token or API key, ``access`` an
-    access key id, ``hex`` 16 or more hexadecimal digits, and ``novel`` an incompressible string that those leave
-    partly uncovered. A null or empty text has none. Every row is scanned on its own, repeats too.
+    access key id, ``hex`` 16 or more hexadecimal digits, and ``novel`` an incompressible string in a sensitive
+    place. Spans may overlap. A null or empty text has none. Every row is scanned on its own, repeats too.
     """
     scan = batched(scanner.scan, "array<struct<kind:string,start:bigint,end:bigint>>")
     return documents.withColumn("secrets", scan(whole_text("text")))
@@ -147,28 +166,13 @@ def redact_secrets(documents: DataFrame, scanner: SecretScanner, marker: str = "
     return documents.withColumn("text", F.when(F.col("text").isNotNull(), redact(whole_text("text"))))
 
 
-def _ends_of(word: bytes, text: bytes) -> Iterator[int]:
+def _starts_of(word: bytes, text: bytes) -> Iterator[int]:
     start = text.find(word)
     while start >= 0:
-        yield start + len(word)
+        yield start
         start = text.find(word, start + 1)
 
 
-def _candidates(text: str, sensitive: list[int]) -> set[tuple[int, int]]:
-    """Passwords in URLs, and long strings soon after a sensitive word, unless they stand as words of a sentence."""
-    spans, reached = {found.span(1) for found in _URL_PASSWORD.finditer(text)}, -_REACH - 1
-    later = iter(sensitive)
-    upcoming = next(later, None)
-    for found in _CANDIDATE.finditer(text, upcoming) if sensitive else ():
-        while upcoming is not None and upcoming <= found.start():
-            reached, upcoming = upcoming, next(later, None)
-        if found.start() - reached <= _REACH:
-            is_assigned = text[reached : found.start()].rstrip().endswith(tuple("\"'`=:"))
-            if is_assigned or not _PROSE_WORD.fullmatch(found[0]):
-                spans.add(found.span())
-    return spans
-
-
 def _train_dictionary(words: list[str]) -> bytes:
     """A dictionary whose content holds the words in the usual spellings, and whose entropy tables expect them."""
     draw = random.Random(0)
