@@ -19,8 +19,8 @@ ENCODER = bpe.Encoder(VOCABULARY)
 
 
 def library_encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return encoding.encode_ordinary
+    parts = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **parts).encode_ordinary
 
 
 EXPECTED = library_encoder(VOCABULARY)
@@ -65,7 +65,7 @@ def test_a_vocabulary_must_cover_every_byte():
 
 
 def test_odd_rows_survive_a_round_trip(documents):
-    rows = [(0, None), (1, ""), (2, "<|endoftext|> é\x00😀"), (2, "<|endoftext|> é\x00😀"), (None, "xy" * 500_000)]
+    rows = [(0, None), (1, ""), *[(2, "<|endoftext|> é\x00😀")] * 2, (None, "xy" * 500_000)]
     table = documents(rows).withColumns({"token_ids": F.lit("taken"), "decoded": F.lit(1), "extra": F.lit(7)})
     result = bpe.decode(bpe.encode(table, VOCABULARY), VOCABULARY).collect()
     assert [(row.doc_id, row.decoded.decode(), row.extra) for row in result] == [(i, t or "", 7) for i, t in rows]

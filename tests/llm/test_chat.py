@@ -19,8 +19,8 @@ def plain_rendering(rows):
         dialogues[conv_id].append((speaker, text))
     for conv_id, turns in dialogues.items():
         for own in {speaker for speaker, _ in turns} - {"system"}:
-            roles = {own: "assistant", "system": "system"}
-            whole = "".join(f"<|im_start|>{roles.get(who, f'user name={who}')}\n{said}<|im_end|>\n" for who, said in turns)
+            roles = {who: f"user name={who}" for who, _ in turns} | {own: "assistant", "system": "system"}
+            whole = "".join(f"<|im_start|>{roles[who]}\n{said}<|im_end|>\n" for who, said in turns)
             views[conv_id, own] = whole, [f"{said}<|im_end|>" for who, said in turns if who == own]
     return views
 

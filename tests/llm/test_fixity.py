@@ -44,7 +44,7 @@ def findings(spark, folders):
 
 def test_written_pages_can_be_unzipped_and_their_records_cover_every_byte(spark, tmp_path):
     long_page = random.Random(1).randbytes(1_500_000).hex()
-    pages = [(None, None), ("http://a.invalid/é\r\nX: y", ""), ("u", "WARC/1.1\r\n"), ("u", "WARC/1.1\r\n"), ("v", long_page)]
+    pages = [(None, None), ("http://a.invalid/é\r\nX: y", ""), *[("u", "WARC/1.1\r\n")] * 2, ("v", long_page)]
     table = small_frame(spark, pages, "url string, html string").withColumn("offset", F.lit("taken")).coalesce(1)
     for _ in range(2):
         write_warc(table, str(tmp_path), "2024-01-01T00:00:00Z")
@@ -81,7 +81,9 @@ def test_of_two_replicas_the_one_that_fails_its_own_check_is_blamed(spark, repli
 
 def test_a_sound_but_rewritten_record_is_outvoted_or_disputed(spark, replicas):
     one, two, three = (record(1, payload) for payload in (b"one", b"two", b"333"))
-    folders = replicas(a={"x.warc": one, "y.warc": one}, b={"x.warc": one, "y.warc": two}, c={"x.warc": two, "y.warc": three})
+    folders = replicas(
+        a={"x.warc": one, "y.warc": one}, b={"x.warc": one, "y.warc": two}, c={"x.warc": two, "y.warc": three}
+    )
     assert {finding[:3] for finding in findings(spark, folders)} == {
         *(("a", "x.warc", "intact"), ("b", "x.warc", "intact"), ("c", "x.warc", "corrupt")),
         *((replica, "y.warc", "disputed") for replica in "abc"),

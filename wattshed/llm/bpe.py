@@ -168,7 +168,8 @@ class Encoder:
         """Whether one of these merges makes a pair that must be merged before the next of them."""
         if rank not in self._part_of_lower_rank:
             return False
-        after = self._rank_of(rank, np.append(ids[following[following[starts]]], rank))
+        ends = following[following[starts]]
+        after = self._rank_of(rank, np.append(ids[ends], rank) if (ends[:-1] == starts[1:]).any() else ids[ends])
         return min(after.min(), self._rank_of(ids[preceding[starts]], rank).min()) < rank
 
 

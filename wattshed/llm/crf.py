@@ -47,8 +47,8 @@ class ChainModel:
 def fit_chain(examples: DataFrame, most_runs: int = TRAINING_RUNS, penalty: float = 1.0) -> ChainModel:
     """Maximise the ridge-penalised likelihood of a column of labelled sequences, of the type ``EXAMPLE_TYPE``.
 
-    Sequences are cut into runs of up to 64 items, of which the ``most_runs`` with the least hashes go to the
-    driver. They are trained on end to end, so that the model also sees where one kind of text gives way to
+    Sequences are cut into runs of up to 64 items, of which the ``most_runs`` with the least hashes are
+    collected. They are trained on end to end, so that the model also sees where one kind of text gives way to
     another. Without examples, everything is content.
     """
     firsts = F.sequence(F.lit(1), F.greatest(F.size("items"), F.lit(1)), F.lit(_RUN_ITEMS))

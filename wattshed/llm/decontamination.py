@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.columns import spare_name, whole_text
-from wattshed.llm.shuffles import store
+from wattshed.llm.shuffles import broadcast_if_few, store
 
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 128 * 2**20
@@ -62,13 +62,14 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows in whose text :func:`find_contamination` finds nothing, unchanged and with all their columns."""
-    marked, spans = _with_spans(documents, benchmark, window)
-    return marked.where(F.col(spans).isNull()).drop(spans)
+    hits, is_same_document = _hits(documents, benchmark, window)
+    return documents.join(broadcast_if_few(hits.select(hits.columns[:2])), is_same_document, "left_anti")
 
 
 def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """All rows, with each hit word and the separators after it cut from ``text``. Clean texts and nulls stay."""
-    marked, spans = _with_spans(documents, benchmark, window)
+    hits, is_same_document = _hits(documents, benchmark, window)
+    marked, spans = documents.join(hits, is_same_document, "left"), hits.columns[2]
     # Piece 1 is whatever precedes the first word; a space ensures that there is one.
     pieces = F.split(F.concat(F.lit(" "), whole_text("text")), f"(?<=[{_SEPARATORS}])(?=[^{_SEPARATORS}])")
 
@@ -79,7 +80,7 @@ def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: i
         return F.substr(F.array_join(kept, ""), F.lit(2))
 
     cut = F.transform(F.array(pieces), without_spans)[0]
-    return marked.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut)).drop(spans)
+    return marked.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut)).drop(*hits.columns)
 
 
 def _words(text: Column) -> Column:
@@ -137,10 +138,9 @@ def _merge_spans(ordered: Column) -> Column:
     return F.aggregate(ordered, F.array().cast("array<struct<start:int,end:int>>"), extend)
 
 
-def _with_spans(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, str]:
-    """The documents with a column of their hit spans, null where there are none, and that column's name."""
+def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, Column]:
+    """The id, text hash and spans of the contaminated documents under spare names, and how to join them back."""
     key, text_hash, spans = (spare_name(documents, name) for name in ("_id", "_text_hash", "_spans"))
-    found = store(find_contamination(documents, benchmark, window), "contamination").where(F.col("n_hit") > 0)
+    found = find_contamination(documents, benchmark, window).where(F.size("spans") > 0)
     hits = store(found.select("doc_id", "text_hash", "spans").toDF(key, text_hash, spans), "contaminated")
-    same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64(whole_text("text")) == F.col(text_hash))
-    return documents.join(hits, same, "left").drop(key, text_hash), spans
+    return hits, F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64(whole_text("text")) == F.col(text_hash))

@@ -56,7 +56,7 @@ class Deobfuscator:
 
     @classmethod
     def fit(cls, documents: DataFrame) -> "Deobfuscator":
-        """Count the character 4-grams of every whole ``text``. The driver gets at most 32 ** 4 counts."""
+        """Count the character 4-grams of every whole ``text``. At most 32 ** 4 counts are collected."""
         bound_batches(documents.sparkSession)
         grams = documents.select(whole_text("text")).mapInArrow(_count_grams, "gram bigint, count bigint")
         totals = grams.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()

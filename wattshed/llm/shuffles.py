@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.operators.joins import BROADCAST_HASHES
 from wattshed.sources.scratch import scratch_folder
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FEWEST_SALTS = 64
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -29,12 +31,17 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column
 
     A row of ``lookup`` is copied only for the salts that its key really has, so rare keys cost nothing more.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_SALTS)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcasting, if it has at most a million rows."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_HASHES else keys
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``text`` and a boolean ``label`` for at most ``most`` ids of ``labels``, chosen by a hash of the id.
 
