@@ -144,7 +144,8 @@ def test_a_forest_of_ten_trees_is_the_first_ten_of_twenty(spark, small_dir):
 
 @pytest.mark.parametrize("rows", [2, 19])
 def test_a_few_rows_are_bootstrapped_too_and_no_tree_is_left_without_any(spark, rows):
-    train = spark.range(rows).selectExpr("id AS draw", *(f"1D AS {name}" for name in MODEL_FEATURES), "id + 5D AS label")
+    constants = (f"1D AS {name}" for name in MODEL_FEATURES)
+    train = spark.range(rows).selectExpr("id AS draw", *constants, "id + 5D AS label")
     means = [tree.predict(Vectors.dense([1.0] * 5)) for tree in fit_forest(train).stages[-1].trees]
     assert len(means) == 20 and len(set(means)) > 2
     assert all(5 <= mean <= rows + 4 for mean in means)
@@ -178,7 +179,8 @@ def test_tuning_tests_and_saves_only_the_shape_that_validates_best(spark, sample
     assert {(row["is_chosen"], row["test_rmse"]) for row in found[1:]} == {(False, None)}
     saved = RunLog(spark, str(tmp_path)).load_model(DEFAULT_EXPERIMENT, FOREST)
     assert len(tree_texts(saved)) == found[0]["trees"]
-    assert evaluate(saved, held_out_rows(inputs.examples(spark, sample_dir))).rmse == pytest.approx(found[0]["test_rmse"])
+    test = held_out_rows(inputs.examples(spark, sample_dir))
+    assert evaluate(saved, test).rmse == pytest.approx(found[0]["test_rmse"])
 
 
 def test_missing_intensities_are_estimated_from_reported_ones(spark, sample_dir, examples):

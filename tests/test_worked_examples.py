@@ -36,7 +36,8 @@ def test_revisions_are_added_withdrawn_or_restated(run):
 
 
 def test_gaps_are_bridged_only_between_two_reports(run):
-    figures = [(1999, None), (2000, 4.0), (2000, 10.0), (2001, NAN), (2003, INF), (2004, 0.0), (2005, None), (None, 1.0)]
+    figures = [(1999, None), (2000, 4.0), (2000, 10.0), (2001, NAN), (2003, INF), (2004, 0.0), (2005, None)]
+    figures.append((None, 1.0))
     panel = [{"country": "A", "year": year, "gdp": gdp} for year, gdp in figures]
     panel += [{"country": "a", "year": 2002, "gdp": 99.0}, {"country": None, "year": 2002, "gdp": 1.0}]
     repaired = run(source.panel_gap_fill, energy_panel=panel * 2)
@@ -184,7 +185,8 @@ def test_saved_filters(run):
 
 
 def test_winners_and_their_leads(run):
-    scores = [(1, 1, 0.5), (2, 1, 0.75), (2, 1, 0.75), (3, 2, 0.1), (4, 2, 0.1), (5, 3, -2.0), (6, 3, NAN), (7, 4, None)]
+    scores = [(1, 1, 0.5), (2, 1, 0.75), (2, 1, 0.75), (3, 2, 0.1), (4, 2, 0.1)]
+    scores += [(5, 3, -2.0), (6, 3, NAN), (7, 4, None)]
     runs = [(run_id, comparison, "trial", f"m{run_id}", START, 1.0, None, r2) for run_id, comparison, r2 in scores]
     assert_rows(
         run(evaluation.best_model, model_scores=runs),
