@@ -6,7 +6,6 @@ together, rank by rank, so the work is nearly linear in their bytes however long
 
 import base64
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 

@@ -21,11 +21,15 @@ from wattshed.llm.columns import bound_batches, whole_text
 # The letters for which leetspeak writes each sign.
 LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "tl", "8": "b", "9": "g",
-    "@": "a", "$": "s", "+": "t", "!": "il", "|": "il",
+    "@": "a", "$": "s", "+": "t", "!": "il", "|": "il", "*": "aeiou",
 }
 
+_MARKS = "!|*"
+
 # What the channel charges, in nats: for a sign that is no letter, a gap that ends a word, and a repeated letter.
 _PUNCTUATION_COST, _WORD_END_COST, _REPEAT_COST = 7.0, 4.0, 3.0
+# A double letter is suspect if the corpus doubles less than this share of that letter.
+_RARE_DOUBLING = 0.005
 _ORDER, _SYMBOL_BITS = 4, 5
 _SYMBOLS = 1 << _SYMBOL_BITS
 _CONTEXT_MASK = _SYMBOLS ** (_ORDER - 1) - 1
@@ -38,7 +42,7 @@ _LETTERS_ONLY = bytes(byte if _SYMBOL_OF[byte] else 32 for byte in range(256))
 # The kind of each Latin-1 character: a letter, a sign, a sign that is usually a mark after a word, or a gap.
 _LETTER, _SIGN, _MARK, _GAP = b"lsm "
 _KIND_OF = bytes(
-    _LETTER if char.isalpha() else _MARK if char in "!|" else _SIGN if char in LEET else _GAP
+    _LETTER if char.isalpha() else _MARK if char in _MARKS else _SIGN if char in LEET else _GAP
     for char in map(chr, range(256))
 )
 _STRETCH = re.compile(rb"(?:[^ ] ){2,}[^ ](?= )|[^ ]+")
@@ -52,6 +56,9 @@ class Deobfuscator:
 
     def __init__(self, counts: np.ndarray):
         self._costs = array("f", -np.log(_probabilities(counts)).ravel())
+        pairs = counts.reshape(-1, _SYMBOLS, _SYMBOLS).sum(axis=0)
+        is_rare = pairs.diagonal() < _RARE_DOUBLING * pairs.sum(axis=1)
+        self._rarely_doubled = bytes(byte < 128 and bool(is_rare[_SYMBOL_OF[byte]]) for byte in range(256))
         self._restored: dict[str, str] = {}
 
     @classmethod
@@ -67,7 +74,7 @@ class Deobfuscator:
     def restore(self, text: str) -> str:
         """The text in lower case with disguised words restored, and spaces for everything but letters."""
         text, parts, reached = _fold(text), [], 0
-        for start, end in _disguised_stretches(text):
+        for start, end in _disguised_stretches(text, self._rarely_doubled):
             parts += text[reached:start], self._read(text[start:end])
             reached = end
         return "".join([*parts, text[reached:]]).encode().translate(_LETTERS_ONLY).decode()
@@ -106,19 +113,19 @@ class Deobfuscator:
 
 def _lattice(stretch: str) -> Iterator[Slot]:
     """For each run of one character, what it may stand for and the channel's cost of that. A word end follows."""
-    for char, run in groupby(stretch.rstrip("!")):
+    for char, run in groupby(stretch.rstrip(_MARKS)):
         written = len(list(run))
         if char.isalpha() or char in LEET:
             lengths = range(1, min(written, 2 if written > 3 else 3) + 1)
             slot = [(each * n, _REPEAT_COST * (n < written)) for each in LEET.get(char, char) for n in lengths]
-            yield slot + [(" ", _PUNCTUATION_COST)] * (char in LEET)
+            yield slot + [(" ", _PUNCTUATION_COST)] * (char in LEET) + [("", _REPEAT_COST)] * (char == "*")
         else:
             yield [("", 0.0), (" ", _WORD_END_COST)]
     yield [(" ", 0.0)]
 
 
-def _disguised_stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Words with a sign among their letters or a letter three times over, and three or more lone characters."""
+def _disguised_stretches(text: str, rarely_doubled: bytes) -> Iterator[tuple[int, int]]:
+    """Words with a sign among their letters or an unusual run of one letter, and three or more lone characters."""
     padded = b" " + text.encode("latin-1", "replace") + b" " * 6
     kinds = padded.translate(_KIND_OF)
     code, kind = np.frombuffer(padded, np.uint8), np.frombuffer(kinds, np.uint8)
@@ -127,7 +134,8 @@ def _disguised_stretches(text: str) -> Iterator[tuple[int, int]]:
     lone = np.append(False, gap[:-2] & ~gap[1:-1] & gap[2:])
     at0, at1, at2, at3, at4 = (slice(1 + ahead, 1 + ahead + len(text)) for ahead in range(5))
     ends_in_sign = (kind[at1] == _SIGN) & ~(sign[at2] & sign[at3])
-    odd = sign[at0] & letter[at1] | letter[at0] & (ends_in_sign | doubled[at0] & doubled[at1])
+    repeats = doubled[at0] & (doubled[at1] | np.frombuffer(padded.translate(rarely_doubled), bool)[at0])
+    odd = sign[at0] & letter[at1] | letter[at0] & (ends_in_sign | repeats)
     reached = 0
     for place in (np.flatnonzero(odd | lone[at0] & lone[at2] & lone[at4]) + 1).tolist():
         if place >= reached:

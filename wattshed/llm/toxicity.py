@@ -7,7 +7,7 @@ turns the number and the density of cues in a restored text into its score. Scor
 import ahocorasick
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattshed.llm.columns import batched, whole_text
@@ -22,7 +22,6 @@ _LONGEST_CUE = 40
 _CANDIDATE_CUES = 20_000
 # The log-likelihood ratio by which a cue's documents must be more toxic than the others.
 _LEAST_EVIDENCE = 8.0
-_LEAST_UNEXPLAINED = 1 / 32
 _PENALTY = 0.05
 
 
@@ -61,14 +60,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_examples: int = T
     examples = store(sample.withColumn("text", restore(whole_text("text"))), "toxicity-examples")
     candidates = _candidate_cues(examples)
 
-    matcher = _matcher({cue: number for number, cue in enumerate(candidates)})
+    matcher = _matcher({row.cue: number for number, row in enumerate(candidates)})
     found = batched(lambda text: _matches(matcher, text), "array<int>")
     table = examples.select("label", F.length("text").alias("size"), found("text").alias("cues")).toArrow()
     is_toxic, rows = table["label"].to_numpy(), pc.list_parent_indices(table["cues"]).to_numpy()
     numbers = pc.list_flatten(table["cues"]).to_numpy()
     cues = _select_cues(candidates, rows[is_toxic[rows]], numbers[is_toxic[rows]])
 
-    weights = np.array([cues.get(cue, 0.0) for cue in candidates])
+    weights = np.array([cues.get(row.cue, 0.0) for row in candidates])
     hits = np.bincount(rows, weights[numbers], len(is_toxic))
     return ToxicityModel(deobfuscator, cues, _fit_logistic(_features(hits, table["size"].to_numpy()), is_toxic))
 
@@ -96,8 +95,8 @@ def _cues_in(text: str) -> list[str]:
     return list(cues)
 
 
-def _candidate_cues(examples: DataFrame) -> dict[str, float]:
-    """The cues that lean clearly towards toxic documents, strongest first, with the toxic share of theirs."""
+def _candidate_cues(examples: DataFrame) -> list[Row]:
+    """Each ``cue`` that leans clearly towards toxic documents, its toxic ``share`` and ``evidence``, best first."""
     base = examples.agg((F.count_if("label") + 0.5) / (F.count("*") + 1)).first()[0]
     cues = examples.select("label", F.explode(batched(_cues_in, "array<string>")("text")).alias("cue"))
     counts = cues.groupBy("cue").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
@@ -107,23 +106,23 @@ def _candidate_cues(examples: DataFrame) -> dict[str, float]:
     strong = counts.where((evidence >= _LEAST_EVIDENCE) & (share >= base + (1 - base) / 4))
     # Of equally strong cues the longest beginning comes first, since it also matches the word's other forms.
     ranked = strong.orderBy(evidence.desc(), F.col("cue").endswith(" "), F.length("cue").desc(), "cue")
-    return dict(ranked.limit(_CANDIDATE_CUES).select("cue", share).collect())
+    return ranked.limit(_CANDIDATE_CUES).select("cue", share.alias("share"), evidence.alias("evidence")).collect()
 
 
-def _select_cues(candidates: dict[str, float], rows: np.ndarray, numbers: np.ndarray) -> dict[str, float]:
+def _select_cues(candidates: list[Row], rows: np.ndarray, numbers: np.ndarray) -> dict[str, float]:
     """Keep a cue unless it matches the same words as a stronger one, or stronger ones explain its documents.
 
     Each kept cue halves the weight of the toxic documents that hold it. That stops the harmless words of a much
-    copied toxic document from becoming cues.
+    copied toxic document from becoming cues. With few examples even the best cue is weak, and less is asked.
     """
     by_cue = numbers.argsort(kind="stable")
     holders = np.split(rows[by_cue], numbers[by_cue].searchsorted(np.arange(1, len(candidates))))
     unexplained, kept, beginnings = np.ones(rows.max(initial=0) + 1), {}, set()
-    for (cue, share), held_by in zip(candidates.items(), map(np.unique, holders)):
+    for (cue, share, evidence), held_by in zip(candidates, map(np.unique, holders)):
         stems = [cue[:end] for end in range(2, len(cue) + 1)]
         if cue in beginnings or any(stem in kept for stem in stems):
             continue
-        if unexplained[held_by].mean() >= _LEAST_UNEXPLAINED:
+        if evidence * unexplained[held_by].mean() >= min(_LEAST_EVIDENCE, candidates[0].evidence / 100):
             kept[cue] = share
             beginnings.update(stems)
             unexplained[held_by] /= 2
