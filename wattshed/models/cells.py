@@ -14,16 +14,16 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.hashing import times_drawn
-from wattshed.operators.statistics import in_fewer_tasks, quantile_sketch
+from wattshed.operators.statistics import in_fewer_tasks
 from wattshed.schema import MODEL_FEATURES
 from wattshed.sources.scratch import materialize
 
 BINS = 32
-_RANK_ERROR = 0.002
+_SLOTS_PER_E_FOLD = 4096
 
 # Each level of each tree is a Spark job. Tasks with fewer cells than this take longer to start than to run.
 _CELLS_PER_TASK = 60_000
@@ -70,9 +70,8 @@ def gather_cells(
     A bootstrap that holds no row at all is drawn again.
     """
     train = in_fewer_tasks(train)
-    sketches = (quantile_sketch(name, BINS, _RANK_ERROR) for name in features)
-    rows, *quantiles = train.agg(F.count("*"), *sketches).first()
-    if rows == 0:
+    quantiles = _cut_points(train, features)
+    if not quantiles:
         return None
     bins = [f"{name}_bin" for name in features]
     binning = Bucketizer(splitsArray=[bin_edges(cuts) for cuts in quantiles], inputCols=features, outputCols=bins)
@@ -86,22 +85,43 @@ def gather_cells(
             *(column for number, draw in enumerate(draws) for column in _bootstrap_aggregates(number, draw)),
         )
         stored = materialize(cells, "cells")
-        occupied, *drawn = stored.selectExpr("count(*)", *(f"sum(weight_{n})" for n in range(bootstraps))).first()
+        totals = ("count(*)", "sum(weight)", *(f"sum(weight_{number})" for number in range(bootstraps)))
+        occupied, rows, *drawn = stored.selectExpr(*totals).first()
         empty = [number for number, weight in enumerate(drawn) if not weight]
         for number in empty:
             draws[number] += _REDRAW_STEP
-    packed = stored.coalesce(math.ceil(occupied / _CELLS_PER_TASK))
+    # Rounding decides between splits of equal gain, so the cells are always added up in the same order.
+    tasks = math.ceil(occupied / _CELLS_PER_TASK)
+    packed = materialize(stored.repartition(tasks, *bins).sortWithinPartitions(*bins), "cells").coalesce(tasks)
     return TrainingCells(packed, binning, VectorAssembler(inputCols=bins, outputCol="features"), rows)
 
 
+def _cut_points(train: DataFrame, features: Sequence[str]) -> list[list[float]]:
+    """Each feature's quantiles, to within 0.03 percent of their value; none without rows.
+
+    They come from counts on a fixed logarithmic grid. Unlike a sketch's, those do not depend on the rows' layout.
+    """
+    value = F.col("value")
+    values = train.select(*(F.col(name).cast("double") for name in features)).unpivot([], None, "feature", "value")
+    slots = values.groupBy("feature", F.signum(value), F.ceil(F.log(F.abs(value)) * _SLOTS_PER_E_FOLD))
+    in_feature = Window.partitionBy("feature")
+    reached, total = F.sum("rows").over(in_feature.orderBy("top")), F.sum("rows").over(in_feature)
+    passed, before = (F.least(F.floor(n * BINS / total), F.lit(BINS - 1)) for n in (reached, reached - F.col("rows")))
+    counted = slots.agg(F.count("*").alias("rows"), F.max(value).alias("top")).withColumn("cuts", passed - before)
+    found = sorted(counted.where("cuts > 0").select("feature", "top", "cuts").collect())
+    return [[top for each, top, cuts in found if each == name for _ in range(cuts)] for name in features if found]
+
+
 def _bootstrap_aggregates(number: int, draw: int) -> tuple[Column, Column]:
     """The draws are made inside the aggregates, for each of which Spark generates a method of its own.
 
-    As columns of a projection, twenty of them make one method too long for the JVM to compile.
+    As columns of a projection, twenty of them make one method too long for the JVM to compile. Labels are
+    added in single precision's digits, whose sums a double holds exactly, whatever the order of the rows.
     """
     times = times_drawn("draw", draw)
-    weight, total = F.sum(times), F.sum(times * F.col("label"))
-    return weight.alias(f"weight_{number}"), F.try_divide(total, weight).alias(f"label_{number}")
+    weight, total = F.sum(times), F.sum(times * F.col("label").cast("float").cast("double"))
+    mean = F.least(F.greatest(F.try_divide(total, weight), F.min("label")), F.max("label"))
+    return weight.alias(f"weight_{number}"), mean.alias(f"label_{number}")
 
 
 def bin_edges(quantiles: Sequence[float]) -> list[float]:
