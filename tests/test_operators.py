@@ -76,6 +76,11 @@ def test_dropping_nearby_repeats_leaves_each_task_its_first_row_of_every_key(ske
     assert_rows(drop_nearby_repeats(skewed, ["group"]), expected)
 
 
+def test_a_flood_is_remembered_from_one_batch_of_a_task_to_the_next(spark):
+    rows = spark.range(0, 50_000, numPartitions=1).selectExpr("if(id % 2 = 0, null, id) AS key")
+    assert drop_nearby_repeats(rows, ["key"]).count() == 25_001
+
+
 def test_unseen_and_upsert_tell_null_from_zero(spark):
     schema = "a int, b int, note string"
     stored = small_frame(spark, [(1, None, "old"), (2, 2, "old")], schema)

@@ -30,15 +30,21 @@ def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the first row of each key among every few thousand neighbouring rows, without a shuffle.
 
     A streaming ``dropDuplicates`` combines nothing before its shuffle, so a flood of one event would
-    land on a single task. Streams allow no built-in operator that would, hence this step in Arrow.
+    land on a single task. Streams allow no built-in operator that would, hence this step in Arrow. A key
+    that repeats is remembered for as long as it keeps coming, so a task passes on one row of a flood.
     """
     names = list(keys)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flooding = []
         for batch in batches:
             numbered = pa.table(batch).select(names).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            grouped = pa.concat_tables([*flooding, numbered]).group_by(names, use_threads=False)
+            firsts = grouped.aggregate([("_row", "min"), ("_row", "count")])
+            places = firsts["_row_min"].to_numpy()
+            yield batch.take(places[places >= 0])
+            repeated = firsts.filter(firsts["_row_count"].to_numpy() > 1).select(names)
+            flooding = [repeated.append_column("_row", pa.array(np.full(len(repeated), -1)))]
 
     return rows.mapInArrow(thin, rows.schema)
 
