@@ -25,7 +25,7 @@ def stages(spark, sample_dir, sample_texts):
     planted = {
         TOXIC: f"{prose(1)} you 1d10t, you m o r o n, you l0ser",
         ORIGINAL: prose(2),
-        NEAR_COPY: f"{prose(2).upper()} and more",
+        NEAR_COPY: f"{prose(2).encode().upper().decode()} and more",
         LEAK: f"{prose(3)} {item} {prose(4)}",
         SECRET: f"{prose(5)} password=made-up-for-a-test signing_key: Zq8Lm3Xv9Rt2Kw7Jh5Bn4Yp6 end",
         NULL: None,

@@ -4,6 +4,8 @@ From labelled documents, the model learns cues: words and word beginnings that m
 turns the number and the density of cues in a restored text into its score. Scoring is a map over the rows.
 """
 
+from collections import Counter
+
 import ahocorasick
 import numpy as np
 import pyarrow.compute as pc
@@ -20,8 +22,9 @@ TRAINING_DOCUMENTS = 12_000
 _STEM_LETTERS = range(3, 8)
 _LONGEST_CUE = 40
 _CANDIDATE_CUES = 20_000
-# The log-likelihood ratio by which a cue's documents must be more toxic than the others.
-_LEAST_EVIDENCE = 8.0
+_MOST_VOTES = _FEWEST_DOCUMENTS = 3
+# The log-likelihood ratio by which a cue's votes must be more toxic than the documents at large.
+_LEAST_EVIDENCE = 10.0
 _PENALTY = 0.05
 
 
@@ -86,24 +89,32 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, toxic_from: float = T
     return documents.where(model.scores() < toxic_from)
 
 
-def _cues_in(text: str) -> list[str]:
-    """The distinct words and word beginnings of a restored text. A space marks where a word starts or ends."""
+def _votes(text: str) -> list[tuple[str, int]]:
+    """The words and word beginnings of a restored text, with a vote for each of a few different words that match.
+
+    A space marks where a word starts or ends.
+    """
     words = [f" {word} " for word in set(text.split())]
-    cues = {word for word in words if len(word) <= _LONGEST_CUE}
+    cues = Counter(word for word in words if len(word) <= _LONGEST_CUE)
     for letters in _STEM_LETTERS:
-        cues.update([word[: letters + 1] for word in words])
-    return list(cues)
+        cues.update([word[: letters + 1] for word in words if len(word) > letters + 1])
+    return [(cue, min(count, _MOST_VOTES)) for cue, count in cues.items()]
 
 
 def _candidate_cues(examples: DataFrame) -> list[Row]:
     """Each ``cue`` that leans clearly towards toxic documents, its toxic ``share`` and ``evidence``, best first."""
     base = examples.agg((F.count_if("label") + 0.5) / (F.count("*") + 1)).first()[0]
-    cues = examples.select("label", F.explode(batched(_cues_in, "array<string>")("text")).alias("cue"))
-    counts = cues.groupBy("cue").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
+    cues = examples.select("label", F.explode(batched(_votes, "map<string,int>")("text")).alias("cue", "votes"))
+    counts = cues.groupBy("cue").agg(
+        F.expr("sum(if(label, votes, 0)) AS toxic"),
+        F.expr("sum(if(label, 0, votes)) AS clean"),
+        F.count_if("label").alias("toxic_documents"),
+    )
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + base / 4) / (toxic + clean + 1 / 4)
     evidence = toxic * F.log(share / base) + clean * F.log((1 - share) / (1 - base))
-    strong = counts.where((evidence >= _LEAST_EVIDENCE) & (share >= base + (1 - base) / 4))
+    attested = counts.where(F.col("toxic_documents") >= _FEWEST_DOCUMENTS)
+    strong = attested.where((evidence >= _LEAST_EVIDENCE) & (share >= base + (1 - base) / 4))
     # Of equally strong cues the longest beginning comes first, since it also matches the word's other forms.
     ranked = strong.orderBy(evidence.desc(), F.col("cue").endswith(" "), F.length("cue").desc(), "cue")
     return ranked.limit(_CANDIDATE_CUES).select("cue", share.alias("share"), evidence.alias("evidence")).collect()
