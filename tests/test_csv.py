@@ -104,13 +104,13 @@ def test_the_scores_extract_has_its_header_and_empty_cells_for_nulls(spark, tmp_
     runs = small_frame(spark, [("Tree", 2.5, None, -0.5)], "model_name string, rmse double, mae double, r2 double")
     extracts = Extracts(spark, str(tmp_path))
     extracts.write_scores(runs)
-    written = [part.read_text() for part in Path(extracts.table("scores").location()).glob("*.csv")]
+    written = [part.read_text() for part in Path(extracts.path("scores")).glob("*.csv")]
     assert written == ["Model,RMSE,MAE,R2\nTree,2.5,,-0.5\n"]
     assert_rows(extracts.read_scores(), [("Tree", 2.5, None, -0.5)])
 
 
 def test_a_single_file_from_another_tool_is_read_as_the_gold_extract(spark, tmp_path):
-    (tmp_path / "gold").write_text("country,ingestion_time\n0,2024-07-01 08:15:02\nAland,2024-07-01 08:15:02.120\n")
+    (tmp_path / "gold_dashboard.csv").write_text("country,ingestion_time\n0,2024-07-01 08:15:02\nAland,2024-07-01 08:15:02.120\n")
     assert_rows(
         Extracts(spark, str(tmp_path)).read_gold(),
         [("0", datetime(2024, 7, 1, 8, 15, 2)), ("Aland", datetime(2024, 7, 1, 8, 15, 2, 120_000))],

@@ -30,7 +30,7 @@ def refresh_dashboard(extracts: Extracts, selection: Selection, output_root: str
     drawn from those rows as stored.
     """
     gold, id_column = identified(extracts.read_gold())
-    scores = extracts.read_scores()
+    scores = extracts.read_scores().withColumn("line", F.monotonically_increasing_id())
     from_extracts = {
         "filter_options": lambda: filter_options(gold.fillna(_EMPTY_NAME)),
         "rows": lambda: selection.apply(gold).fillna(_EMPTY_NAME),

@@ -82,6 +82,8 @@ def gather_cells(
             F.count("*").alias("weight"),
             F.avg("label").alias("label"),
             (F.var_pop("label") * F.count("*")).alias("squared_error"),
+            F.min("label").alias("low"),
+            F.max("label").alias("high"),
             *(column for number, draw in enumerate(draws) for column in _bootstrap_aggregates(number, draw)),
         )
         stored = materialize(cells, "cells")
@@ -92,7 +94,9 @@ def gather_cells(
             draws[number] += _REDRAW_STEP
     # Rounding decides between splits of equal gain, so the cells are always added up in the same order.
     tasks = math.ceil(occupied / _CELLS_PER_TASK)
-    packed = materialize(stored.repartition(tasks, *bins).sortWithinPartitions(*bins), "cells").coalesce(tasks)
+    in_range = {f"label_{n}": F.expr(f"least(greatest(label_{n}, low), high)") for n in range(bootstraps)}
+    ordered = stored.repartition(tasks, *bins).sortWithinPartitions(*bins).withColumns(in_range)
+    packed = materialize(ordered, "cells").coalesce(tasks)
     return TrainingCells(packed, binning, VectorAssembler(inputCols=bins, outputCol="features"), rows)
 
 
@@ -120,8 +124,7 @@ def _bootstrap_aggregates(number: int, draw: int) -> tuple[Column, Column]:
     """
     times = times_drawn("draw", draw)
     weight, total = F.sum(times), F.sum(times * F.col("label").cast("float").cast("double"))
-    mean = F.least(F.greatest(F.try_divide(total, weight), F.min("label")), F.max("label"))
-    return weight.alias(f"weight_{number}"), mean.alias(f"label_{number}")
+    return weight.alias(f"weight_{number}"), F.try_divide(total, weight).alias(f"label_{number}")
 
 
 def bin_edges(quantiles: Sequence[float]) -> list[float]:

@@ -62,7 +62,8 @@ class Extracts:
 
     def write_scores(self, runs: DataFrame) -> None:
         """Replace the scores extract with the few runs of one comparison, in the order in which they ran."""
-        in_order = runs.repartition(1).sortWithinPartitions("run_id" if "run_id" in runs.columns else "position")
+        order = [name for name in ("run_id", "position", "model_name") if name in runs.columns]
+        in_order = runs.repartition(1).sortWithinPartitions(order)
         self._publish("scores", in_order.select(*SCORE_HEADER).toDF(*SCORE_HEADER.values()))
 
     def read_gold(self) -> DataFrame:
@@ -70,8 +71,8 @@ class Extracts:
         return self._read("gold")
 
     def read_scores(self) -> DataFrame:
-        """The scores extract under the run log's column names, with a ``line`` that rises through the file."""
-        return self._read("scores").toDF(*SCORE_HEADER).withColumn("line", F.monotonically_increasing_id())
+        """The scores extract in the order of its lines, under the run log's column names."""
+        return self._read("scores").toDF(*SCORE_HEADER)
 
     def path(self, name: str) -> str:
         """Where the extract ``gold`` or ``scores`` lies."""
