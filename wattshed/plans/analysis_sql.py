@@ -111,7 +111,7 @@ WITH {LATEST}, reported AS (
     SELECT country, year, carbon_intensity_elec AS v FROM latest WHERE carbon_intensity_elec <> 0 AND year <> 0
 )
 SELECT country, count(*) AS years, min(year) AS first_year, max(year) AS last_year, avg(v) AS mean_intensity,
-    CASE WHEN min(v) < max(v) THEN regr_slope(v, year) WHEN count(*) > 1 THEN 0 END AS slope,
+    CASE WHEN min(v) < max(v) THEN regr_slope(v, year - 2000.0) WHEN count(*) > 1 THEN 0 END AS slope,
     CASE WHEN min(v) < max(v) THEN corr(v, year) END AS correlation
 FROM reported GROUP BY country
 """
