@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = store(edges.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _are_stars(edges):
-        edges = store(_large_star(store(_small_star(edges), "links")), "links")
+        edges = store(_large_star(_small_star(edges)), "links")
     return edges
 
 

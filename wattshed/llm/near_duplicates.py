@@ -5,8 +5,8 @@ pairs among the rest, and every link is confirmed on the full texts. Pairs are c
 which skips those that are connected already, so a large group costs a few comparisons for each member:
 
 1. each document's neighbours with the longest common prefixes;
-2. all other candidates of the forest;
-3. where the forest had to go deeper, an exact search for any link that the greater depth may have hidden.
+2. all other candidates of the forest, and in crowded subtrees the most central member of each nearby group;
+3. in crowded subtrees, an exact search for any link that their greater depth may still have hidden.
 """
 
 import xxhash
@@ -18,6 +18,7 @@ from wattshed.llm.components import connected_components, merge_components
 from wattshed.llm.lsh_forest import Forest
 from wattshed.llm.shingles import Similarity
 from wattshed.llm.shuffles import salted_join, store
+from wattshed.operators.joins import narrow_to_keys
 
 _FIRST_WAVE_PARTNERS = 2
 
@@ -74,8 +75,10 @@ def _link(signatures: DataFrame, texts: DataFrame, similarity: Similarity, fores
     """The components among the documents that have a signature."""
     found = forest.neighbours(signatures).groupBy("left", "right").agg(F.sum("depth").alias("depth"))
     found = store(found, "candidates")
-    ids = found.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
-    texts = store(texts.join(ids, "doc_id", "left_semi").distinct(), "candidate-texts")
+    ids = found.select(F.explode(F.array("left", "right")).alias("doc_id"))
+    ids = store(ids.distinct(), "candidate-ids")
+    texts = narrow_to_keys(texts, ids, ["doc_id"]).join(ids, "doc_id", "left_semi")
+    texts = store(texts.distinct(), "candidate-texts")
     candidates = found.where(F.col("left") != F.col("right"))
     crowd = found.where(F.col("left") == F.col("right")).select(F.col("left").alias("doc_id"))
 
@@ -89,9 +92,12 @@ def _link(signatures: DataFrame, texts: DataFrame, similarity: Similarity, fores
     closeness = F.row_number().over(Window.partitionBy("right").orderBy(F.desc("depth"), "left"))
     closest = candidates.withColumn("place", closeness).where(F.col("place") <= _FIRST_WAVE_PARTNERS)
     components = connected_components(_confirm(closest, texts, similarity).select("left", "right"))
-    components = extend(components, candidates)
     members = _with_root(texts.join(crowd, "doc_id", "left_semi"), components, "doc_id", "root")
-    return extend(components, _possible_bridges(members, similarity))
+    prefixes = store(_prefixes(members, similarity), "prefixes")
+    central = _reachable_components(prefixes, similarity).select("doc_id", "central_id").distinct()
+    components = extend(components, candidates.select("left", "right").union(central))
+    prefixes = store(_with_root(prefixes.drop("root"), components, "doc_id", "root"), "prefixes")
+    return extend(components, _possible_bridges(prefixes, similarity))
 
 
 def _with_root(rows: DataFrame, components: DataFrame, key: str, name: str) -> DataFrame:
@@ -103,34 +109,48 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return both.where(batched(similarity.holds, "boolean")("left_text", "right_text"))
 
 
-def _possible_bridges(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair of members of different components that can be similar, by prefix and positional filtering.
+def _possible_bridges(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every pair from different components that can be similar, by prefix and positional filtering.
 
     Order the shingles from rare to frequent. Counted from the first that two similar sets share, each must
-    still have as many left as they need in common. Documents are matched against whole components first, so the
-    members of one component never meet.
+    still have as many left as they need in common (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
+    Duplicate Detection", 2008).
     """
+    return (
+        _reachable_components(prefixes, similarity)
+        .join(_as_smaller_partner(prefixes, similarity), ["shingle", "other_root"])
+        .where(F.col("other_size") <= F.col("size"))
+        .where(_slack(F.least("remaining", "other_remaining"), F.col("size") + F.col("other_size"), similarity) >= 0)
+        .select(F.col("doc_id").alias("left"), F.col("other_doc_id").alias("right"))
+        .distinct()
+    )
 
-    def suffices(remaining: str, size: str, other_size: str) -> Column:
-        return (100 + similarity.percent) * F.col(remaining) >= similarity.percent * (F.col(size) + F.col(other_size))
 
-    prefixes = store(_prefixes(members, similarity), "prefixes")
-    smaller = prefixes.where(suffices("remaining", "size", "size")).withColumnsRenamed(
-        {name: f"other_{name}" for name in ("doc_id", "root", "size", "remaining")}
+def _reachable_components(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Match documents with whole components first, so that the members of one component never meet."""
+    centrality = F.struct(_slack(F.col("other_remaining"), F.col("other_size"), similarity), "other_doc_id")
+    offers = (
+        _as_smaller_partner(prefixes, similarity)
+        .groupBy("shingle", "other_root")
+        .agg(F.min("other_size").alias("least_size"), F.max_by("other_doc_id", centrality).alias("central_id"))
     )
-    offers = smaller.groupBy("shingle", "other_root").agg(F.min("other_size").alias("least_size"))
     return (
-        prefixes.join(offers, "shingle")
+        salted_join(prefixes, offers, "shingle", "doc_id")
         .where((F.col("root") != F.col("other_root")) & (F.col("least_size") <= F.col("size")))
-        .where(suffices("remaining", "size", "least_size"))
-        .join(smaller, ["shingle", "other_root"])
-        .where(F.col("other_size") <= F.col("size"))
-        .where(suffices("remaining", "size", "other_size") & suffices("other_remaining", "size", "other_size"))
-        .select(F.col("doc_id").alias("left"), F.col("other_doc_id").alias("right"))
-        .distinct()
+        .where(_slack(F.col("remaining"), F.col("size") + F.col("least_size"), similarity) >= 0)
     )
 
 
+def _as_smaller_partner(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    shorter = prefixes.where(_slack(F.col("remaining"), 2 * F.col("size"), similarity) >= 0)
+    return shorter.withColumnsRenamed({name: f"other_{name}" for name in ("doc_id", "root", "size", "remaining")})
+
+
+def _slack(shared: Column, total_size: Column, similarity: Similarity) -> Column:
+    """At least 0 if two sets with so many shingles in common, and so many between them, are similar."""
+    return (100 + similarity.percent) * shared - similarity.percent * total_size
+
+
 def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The rarest shingles of each member that occur in another component too, and how many such are ``remaining``."""
     hashes = batched(lambda text: similarity.hashes(text).view("i8"), "array<bigint>")
