@@ -12,6 +12,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join((folder.rstrip("/"), *names))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and root that Spark takes it to have."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, target = _resolve(spark, path)
