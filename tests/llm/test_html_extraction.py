@@ -64,6 +64,7 @@ def test_only_the_article_is_kept(model, layout):
         ("<script>var t='</p>';</script><style>p{}</style><!-- <p>x</p> -->shown", ["shown"]),
         ("<div hidden><p>x</p></div><p style='display: none'>y<p>z", ["z"]),
         ("<![if old]>1 < 2<![unknown[x]]></span>", ["1 < 2"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="overlong number"),
         ("<b>bold<div>inner</b> text</div>", ["bold", "inner text"]),
     ],
 )

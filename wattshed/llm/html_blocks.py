@@ -39,6 +39,8 @@ _HEADER = {"in=header", "name=header"}
 _NEUTRAL = {"in=article", "in=main", "in=blockquote", "in=figure", "name=content", "inner_header"}
 _SENTENCE_CHARACTERS = 60
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a character number of thousands of digits.
+_OVERLONG_NUMBER = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 _STOCK_PHRASE = re.compile("©|copyright|rights reserved|cookie|subscribe|sign up|log in|advertis|sponsored|comments")
 
@@ -146,7 +148,7 @@ def describe_blocks(html: str) -> list[tuple[str, list[str]]]:
     One line break is a space, and two in a row end a block. Scripts, styles and hidden elements have no blocks.
     """
     page = _Parser()
-    page.feed(html.removeprefix("\ufeff"))
+    page.feed(_OVERLONG_NUMBER.sub("\ufffd", html.removeprefix("\ufeff")))
     page.close()
     blocks = page.blocks
     if not blocks:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattshed.llm.columns import bound_batches, text_bytes, whole_text
+from wattshed.sources.files import qualified
 
 SPLIT_BYTES = 32 * 2**20
 
@@ -50,6 +51,7 @@ def write_warc(pages: DataFrame, folder: str, date: str) -> None:
     A file holds one batch of pages and is named after its content, so a repeated task writes the same files
     again. A null page has no bytes, and a null URL is ``about:blank``.
     """
+    folder = qualified(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_path(folder)
@@ -79,6 +81,7 @@ def hash_records(spark: SparkSession, replicas: Mapping[str, str], split_bytes:
     """
 
     def files_of(name: str, folder: str) -> DataFrame:
+        folder = qualified(spark, folder)
         listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
         return listed.select(F.lit(name).alias("replica"), F.lit(folder).alias("folder"), "path", "length")
 
@@ -98,8 +101,8 @@ def hash_records(spark: SparkSession, replicas: Mapping[str, str], split_bytes:
 
 
 def open_path(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """PyArrow's file system and path for a path as Spark writes it."""
-    if local := re.fullmatch(r"(?:file:)?/*(/.*)", path):
+    """PyArrow's file system and path for a path that Spark has qualified."""
+    if local := re.fullmatch(r"file:/*(/.*)", path):
         return pyarrow.fs.LocalFileSystem(), local[1]
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
