@@ -5,7 +5,7 @@ pairs among the rest, and every link is confirmed on the full texts. Pairs are c
 which skips those that are connected already, so a large group costs a few comparisons for each member:
 
 1. each document's neighbours with the longest common prefixes;
-2. all other candidates of the forest, and in crowded subtrees the most central member of each nearby group;
+2. all other candidates of the forest, and in crowded subtrees the most central member of the nearby groups;
 3. in crowded subtrees, an exact search for any link that their greater depth may still have hidden.
 """
 
@@ -94,7 +94,7 @@ def _link(signatures: DataFrame, texts: DataFrame, similarity: Similarity, fores
     components = connected_components(_confirm(closest, texts, similarity).select("left", "right"))
     members = _with_root(texts.join(crowd, "doc_id", "left_semi"), components, "doc_id", "root")
     prefixes = store(_prefixes(members, similarity), "prefixes")
-    central = _reachable_components(prefixes, similarity).select("doc_id", "central_id").distinct()
+    central = _reachable_components(prefixes, similarity).groupBy("doc_id").agg(F.max("central")["other_doc_id"])
     components = extend(components, candidates.select("left", "right").union(central))
     prefixes = store(_with_root(prefixes.drop("root"), components, "doc_id", "root"), "prefixes")
     return extend(components, _possible_bridges(prefixes, similarity))
@@ -132,7 +132,7 @@ def _reachable_components(prefixes: DataFrame, similarity: Similarity) -> DataFr
     offers = (
         _as_smaller_partner(prefixes, similarity)
         .groupBy("shingle", "other_root")
-        .agg(F.min("other_size").alias("least_size"), F.max_by("other_doc_id", centrality).alias("central_id"))
+        .agg(F.min("other_size").alias("least_size"), F.max(centrality).alias("central"))
     )
     return (
         salted_join(prefixes, offers, "shingle", "doc_id")
