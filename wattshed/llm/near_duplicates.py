@@ -94,8 +94,7 @@ def _link(signatures: DataFrame, texts: DataFrame, similarity: Similarity, fores
     components = connected_components(_confirm(closest, texts, similarity).select("left", "right"))
     members = _with_root(texts.join(crowd, "doc_id", "left_semi"), components, "doc_id", "root")
     prefixes = store(_prefixes(members, similarity), "prefixes")
-    central = _reachable_components(prefixes, similarity).groupBy("doc_id").agg(F.max("central")["other_doc_id"])
-    components = extend(components, candidates.select("left", "right").union(central))
+    components = extend(components, candidates.select("left", "right").union(_central_partners(prefixes, similarity)))
     prefixes = store(_with_root(prefixes.drop("root"), components, "doc_id", "root"), "prefixes")
     return extend(components, _possible_bridges(prefixes, similarity))
 
@@ -109,16 +108,28 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return both.where(batched(similarity.holds, "boolean")("left_text", "right_text"))
 
 
+def _central_partners(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each document, the one that shares a prefix shingle with it and has the fewest shingles of its own."""
+    centrality = F.struct(_slack(F.col("other_remaining"), F.col("other_size"), similarity), "other_doc_id")
+    best = _as_smaller_partner(prefixes, similarity).groupBy("shingle").agg(F.max(centrality).alias("central"))
+    return salted_join(prefixes, best, "shingle", "doc_id").groupBy("doc_id").agg(F.max("central")["other_doc_id"])
+
+
 def _possible_bridges(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair from different components that can be similar, by prefix and positional filtering.
 
     Order the shingles from rare to frequent. Counted from the first that two similar sets share, each must
     still have as many left as they need in common (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008).
+    Duplicate Detection", 2008). Documents are matched with whole components first, so that the members of one
+    component never meet.
     """
+    smaller = _as_smaller_partner(prefixes, similarity)
+    offers = smaller.groupBy("shingle", "other_root").agg(F.min("other_size").alias("least_size"))
     return (
-        _reachable_components(prefixes, similarity)
-        .join(_as_smaller_partner(prefixes, similarity), ["shingle", "other_root"])
+        salted_join(prefixes, offers, "shingle", "doc_id")
+        .where((F.col("root") != F.col("other_root")) & (F.col("least_size") <= F.col("size")))
+        .where(_slack(F.col("remaining"), F.col("size") + F.col("least_size"), similarity) >= 0)
+        .join(smaller, ["shingle", "other_root"])
         .where(F.col("other_size") <= F.col("size"))
         .where(_slack(F.least("remaining", "other_remaining"), F.col("size") + F.col("other_size"), similarity) >= 0)
         .select(F.col("doc_id").alias("left"), F.col("other_doc_id").alias("right"))
@@ -126,21 +137,6 @@ def _possible_bridges(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _reachable_components(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Match documents with whole components first, so that the members of one component never meet."""
-    centrality = F.struct(_slack(F.col("other_remaining"), F.col("other_size"), similarity), "other_doc_id")
-    offers = (
-        _as_smaller_partner(prefixes, similarity)
-        .groupBy("shingle", "other_root")
-        .agg(F.min("other_size").alias("least_size"), F.max(centrality).alias("central"))
-    )
-    return (
-        salted_join(prefixes, offers, "shingle", "doc_id")
-        .where((F.col("root") != F.col("other_root")) & (F.col("least_size") <= F.col("size")))
-        .where(_slack(F.col("remaining"), F.col("size") + F.col("least_size"), similarity) >= 0)
-    )
-
-
 def _as_smaller_partner(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     shorter = prefixes.where(_slack(F.col("remaining"), 2 * F.col("size"), similarity) >= 0)
     return shorter.withColumnsRenamed({name: f"other_{name}" for name in ("doc_id", "root", "size", "remaining")})
