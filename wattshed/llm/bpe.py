@@ -23,6 +23,8 @@ from wattshed.llm.columns import bound_batches, whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_RANK = np.iinfo(np.int32).max
+_BORDER_BYTE = 256
+_REMEMBERED_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,7 @@ class RankQueue:
 
     def __init__(self, ranks: int):
         self._buckets: dict[int, list[np.ndarray]] = {}
+        self._rank_type = np.min_scalar_type(ranks)
         self._levels: list[list[int]] = []
         while not self._levels or ranks > 1:
             ranks = (ranks + 63) >> 6
@@ -64,7 +67,7 @@ class RankQueue:
         ranked = (ranks != _NO_RANK).nonzero()[0]
         if not len(ranked):
             return
-        ranked = ranked[ranks[ranked].argsort()]
+        ranked = ranked[ranks[ranked].astype(self._rank_type).argsort(kind="stable")]
         ranks, positions = ranks[ranked], positions[ranked]
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
         for start, end in zip(starts, [*starts[1:], None]):
@@ -85,7 +88,7 @@ class RankQueue:
             words[index] &= words[index] - 1
             if words[index]:
                 break
-        return rank, np.concatenate(self._buckets.pop(rank))
+        return rank, np.concatenate(self._buckets.pop(rank), dtype=np.intp)
 
 
 class Encoder:
@@ -94,9 +97,10 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         ranks = vocabulary.ranks
         self._pattern = regex.compile(vocabulary.pattern)
-        self._tokens, self._ranks = pa.array(ranks, pa.binary()), np.array(list(ranks.values()))
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._known_pieces = pa.array(ranks, pa.binary())
+        self._known_ids = pa.array(zip(ranks.values()), pa.list_(pa.int32()))
         self._border = max(ranks.values()) + 1
+        self._byte_ids = np.array([*(ranks[bytes([byte])] for byte in range(256)), self._border], np.int32)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -104,21 +108,33 @@ class Encoder:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._pair_ranks = np.array([*merges, (np.iinfo(np.int64).max, _NO_RANK)]).T.copy()
+        self._byte_pair_ranks = self._rank_of(self._byte_ids[:, None], self._byte_ids).astype(np.int32)
         self._part_of_lower_rank = {part for pair, rank in merges for part in divmod(pair, 2**32) if rank < part}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
         split = [pa.array(self._pattern.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
         pieces = pa.chunked_array(split, pa.string()).combine_chunks().dictionary_encode()
-        ids = self._merge(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
+        ids = self._ids_of(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, split)])), ids.values)
 
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """Merge the pre-tokens that are neither tokens themselves nor remembered from an earlier batch."""
+        found = pc.index_in(pieces, self._known_pieces)
+        new = pieces.filter(found.is_null())
+        ids = pa.concat_arrays([self._known_ids, self._merge(new)])
+        places = pc.replace_with_mask(found, found.is_null(), np.arange(len(self._known_ids), len(ids), dtype="i4"))
+        if ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new]), ids
+        return ids.take(places)
+
     def _merge(self, pieces: pa.Array) -> pa.Array:
         """The ids of each pre-token. All of them form one linked list, with a border that merges with nothing."""
-        ids = self._initial_ids(pieces)
-        positions = np.arange(len(ids))
+        data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8).astype(np.int32)
+        data = np.insert(data, np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy())), _BORDER_BYTE)
+        ids, pair_ranks = self._byte_ids.take(data), self._byte_pair_ranks[data[:-1], data[1:]]
+        positions = np.arange(len(ids), dtype=np.int32)
         following, preceding = positions + 1, positions - 1
-        pair_ranks = self._rank_of(ids[:-1], ids[1:])
         queue = RankQueue(self._border)
         queue.push(pair_ranks, positions)
         while queue:
@@ -145,19 +161,10 @@ class Encoder:
         ids = ids[ids != _NO_RANK]
         borders = np.flatnonzero(ids == self._border)
         offsets = borders - np.arange(len(borders))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[ids != self._border].astype(np.int32))
-
-    def _initial_ids(self, pieces: pa.Array) -> np.ndarray:
-        """An id for each byte, or one for a pre-token that is itself a token, with borders around pre-tokens."""
-        whole = pc.index_in(pieces, self._tokens)
-        shortened = pc.if_else(whole.is_valid(), b" ", pieces)
-        offsets = np.append(0, np.cumsum(pc.binary_length(shortened).to_numpy()))
-        ids = self._byte_ids[np.frombuffer(b"".join(shortened.to_pylist()), np.uint8)]
-        ids[offsets[:-1][np.asarray(whole.is_valid())]] = self._ranks[whole.drop_null().to_numpy()]
-        return np.insert(ids, offsets, self._border)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[ids != self._border])
 
     def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        pairs = left << 32 | right
+        pairs = np.left_shift(left, 32, dtype=np.int64) | right
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NO_RANK)
 
