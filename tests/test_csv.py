@@ -110,7 +110,8 @@ def test_the_scores_extract_has_its_header_and_empty_cells_for_nulls(spark, tmp_
 
 
 def test_a_single_file_from_another_tool_is_read_as_the_gold_extract(spark, tmp_path):
-    (tmp_path / "gold_dashboard.csv").write_text("country,ingestion_time\n0,2024-07-01 08:15:02\nAland,2024-07-01 08:15:02.120\n")
+    content = "country,ingestion_time\n0,2024-07-01 08:15:02\nAland,2024-07-01 08:15:02.120\n"
+    (tmp_path / "gold_dashboard.csv").write_text(content)
     assert_rows(
         Extracts(spark, str(tmp_path)).read_gold(),
         [("0", datetime(2024, 7, 1, 8, 15, 2)), ("Aland", datetime(2024, 7, 1, 8, 15, 2, 120_000))],
