@@ -1,7 +1,7 @@
 """Turning a dialogue of any number of speakers into one training example for each of them.
 
-Turns are numbered by a range shuffle and gathered into parts of bounded length, so a conversation of any size
-is spread over many tasks. Rendering uses Spark's built-in functions.
+Turns are gathered into parts of bounded length, in one shuffle. Those of a long conversation are first numbered
+by a range shuffle, so that it is spread over many tasks. Rendering uses Spark's built-in functions.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.columns import whole_text
-from wattshed.llm.shuffles import salted_join
+from wattshed.llm.shuffles import broadcast_if_few, store
 from wattshed.operators.ranking import number_rows
 
 TURNS_PER_PART = 512
@@ -55,15 +55,17 @@ def rotate_perspectives(
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN)).alias("speaker"),
         whole_text("text").alias("text"),
     )
+    sizes = turns.groupBy("conversation").count()
     name = template.defuse(F.regexp_replace("speaker", r"(?U)\s+", "_"))
-    turn = F.struct("position", "speaker", name.alias("label"), template.defuse(F.col("text")).alias("text"))
-    parts = (
-        number_rows(turns.distinct(), ["conversation"], [F.asc_nulls_last("turn"), "speaker", "text"])
-        .groupBy("conversation", F.floor((F.col("position") - 1) / turns_per_part).alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turn = F.struct(F.isnull("turn"), "turn", "speaker", name.alias("label"), "text")
+    defused = F.transform(
+        F.sort_array(F.collect_set(turn)), lambda each: each.withField("text", template.defuse(each.text))
     )
-    participants = turns.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("perspective"))
-    views = salted_join(parts, participants.distinct(), "conversation", "part")
+    parts = _with_parts(turns, sizes, turns_per_part).groupBy("conversation", "part").agg(defused.alias("turns"))
+    speakers = turns.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("perspective"))
+    part_numbers = F.sequence(F.lit(0), F.floor((F.col("count") - 1) / turns_per_part))
+    participants = speakers.distinct().join(sizes, "conversation").withColumn("part", F.explode(part_numbers))
+    views = parts.join(participants, ["conversation", "part"])
     rendered = views.select(
         "conversation.conv_id",
         "perspective",
@@ -76,6 +78,17 @@ def rotate_perspectives(
     return rendered.withColumn("n_loss_chars", length)
 
 
+def _with_parts(turns: DataFrame, sizes: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of conversations that may have a second part need numbering."""
+    key = F.xxhash64("conversation")
+    long = store(sizes.where(F.col("count") > turns_per_part).select(key.alias("long_key")), "long-conversations")
+    long, is_long = broadcast_if_few(long), key == F.col("long_key")
+    order = [F.asc_nulls_last("turn"), "speaker", "text"]
+    numbered = number_rows(turns.join(long, is_long, "left_semi").distinct(), ["conversation"], order)
+    in_parts = numbered.select(*turns.columns, F.floor((F.col("position") - 1) / turns_per_part).alias("part"))
+    return in_parts.unionByName(turns.join(long, is_long, "left_anti").withColumn("part", F.lit(0)))
+
+
 def _header(turn: Column, template: Template) -> Column:
     role = (
         F.when(turn.speaker == F.col("perspective"), "assistant")
