@@ -67,6 +67,16 @@ def test_documents_or_spans_are_removed_and_the_rest_is_untouched(spark, documen
     assert [row.text for row in cut] == [None, *sorted([*clean, "", "Keep: Keep\ntoo", "and ("])]
 
 
+def test_a_long_text_with_very_many_separate_hits(spark, documents):
+    times = 100_000
+    table = documents(["one two three kept " * times])
+    benchmark = benchmark_of(spark, [(1, "one two"), (2, "two three")])
+    found = find_contamination(table, benchmark).first()
+    assert (found.n_words, found.n_hit, found.item_ids) == (4 * times, 3 * times, ["1", "2"])
+    assert found.spans == [(start, start + 3) for start in range(0, 4 * times, 4)]
+    assert cut_contaminated_spans(table, benchmark).first().text == "kept " * times
+
+
 def test_empty_tables(spark, documents):
     assert find_contamination(documents([]), benchmark_of(spark, [(1, "a")])).collect() == []
     assert drop_contaminated(documents(["a b"]), benchmark_of(spark, [])).count() == 1

@@ -47,17 +47,18 @@ def find_contamination(
     verified = (F.xxhash64("words") == F.col("gram_hash")) & F.col("words").between(F.col("gram"), F.col("gram"))
     is_hit = F.col("gram").isNotNull()
     span = F.struct("start", (F.col("start") + F.size("gram")).alias("end"))
+    covered = F.transform(F.collect_set(F.when(is_hit, span)), lambda each: F.sequence(each["start"], each["end"] - 1))
     found = (
         windows.join(grams, verified, "left")
         .where(is_hit | (F.col("start") == 0))
         .groupBy("doc_id", "text_hash", "n_words")
         .agg(
-            _merge_spans(F.array_sort(F.collect_set(F.when(is_hit, span)))).alias("spans"),
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
         )
     )
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
-    return found.select("doc_id", "text_hash", "n_words", n_hit.alias("n_hit"), "spans", "item_ids")
+    n_hit, spans = F.size("hit_words").cast("long"), _runs(F.col("hit_words"))
+    return found.select("doc_id", "text_hash", "n_words", n_hit.alias("n_hit"), spans.alias("spans"), "item_ids")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -126,21 +127,16 @@ def _document_windows(documents: DataFrame, lengths: list[int]) -> DataFrame:
     )
 
 
-def _merge_spans(ordered: Column) -> Column:
-    def extend(runs: Column, span: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        earlier = F.slice(runs, 1, F.size(runs) - 1)
-        return F.when(span["start"] <= last["end"], F.array_append(earlier, joined)).otherwise(
-            F.array_append(runs, span)
-        )
-
-    return F.aggregate(ordered, F.array().cast("array<struct<start:int,end:int>>"), extend)
+def _runs(places: Column) -> Column:
+    """The maximal runs (``start``, ``end``) among sorted, distinct places, in time proportional to their number."""
+    firsts = F.filter(places, lambda place, index: ~F.get(places, index - 1).eqNullSafe(place - 1))
+    lasts = F.filter(places, lambda place, index: ~F.get(places, index + 1).eqNullSafe(place + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
 
 
 def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, Column]:
     """The id, text hash and spans of the contaminated documents under spare names, and how to join them back."""
     key, text_hash, spans = (spare_name(documents, name) for name in ("_id", "_text_hash", "_spans"))
-    found = find_contamination(documents, benchmark, window).where(F.size("spans") > 0)
+    found = find_contamination(documents, benchmark, window).where(F.col("n_hit") > 0)
     hits = store(found.select("doc_id", "text_hash", "spans").toDF(key, text_hash, spans), "contaminated")
     return hits, F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64(whole_text("text")) == F.col(text_hash))
