@@ -56,9 +56,11 @@ def test_a_query_over_gold_reads_only_its_columns(spark, small_dir):
     assert "ReadSchema: struct<year:int,carbon_intensity_elec:double>" in plan
 
 
-def test_messages_are_parsed_in_one_operator_and_not_again_by_filters(spark, small_dir):
+def test_messages_are_parsed_once_and_not_again_by_filters(spark, small_dir):
     operators = plan_of(topic.topic_yearly_summary(spark, small_dir)).splitlines()
-    assert len([operator for operator in operators if "from_json" in operator]) == 1
+    parses = [(re.search("[A-Z][a-z]+", each)[0], each.count("from_json")) for each in operators if "from_json" in each]
+    # Every message gets the projection's parse. Only irregular ones reach the generator's two.
+    assert parses == [("Generate", 2), ("Project", 1)]
 
 
 @pytest.mark.parametrize(

@@ -9,8 +9,9 @@ which that parse leaves a doubt are read again, field by field.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.text import parse_decimal
@@ -28,21 +29,16 @@ _STRICT_JSON = {
 }
 
 
-def parse_event(text: Column, number_fields: Sequence[str]) -> Column:
-    """The event as a struct, or null if the message is unreadable.
+def with_event(messages: DataFrame, text: Column, number_fields: Sequence[str]) -> DataFrame:
+    """Add the struct ``event``, which is null if the message is unreadable.
 
-    The struct has ``timestamp``, ``user_id``, ``event_type``, ``related_id`` and ``data``. That is null
-    unless the payload is an object; it holds ``country`` and the ``number_fields`` as doubles.
+    It has ``timestamp``, ``user_id``, ``event_type``, ``related_id`` and ``data``. That is null unless the
+    payload is an object; it holds ``country`` and the ``number_fields`` as doubles.
     """
-
-    def settle(event: Column) -> Column:
-        texts = F.concat_ws(",", event["timestamp"], event["event_type"], event["data"]["country"])
-        doubtful = event.isNull() | texts.contains(" null")
-        return F.when(doubtful, _parse_irregular_event(text, number_fields)).otherwise(event)
-
-    # A plain replacement is far cheaper than a scan for tokens. Where it hits a text field, it shows.
-    regular = F.when(text.contains("NaN"), F.replace(text, F.lit("NaN"), F.lit(" null"))).otherwise(text)
-    return _bind(_parse_whole(regular, _event_type(number_fields, "double")), settle)
+    parsed = messages.select("*", text.alias("_text"))
+    for step in _parsing_steps(tuple(number_fields)):
+        parsed = parsed.select("*", step)
+    return parsed.select(*messages.columns, "event")
 
 
 def parse_payload_fields(text: Column) -> Column:
@@ -57,6 +53,26 @@ def parse_payload_fields(text: Column) -> Column:
     return _bind(event["data"], each_name_once)
 
 
+@cache
+def _parsing_steps(number_fields: tuple[str, ...]) -> tuple[Column, ...]:
+    """Columns that each build on those before, so that Spark computes every one once. They never change."""
+    text, json, digest, frame, regular = map(F.col, ("_text", "_json", "_digest", "_frame", "_regular"))
+    # A plain replacement is far cheaper than a scan for tokens. Where it hits a text field, it shows.
+    replaced = F.when(text.contains("NaN"), F.replace(text, F.lit("NaN"), F.lit(" null"))).otherwise(text)
+    texts = F.concat_ws(",", regular["timestamp"], regular["event_type"], regular["data"]["country"])
+    doubtful = regular.isNull() | texts.contains(" null")
+    event = F.when(doubtful, _parse_irregular_event(text, number_fields)).otherwise(regular)
+    return (
+        replaced.alias("_json"),
+        _digest(json).alias("_digest"),
+        _parse_sealed(json, digest, _event_type(number_fields, "double")).alias("_frame"),
+        _unseal(frame, digest, _country).alias("_regular"),
+        # Spark pushes a filter below a projection by copying the expressions it mentions, which would
+        # parse each message again. Filters do not move below a generator.
+        F.explode(F.array(event)).alias("event"),
+    )
+
+
 def _parse_irregular_event(text: Column, number_fields: Sequence[str]) -> Column:
     """Check the syntax on its own, then read the figures as text so that quoted numbers survive."""
 
@@ -74,26 +90,38 @@ def _parse_irregular_event(text: Column, number_fields: Sequence[str]) -> Column
     return _bind(_bare_tokens_to_null(text), parse)
 
 
-def _parse_whole(
-    text: Column, value_type: str, find_seal: Callable[[Column], Column] = lambda value: value["data"]["country"]
-) -> Column:
-    """The text as one value of ``value_type``; null if any part does not fit or anything follows it.
+def _country(event: Column) -> Column:
+    return event["data"]["country"]
 
-    ``from_json`` stops at the end of the first value. The text is therefore put between two seals in one
-    array. A seal holds the hash of the text, so a text that breaks out of the array cannot supply its own.
-    """
+
+def _parse_whole(text: Column, value_type: str, find_seal: Callable[[Column], Column] = _country) -> Column:
+    """The text as one value of ``value_type``; null if any part does not fit or anything follows it."""
 
     def parse(digest: Column) -> Column:
-        def only_value(frame: Column) -> Column:
-            values = frame["values"]
-            first, last = (find_seal(F.get(values, place)).contains(digest) for place in (0, 2))
-            return F.when(frame["_fault"].isNull() & (F.size(values) == 3) & first & last, F.get(values, 1))
+        return _bind(_parse_sealed(text, digest, value_type), lambda frame: _unseal(frame, digest, find_seal))
+
+    return _bind(_digest(text), parse)
+
+
+def _digest(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _parse_sealed(text: Column, digest: Column, value_type: str) -> Column:
+    """Parse the text between two seals in one array, since ``from_json`` stops at the end of the first value.
+
+    A seal holds the digest of the text, so a text that breaks out of the array cannot supply its own.
+    """
+    seal = F.lit('{"data":{"country":"'), digest, F.lit('"}}')
+    framed = F.concat(F.lit('{"values":['), *seal, F.lit(","), text, F.lit(","), *seal, F.lit("]}"))
+    return F.from_json(framed, f"values array<{value_type}>, _fault string", _STRICT_JSON)
 
-        seal = F.concat(F.lit('{"data":{"country":"'), digest, F.lit('"}}'))
-        framed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-        return _bind(F.from_json(framed, f"values array<{value_type}>, _fault string", _STRICT_JSON), only_value)
 
-    return _bind(F.xxhash64(text).cast("string"), parse)
+def _unseal(frame: Column, digest: Column, find_seal: Callable[[Column], Column]) -> Column:
+    """The one value between the seals; null if there is anything else."""
+    values = frame["values"]
+    first, last = (find_seal(F.get(values, place)).contains(digest) for place in (0, 2))
+    return F.when(frame["_fault"].isNull() & (F.size(values) == 3) & first & last, F.get(values, 1))
 
 
 def _event_type(number_fields: Sequence[str], number_type: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import utc_now
-from wattshed.functions.event_json import MISSING_TOKENS, parse_event
+from wattshed.functions.event_json import MISSING_TOKENS, with_event
 from wattshed.functions.numbers import finite
 from wattshed.schema import EVENT_TYPES, MEASURES, RELATED_IDS, USER_IDS
 
@@ -51,17 +51,15 @@ def decode_events(bronze: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     No row is dropped. What is absent, malformed or not finite is null; ``is_readable`` and ``has_data``
     tell whether the message and its payload were JSON objects.
     """
-    event, fields = _decoding(tuple(measures))
-    # Spark pushes a filter below a projection by copying the expressions it mentions, which would
-    # parse each message again. Filters do not move below a generator.
-    return bronze.select("*", F.explode(F.array(event)).alias("event")).select(*bronze.columns, *fields)
+    events = with_event(bronze, readable_text(), ("year", *measures))
+    return events.select(*bronze.columns, *_event_fields(tuple(measures)))
 
 
 @cache
-def _decoding(measures: tuple[str, ...]) -> tuple[Column, tuple[Column, ...]]:
-    """The parsed event and the columns read from it. They are slow to build and never change."""
+def _event_fields(measures: tuple[str, ...]) -> tuple[Column, ...]:
+    """The columns read from the parsed event. They are slow to build and never change."""
     country = F.col("event.data.country")
-    return parse_event(readable_text(), ("year", *measures)), (
+    return (
         F.isnotnull("event").alias("is_readable"),
         F.isnotnull("event.data").alias("has_data"),
         F.col("event.timestamp").alias("event_timestamp"),
