@@ -42,6 +42,14 @@ LAYOUTS = {
     f"<div class='ad'>Buy now</div><section><p>{PARAGRAPHS[2]}</section></article>",
     "one form": "<form id='page'><div class='menu'>{links}</div><div><h1>{title}</h1>{p}</div></form>",
     "more comments than text": "<article><h1>{title}</h1>{p}<div class='comment-list'>" + "{remark}" * 30 + "</div>",
+    "topics as classes": "<article class='post category-social tag-ads author-kim'><header><h1>{title}</h1></header>"
+    "<div class='entry-content'>{p}</div></article><ol id='comments'>" + "<li>{remark}" * 12 + "</ol>",
+    "wrapper named after the sidebar": "<div class='sidebar-layout'><div><h1>{title}</h1>{p}</div>"
+    "<div class='sidebar'>{links}</div></div><div id='comments'>" + "{remark}" * 12 + "</div>",
+    "body that has adverts": "<nav>{links}</nav><h1>{title}</h1><div class='article-body has-ads paywall'>{p}</div>",
+    "headline in a banner": "<nav>{links}</nav><div class='hero banner'><h1>{title}</h1></div><main>{p}</main>",
+    "flat": "<p><a href='/'>Home</a> | <a href='/w'>World</a><h1>{title}</h1>{p}<hr><p>&copy; 2024 Gazette.",
+    "bare": "<h1>{title}</h1>{p}",
 }
 
 
@@ -63,6 +71,7 @@ def test_only_the_article_is_kept(model, layout):
         ("<p><b>open<br><p>next</p>tail", ["open", "next", "tail"]),
         ("<script>var t='</p>';</script><style>p{}</style><!-- <p>x</p> -->shown", ["shown"]),
         ("<div hidden><p>x</p></div><p style='display: none'>y<p>z", ["z"]),
+        ("<p><span class='sr-only'>Story: </span>text<object>No plug-in</object>", ["text"]),
         ("<![if old]>1 < 2<![unknown[x]]></span>", ["1 < 2"]),
         pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="overlong number"),
         ("<b>bold<div>inner</b> text</div>", ["bold", "inner text"]),

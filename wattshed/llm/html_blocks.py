@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 # Kinds of elements in the HTML standard.
@@ -16,7 +16,8 @@ _FURNITURE = frozenset("nav menu header footer aside form dialog address".split(
 _GROUPS = frozenset("html body main article section div td center fieldset details summary hr".split())
 _BLOCKS = _TEXT_BLOCKS | _FURNITURE | _GROUPS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("title script style noscript template iframe svg canvas audio video select textarea button".split())
+_EMBEDDED = frozenset("iframe object svg canvas audio video noscript noframes noembed".split())
+_UNSEEN = _EMBEDDED | frozenset("title script style template select datalist textarea button".split())
 _ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_OPEN |= {"tr": {"td", "th", "tr"}}
 
@@ -26,7 +27,7 @@ PART_NAMES = {
     "header": "header masthead topbar branding logo hdr",
     "footer": "footer foot colophon copyright contentinfo legal ftr",
     "sidebar": "sidebar side aside widget rail complementary related recommended popular trending teaser tags",
-    "notice": "cookie cookies consent gdpr notice alert popup modal overlay disclaimer paywall",
+    "notice": "cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer",
     "advert": "ad ads adv advert adverts advertisement adsbygoogle sponsor sponsored promo banner",
     "form": "newsletter subscribe signup login search share sharing social cta",
     "comments": "comment comments reply replies respond responses discussion disqus feedback",
@@ -36,9 +37,13 @@ PART_NAMES = {
 _PART_OF = {word: part for part, words in PART_NAMES.items() for word in words.split()}
 _ARTICLE = {"in=article", "name=content"}
 _HEADER = {"in=header", "name=header"}
+_BANNER = _HEADER | {"name=advert"}
 _NEUTRAL = {"in=article", "in=main", "in=blockquote", "in=figure", "name=content", "inner_header"}
 _SENTENCE_CHARACTERS = 60
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# In a name such as "with-sidebar", what follows one of these words is not what the element is.
+_RELATING_WORDS = frozenset("has with without no".split())
+_SCREEN_READER_CLASS = re.compile("sr-only|visually-?hidden|screen-reader")
 # Python refuses to read a character number of thousands of digits.
 _OVERLONG_NUMBER = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
@@ -90,9 +95,8 @@ class _Parser(HTMLParser):
                 self._end_block()
         if tag not in _VOID:
             parent, named = self._current, dict(attributes)
-            hidden = tag in _UNSEEN or "hidden" in named or _HIDING_STYLE.search(named.get("style") or "")
             element = self._current = _Element(tag, parent, _marks(tag, named), len(self.blocks))
-            element.is_unseen = parent.is_unseen or bool(hidden) and tag not in ("html", "body")
+            element.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(tag, named)
             element.in_link = parent.in_link or tag == "a" and "href" in named
             element.block = element if tag in _BLOCKS else parent.block
             element.path = self._paths.setdefault((parent.block.path, tag, named.get("class")), len(self._paths) + 1)
@@ -155,7 +159,7 @@ def describe_blocks(html: str) -> list[tuple[str, list[str]]]:
         return []
     prose = [0, *accumulate(len(block.text) - block.linked for block in blocks)]
     headline = _find_headline(blocks, " ".join(page.title.split()))
-    _inherit(page.elements, headline, prose)
+    _inherit(page.elements, blocks, headline)
     section = page.elements[0] if headline is None else _section_of(blocks, headline, prose)
     densest, body_path = _find_body(blocks, section)
     while section.parent and not section.first <= densest.first < section.end:
@@ -187,15 +191,27 @@ def describe_blocks(html: str) -> list[tuple[str, list[str]]]:
             features.append("outside_article")
         if words < 6 and _STOCK_PHRASE.search(text.lower()):
             features.append("stock_phrase")
+        if density == "own" and densest.tag in ("html", "body"):
+            at_edge = place == len(blocks) - 1 or headline is not None and place < headline
+            features.append(f"flat,at_edge={at_edge},linked={links > 1},stock_phrase={'stock_phrase' in features}")
         described.append((text, features))
     return described
 
 
+def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
+    if not attributes or tag in ("html", "body"):
+        return False
+    style, classes = (attributes.get(name) or "" for name in ("style", "class"))
+    return bool("hidden" in attributes or _HIDING_STYLE.search(style) or _SCREEN_READER_CLASS.search(classes))
+
+
 def _marks(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
     marks = {f"in={tag}"} if tag in _FURNITURE or tag in ("article", "main", "blockquote", "figure") else set()
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        marks.update(f"name={_PART_OF[word]}" for word in map(str.lower, _NAME_WORD.findall(names)) if word in _PART_OF)
+        for name in names.split():
+            words = takewhile(lambda word: word not in _RELATING_WORDS, map(str.lower, _NAME_WORD.findall(name)))
+            marks.update(f"name={_PART_OF[word]}" for word in words if word in _PART_OF)
     return frozenset(marks)
 
 
@@ -228,19 +244,26 @@ def _find_body(blocks: list[_Block], section: _Element) -> tuple[_Element, int]:
     return max((key for key in paths if key[0] is densest), key=paths.get)
 
 
-def _inherit(elements: list[_Element], headline: int | None, prose: list[int]) -> None:
+def _inherit(elements: list[_Element], blocks: list[_Block], headline: int | None) -> None:
     """Hand marks down the tree, and find each element's container: its nearest ancestor that groups blocks.
 
-    An element that holds most of the page or the article's own heading is no furniture, whatever it is called.
+    An element that holds the headline and most of the text outside other furniture is none, whatever it is called.
     """
+    around_headline, furniture = set(), set()
+    for element in elements[1:]:
+        if headline is not None and element.first <= headline < element.end:
+            around_headline.add(element)
+        elif element.parent in furniture or element.marks - _NEUTRAL:
+            furniture.add(element)
+    plain = [0, *accumulate(0 if element in furniture else len(text) - linked for text, linked, element in blocks)]
     for element in elements[1:]:
         marks, parent = element.marks, element.parent
         if marks:
-            share = (prose[element.end] - prose[element.first]) / max(prose[-1], 1)
-            holds_headline = headline is not None and element.first <= headline < element.end
-            if holds_headline and share > 0.5:
+            if element in around_headline and 2 * (plain[element.end] - plain[element.first]) > plain[-1]:
                 marks &= _NEUTRAL
-            elif marks & _HEADER and (holds_headline or "in=article" in parent.marks):
+            elif element in around_headline and marks & _BANNER:
+                marks = marks - _BANNER | {"inner_header"}
+            elif "in=article" in parent.marks and marks & _HEADER:
                 marks = marks - _HEADER | {"inner_header"}
             if marks - _NEUTRAL:
                 marks |= {"marked"}

@@ -58,9 +58,17 @@ class _Layout(random.Random):
         whole = self.choice(frames[:3]).format("".join(parts))
         if self._naming == "none" and self.random() < 0.25:
             whole = "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>".format(*parts[:2], self._links(3), parts[2])
+        elif self._naming == "none" and level and self.random() < 0.2:
+            whole = self._flat(above + heading + body)
         named = self.choice([title, f"{title} | {self._words(1, 2)}", self._words(1, 3) if level != "h2" else title])
         return f"<html><head><title>{named}</title></head><body>{whole}</body></html>", "\n".join(self._main)
 
+    def _flat(self, article: str) -> str:
+        """A page without containers, whose menu and footer are paragraphs like those of the article."""
+        menu = " | ".join(f'<a href="/">{self._words(1, 2)}</a>' for _ in range(self.randint(1, 6)))
+        footer = self.choice([menu, f"{_STOCK_TEXTS['footer']} {self._sentences(6)}"])
+        return self._sometimes(0.8, f"<p>{menu}</p>") + article + self._sometimes(0.8, f"<p>{footer}</p>")
+
     def _body(self) -> str:
         paragraph = self.choice(["p"] * 5 + ["div"])
         inserts, sections = 0.4 if self._naming != "none" else 0.2 * self._has_codes, []
