@@ -24,12 +24,19 @@ LEET = {
     "@": "a", "$": "s", "+": "t", "!": "il", "|": "il", "*": "aeiou",
 }
 
+# Cyrillic and Greek letters, and the Latin ones that they look like.
+_LOOK_ALIKES, _LOOKS_LIKE = "аеіјкмнорсѕтухαεικνορτυ", "aeijkmhopcstyxaeikvoptu"
+_AS_LATIN = str.maketrans(_LOOK_ALIKES, _LOOKS_LIKE)
+_BESIDE_LATIN = re.compile(f"(?<=[a-z])[{_LOOK_ALIKES}]+|(?<![{_LOOK_ALIKES}])[{_LOOK_ALIKES}]++(?=[a-z])")
+
 _MARKS = "!|*"
+_IS_JOINER = bytes(byte in b".-_" for byte in range(256))
+_WIDEST_GAP = 3
 
-# What the channel charges, in nats: for a sign that is no letter, a gap that ends a word, and a repeated letter.
-_PUNCTUATION_COST, _WORD_END_COST, _REPEAT_COST = 7.0, 4.0, 3.0
-# A double letter is suspect if the corpus doubles less than this share of that letter.
-_RARE_DOUBLING = 0.005
+# What the channel charges, in nats: for a sign that is no letter, a gap's less usual reading, and a repeated letter.
+_PUNCTUATION_COST, _GAP_COST, _REPEAT_COST = 7.0, 4.0, 3.0
+# A double letter is suspect if, after the same character, the corpus doubles it more rarely than the channel does.
+_RARE_DOUBLING = np.exp(-_REPEAT_COST)
 _ORDER, _SYMBOL_BITS = 4, 5
 _SYMBOLS = 1 << _SYMBOL_BITS
 _CONTEXT_MASK = _SYMBOLS ** (_ORDER - 1) - 1
@@ -45,7 +52,7 @@ _KIND_OF = bytes(
     _LETTER if char.isalpha() else _MARK if char in _MARKS else _SIGN if char in LEET else _GAP
     for char in map(chr, range(256))
 )
-_STRETCH = re.compile(rb"(?:[^ ] ){2,}[^ ](?= )|[^ ]+")
+_STRETCH = re.compile(rb"(?:[^ ] {1,%d}){2,}[^ ](?= )|[^ ]+" % _WIDEST_GAP)
 _UNUSUAL = re.compile("[^\x00-\x7fß-öø-ÿ]")
 
 Slot = list[tuple[str, float]]
@@ -56,9 +63,10 @@ class Deobfuscator:
 
     def __init__(self, counts: np.ndarray):
         self._costs = array("f", -np.log(_probabilities(counts)).ravel())
-        pairs = counts.reshape(-1, _SYMBOLS, _SYMBOLS).sum(axis=0)
-        is_rare = pairs.diagonal() < _RARE_DOUBLING * pairs.sum(axis=1)
-        self._rarely_doubled = bytes(byte < 128 and bool(is_rare[_SYMBOL_OF[byte]]) for byte in range(256))
+        triples = counts.reshape(-1, _SYMBOLS, _SYMBOLS, _SYMBOLS).sum(axis=0)
+        is_rare = triples.diagonal(axis1=1, axis2=2) <= _RARE_DOUBLING * triples.sum(axis=2)
+        symbols = np.frombuffer(_SYMBOL_OF, np.uint8)
+        self._rarely_doubled = is_rare[np.ix_(symbols, symbols)] & (np.arange(256) < 128)
         self._restored: dict[str, str] = {}
 
     @classmethod
@@ -112,32 +120,47 @@ class Deobfuscator:
 
 
 def _lattice(stretch: str) -> Iterator[Slot]:
-    """For each run of one character, what it may stand for and the channel's cost of that. A word end follows."""
-    for char, run in groupby(stretch.rstrip(_MARKS)):
-        written = len(list(run))
-        if char.isalpha() or char in LEET:
+    """For each gap and each run of one character, what it may stand for and the channel's cost. A word end follows.
+
+    Between lone characters the narrowest gaps are usually inside a word. Any other gap usually ends one.
+    """
+    runs = groupby(stretch.rstrip(_MARKS), lambda char: char if char.isalpha() or char in LEET else " ")
+    runs = [(char, len(list(run))) for char, run in runs]
+    gaps = [written for char, written in runs if char == " "]
+    inner_gap = min(gaps, default=0) if len(runs) <= 2 * len(gaps) + 1 else 0
+    for char, written in runs:
+        if char == " ":
+            yield [("", _GAP_COST * (written > inner_gap)), (" ", _GAP_COST * (written == inner_gap))]
+        else:
             lengths = range(1, min(written, 2 if written > 3 else 3) + 1)
             slot = [(each * n, _REPEAT_COST * (n < written)) for each in LEET.get(char, char) for n in lengths]
             yield slot + [(" ", _PUNCTUATION_COST)] * (char in LEET) + [("", _REPEAT_COST)] * (char == "*")
-        else:
-            yield [("", 0.0), (" ", _WORD_END_COST)]
     yield [(" ", 0.0)]
 
 
-def _disguised_stretches(text: str, rarely_doubled: bytes) -> Iterator[tuple[int, int]]:
-    """Words with a sign among their letters or an unusual run of one letter, and three or more lone characters."""
+def _disguised_stretches(text: str, rarely_doubled: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Words with a sign, dot or dash among their letters or an unusual run of one, and 3 or more lone characters."""
     padded = b" " + text.encode("latin-1", "replace") + b" " * 6
-    kinds = padded.translate(_KIND_OF)
+    kinds = bytearray(padded.translate(_KIND_OF))
     code, kind = np.frombuffer(padded, np.uint8), np.frombuffer(kinds, np.uint8)
     letter, gap = kind == _LETTER, kind == _GAP
-    sign, doubled = ~(letter | gap), code[:-1] == code[1:]
-    lone = np.append(False, gap[:-2] & ~gap[1:-1] & gap[2:])
-    at0, at1, at2, at3, at4 = (slice(1 + ahead, 1 + ahead + len(text)) for ahead in range(5))
+    filled, doubled = ~gap, code[:-1] == code[1:]
+    sign, joiner = filled & ~letter, np.frombuffer(padded.translate(_IS_JOINER), bool)
+    before, at0, at1, at2, at3, at4 = (slice(ahead, ahead + len(text)) for ahead in range(6))
     ends_in_sign = (kind[at1] == _SIGN) & ~(sign[at2] & sign[at3])
-    repeats = doubled[at0] & (doubled[at1] | np.frombuffer(padded.translate(rarely_doubled), bool)[at0])
-    odd = sign[at0] & letter[at1] | letter[at0] & (ends_in_sign | repeats)
+    is_cut = filled[at0] & filled[at1] & joiner[at2] & filled[at3] & filled[at4]
+    kind[at2][is_cut] = _SIGN
+    odd = is_cut | sign[at0] & letter[at1] | letter[at0] & ends_in_sign
+
+    doubles = np.flatnonzero(letter[at0] & doubled[at0])
+    odd[doubles] |= doubled[at1][doubles] | rarely_doubled[code[before][doubles], code[at0][doubles]]
+    starts = np.flatnonzero(gap[before] & filled[at0])
+    lone = gap[at1][starts]
+    spaced = lone[:-1] & lone[1:] & (starts[1:] - starts[:-1] <= _WIDEST_GAP + 1)
+    odd[starts[:-2][spaced[:-1] & spaced[1:]]] = True
+
     reached = 0
-    for place in (np.flatnonzero(odd | lone[at0] & lone[at2] & lone[at4]) + 1).tolist():
+    for place in (np.flatnonzero(odd) + 1).tolist():
         if place >= reached:
             start, reached = _STRETCH.match(kinds, kinds.rfind(b" ", 0, place) + 1).span()
             if kinds.find(_LETTER, start, reached) >= 0:
@@ -145,11 +168,15 @@ def _disguised_stretches(text: str, rarely_doubled: bytes) -> Iterator[tuple[int
 
 
 def _fold(text: str) -> str:
-    """Lower case, with compatibility forms spelt out, invisible characters dropped and rare signs as spaces."""
+    """Lower case, with compatibility forms spelt out, invisible characters dropped and rare signs as spaces.
+
+    Letters of other scripts become the Latin ones that they look like where they touch a Latin letter.
+    """
     lowered = text.lower()
     if lowered.isascii() or not _UNUSUAL.search(lowered):
         return lowered
-    return _UNUSUAL.sub(_plain_character, unicodedata.normalize("NFKC", text).lower())
+    plain = _UNUSUAL.sub(_plain_character, unicodedata.normalize("NFKC", text).lower())
+    return _BESIDE_LATIN.sub(lambda found: found[0].translate(_AS_LATIN), plain)
 
 
 def _plain_character(found: re.Match) -> str:
