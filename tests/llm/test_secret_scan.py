@@ -19,12 +19,12 @@ CODE = "import client\n\ndef connect(region):\n    session = client.Session(regi
 FRAGMENTS = "PassWord passwd secret ſecret toKen token API_key apikey AKIA = : ' \" é - 0123abcd ABCD1234".split()
 
 
-def by_plain_patterns(text):
+def by_plain_patterns(text, whole_matches=False):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = {"assign": (f"(?ai){assignment}", 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18)}
     patterns["hex"] = "[0-9a-f]+", 0, 16
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in patterns.items()
         for found in re.finditer(pattern, text)
         if len(found[group]) >= shortest
@@ -99,7 +99,7 @@ def test_odd_rows(documents):
 
 def test_the_query_lists_and_digests_the_spans(spark, sample_dir, sample_texts):
     def summary(text):
-        spans = by_plain_patterns(text)
+        spans = by_plain_patterns(text, whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         return *map(listed.count, ("assign", "access", "hex")), sha256(listed.encode()).hexdigest(), listed
 
@@ -108,6 +108,20 @@ def test_the_query_lists_and_digests_the_spans(spark, sample_dir, sample_texts):
     assert result == {doc_id: summary(text) for doc_id, text in sample_texts.items()}
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, documents, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        '😀 token = "0123456789abcdef" end': (1, 0, 1, "assign:2:27,hex:11:27"),
+        "my_API_KEY':AKIAZZZZZZZZZZZZZZ": (1, 1, 0, "assign:3:30,access:12:30"),
+        "password    =    elevenchars": (0, 0, 0, ""),
+    }
+    documents(list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (*counts, listed) in zip(rows, expected.values(), strict=True):
+        assert row[1:5] == (*counts, sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("novel")) == listed
+
+
 def test_novelty_alone_finds_the_assigned_secrets_of_a_corpus_and_nothing_else(large_dir):
     places = {"assign": set(), "novel": set()}
     for number, text in enumerate(pq.read_table(f"{large_dir}/documents.parquet")["text"].to_pylist()):

@@ -77,7 +77,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns' whole matches."""
 
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
@@ -86,7 +86,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return _count(F.filter("secrets", lambda span: span.kind == kind)).alias(f"n_{kind}")
 
     documents = read_table(spark, data_dir, "documents")
-    return find_secrets(documents, SecretScanner.fit(documents)).select(
+    return find_secrets(documents, SecretScanner.fit(documents), whole_assignments=True).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(listed(F.filter("secrets", lambda span: span.kind != "novel")), 256).alias("base_sha256"),

@@ -10,7 +10,7 @@ import random
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -102,12 +102,16 @@ class SecretScanner:
         )
         return including - without
 
-    def scan(self, text: str) -> list[Span]:
-        """(kind, start, end) in code points, the end excluded, by start and then in the order of ``KINDS``."""
+    def scan(self, text: str, whole_assignments: bool = False) -> list[Span]:
+        """(kind, start, end) in code points, the end excluded, by start and then in the order of ``KINDS``.
+
+        An ``assign`` span is the assigned value. With ``whole_assignments`` it starts at the keyword instead.
+        """
         lowered = text.encode("ascii", "replace").lower()
         sensitive = [start + len(word) for word in _SENSITIVE_WORDS for start in _starts_of(word, lowered)]
         assignments = _ASSIGNMENT.finditer(text) if sensitive else ()
-        spans = [("assign", *found.span(2)) for found in assignments if len(found[2]) >= _SHORTEST_ASSIGNED]
+        group = 0 if whole_assignments else 2
+        spans = [("assign", *found.span(group)) for found in assignments if len(found[2]) >= _SHORTEST_ASSIGNED]
         spans += [("access", *found.span()) for found in _ACCESS_KEY.finditer(text)]
         spans += [("hex", *found.span()) for found in _HEX.finditer(text)]
         sensitive += [start for prefix in _TOKEN_PREFIXES for start in _starts_of(prefix, lowered)]
@@ -149,14 +153,16 @@ class SecretScanner:
         return all(self.marginal_bytes(each, before + after) >= least for each in {candidate, candidate.lower()})
 
 
-def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
+def find_secrets(documents: DataFrame, scanner: SecretScanner, whole_assignments: bool = False) -> DataFrame:
     """Add ``secrets``, the spans (``kind``, ``start``, ``end``) in each whole ``text``, replacing such a column.
 
     ``assign`` is a value of 12 or more characters given to a password, secret, token or API key, ``access`` an
     access key id, ``hex`` 16 or more hexadecimal digits, and ``novel`` an incompressible string in a sensitive
     place. Spans may overlap. A null or empty text has none. Every row is scanned on its own, repeats too.
+    With ``whole_assignments``, an ``assign`` span runs from the keyword to the end of the value.
     """
-    scan = batched(scanner.scan, "array<struct<kind:string,start:bigint,end:bigint>>")
+    spans_of = partial(scanner.scan, whole_assignments=whole_assignments)
+    scan = batched(spans_of, "array<struct<kind:string,start:bigint,end:bigint>>")
     return documents.withColumn("secrets", scan(whole_text("text")))
 
 
