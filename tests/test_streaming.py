@@ -17,7 +17,7 @@ from wattshed.models.run_log import RunLog
 from wattshed.operators.refine import clean_readings, to_bronze, to_gold, to_silver
 from wattshed.plans import inputs, streams, topic_sql
 from wattshed.runtime import small_frame
-from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, PAYLOAD_FIELDS
+from wattshed.schema import COUNTRY_YEAR, EVENT_KEY, MODEL_COLUMNS, PAYLOAD_FIELDS
 from wattshed.sources.dataset import SCHEMAS
 from wattshed.sources.layers import Layers
 from wattshed.sources.tables import Table
@@ -303,6 +303,25 @@ def test_the_live_model_waits_for_data_and_retrains_only_once_gold_has_grown(spa
         assert_rows(live.predictions.read_or_empty("message_id bigint"), list(zip(range(scored))))
 
 
+def test_the_history_is_read_once_for_all_passes_of_all_refreshes(spark, tmp_path, topic, layers):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(reading_id):
+        reads.add(1)
+        return reading_id
+
+    figures = (F.pmod(F.hash("id", F.lit(name)), F.lit(50.0)).alias(name) for name in MODEL_COLUMNS)
+    history = spark.range(60, numPartitions=1).select(counted("id").alias("reading_id"), *figures)
+    live = LiveModel(layers, RunLog(spark, str(tmp_path / "runs")), "trial", history)
+    texts = [event(row["reading_id"], **{name: row[name] for name in PAYLOAD_FIELDS}) for row in random_readings(40)]
+    for first in (0, 20):
+        deliver(topic, texts[first : first + 20], first_id=first)
+        live.catch_up(topic.stream())
+    assert_rows(live.decisions().select("refresh_no", "gold_rows"), [(1, 80), (2, 100)])
+    assert reads.value == 60
+
+
 def test_each_refresh_logs_five_runs_and_switches_only_to_a_better_model(spark, small_dir):
     record = streams.stream_model_refresh(spark, small_dir).toPandas()
     assert record.groupby("refresh_no")["model_name"].nunique().to_dict() == {1: 5, 2: 5}

@@ -106,14 +106,16 @@ def _cut_points(train: DataFrame, features: Sequence[str]) -> list[list[float]]:
     They come from counts on a fixed logarithmic grid. Unlike a sketch's, those do not depend on the rows' layout.
     """
     value = F.col("value")
-    values = train.select(*(F.col(name).cast("double") for name in features)).unpivot([], None, "feature", "value")
+    numbered = F.posexplode(F.array(*(F.col(name).cast("double") for name in features)))
+    values = train.select(numbered.alias("feature", "value"))
     slots = values.groupBy("feature", F.signum(value), F.ceil(F.log(F.abs(value)) * _SLOTS_PER_E_FOLD))
     in_feature = Window.partitionBy("feature")
     reached, total = F.sum("rows").over(in_feature.orderBy("top")), F.sum("rows").over(in_feature)
     passed, before = (F.least(F.floor(n * BINS / total), F.lit(BINS - 1)) for n in (reached, reached - F.col("rows")))
     counted = slots.agg(F.count("*").alias("rows"), F.max(value).alias("top")).withColumn("cuts", passed - before)
     found = sorted(counted.where("cuts > 0").select("feature", "top", "cuts").collect())
-    return [[top for each, top, cuts in found if each == name for _ in range(cuts)] for name in features if found]
+    numbers = range(len(features)) if found else ()
+    return [[top for each, top, cuts in found if each == number for _ in range(cuts)] for number in numbers]
 
 
 def _bootstrap_aggregates(number: int, draw: int) -> tuple[Column, Column]:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 from operator import add, lt, ne
 from typing import NamedTuple
 
@@ -46,10 +47,15 @@ def evaluate(model: PipelineModel, examples: DataFrame) -> Scores:
 
 
 def evaluate_all(models: Mapping[Name, PipelineModel], examples: DataFrame) -> dict[Name, Scores]:
-    """All metrics of all models, from one pass over the examples."""
+    """All metrics of all models, from one pass over the examples. Features that models share are prepared once."""
     columns = {name: f"prediction_{index}" for index, name in enumerate(models)}
-    for name, column in columns.items():
-        examples = predict(models[name], examples).withColumnRenamed("prediction", column)
+    for preparation, names in groupby(models, key=lambda name: models[name].stages[:-1]):
+        prepared, kept = PipelineModel(preparation).transform(examples), examples.columns
+        for name in names:
+            regressor = PipelineModel(models[name].stages[-1:])
+            prepared = predict(regressor, prepared).withColumnRenamed("prediction", columns[name])
+            kept = [*kept, columns[name]]
+        examples = prepared.select(kept)
     predictions = examples.unpivot("label", list(columns.values()), "model", "prediction")
     found = {
         row["model"]: Scores(row["scored_rows"], row["rmse"], row["mae"], row["r2"])

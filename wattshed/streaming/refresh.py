@@ -1,6 +1,7 @@
 """Keeping the live model current as gold grows."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
@@ -12,9 +13,10 @@ from wattshed.models.run_log import RunLog, folder_name
 from wattshed.models.validation import evaluate
 from wattshed.operators.scores import METRICS
 from wattshed.runtime import small_frame
-from wattshed.schema import MODEL_FEATURES, TARGET
+from wattshed.schema import MODEL_FEATURES
 from wattshed.sources import files
 from wattshed.sources.layers import Layers
+from wattshed.sources.scratch import materialize, materialized
 from wattshed.sources.tables import Table
 from wattshed.streaming.control import DRAIN, Trigger
 from wattshed.streaming.medallion import run_layers
@@ -32,6 +34,7 @@ class LiveModel:
     """An experiment's live model, trained on the gold layer and on any older gold in ``history``.
 
     The models are compared again once the training data has grown by the share ``min_growth``.
+    ``history`` is read once, and its examples are kept in the shared scratch folder for all later refreshes.
     """
 
     layers: Layers
@@ -83,11 +86,16 @@ class LiveModel:
         """Compare the five models if gold has grown enough, and switch if the best beats the live one.
 
         Both are measured on the same test rows. A row never changes sides, so neither has seen them.
+        The examples are stored first, so that the comparison's passes do not each derive and split them again.
         """
-        examples, last = self._examples(), self._last_decision()
-        gold_rows = examples.count()
+        gold, history, last = self.layers.gold.read(), self._history_examples, self._last_decision()
+        gold_rows = gold.count() + (0 if history is None else history.count())
         if last is not None and gold_rows <= last["gold_rows"] * (1 + self.min_growth):
             return
+        with materialized(_examples(gold, "message_id"), "examples") as recent:
+            self._compare(recent if history is None else recent.unionByName(history), gold_rows, last)
+
+    def _compare(self, examples: DataFrame, gold_rows: int, last: Row | None) -> None:
         entry = self.log.begin(self.experiment)
         comparison = compare_models(examples, on_fitted=entry.save_model)
         entry.finish(comparison.scores)
@@ -109,14 +117,9 @@ class LiveModel:
         )
         self._decision_table.append(small_frame(self.log.spark, [decision], DECISION_SCHEMA))
 
-    def _examples(self) -> DataFrame:
-        def keyed(gold: DataFrame, id_column: str) -> DataFrame:
-            return gold.select(F.concat_ws(":", F.lit(id_column), id_column).alias("key"), *MODEL_FEATURES, TARGET)
-
-        gold = keyed(self.layers.gold.read(), "message_id")
-        if self.history is not None:
-            gold = gold.unionByName(keyed(self.history, "reading_id"))
-        return split_examples(gold, "key")
+    @cached_property
+    def _history_examples(self) -> DataFrame | None:
+        return None if self.history is None else materialize(_examples(self.history, "reading_id"), "examples")
 
     def _last_decision(self) -> Row | None:
         return self.decisions().orderBy(F.desc("refresh_no")).first()
@@ -130,3 +133,9 @@ class LiveModel:
 
     def _path(self, name: str) -> str:
         return files.join(self.log.root, "live", folder_name(self.experiment), name)
+
+
+def _examples(gold: DataFrame, id_column: str) -> DataFrame:
+    """Gold's rows with their sides, cut down to what a comparison reads."""
+    keyed = gold.withColumn("key", F.concat_ws(":", F.lit(id_column), id_column))
+    return split_examples(keyed, "key").select("draw", "is_train", *MODEL_FEATURES, "label")
